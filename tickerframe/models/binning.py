@@ -1,0 +1,65 @@
+"""Quantile bins for the features of one or more training sets, found in a single aggregation."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickerframe.models.histograms import BINS, starting_log_odds
+
+# Values are first counted in slots about 0.1% wide on a scale that is logarithmic beyond this size.
+# Unlike a sketch's, the counts do not depend on row order, and all doubles fit into 1.5 million slots.
+_SMALLEST, _SLOTS_PER_E = 1e-9, 1000
+
+
+@dataclass(frozen=True, eq=False)
+class Bins:
+    """A training set's size, the log-odds of its labels, and each feature's upper bin edges."""
+
+    rows: int
+    log_odds: np.float32
+    edges: np.ndarray
+
+    def assign(self, values: np.ndarray) -> np.ndarray:
+        """The bin of every value; ``values`` has one line per feature."""
+        return np.array([edges.searchsorted(line) for edges, line in zip(self.edges, values, strict=True)], np.uint8)
+
+
+def once_per_match(rows: DataFrame, conditions: Sequence[str], name: str) -> DataFrame:
+    """Repeat each row for every SQL condition that it meets, with that condition's number in ``name``."""
+    matches = F.array(*(F.when(F.expr(condition), number) for number, condition in enumerate(conditions)))
+    return rows.withColumn(name, F.explode(matches.cast("array<int>"))).dropna(subset=name)
+
+
+def quantile_bins(rows: DataFrame, subsets: Sequence[str], features: Sequence[str]) -> dict[int, Bins]:
+    """The bins of each subset that has rows, by its number. No other row has any say in them."""
+    slots = F.array(*(F.expr(f"rint(asinh({name} / {_SMALLEST}D) * {_SLOTS_PER_E})") for name in features))
+    ascending = Window.partitionBy("subset", "feature").orderBy("slot")
+    all_rows = F.sum("rows").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # Binning by middle rank gives a very common value, such as a filled zero, a bin of its own.
+    middle_rank = F.sum("rows").over(ascending) - F.col("rows") / 2
+    cells = (
+        once_per_match(rows, subsets, "subset")
+        .select("subset", "label", F.posexplode(slots).alias("feature", "slot"))
+        .groupBy("subset", "feature", "slot")
+        .agg(F.count("*").alias("rows"), F.sum("label").alias("ups"))
+        .withColumn("bin", F.floor(BINS * middle_rank / all_rows))
+        .groupBy("subset", "feature", "bin")
+        .agg(F.max("slot").alias("last_slot"), F.sum("rows").alias("rows"), F.sum("ups").alias("ups"))
+        .collect()
+    )
+    by_subset: dict[int, list[list]] = {}
+    for cell in sorted(cells):
+        by_subset.setdefault(cell.subset, [[] for _ in features])[cell.feature].append(cell)
+    return {subset: _to_bins(by_feature) for subset, by_feature in by_subset.items()}
+
+
+def _to_bins(by_feature: list[list]) -> Bins:
+    edges = np.full((len(by_feature), BINS - 1), np.inf)
+    for line, cells in zip(edges, by_feature, strict=True):
+        last_slots = np.array([cell.last_slot for cell in cells[:-1]])
+        line[: len(last_slots)] = _SMALLEST * np.sinh((last_slots + 0.5) / _SLOTS_PER_E)
+    rows, ups = sum(cell.rows for cell in by_feature[0]), sum(cell.ups for cell in by_feature[0])
+    return Bins(rows, starting_log_odds(ups, rows), edges)

@@ -1,0 +1,83 @@
+"""Training rows binned and packed into blocks, so that a pass over them moves few bytes and parses nothing."""
+
+import math
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerframe.models.binning import Bins, once_per_match
+from tickerframe.models.forest import feature_lines
+
+BLOCKS = "lane int, bins binary, labels binary, row_hashes binary, margins binary"
+ROWS_PER_TASK = 250_000
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class Lane(NamedTuple):
+    """Models that learn from the rows of one SQL condition, and share one packed copy of them."""
+
+    where: str
+    bins: Bins
+    models: tuple[str, ...]
+
+
+class Block(NamedTuple):
+    """One Arrow batch of a lane's rows, with a line of bins per feature and a line of log-odds per model."""
+
+    lane: int
+    bins: np.ndarray
+    labels: np.ndarray
+    row_hashes: np.ndarray
+    margins: np.ndarray
+
+
+def to_batch(block: Block) -> pa.RecordBatch:
+    """The block as one row."""
+    columns = [pa.array([block.lane], pa.int32()), *([part.tobytes()] for part in block[1:])]
+    return pa.record_batch(columns, names=Block._fields)
+
+
+def read_blocks(batches: Batches) -> Iterator[Block]:
+    """The blocks of a task."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        labels = np.frombuffer(row["labels"], np.uint8)
+        bins = np.frombuffer(row["bins"], np.uint8).reshape(-1, len(labels))
+        margins = np.frombuffer(row["margins"], np.float32).reshape(-1, len(labels))
+        yield Block(row["lane"], bins, labels, np.frombuffer(row["row_hashes"], np.uint64), margins)
+
+
+def tasks_per_lane(spark: SparkSession, lanes: Sequence[Lane]) -> list[int]:
+    """Enough tasks to use every core, and more for more rows, up to a few per core.
+
+    Every task adds a set of histograms to each pass's shuffle, while its blocks only stream through.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return [min(max(math.ceil(lane.bins.rows / ROWS_PER_TASK), cores // len(lanes)), 4 * cores) for lane in lanes]
+
+
+def pack(rows: DataFrame, features: Sequence[str], lanes: Sequence[Lane]) -> DataFrame:
+    """Spread each lane's rows evenly over its own tasks, whatever their symbols, and pack them."""
+    tasks = tasks_per_lane(rows.sparkSession, lanes) or [1]
+    first_task = F.lit(list(accumulate(tasks, initial=0)))[F.col("lane")]
+    task = first_task + F.pmod("row_hash", F.lit(tasks)[F.col("lane")])
+
+    def to_blocks(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            lane_no = batch["lane"][0].as_py()
+            _, bins, models = lanes[lane_no]
+            binned = bins.assign(feature_lines(batch.select(features).columns))
+            labels, row_hashes = batch["label"].to_numpy().astype(np.uint8), batch["row_hash"].to_numpy()
+            yield to_batch(Block(lane_no, binned, labels, row_hashes, np.full((len(models), len(batch)), bins.log_odds)))
+
+    return (
+        once_per_match(rows, [lane.where for lane in lanes], "lane")
+        .select("lane", "label", F.xxhash64("symbol", "date").alias("row_hash"), *features)
+        .repartitionById(sum(tasks), task.cast("int"))
+        .mapInArrow(to_blocks, BLOCKS)
+    )

@@ -1,0 +1,132 @@
+"""A run of consecutive trees that grow together, one level per pass over the rows."""
+
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+from tickerframe.models.forest import Forest
+from tickerframe.models.histograms import BINS, NO_CUT, TreeSettings, best_splits, is_drawn, leaf_values, sum_by
+
+
+@dataclass(frozen=True, eq=False)
+class Wave:
+    """Complete binary trees of equal depth, with one line per tree in every array.
+
+    Attributes:
+        candidates: The features that each tree drew.
+        salts: Each tree's salt for drawing rows.
+        feature: The feature of each inner node, level by level.
+        cut: The highest bin that goes left at each inner node.
+        gain: The loss that each inner node saved.
+        value: What each leaf adds to the log-odds; set when the wave is finished.
+        cover: The drawn rows in each leaf; set when the wave is finished.
+    """
+
+    candidates: np.ndarray
+    salts: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    value: np.ndarray | None = None
+    cover: np.ndarray | None = None
+
+    @classmethod
+    def seeded(cls, candidates: np.ndarray, salts: np.ndarray) -> "Wave":
+        """Trees that are only a root."""
+        inner = (np.zeros((len(salts), 0), kind) for kind in (np.int16, np.uint8, np.float32))
+        return cls(candidates.astype(np.int16), salts[:, None], *inner)
+
+    def __len__(self) -> int:
+        return len(self.salts)
+
+    @property
+    def depth(self) -> int:
+        """The levels of inner nodes so far."""
+        return self.feature.shape[1].bit_length()
+
+    @property
+    def finished(self) -> bool:
+        """Whether the leaves have their values."""
+        return self.value is not None
+
+    def route(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's bottom node in each tree, numbered through the whole wave.
+
+        Testing every node on bytes and merging upwards is several times faster than following each row down.
+        """
+        turns = bins[self.feature] > self.cut[:, :, None]
+        width = 2**self.depth
+        place = np.zeros((len(self), width, 1), np.min_scalar_type(width - 1))
+        for height, level in enumerate(reversed(range(self.depth))):
+            left, right = place[:, 0::2], place[:, 1::2]
+            place = left + turns[:, 2**level - 1 : 2 ** (level + 1) - 1] * (right + 2**height - left)
+        return np.broadcast_to(place[:, 0] + width * np.arange(len(self))[:, None], (len(self), bins.shape[1]))
+
+    def outputs(self, bins: np.ndarray) -> np.ndarray:
+        """What each tree of a finished wave adds to each row's log-odds."""
+        return self.value.take(self.route(bins))
+
+    def measure(self, bins: np.ndarray, slopes: np.ndarray, row_hashes: np.ndarray, settings: TreeSettings) -> np.ndarray:
+        """The sums over some rows that ``grown`` needs: histograms or, at full depth, leaf totals."""
+        nodes = self.route(bins)
+        drawn = is_drawn(row_hashes, self.salts, settings.row_share)
+        slopes = np.where(drawn, slopes, 0)
+        node_count = len(self) << self.depth
+        if self.depth == settings.max_depth:
+            return np.concatenate([sum_by(nodes, values, node_count) for values in (slopes, drawn.astype(float))])
+        first_bin = nodes * BINS
+        return np.concatenate([sum_by(first_bin + bins[line], slopes, node_count * BINS) for line in self.candidates.T])
+
+    def grown(self, sums: np.ndarray, settings: TreeSettings) -> "Wave":
+        """The wave one level deeper or, at full depth, finished; ``sums`` cover all training rows."""
+        if self.depth == settings.max_depth:
+            slopes, cover = sums.reshape(2, len(self), -1)
+            return replace(self, value=leaf_values(slopes, settings), cover=cover.real.astype(np.int64))
+        splits = best_splits(sums.reshape(-1, len(self) << self.depth, BINS), settings)
+        slot, cut, gain = (part.reshape(len(self), -1) for part in (splits.slot, splits.cut, splits.gain))
+        return replace(
+            self,
+            feature=np.hstack([self.feature, np.take_along_axis(self.candidates, slot, axis=1)]),
+            cut=np.hstack([self.cut, cut]),
+            gain=np.hstack([self.gain, gain.astype(np.float32)]),
+        )
+
+
+def to_forest(waves: list[Wave], features: tuple[str, ...], edges: np.ndarray, start: float) -> Forest:
+    """Finished waves as a forest on raw values, with the starting score folded into the first tree.
+
+    Inner nodes that did not split are skipped, along with the empty subtrees to their right.
+    """
+
+    def joined(name: str) -> np.ndarray:
+        return np.vstack([getattr(wave, name) for wave in waves])
+
+    inner = waves[0].feature.shape[1]
+    cut = np.pad(joined("cut"), ((0, 0), (0, inner + 1)), constant_values=NO_CUT)
+    feature, gain = (np.pad(joined(name), ((0, 0), (0, inner + 1))) for name in ("feature", "gain"))
+    value, cover = (np.pad(joined(name), ((0, 0), (inner, 0))) for name in ("value", "cover"))
+    value = value.astype(float)
+    value[0, inner:] += start
+    # A tree that drew no row is a single leaf, which must not vanish.
+    cover[:, inner] = cover[:, inner].clip(min=1)
+
+    is_split = cut != NO_CUT
+    stand_in = np.tile(np.arange(2 * inner + 1), (len(cut), 1))
+    for node in reversed(range(inner)):
+        cover[:, node] = cover[:, 2 * node + 1] + cover[:, 2 * node + 2]
+        stand_in[:, node] = np.where(is_split[:, node], node, stand_in[:, 2 * node + 1])
+    kept = (stand_in == np.arange(2 * inner + 1)) & (cover > 0)
+    position = kept.cumsum().reshape(kept.shape) - 1
+    tree, node = np.nonzero(kept)
+    below = np.where(is_split[kept][:, None], 2 * node[:, None] + (1, 2), node[:, None])
+    return Forest(
+        features,
+        tree_no=tree,
+        node_no=(kept.cumsum(axis=1) - 1)[kept],
+        feature=np.where(is_split, feature, -1)[kept].astype(int),
+        threshold=np.where(is_split, edges[feature, cut * is_split], 0.0)[kept],
+        children=position[tree[:, None], stand_in[tree[:, None], below]],
+        leaf_value=value[kept],
+        gain=gain[kept].astype(float),
+        cover=cover[kept],
+    )

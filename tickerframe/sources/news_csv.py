@@ -1,0 +1,53 @@
+"""News as CSV files with headers, in one folder per symbol, for tools that cannot read Parquet."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerframe.functions.signals import text_or_empty
+from tickerframe.operators.frames import stack
+from tickerframe.schemas import ARTICLES
+from tickerframe.sources import csv_format
+from tickerframe.sources.files import Journal
+
+
+class NewsCsvFolder:
+    """A folder of exports, ``<export>/stock=<symbol>/*.csv``. A symbol's latest finished export counts."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._journal = Journal(spark, f"{path}/journal")
+
+    def write(self, articles: DataFrame) -> None:
+        """Replace the symbols in ``articles``, leaving the files of all other symbols untouched."""
+        latest, export = self._journal.latest_no(), uuid.uuid4().hex
+        # Rebalancing gives a symbol one file, but splits one that is too large for a task.
+        (
+            articles.select(*ARTICLES.names, F.col("symbol").alias("stock"))
+            .hint("rebalance", "stock")
+            .write.partitionBy("stock")
+            .options(**csv_format.WRITE_OPTIONS, quoteAll=True)
+            .csv(f"{self.path}/{export}")
+        )
+        self._journal.add({"exports": [*self._journal.read(latest).get("exports", []), export]}, after=latest)
+
+    def read(self) -> DataFrame:
+        """All articles as they were written, except that missing text is the empty string."""
+        exports = self._journal.latest().get("exports")
+        if not exports:
+            raise FileNotFoundError(f"no finished export in {self.path}")
+        reader = self.spark.read.schema(ARTICLES).options(**csv_format.READ_OPTIONS, lineSep="\n", recursiveFileLookup=True)
+        rows = stack(
+            reader.csv(f"{self.path}/{export}").select(
+                "date",
+                *(text_or_empty(name).alias(name) for name in ("symbol", "headline", "summary")),
+                F.lit(number).alias("export_no"),
+            )
+            for number, export in enumerate(exports)
+        )
+        if len(exports) > 1:
+            current = rows.groupBy("symbol").agg(F.max("export_no").alias("export_no"))
+            rows = rows.join(current, ["symbol", "export_no"], "left_semi")
+        return rows.select(*ARTICLES.names)
