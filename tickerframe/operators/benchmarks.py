@@ -11,7 +11,7 @@ from tickerframe.functions.stats import pearson, settled
 from tickerframe.operators import frames
 from tickerframe.operators.bars import of_symbols, with_returns
 from tickerframe.operators.rolling import with_comovement
-from tickerframe.schemas import CLEAN
+from tickerframe.schemas import CLEAN, VERSIONED_BARS
 from tickerframe.settings import DEFAULTS, Settings
 
 
@@ -70,7 +70,8 @@ def clean_features(
     the sector join, so a day that only the sector fund lacks changes no other row's market columns.
     """
     returns = with_returns(lookup_sector(stock_bars, sectors))
-    return join_sector(join_market(returns, market, window), funds, window).select(*CLEAN.names)
+    passed_through = [name for name in stock_bars.columns if name not in VERSIONED_BARS.names]
+    return join_sector(join_market(returns, market, window), funds, window).select(*CLEAN.names, *passed_through)
 
 
 def rolling_market_stats(stock_bars: DataFrame, market: DataFrame, windows: Sequence[int] = (20, 30, 50)) -> DataFrame:

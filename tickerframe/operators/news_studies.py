@@ -13,7 +13,6 @@ from tickerframe.functions.stats import TOLERANCE, pearson, ratio_or_zero, settl
 from tickerframe.operators.distributions import mark_outliers
 from tickerframe.operators.frames import stack
 from tickerframe.operators.sectors import in_sector_and_overall
-from tickerframe.operators.sentiment import join_sentiment
 
 # HyperLogLog sketches of 2 ** 14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -72,12 +71,11 @@ def sentiment_next_session(clean: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_lead_lag(clean: DataFrame, daily: DataFrame, longest_lag: int = 5) -> DataFrame:
+def sentiment_lead_lag(with_sentiment: DataFrame, longest_lag: int = 5) -> DataFrame:
     """Each stock's correlation of return with the sentiment of 0 to ``longest_lag`` rows before."""
     earlier_scores = F.array(*(series.previous("sentiment_score", lag) for lag in range(longest_lag + 1)))
     return (
-        join_sentiment(clean, daily)
-        .withColumn("earlier_scores", earlier_scores)
+        with_sentiment.withColumn("earlier_scores", earlier_scores)
         .select("symbol", "daily_return", F.posexplode("earlier_scores").alias("lag_rows", "score"))
         .groupBy("symbol", "lag_rows")
         .agg(

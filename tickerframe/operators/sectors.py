@@ -10,7 +10,6 @@ from tickerframe.functions.series import growth
 from tickerframe.functions.stats import settled
 from tickerframe.operators.benchmarks import lookup_sector
 from tickerframe.operators.frames import number_rows
-from tickerframe.operators.sentiment import join_sentiment
 from tickerframe.session import checkpointed
 
 
@@ -39,10 +38,10 @@ def performance_ranking(clean: DataFrame, sectors: DataFrame) -> DataFrame:
     )
 
 
-def sector_daily_summary(clean: DataFrame, sectors: DataFrame, daily: DataFrame) -> DataFrame:
+def sector_daily_summary(with_sentiment: DataFrame, sectors: DataFrame) -> DataFrame:
     """Breadth, excess return, beta and news sentiment of each sector and day; every stock weighs the same."""
     return (
-        join_sentiment(lookup_sector(clean, sectors), daily)
+        lookup_sector(with_sentiment, sectors)
         .groupBy("sector", "date")
         .agg(
             F.count("*").alias("stock_count"),

@@ -98,15 +98,6 @@ def daily_sentiment(totals: DataFrame) -> DataFrame:
     return totals.withColumn("sentiment_score", F.col("score_sum") / F.col("article_count")).drop("score_sum")
 
 
-def join_sentiment(rows: DataFrame, daily: DataFrame, only_stocks_with_news: bool = False) -> DataFrame:
-    """Add the ``sentiment_score`` of the row's own day, null if that day has no news.
-
-    A stock's scores travel as one map, which the calendar bounds. Joining on the symbol alone keeps
-    ``rows`` partitioned as the windows before and after need them; a join on symbol and date would
-    shuffle the wide price rows twice more.
-    """
-    calendars = daily.groupBy("symbol").agg(
-        F.map_from_entries(F.collect_list(F.struct("date", "sentiment_score"))).alias("scores")
-    )
-    joined = rows.join(calendars, "symbol", "inner" if only_stocks_with_news else "left")
-    return joined.withColumn("sentiment_score", F.try_element_at("scores", "date")).drop("scores")
+def join_sentiment(rows: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add the ``sentiment_score`` of the row's own day, null if it has no news. Other days' news is lost."""
+    return rows.join(daily.select(*DAY, "sentiment_score"), list(DAY), "left")

@@ -73,6 +73,7 @@ class TimeSplit:
 
     rows: DataFrame
     timeline: Timeline
+    train_share: float
     first_test_date: date
 
     @property
@@ -96,11 +97,14 @@ def dated_before(day: date) -> Column:
     return F.expr(f"date < DATE'{day}'")
 
 
-def split_in_time(rows: DataFrame, train_share: float = DEFAULTS.train_share) -> TimeSplit:
-    """Cut at the first date that has ``train_share`` of the rows before it. Reads ``rows`` twice."""
-    timeline = Timeline.of(rows)
+def split_in_time(
+    rows: DataFrame, train_share: float = DEFAULTS.train_share, timeline: Timeline | None = None
+) -> TimeSplit:
+    """Cut at the first date with ``train_share`` of the rows before it, counting them unless given their timeline."""
+    timeline = timeline or Timeline.of(rows)
     cut = timeline.cut(train_size(timeline.size, train_share))
-    return TimeSplit(rows.withColumn("split", F.when(dated_before(cut), TRAIN).otherwise(TEST)), timeline, cut)
+    split = F.when(dated_before(cut), TRAIN).otherwise(TEST)
+    return TimeSplit(rows.withColumn("split", split), timeline, train_share, cut)
 
 
 def split_in_symbol_order(rows: DataFrame, train_share: float = DEFAULTS.train_share) -> Numbered:
@@ -110,10 +114,10 @@ def split_in_symbol_order(rows: DataFrame, train_share: float = DEFAULTS.train_s
     return Numbered(numbered.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST)), size)
 
 
-def both_splits(rows: DataFrame, train_share: float = DEFAULTS.train_share) -> DataFrame:
+def both_splits(matrix: TimeSplit) -> DataFrame:
     """Every row twice, with its ``split`` under each ``ordering``."""
-    in_symbol_order = split_in_symbol_order(rows, train_share).rows.drop("row_position")
-    return _by_ordering(split_in_time(rows, train_share).rows, in_symbol_order)
+    in_symbol_order = split_in_symbol_order(matrix.rows, matrix.train_share).rows.drop("row_position")
+    return _by_ordering(matrix.rows, in_symbol_order)
 
 
 def _by_ordering(in_time_order: DataFrame, in_symbol_order: DataFrame) -> DataFrame:
@@ -126,23 +130,21 @@ def _with_fold(train: DataFrame, row_count: int, folds: int) -> DataFrame:
     return train.select("symbol", "date", "row_position", (starts_passed - 1).alias("fold"))
 
 
-def time_series_folds(rows: DataFrame, train_share: float = DEFAULTS.train_share, folds: int = FOLDS) -> DataFrame:
+def time_series_folds(matrix: TimeSplit, folds: int = FOLDS) -> DataFrame:
     """The fold that validates each training row under each ordering; -1 if it is only trained on."""
-    in_time = split_in_time(rows, train_share)
-    timeline = in_time.train_timeline
-    positions = literal_rows(
-        rows.sparkSession, zip(timeline.dates, timeline.positions[:-1], strict=True), "date date, row_position bigint"
-    )
-    by_symbol, size = split_in_symbol_order(rows, train_share)
+    timeline = matrix.train_timeline
+    starts = zip(timeline.dates, timeline.positions[:-1], strict=True)
+    positions = literal_rows(matrix.rows.sparkSession, starts, "date date, row_position bigint")
+    by_symbol, size = split_in_symbol_order(matrix.rows, matrix.train_share)
     return _by_ordering(
-        _with_fold(in_time.train.join(F.broadcast(positions), "date"), timeline.size, folds),
-        _with_fold(by_symbol.where(F.col("split") == TRAIN), train_size(size, train_share), folds),
+        _with_fold(matrix.train.join(F.broadcast(positions), "date"), timeline.size, folds),
+        _with_fold(by_symbol.where(F.col("split") == TRAIN), train_size(size, matrix.train_share), folds),
     )
 
 
-def dataset_summary(labelled: DataFrame, train_share: float = DEFAULTS.train_share) -> DataFrame:
+def dataset_summary(matrix: TimeSplit) -> DataFrame:
     """Size, date span and class balance of the train, test and whole set under each ordering."""
-    rows = both_splits(labelled.select("symbol", "date", "label"), train_share)
+    rows = both_splits(matrix)
     own_set_and_all = F.explode(F.array("split", F.lit("all")))
     group = ["ordering", "split"]
     days = (
@@ -167,7 +169,7 @@ def dataset_summary(labelled: DataFrame, train_share: float = DEFAULTS.train_sha
     )
     sets = product((TIME_ORDER, SYMBOL_ORDER), (TRAIN, TEST, "all"))
     return (
-        literal_rows(labelled.sparkSession, sets, "ordering string, split string")
+        literal_rows(rows.sparkSession, sets, "ordering string, split string")
         .join(days, group, "left")
         .join(symbols, group, "left")
         .fillna(0, ["row_count", "symbol_count", "date_count", "shared_dates"])

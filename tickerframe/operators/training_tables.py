@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerframe.functions import series
 from tickerframe.functions.signals import direction_label
-from tickerframe.operators.bars import filter_dates, in_range
+from tickerframe.operators.bars import filter_dates, in_range, of_symbols
 from tickerframe.operators.frames import broadcast_if_small, number_rows
-from tickerframe.operators.sentiment import join_sentiment
 from tickerframe.schemas import LAGGED_COLUMNS, PROCESSED, SECTOR_COLUMNS
 from tickerframe.settings import DEFAULTS, Settings
 
@@ -29,10 +28,9 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
     return rows.dropna(how="any")
 
 
-def filled_rows(clean: DataFrame, daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The clean rows of the date range with their day's sentiment and no missing number."""
-    clean, daily = (filter_dates(rows, settings.start, settings.end) for rows in (clean, daily))
-    return fill_missing(join_sentiment(clean, daily))
+def filled_rows(with_sentiment: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Of the clean rows with their day's sentiment, those of the date range, with no missing number."""
+    return fill_missing(filter_dates(with_sentiment, settings.start, settings.end))
 
 
 def lag_features(filled: DataFrame, lags: Lags = ONE_DAY_LAGS) -> DataFrame:
@@ -62,11 +60,11 @@ def feature_rows(filled: DataFrame) -> DataFrame:
     return lag_features(filled).withColumn("volume_lag1", F.col("volume_lag1").cast("double"))
 
 
-def sentiment_labels(clean: DataFrame, daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def sentiment_labels(with_sentiment: DataFrame, news: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Closes with same-day and previous-day sentiment and an up or down label, for stocks with any news."""
-    closes = in_range(clean, settings.start, settings.end).select("symbol", "date", "close")
+    closes = in_range(with_sentiment, settings.start, settings.end).select("symbol", "date", "close", "sentiment_score")
     return (
-        fill_missing(join_sentiment(closes, daily, only_stocks_with_news=True))
+        fill_missing(of_symbols(closes, news.select("symbol").distinct()))
         .withColumns(
             {
                 "label": series.close_direction(F.col("close")),

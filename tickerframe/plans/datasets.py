@@ -15,7 +15,7 @@ from tickerframe.models.classifiers import Classifier, WordListClassifier
 from tickerframe.operators import bars, benchmarks, news, sentiment, splits, training_tables
 from tickerframe.operators.frames import stack
 from tickerframe.schemas import MODEL_FEATURES
-from tickerframe.session import checkpointed
+from tickerframe.session import materialized, side_by_side
 from tickerframe.settings import DEFAULTS, Settings
 from tickerframe.sources.landing import Landing
 from tickerframe.sources.tables import StoredTable
@@ -89,11 +89,6 @@ class Datasets:
         """One bar per symbol and date, of stocks and funds alike."""
         return self.stored["bars"].read() if "bars" in self.stored else bars.latest_versions(self.accepted_lines)
 
-    @property
-    def priced_symbols(self) -> DataFrame:
-        """The symbols that have bars, with repeats; this spares choosing among a day's lines."""
-        return (self.bars if "bars" in self.stored else self.accepted_lines).select("symbol")
-
     @cached_property
     def stock_bars(self) -> DataFrame:
         """The bars of the modelled stocks."""
@@ -144,28 +139,40 @@ class Datasets:
         """The mean score per modelled stock and day."""
         return sentiment.daily_sentiment(self.sentiment_totals)
 
+    @cached_property
+    def clean_with_sentiment(self) -> DataFrame:
+        """The clean rows with their day's ``sentiment_score``, null on days without news."""
+        if "clean" in self.stored:
+            return sentiment.join_sentiment(self.clean, self.daily_sentiment)
+        # Bars and daily scores both come out of a shuffle by symbol and date, so joining here needs no other.
+        joined = sentiment.join_sentiment(self.stock_bars, self.daily_sentiment)
+        return benchmarks.clean_features(joined, self.sectors, self.market, self.funds, self.settings.window)
+
     @cached_property
     def filled(self) -> DataFrame:
         """The clean rows with sentiment, every missing number set to 0."""
-        return training_tables.filled_rows(self.clean, self.daily_sentiment, self.settings)
+        return training_tables.filled_rows(self.clean_with_sentiment, self.settings)
 
     @cached_property
     def features(self) -> DataFrame:
         """The master table's rows without their symbol id."""
         return training_tables.feature_rows(self.filled)
 
-    def labelled(self, columns: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-        """Symbol, date, ``columns`` and label of the master table, cheap to read more than once."""
-        wanted = ["symbol", "date", *columns, "label"]
-        if "master" in self.stored:
-            return training_tables.with_label(self._read("master")).select(*wanted)
-        computed = [name for name in wanted if name != "symbol_id"]
-        rows = checkpointed(training_tables.with_label(self.features).select(*computed))
-        return training_tables.encode_symbols(rows).select(*wanted) if "symbol_id" in wanted else rows
-
     def matrix(self, features: Sequence[str] = MODEL_FEATURES) -> splits.TimeSplit:
-        """The labelled features, split in time."""
-        return splits.split_in_time(self.labelled(features), self.settings.train_share)
+        """Symbol, date, ``features`` and label of the master table, split in time and cheap to read again."""
+        columns = ["symbol", "date", *features, "label"]
+        if "master" in self.stored:
+            rows = training_tables.with_label(self._read("master"))
+        else:
+            computed = [name for name in columns if name != "symbol_id"]
+            rows = materialized(training_tables.with_label(self.features).select(*computed))
+        needs_ids = "symbol_id" in features and "symbol_id" not in rows.columns
+        timeline, complete = side_by_side(
+            self.landing.spark,
+            lambda: splits.Timeline.of(rows),
+            lambda: training_tables.encode_symbols(rows) if needs_ids else rows,
+        )
+        return splits.split_in_time(complete.select(*columns), self.settings.train_share, timeline)
 
     def _read(self, table: str) -> DataFrame:
         return self._unless_skipped(self.stored[table].read())

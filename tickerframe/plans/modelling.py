@@ -116,7 +116,7 @@ def feature_group_ablation(
 
 def split_leakage_check(data: Datasets, warehouse: Warehouse, settings: TreeSettings = BASELINE) -> DataFrame:
     """Fit and test once under each ordering, and report by how much symbol order flatters the model."""
-    job, rows = "leakage", splits.both_splits(data.labelled(), data.settings.train_share)
+    job, rows = "leakage", splits.both_splits(data.matrix())
     fits = {name: Fit(f"ordering = '{name}' AND {TRAINING_ROWS}", settings) for name in (TIME_ORDER, SYMBOL_ORDER)}
     test = rows.where(F.col("split") == TEST).withColumnRenamed("ordering", "model")
     predictions = store_predictions(scoring.predict_assigned(test, boost(rows, fits).forests()), warehouse, job)

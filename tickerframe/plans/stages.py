@@ -8,32 +8,44 @@ from tickerframe.operators import charts, news, sentiment, training_tables
 from tickerframe.operators.status import first_missing, table_summary
 from tickerframe.plans.datasets import Datasets
 from tickerframe.schemas import BARS
+from tickerframe.session import side_by_side
 from tickerframe.sources.tables import StoredTable
 from tickerframe.sources.warehouse import Warehouse
 
 
 def ingest_bars(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Store the typed bars, quarantine unreadable lines and report the listed stocks without bars."""
-    warehouse.rejected_lines.write(data.rejected_lines)
-    warehouse.bars.write(data.bars)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.bars.write(data.bars),
+        lambda: warehouse.rejected_lines.write(data.rejected_lines),
+    )
     stored = warehouse.bars.read()
     warehouse.write_report("stocks_without_bars", first_missing(data.tickers, no_prices=stored))
     return stored.select(*BARS.names)
 
 
 def build_clean(data: Datasets, warehouse: Warehouse) -> DataFrame:
-    """Store the clean table and report the modelled stocks that lack prices, a sector or a benchmark."""
+    """Store the clean table and report the modelled stocks that it lacks, with the reason."""
     warehouse.clean.write(data.clean)
     stored = warehouse.clean.read()
-    left_out = first_missing(data.stocks, no_prices=data.priced_symbols, no_sector=data.sectors, no_benchmark=stored)
+    left_out = first_missing(
+        data.stocks,
+        no_sector=data.sectors,
+        no_sector_prices=data.sectors.join(data.funds.select("sector").distinct(), "sector", "left_semi"),
+        no_day_shared_with_benchmarks=stored,
+    )
     warehouse.write_report("stocks_without_features", left_out)
     return stored
 
 
 def ingest_news(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Store the modelled stocks' news, quarantine unusable responses and report the stocks without news."""
-    warehouse.unusable_responses.write(news.unusable_responses(data.landing.read("news_responses")))
-    warehouse.news.write(data.news)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.news.write(data.news),
+        lambda: warehouse.unusable_responses.write(news.unusable_responses(data.landing.read("news_responses"))),
+    )
     stored = warehouse.news.read()
     warehouse.write_report("stocks_without_news", first_missing(data.stocks, no_news=stored))
     return stored
@@ -59,7 +71,7 @@ def build_processed(data: Datasets, warehouse: Warehouse, force: bool = False) -
     """Add the stocks that the processed table lacks, or recompute all with ``force``; report those skipped."""
 
     def labels(part: Datasets) -> DataFrame:
-        return training_tables.sentiment_labels(part.clean, part.daily_sentiment, part.settings)
+        return training_tables.sentiment_labels(part.clean_with_sentiment, part.news, part.settings)
 
     stored = refresh_missing(warehouse.processed, labels, data, force)
     skipped = first_missing(data.stocks, no_news=data.news, no_prices=stored)
@@ -76,12 +88,14 @@ def build_master(data: Datasets, warehouse: Warehouse, force: bool = False) -> D
     """Complete the per-symbol feature cache, and replace the master table with its rows, numbered anew."""
     features = cache_features(data, warehouse, force)
     ids = training_tables.symbol_ids(features)
-    warehouse.symbol_ids.write(ids)
-    warehouse.master.write(features.join(ids, "symbol"))
-    stored = warehouse.master.read()
-    warehouse.write_report("stocks_without_master_rows", first_missing(data.stocks, under_two_clean_rows=ids))
-    warehouse.write_report("master_size", table_summary(stored))
-    return stored
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.master.write(features.join(ids, "symbol")),
+        lambda: warehouse.symbol_ids.write(ids),
+        lambda: warehouse.write_report("master_size", table_summary(features)),
+        lambda: warehouse.write_report("stocks_not_in_master", first_missing(data.stocks, under_two_clean_rows=ids)),
+    )
+    return warehouse.master.read()
 
 
 def build_price_chart(data: Datasets, warehouse: Warehouse) -> DataFrame:

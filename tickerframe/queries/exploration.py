@@ -64,4 +64,4 @@ def performance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's trading day: breadth, excess return, beta and news sentiment."""
     data = Datasets.open(spark, data_dir)
-    return sectors.sector_daily_summary(data.clean, data.sectors, data.daily_sentiment)
+    return sectors.sector_daily_summary(data.clean_with_sentiment, data.sectors)

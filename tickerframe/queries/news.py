@@ -68,8 +68,7 @@ def sentiment_next_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stock's sentiment correlates with its returns on the same and the next five trading days."""
-    data = Datasets.open(spark, data_dir)
-    return news_studies.sentiment_lead_lag(data.clean, data.daily_sentiment)
+    return news_studies.sentiment_lead_lag(Datasets.open(spark, data_dir).clean_with_sentiment)
 
 
 def up_rate_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

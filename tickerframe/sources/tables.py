@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerframe.functions.dates import format_month
-from tickerframe.session import cached
+from tickerframe.session import checkpointed
 from tickerframe.sources.files import Folder, Journal
 
 PARTITION = "part"
@@ -136,10 +136,10 @@ class StoredTable:
     def replace_symbols(self, rows: DataFrame) -> None:
         """Replace everything stored for the symbols in ``rows``, leaving other buckets as they are."""
         state = self._state()
-        with cached(self._conform(rows)) as new:
-            touched = self._partitions_of_symbols(state, new)
-            kept = self._scan(state, touched).join(new.select("symbol").distinct(), "symbol", "left_anti")
-            self._commit(state, kept.unionByName(new), replaced=touched)
+        new = checkpointed(self._conform(rows))
+        touched = self._partitions_of_symbols(state, new)
+        kept = self._scan(state, touched).join(new.select("symbol").distinct(), "symbol", "left_anti")
+        self._commit(state, kept.unionByName(new), replaced=touched)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version no longer needs, for a retention job to remove."""
@@ -157,9 +157,9 @@ class StoredTable:
         if not state.folders:
             self._commit(state, rows, batch=batch)
             return
-        with cached(self._conform(rows)) as new:
-            touched = _distinct_values(new, self._partition(state)) if self.spec.by_symbol else set(state.folders)
-            self._commit(state, resolve(self._scan(state, touched), new), replaced=touched, batch=batch)
+        new = checkpointed(self._conform(rows))
+        touched = _distinct_values(new, self._partition(state)) if self.spec.by_symbol else set(state.folders)
+        self._commit(state, resolve(self._scan(state, touched), new), replaced=touched, batch=batch)
 
     def _commit(self, state: _State, rows: DataFrame, replaced: Iterable[str] = (), batch: Batch | None = None) -> None:
         written = self._write_files(state, self._conform(rows))

@@ -10,7 +10,7 @@ from tickerframe.models import scoring
 from tickerframe.models.forest import Forest
 from tickerframe.operators import bars, benchmarks, training_tables
 from tickerframe.plans.updates import Revision
-from tickerframe.session import cached
+from tickerframe.session import checkpointed, side_by_side
 from tickerframe.sources.tables import Batch
 from tickerframe.streaming.runner import StreamRunner
 
@@ -34,18 +34,23 @@ class _LiveRevision(Revision):
 
 def _merge_lines(runner: StreamRunner, lines: DataFrame, batch: Batch) -> None:
     data, warehouse = runner.data, runner.warehouse
-    warehouse.rejected_lines.append_new(bars.rejected_lines(lines.withColumn("source_table", F.lit("stock_bars"))), batch)
-    listed = bars.of_symbols(lines, data.tickers)
-    warehouse.bars.merge(bars.current_bars(listed, data.settings), bars.latest_versions, batch)
+    current = bars.current_bars(bars.of_symbols(lines, data.tickers), data.settings)
+    rejected = bars.rejected_lines(lines.withColumn("source_table", F.lit("stock_bars")))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.bars.merge(current, bars.latest_versions, batch),
+        lambda: warehouse.rejected_lines.append_new(rejected, batch),
+    )
 
 
-def _affected_stocks(runner: StreamRunner, lines: DataFrame) -> DataFrame:
-    """The stocks that have a line in the batch, or whose sector fund or market has one."""
+def _revision(runner: StreamRunner, lines: DataFrame) -> Revision:
+    """The datasets of the stocks that have a line in the batch, or whose sector fund or market has one."""
     data = runner.data
     landed = lines.select(F.col("symbol").alias("source")).distinct()
-    sources = data.stocks.join(data.sectors, "symbol", "left").withColumn("source", F.explode(F.array("symbol", "sector")))
-    market_moved = landed.where(F.col("source") == data.settings.market).exists()
-    return sources.join(landed, "source", "left_semi").select("symbol").union(data.stocks.where(market_moved)).distinct()
+    own_and_fund = F.explode(F.array("symbol", "sector")).alias("source")
+    touched = data.stocks.join(data.sectors, "symbol", "left").select("symbol", own_and_fund).join(landed, "source")
+    all_if_market = data.stocks.where(landed.where(F.col("source") == data.settings.market).exists())
+    return _LiveRevision.of(data, runner.warehouse, checkpointed(touched.select("symbol").union(all_if_market)))
 
 
 def ingest_bars(runner: StreamRunner) -> StreamingQuery:
@@ -58,10 +63,9 @@ def market_stats(runner: StreamRunner) -> StreamingQuery:
 
     def handle(lines: DataFrame, batch: Batch) -> None:
         _merge_lines(runner, lines, batch)
-        with cached(_affected_stocks(runner, lines)) as affected:
-            live = _LiveRevision.of(runner.data, runner.warehouse, affected)
-            stats = benchmarks.latest_market_stats(live.stock_bars, live.market, live.settings.window)
-            runner.warehouse.market_stats.upsert(stats, batch)
+        live = _revision(runner, lines)
+        stats = benchmarks.latest_market_stats(live.stock_bars, live.market, live.settings.window)
+        runner.warehouse.market_stats.upsert(stats, batch)
 
     return runner.start("market_stats", runner.read("stock_bars"), handle)
 
@@ -76,9 +80,7 @@ def next_day_forecast(runner: StreamRunner, forest: Forest) -> StreamingQuery:
 
     def handle(lines: DataFrame, batch: Batch) -> None:
         _merge_lines(runner, lines, batch)
-        with cached(_affected_stocks(runner, lines)) as affected:
-            live = _LiveRevision.of(runner.data, warehouse, affected)
-            warehouse.next_day_features.upsert(training_tables.next_day_features(live.filled), batch)
+        warehouse.next_day_features.upsert(training_tables.next_day_features(_revision(runner, lines).filled), batch)
         warehouse.latest_forecasts.write(scoring.forecast(warehouse.next_day_features.read(), forest))
 
     return runner.start("next_day_forecast", runner.read("stock_bars"), handle)
