@@ -6,11 +6,13 @@ from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tickerframe.schemas import BAR_VALUES, MODEL_FEATURES
+from tickerframe.schemas import BAR_VALUES, LAG_FEATURES, MODEL_FEATURES
 from tickerframe.sources.landing import LANDED_SCHEMAS
 
 # Every third calendar day, so the series hold weekends and reach past both ends of the default range.
@@ -26,7 +28,7 @@ ODD_TEXTS = [
     'a comma, a "quote" and a back\\slash\\',
     "LF\nCRLF\r\nCR\rtab\t",
     "STRONG Gain, weak_loss; gainful",
-    "cafégain 株価 \U0001f4c8 weaK",
+    "cafégain 株価 \U0001f4c8 wea\N{KELVIN SIGN}",
     "\U0001f4c8" * 506 + " gains strong",
     "# not a comment",
     '""',
@@ -182,3 +184,19 @@ def random_trees(model: str, tree_count: int, max_depth: int, chance: random.Ran
     for tree in range(tree_count):
         grow(2 * tree, 0, max_depth if tree < tree_count - 1 else 0)
     return nodes
+
+
+def planted_matrix(symbols: int, days: int, seed: int = 0) -> pd.DataFrame:
+    """Model features whose label depends on the sentiment and on an interaction of two returns."""
+    chance = np.random.default_rng(seed)
+    size = symbols * days
+    rows = pd.DataFrame({name: chance.normal(0, 0.02, size) for name in LAG_FEATURES})
+    rows["volume_lag1"] = np.exp(chance.normal(13, 2, size)).round()
+    rows["sentiment_score_lag1"] = chance.uniform(-1, 1, size) * (chance.random(size) < 0.6)
+    rows["symbol_id"] = np.repeat(np.arange(symbols, dtype="int32"), days)
+    rows["symbol"] = [f"S{number:03}" for number in rows.symbol_id]
+    rows["date"] = [date(2025, 4, 1) + timedelta(day) for day in range(days)] * symbols
+    log_odds = 4 * rows.sentiment_score_lag1 + 1.5 * ((rows.daily_return_lag1 > 0) & (rows.market_return_lag1 > 0)) - 0.4
+    rows["label"] = (chance.random(size) < 1 / (1 + np.exp(-log_odds))).astype("int32")
+    rows["best_guess"] = (log_odds > 0).astype("int32")
+    return rows

@@ -45,6 +45,7 @@ def predict_per_symbol(
         matrix.withColumns(
             {
                 "group": F.expr(f"symbol_id DIV {STOCKS_PER_GROUP}"),
+                "label": F.col("label").cast("int"),
                 "is_train": F.col("split") == TRAIN,
                 "row_hash": F.xxhash64("symbol", "date"),
             }

@@ -16,6 +16,7 @@ from tickerframe.functions.stats import logistic, ratio_or_zero, settled
 from tickerframe.models.forest import LEAF, Forest, feature_lines
 from tickerframe.operators.frames import literal_rows, number_rows, stack
 from tickerframe.schemas import FORECASTS, MODEL_FEATURES
+from tickerframe.session import checkpointed
 
 
 def log_odds(forest: Forest) -> Column:
@@ -48,9 +49,16 @@ def predict_assigned(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFram
     return with_prediction(stack([unscored, *parts]))
 
 
-def forecast(next_day_features: DataFrame, forest: Forest) -> DataFrame:
-    """Score one row per stock, numbering the stocks as the master table does."""
-    numbered = number_rows(next_day_features, ["symbol"], "symbol_id").rows
+def forecast(next_day_features: DataFrame, forest: Forest, symbol_ids: DataFrame | None = None) -> DataFrame:
+    """Score one row per stock.
+
+    With the ``symbol_ids`` that the model was fitted on, stocks that it has never seen are left out.
+    Without them, the stocks are numbered as the master table would number them now.
+    """
+    if symbol_ids is None:
+        numbered = number_rows(checkpointed(next_day_features), ["symbol"], "symbol_id").rows
+    else:
+        numbered = checkpointed(next_day_features.join(symbol_ids, "symbol"))
     return with_prediction(numbered.withColumn("log_odds", log_odds(forest))).select(*FORECASTS.names)
 
 

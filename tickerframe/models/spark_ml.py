@@ -1,0 +1,58 @@
+"""Spark ML's boosted trees as an alternative learner, and as a source of models to score and explain.
+
+It takes first-order steps, has no leaf penalty and draws features per node, so its models resemble
+those of ``boosting`` without being equal to them.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerframe.models.boosting import Fit
+from tickerframe.models.forest import LEAF, Forest, read_forest
+from tickerframe.session import enable_checkpoints, fresh_folder
+
+
+def fit_forests(rows: DataFrame, fits: Mapping[str, Fit]) -> dict[str, Forest]:
+    """The fitted model of every fit that has training rows, one fit after another."""
+    spark, forests = rows.sparkSession, {}
+    enable_checkpoints(spark)
+    for name, fit in fits.items():
+        train = rows.where(fit.where).select("label", array_to_vector(F.array(*fit.features)).alias("features"))
+        if train.isEmpty():
+            continue
+        classifier = GBTClassifier(
+            maxIter=fit.settings.tree_count,
+            maxDepth=fit.settings.max_depth,
+            stepSize=fit.settings.learning_rate,
+            subsamplingRate=fit.settings.row_share,
+            featureSubsetStrategy=str(float(fit.settings.feature_share)),
+            seed=fit.settings.seed,
+        )
+        forests[name] = read_forest(tree_nodes(spark, classifier.fit(train), name, fit.features), name, fit.features)
+    return forests
+
+
+def tree_nodes(spark: SparkSession, model: GBTClassificationModel, name: str, features: Sequence[str]) -> DataFrame:
+    """A model on continuous features as a node table, by way of the Parquet files that it saves itself to."""
+    path = fresh_folder(spark, "spark-ml-model")
+    model.save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    is_split = F.col("leftChild") >= 0
+    # Spark ML's margin is half the log-odds, and its gain is per row.
+    weight = 2 * F.lit(model.treeWeights)[F.col("treeID")]
+    return nodes.select(
+        F.lit(name).alias("model"),
+        F.col("treeID").cast("bigint").alias("tree_no"),
+        F.col("id").cast("bigint").alias("node_no"),
+        F.when(is_split, F.lit(list(features))[F.col("split.featureIndex")]).otherwise(LEAF).alias("feature"),
+        F.when(is_split, F.col("split.leftCategoriesOrThreshold")[0]).otherwise(0.0).alias("threshold"),
+        F.col("leftChild").cast("bigint").alias("left_no"),
+        F.col("rightChild").cast("bigint").alias("right_no"),
+        F.when(is_split, 0.0).otherwise(weight * F.col("prediction")).alias("leaf_value"),
+        F.when(is_split, F.col("gain") * F.col("rawCount")).otherwise(0.0).alias("gain"),
+        F.col("rawCount").alias("cover"),
+    )

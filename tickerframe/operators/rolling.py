@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 _SERIES = "PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND"
-_COARSE_STEPS = 2**20
+_COARSE_STEPS = 2**23
 # A variance below this share of the squared mean is rounding noise: the values agree to eight digits.
 _NOISE = 1e-15
 _PRODUCTS = ("xy", "xx", "yy")

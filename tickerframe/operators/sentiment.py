@@ -13,6 +13,7 @@ from tickerframe.operators.news import STORED
 from tickerframe.settings import DEFAULTS
 
 DAY = ("symbol", "date")
+DAY_AND_ORIGIN = (*DAY, "origin")
 
 
 def score_sentiment(

@@ -44,6 +44,10 @@ class Datasets:
         """The datasets over everything that has landed in ``data_dir``."""
         return cls(Landing(spark, data_dir), settings)
 
+    def landed(self, landing: Landing) -> Self:
+        """The same datasets over other landed rows, such as those of one period."""
+        return replace(self, landing=landing)
+
     def reading(self, *tables: StoredTable) -> Self:
         """The same datasets, starting from stored tables: bars, clean, news, daily sentiment or master."""
         return replace(self, stored={**self.stored, **{table.spec.name: table for table in tables}})
@@ -131,7 +135,7 @@ class Datasets:
     def sentiment_totals(self) -> DataFrame:
         """Article counts and score sums per modelled stock and day."""
         if "daily_sentiment" in self.stored:
-            return self._read("daily_sentiment")
+            return sentiment.preferred_origin(self._read("daily_sentiment"))
         return sentiment.daily_totals(self.score(self.news))
 
     @cached_property

@@ -1,13 +1,13 @@
 """The jobs that fit models, score with them and report on them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerframe.models import linear, scoring, shapley, tuning
-from tickerframe.models.boosting import Fit, boost
+from tickerframe.models.boosting import Fit, fit_forests
 from tickerframe.models.forest import Forest
 from tickerframe.models.histograms import BASELINE, TUNED, TreeSettings
 from tickerframe.models.per_symbol import predict_per_symbol
@@ -29,12 +29,16 @@ FEATURE_SETS = {
     "sentiment_only": (SENTIMENT,),
 }
 
+Learner = Callable[[DataFrame, Mapping[str, Fit]], dict[str, Forest]]
 
-def fit_and_store(rows: DataFrame, fits: Mapping[str, Fit], warehouse: Warehouse, job: str) -> ModelStore:
-    """Fit the models together and store them under the job's name."""
+
+def fit_and_store(
+    rows: DataFrame, fits: Mapping[str, Fit], warehouse: Warehouse, job: str, learner: Learner = fit_forests
+) -> ModelStore:
+    """Fit the models and store them under the job's name."""
     store = ModelStore(warehouse, job)
     ids = rows.select(*SYMBOL_IDS.names).distinct() if "symbol_id" in rows.columns else None
-    store.save(boost(rows, fits).forests(), fits, ids)
+    store.save(learner(rows, fits), fits, ids)
     return store
 
 
@@ -69,12 +73,15 @@ def direction_model(data: Datasets, warehouse: Warehouse, fits: Mapping[str, Fit
 
 
 def train_classifier(
-    data: Datasets, warehouse: Warehouse, settings: TreeSettings = BASELINE, features: Sequence[str] = MODEL_FEATURES
+    data: Datasets,
+    warehouse: Warehouse,
+    settings: TreeSettings = BASELINE,
+    features: Sequence[str] = MODEL_FEATURES,
+    learner: Learner = fit_forests,
 ) -> DataFrame:
     """Fit one classifier, store it, and score the training and test rows with the stored copy."""
-    rows = data.matrix(features).rows
-    store = fit_and_store(rows, {"baseline": Fit(TRAINING_ROWS, settings, tuple(features))}, warehouse, "classifier")
-    return scoring.predict(rows, store.load())
+    rows, fits = data.matrix(features).rows, {"baseline": Fit(TRAINING_ROWS, settings, tuple(features))}
+    return scoring.predict(rows, fit_and_store(rows, fits, warehouse, "classifier", learner).load())
 
 
 def grid_search(
@@ -111,7 +118,7 @@ def feature_group_ablation(
     """Predict the test rows with one model per set of features, to see what each set is worth."""
     job, matrix = "ablation", data.matrix()
     fits = {name: Fit(TRAINING_ROWS, settings, features) for name, features in feature_sets.items()}
-    return store_predictions(scoring.predict(matrix.test, boost(matrix.rows, fits).forests()), warehouse, job)
+    return store_predictions(scoring.predict(matrix.test, fit_forests(matrix.rows, fits)), warehouse, job)
 
 
 def split_leakage_check(data: Datasets, warehouse: Warehouse, settings: TreeSettings = BASELINE) -> DataFrame:
@@ -119,7 +126,7 @@ def split_leakage_check(data: Datasets, warehouse: Warehouse, settings: TreeSett
     job, rows = "leakage", splits.both_splits(data.matrix())
     fits = {name: Fit(f"ordering = '{name}' AND {TRAINING_ROWS}", settings) for name in (TIME_ORDER, SYMBOL_ORDER)}
     test = rows.where(F.col("split") == TEST).withColumnRenamed("ordering", "model")
-    predictions = store_predictions(scoring.predict_assigned(test, boost(rows, fits).forests()), warehouse, job)
+    predictions = store_predictions(scoring.predict_assigned(test, fit_forests(rows, fits)), warehouse, job)
     accuracies = warehouse.read_report(f"{job}_accuracy").groupBy().pivot("model", list(fits)).max("accuracy")
     warehouse.write_report(f"{job}_gap", accuracies.withColumn("difference", F.col(SYMBOL_ORDER) - F.col(TIME_ORDER)))
     # At most two rows per calendar day.
@@ -181,12 +188,14 @@ def _report_coefficients(model: linear.LinearModel, warehouse: Warehouse, job: s
     warehouse.write_report(f"{job}_coefficients", report)
 
 
-def forecast_next_day(data: Datasets, warehouse: Warehouse, forest: Forest) -> DataFrame:
+def forecast_next_day(
+    data: Datasets, warehouse: Warehouse, forest: Forest, symbol_ids: DataFrame | None = None
+) -> DataFrame:
     """Forecast the day after each stock's last bar, and store it in place of an earlier forecast of that day.
 
     A forecast is ``stale`` if other stocks have later bars.
     """
-    forecasts = scoring.forecast(training_tables.next_day_features(data.filled), forest)
+    forecasts = scoring.forecast(training_tables.next_day_features(data.filled), forest, symbol_ids)
     warehouse.forecasts.upsert(forecasts)
     latest = forecasts.agg(F.max("as_of_date")).scalar()
     return forecasts.withColumn("stale", F.col("as_of_date") < latest)

@@ -61,10 +61,10 @@ def score_articles(data: Datasets, warehouse: Warehouse) -> DataFrame:
 
 def build_daily_sentiment(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Score every article once, store the daily totals and report the days on which the classifier failed."""
-    warehouse.daily_sentiment.write(data.sentiment_totals)
+    warehouse.daily_sentiment.write(sentiment.daily_totals(data.score(data.news), by=sentiment.DAY_AND_ORIGIN))
     stored = warehouse.daily_sentiment.read()
     warehouse.write_report("days_with_unscored_articles", stored.where("failed_count > 0").drop("score_sum"))
-    return sentiment.daily_sentiment(stored).drop("failed_count")
+    return sentiment.daily_sentiment(stored).drop("failed_count", "origin")
 
 
 def build_processed(data: Datasets, warehouse: Warehouse, force: bool = False) -> DataFrame:

@@ -6,10 +6,11 @@ from tickerframe.models.classifiers import OnnxClassifier
 from tickerframe.operators import news, news_studies
 from tickerframe.plans import stages
 from tickerframe.plans.datasets import Datasets
+from tickerframe.schemas import ARTICLES
 from tickerframe.session import fresh_folder
 from tickerframe.settings import Settings
+from tickerframe.sources.csv_export import CsvExport
 from tickerframe.sources.landing import Landing
-from tickerframe.sources.news_csv import NewsCsvFolder
 from tickerframe.sources.warehouse import Warehouse
 
 
@@ -33,9 +34,9 @@ def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored articles as CSV by symbol, and read the export back."""
-    folder = NewsCsvFolder(spark, fresh_folder(spark, "news-csv"))
-    folder.write(Landing(spark, data_dir).read("news_articles"))
-    return folder.read()
+    export = CsvExport(spark, fresh_folder(spark, "news-csv"), ARTICLES)
+    export.write_by_symbol(Landing(spark, data_dir).read("news_articles"))
+    return export.read()
 
 
 def score_articles(spark: SparkSession, data_dir: str) -> DataFrame:

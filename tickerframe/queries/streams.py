@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerframe.models.forest import read_forest
 from tickerframe.operators import sentiment
 from tickerframe.plans.datasets import Datasets
 from tickerframe.schemas import BAR_VALUES
@@ -32,7 +31,7 @@ def stream_market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's next-day forecast by the landed tuned model, refreshed as its bars land."""
     runner = _runner(spark, data_dir)
-    prices.next_day_forecast(runner, read_forest(runner.data.landing.read("model_trees"), "tuned")).awaitTermination()
+    prices.next_day_forecast(runner).awaitTermination()
     return runner.warehouse.latest_forecasts.read_or_empty()
 
 

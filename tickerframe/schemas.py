@@ -78,9 +78,9 @@ FETCH_HEALTH = _schema(fetch_date=DATE, outcome=STRING, response_count=LONG, ite
 ARTICLE_SCORES = _schema(
     _DAY, scored_text=STRING, label=STRING, confidence=DOUBLE, sentiment_score=DOUBLE, failed=BOOLEAN
 )
-SENTIMENT_TOTALS = _schema(_DAY, article_count=LONG, failed_count=LONG, score_sum=DOUBLE)
-LANDED_SENTIMENT = _schema(SENTIMENT_TOTALS, late_count=LONG)
-SENTIMENT_BY_ORIGIN = _schema(SENTIMENT_TOTALS, origin=STRING)
+_TOTALS = _schema(_DAY, article_count=LONG, failed_count=LONG, score_sum=DOUBLE)
+LANDED_SENTIMENT = _schema(_TOTALS, late_count=LONG)
+DAILY_SENTIMENT = _schema(_TOTALS, origin=STRING)
 BARS_AND_NEWS = _schema(
     _DAY, bar=_schema(fetched_at=TIMESTAMP, line_id=LONG, close=DOUBLE), article_count=LONG, score_sum=DOUBLE
 )

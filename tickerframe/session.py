@@ -51,12 +51,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
-    spark = rows.sparkSession
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Point checkpoints at the shared folder. Spark does so itself only if it was named before start-up."""
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
+    enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 

@@ -1,6 +1,6 @@
 """The landed input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ LANDED_SCHEMAS = {
 class Landing:
     """A folder of landed tables, optionally narrowed to the rows that landed within a period."""
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     path: str
     landed_from: date | None = None
     landed_before: date | None = None

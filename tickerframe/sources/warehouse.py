@@ -29,9 +29,8 @@ class Warehouse:
         self.fetched_news = self.table(TableSpec("fetched_news", schemas.FETCHED_NEWS, by_symbol=True))
         self.fetch_health = self.table(TableSpec("fetch_health", schemas.FETCH_HEALTH, ("fetch_date", "outcome")))
         self.article_scores = self.table(TableSpec("article_scores", schemas.ARTICLE_SCORES))
-        self.daily_sentiment = self._by_symbol("daily_sentiment", schemas.SENTIMENT_TOTALS, "date")
+        self.daily_sentiment = self._daily("daily_sentiment", schemas.DAILY_SENTIMENT, "origin")
         self.landed_sentiment = self._daily("landed_sentiment", schemas.LANDED_SENTIMENT)
-        self.sentiment_by_origin = self._daily("sentiment_by_origin", schemas.SENTIMENT_BY_ORIGIN, "origin")
         self.bars_and_news = self._daily("bars_and_news", schemas.BARS_AND_NEWS)
 
         self.processed = self._by_symbol("processed", schemas.PROCESSED, "date")

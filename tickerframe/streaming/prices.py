@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerframe.models import scoring
-from tickerframe.models.forest import Forest
+from tickerframe.models.forest import read_forest
 from tickerframe.operators import bars, benchmarks, training_tables
+from tickerframe.plans import stages
 from tickerframe.plans.updates import Revision
 from tickerframe.session import checkpointed, side_by_side
 from tickerframe.sources.tables import Batch
@@ -70,13 +71,15 @@ def market_stats(runner: StreamRunner) -> StreamingQuery:
     return runner.start("market_stats", runner.read("stock_bars"), handle)
 
 
-def next_day_forecast(runner: StreamRunner, forest: Forest) -> StreamingQuery:
-    """Keep the bars current, and with them each stock's forecast of its next trading day.
+def next_day_forecast(runner: StreamRunner, model: str = "tuned") -> StreamingQuery:
+    """Keep the bars current, and with them each stock's next-day forecast by a model of the landed trees.
 
-    Features are recomputed only for the batch's stocks. All stocks are scored again, at one row each,
-    because a new stock shifts the symbol ids of those that sort after it.
+    The news is scored once, as it stands when the stream starts. Features are recomputed only for a
+    batch's stocks. All stocks are forecast again, at one row each, because a new stock shifts the
+    symbol ids of those that sort after it.
     """
-    warehouse = runner.warehouse
+    warehouse, forest = runner.warehouse, read_forest(runner.data.landing.read("model_trees"), model)
+    stages.build_daily_sentiment(runner.data, warehouse)
 
     def handle(lines: DataFrame, batch: Batch) -> None:
         _merge_lines(runner, lines, batch)
