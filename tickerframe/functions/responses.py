@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 ITEMS = "array<struct<datetime: bigint, headline: string, summary: string>>"
 HTTP_OK = 200
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 
 
 def parse_items(status: Column, body: Column) -> Column:
@@ -16,11 +16,16 @@ def parse_items(status: Column, body: Column) -> Column:
     take a lone object, or an array with anything after it. So the body is parsed inside an envelope,
     whose last field is reached only if the body was exactly one value.
     """
-    envelope = F.concat(F.lit('{"items":'), body, F.lit(',"body_bytes":'), F.octet_length(body), F.lit("}"))
-    parsed = F.from_json(envelope, f"items {ITEMS}, body_bytes int", _STRICT_JSON)
+    length = F.octet_length(body)
+    envelope = F.concat(F.lit('{"items":'), body, F.lit(',"length":'), length, F.lit("}"))
+    parsed = F.from_json(envelope, f"items {ITEMS}, length int, trouble string", _STRICT_JSON)
+    # The parser carries on past a value that it cannot read. Only then is the body skimmed once more,
+    # without reading any value, to tell a wrong type from broken syntax.
+    skims_through = F.from_json(envelope, "length int", _STRICT_JSON).length == length
 
     def is_usable(result: Column) -> Column:
-        return (result.body_bytes == F.octet_length(body)) & F.forall(result["items"], lambda item: item.isNotNull())
+        well_formed = (result.length == length) & (result.trouble.isNull() | skims_through)
+        return well_formed & F.forall(result["items"], lambda item: item.isNotNull())
 
     # Filtering a one-element array looks at the result several times while parsing only once.
     return F.when(status == HTTP_OK, F.get(F.filter(F.array(parsed), is_usable), 0)["items"])

@@ -11,7 +11,8 @@ CONSTANT_SPREAD = 1e-12
 
 def settled(value: Column | str) -> Column:
     """The value at nine decimals, for rankings and thresholds that must not depend on summation order."""
-    return F.round(value, 9)
+    # The built-in round converts every double to a decimal, which is many times slower.
+    return F.rint((F.col(value) if isinstance(value, str) else value) * 1e9) / 1e9
 
 
 def share(condition: Column) -> Column:

@@ -15,7 +15,7 @@ from tickerframe.schemas import LAG_FEATURES
 # The excess return is the difference of two other features, which would leave no single best fit.
 LINEAR_FEATURES = tuple(name for name in LAG_FEATURES if name != "excess_return_lag1")
 
-_MAX_ITERATIONS = 25
+_MAX_ITERATIONS = 50
 
 
 @dataclass(frozen=True)

@@ -37,9 +37,8 @@ def with_prediction(rows: DataFrame) -> DataFrame:
 
 def predict(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
     """Each row once per ``model``, with ``log_odds``, ``probability`` and ``prediction``."""
-    scores = [F.struct(F.lit(name), log_odds(forest)) for name, forest in forests.items()]
-    scored = rows.withColumn("scores", F.array(*scores).cast("array<struct<model: string, log_odds: double>>"))
-    return with_prediction(scored.select(*rows.columns, F.inline("scores")))
+    scores = F.array(*(F.struct(F.lit(name), log_odds(forest)) for name, forest in forests.items()))
+    return with_prediction(rows.select("*", F.inline(scores.cast("array<struct<model: string, log_odds: double>>"))))
 
 
 def predict_assigned(rows: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:

@@ -1,5 +1,6 @@
 """A run of consecutive trees that grow together, one level per pass over the rows."""
 
+import pickle
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -7,6 +8,14 @@ import numpy as np
 from tickerframe.models.forest import Forest
 from tickerframe.models.histograms import BINS, NO_CUT, TreeSettings, best_splits, is_drawn, leaf_values, sum_by
 
+# Down to this depth, testing every node on bytes is faster than following each row's own path.
+_TOP_LEVELS = 4
+
+
+def _level(depth: int) -> slice:
+    """Where the inner nodes of one depth lie in a tree's line."""
+    return slice(2**depth - 1, 2 ** (depth + 1) - 1)
+
 
 @dataclass(frozen=True, eq=False)
 class Wave:
@@ -36,6 +45,15 @@ class Wave:
         inner = (np.zeros((len(salts), 0), kind) for kind in (np.int16, np.uint8, np.float32))
         return cls(candidates.astype(np.int16), salts[:, None], *inner)
 
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "Wave":
+        """The wave that ``to_bytes`` packed."""
+        return cls(**pickle.loads(packed))
+
+    def to_bytes(self) -> bytes:
+        """The form in which waves travel, so that a task unpacks only those of its own models."""
+        return pickle.dumps(vars(self))
+
     def __len__(self) -> int:
         return len(self.salts)
 
@@ -50,17 +68,23 @@ class Wave:
         return self.value is not None
 
     def route(self, bins: np.ndarray) -> np.ndarray:
-        """Each row's bottom node in each tree, numbered through the whole wave.
-
-        Testing every node on bytes and merging upwards is several times faster than following each row down.
-        """
-        turns = bins[self.feature] > self.cut[:, :, None]
-        width = 2**self.depth
-        place = np.zeros((len(self), width, 1), np.min_scalar_type(width - 1))
-        for height, level in enumerate(reversed(range(self.depth))):
-            left, right = place[:, 0::2], place[:, 1::2]
-            place = left + turns[:, 2**level - 1 : 2 ** (level + 1) - 1] * (right + 2**height - left)
-        return np.broadcast_to(place[:, 0] + width * np.arange(len(self))[:, None], (len(self), bins.shape[1]))
+        """Each row's bottom node in each tree, numbered through the whole wave."""
+        row_count, top = bins.shape[1], min(self.depth, _TOP_LEVELS)
+        nodes = self._places_at(top, bins) + (np.arange(len(self))[:, None] << top)
+        for level in map(_level, range(top, self.depth)):
+            line_starts = self.feature[:, level].astype(int) * row_count
+            own_bins = bins.take(line_starts.take(nodes) + np.arange(row_count))
+            nodes = 2 * nodes + (own_bins > self.cut[:, level].take(nodes))
+        return nodes
+
+    def _places_at(self, depth: int, bins: np.ndarray) -> np.ndarray:
+        """Each row's place within a level, found by testing every node above it and merging upwards."""
+        place = np.zeros((2**depth, len(self), 1), np.uint8)
+        for height, level in enumerate(map(_level, reversed(range(depth)))):
+            left, right = place[0::2], place[1::2]
+            turns = (bins[self.feature.T[level]] > self.cut.T[level, :, None]).view(np.uint8)
+            place = left + turns * (right + 2**height - left)
+        return np.broadcast_to(place[0], (len(self), bins.shape[1]))
 
     def outputs(self, bins: np.ndarray) -> np.ndarray:
         """What each tree of a finished wave adds to each row's log-odds."""

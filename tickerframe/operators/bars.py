@@ -108,6 +108,18 @@ def close_series(bars: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
+def suspect_bars(bars: DataFrame, jump: float = 0.5) -> DataFrame:
+    """One row for each ``problem`` of a bar that is readable but cannot be right, or moves by more than ``jump``."""
+    problems = {
+        "price_not_positive": F.least(*PRICE_COLUMNS) <= 0,
+        "outside_own_range": (F.greatest(*PRICE_COLUMNS) > F.col("high")) | (F.least(*PRICE_COLUMNS) < F.col("low")),
+        "negative_volume": F.col("volume") < 0,
+        "jump": F.abs("daily_return") > jump,
+    }
+    found = F.explode(F.array(*(F.when(condition, name) for name, condition in problems.items())))
+    return with_returns(bars).select("symbol", "date", found.alias("problem"), *BAR_VALUES).dropna(subset="problem")
+
+
 def resample(bars: DataFrame) -> DataFrame:
     """Weekly and monthly bars. Missing values are skipped, and a volume beyond 64 bits is null."""
     periods = [

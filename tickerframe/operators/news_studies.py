@@ -130,6 +130,22 @@ def outlier_day_news(clean: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
+def repeated_article_effect(scored: DataFrame) -> DataFrame:
+    """The days on which an article landed more than once, with the mean score over landings and over articles."""
+    return (
+        scored.groupBy("symbol", "date", "article_id")
+        .agg(F.count("*").alias("landings"), F.sum("sentiment_score").alias("score_sum"))
+        .groupBy("symbol", "date")
+        .agg(
+            F.sum("landings").alias("landed_count"),
+            F.count("*").alias("distinct_count"),
+            (F.sum("score_sum") / F.sum("landings")).alias("landed_score"),
+            F.avg(F.col("score_sum") / F.col("landings")).alias("distinct_score"),
+        )
+        .where("landed_count > distinct_count")
+    )
+
+
 def news_reach(articles: DataFrame) -> DataFrame:
     """Rows and estimated distinct stocks and articles per month, and overall from the merged sketches."""
     monthly = articles.groupBy(F.trunc("date", "month").alias("month")).agg(

@@ -46,11 +46,11 @@ def lag_features(filled: DataFrame, lags: Lags = ONE_DAY_LAGS) -> DataFrame:
     return filled.withColumns({**lagged, "row_no": series.row_no()}).where(F.col("row_no") > warm_up).drop("row_no")
 
 
-def next_day_features(filled: DataFrame) -> DataFrame:
-    """The features of the day after each stock's last row, for the stocks that the master table has."""
+def next_day_features(features: DataFrame) -> DataFrame:
+    """The features of the day after each stock's last master row, which are that row's own values."""
     return (
-        filled.withColumns({"row_no": series.row_no(), "next_date": series.next_date()})
-        .where("row_no > 1 AND next_date IS NULL")
+        features.withColumn("next_date", series.next_date())
+        .where("next_date IS NULL")
         .selectExpr("symbol", "date AS as_of_date", *(f"double({name}) AS {name}_lag1" for name in LAGGED_COLUMNS))
     )
 

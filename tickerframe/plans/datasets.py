@@ -15,7 +15,7 @@ from tickerframe.models.classifiers import Classifier, WordListClassifier
 from tickerframe.operators import bars, benchmarks, news, sentiment, splits, training_tables
 from tickerframe.operators.frames import stack
 from tickerframe.schemas import MODEL_FEATURES
-from tickerframe.session import materialized, side_by_side
+from tickerframe.session import checkpointed, materialized, side_by_side
 from tickerframe.settings import DEFAULTS, Settings
 from tickerframe.sources.landing import Landing
 from tickerframe.sources.tables import StoredTable
@@ -59,7 +59,8 @@ class Datasets:
     @cached_property
     def tickers(self) -> DataFrame:
         """The listed stocks."""
-        return self.landing.read("tickers")
+        listed, chosen = self.landing.read("tickers"), self.settings.symbols
+        return listed if chosen is None else listed.where(F.col("symbol").isin(*chosen))
 
     @cached_property
     def sectors(self) -> DataFrame:
@@ -123,6 +124,12 @@ class Datasets:
         articles, responses = self.landing.read("news_articles"), self.landing.read("news_responses")
         return news.gather_news(self.stocks, articles, responses, self.settings.time_zone)
 
+    @cached_property
+    def stocks_with_news(self) -> DataFrame:
+        """The modelled stocks that have an article on any day."""
+        source = self._read("daily_sentiment") if "daily_sentiment" in self.stored else self.news
+        return checkpointed(source.select("symbol").distinct())
+
     @cached_property
     def _classifier(self) -> Classifier:
         return self.classifier or WordListClassifier.from_table(self.landing.read("sentiment_words"))
@@ -162,11 +169,18 @@ class Datasets:
         """The master table's rows without their symbol id."""
         return training_tables.feature_rows(self.filled)
 
+    @cached_property
+    def master(self) -> DataFrame:
+        """The master table, cheap to read more than once."""
+        if "master" in self.stored:
+            return self.stored["master"].read()
+        return training_tables.encode_symbols(materialized(self.features))
+
     def matrix(self, features: Sequence[str] = MODEL_FEATURES) -> splits.TimeSplit:
         """Symbol, date, ``features`` and label of the master table, split in time and cheap to read again."""
         columns = ["symbol", "date", *features, "label"]
         if "master" in self.stored:
-            rows = training_tables.with_label(self._read("master"))
+            rows = training_tables.with_label(self.master)
         else:
             computed = [name for name in columns if name != "symbol_id"]
             rows = materialized(training_tables.with_label(self.features).select(*computed))
@@ -179,7 +193,8 @@ class Datasets:
         return splits.split_in_time(complete.select(*columns), self.settings.train_share, timeline)
 
     def _read(self, table: str) -> DataFrame:
-        return self._unless_skipped(self.stored[table].read())
+        stored, chosen = self.stored[table], self.settings.symbols
+        return self._unless_skipped(stored.read() if chosen is None else stored.read_symbols(chosen))
 
     def _unless_skipped(self, rows: DataFrame) -> DataFrame:
         return rows if self.skipped is None else rows.join(self.skipped, "symbol", "left_anti")

@@ -189,13 +189,21 @@ def _report_coefficients(model: linear.LinearModel, warehouse: Warehouse, job: s
 
 
 def forecast_next_day(
-    data: Datasets, warehouse: Warehouse, forest: Forest, symbol_ids: DataFrame | None = None
+    features: DataFrame, warehouse: Warehouse, forest: Forest, symbol_ids: DataFrame | None = None
 ) -> DataFrame:
-    """Forecast the day after each stock's last bar, and store it in place of an earlier forecast of that day.
+    """Forecast the day after each stock's last row, and store it in place of an earlier forecast of that day.
 
-    A forecast is ``stale`` if other stocks have later bars.
+    A forecast is ``stale`` if other stocks have later rows.
     """
-    forecasts = scoring.forecast(training_tables.next_day_features(data.filled), forest, symbol_ids)
+    forecasts = scoring.forecast(training_tables.next_day_features(features), forest, symbol_ids)
     warehouse.forecasts.upsert(forecasts)
     latest = forecasts.agg(F.max("as_of_date")).scalar()
     return forecasts.withColumn("stale", F.col("as_of_date") < latest)
+
+
+def refit_and_forecast(data: Datasets, warehouse: Warehouse, settings: TreeSettings = BASELINE) -> DataFrame:
+    """Fit on every day so far, holding none back, store the model, and forecast the next day with it."""
+    store = fit_and_store(training_tables.with_label(data.master), {"live": Fit("true", settings)}, warehouse, "live")
+    if forest := store.load().get("live"):
+        return forecast_next_day(data.master, warehouse, forest, store.symbol_ids())
+    return warehouse.forecasts.read_or_empty().limit(0).withColumn("stale", F.lit(False))

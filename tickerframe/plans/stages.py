@@ -17,7 +17,7 @@ def ingest_bars(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Store the typed bars, quarantine unreadable lines and report the listed stocks without bars."""
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.bars.write(data.bars),
+        lambda: _store(warehouse.bars, data.bars, data),
         lambda: warehouse.rejected_lines.write(data.rejected_lines),
     )
     stored = warehouse.bars.read()
@@ -27,7 +27,7 @@ def ingest_bars(data: Datasets, warehouse: Warehouse) -> DataFrame:
 
 def build_clean(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Store the clean table and report the modelled stocks that it lacks, with the reason."""
-    warehouse.clean.write(data.clean)
+    _store(warehouse.clean, data.clean, data)
     stored = warehouse.clean.read()
     left_out = first_missing(
         data.stocks,
@@ -43,7 +43,7 @@ def ingest_news(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Store the modelled stocks' news, quarantine unusable responses and report the stocks without news."""
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.news.write(data.news),
+        lambda: _store(warehouse.news, data.news, data),
         lambda: warehouse.unusable_responses.write(news.unusable_responses(data.landing.read("news_responses"))),
     )
     stored = warehouse.news.read()
@@ -53,7 +53,7 @@ def ingest_news(data: Datasets, warehouse: Warehouse) -> DataFrame:
 
 def score_articles(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Store every article's score and report the articles that the classifier failed on."""
-    warehouse.article_scores.write(data.score(data.news))
+    _store(warehouse.article_scores, data.score(data.news), data)
     stored = warehouse.article_scores.read()
     warehouse.write_report("unscored_articles", stored.where("failed").select("symbol", "date", "scored_text"))
     return stored.drop("failed")
@@ -61,7 +61,7 @@ def score_articles(data: Datasets, warehouse: Warehouse) -> DataFrame:
 
 def build_daily_sentiment(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Score every article once, store the daily totals and report the days on which the classifier failed."""
-    warehouse.daily_sentiment.write(sentiment.daily_totals(data.score(data.news), by=sentiment.DAY_AND_ORIGIN))
+    _store(warehouse.daily_sentiment, sentiment.daily_totals(data.score(data.news), by=sentiment.DAY_AND_ORIGIN), data)
     stored = warehouse.daily_sentiment.read()
     warehouse.write_report("days_with_unscored_articles", stored.where("failed_count > 0").drop("score_sum"))
     return sentiment.daily_sentiment(stored).drop("failed_count", "origin")
@@ -71,10 +71,10 @@ def build_processed(data: Datasets, warehouse: Warehouse, force: bool = False) -
     """Add the stocks that the processed table lacks, or recompute all with ``force``; report those skipped."""
 
     def labels(part: Datasets) -> DataFrame:
-        return training_tables.sentiment_labels(part.clean_with_sentiment, part.news, part.settings)
+        return training_tables.sentiment_labels(part.clean_with_sentiment, part.stocks_with_news, part.settings)
 
     stored = refresh_missing(warehouse.processed, labels, data, force)
-    skipped = first_missing(data.stocks, no_news=data.news, no_prices=stored)
+    skipped = first_missing(data.stocks, no_news=data.stocks_with_news, no_prices=stored)
     warehouse.write_report("stocks_without_labels", skipped)
     return stored
 
@@ -100,7 +100,7 @@ def build_master(data: Datasets, warehouse: Warehouse, force: bool = False) -> D
 
 def build_price_chart(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Store the table behind the price charts."""
-    warehouse.price_chart.write(charts.price_chart_table(data.clean))
+    _store(warehouse.price_chart, charts.price_chart_table(data.clean), data)
     return warehouse.price_chart.read()
 
 
@@ -113,7 +113,15 @@ def refresh_missing(
     was stopped never became part of the table, so its symbols count as missing.
     """
     if force or not cache.exists():
-        cache.write(compute(data))
+        _store(cache, compute(data), data)
     else:
         cache.append(compute(data.without(cache.read())))
     return cache.read()
+
+
+def _store(table: StoredTable, rows: DataFrame, data: Datasets) -> None:
+    """Replace the whole table, or only the symbols that the settings choose."""
+    if data.settings.symbols is None:
+        table.write(rows)
+    else:
+        table.replace_symbols(rows, data.settings.symbols)

@@ -55,6 +55,18 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.build_daily_sentiment(Datasets.open(spark, data_dir), Warehouse.fresh(spark))
 
 
+def whole_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same daily means with every article read to its end, instead of up to the classifier's usual limit."""
+    data = Datasets.open(spark, data_dir, Settings(text_limit=None))
+    return stages.build_daily_sentiment(data, Warehouse.fresh(spark))
+
+
+def repeated_article_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far articles that landed twice, mostly through overlapping weekly requests, move a day's sentiment."""
+    data = Datasets.open(spark, data_dir)
+    return news_studies.repeated_article_effect(data.score(data.landing.read("news_articles")))
+
+
 def news_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each stock's trading days have news, and how much news the same-day join loses."""
     data = Datasets.open(spark, data_dir)

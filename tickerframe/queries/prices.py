@@ -22,6 +22,11 @@ def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("source_table", "line_id", "symbol", "bad_column", "bad_value")
 
 
+def suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that pass validation but look wrong, such as a close of 0 or a high below the low."""
+    return bars.suspect_bars(Datasets.open(spark, data_dir).bars)
+
+
 def read_raw_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the landed lines as one CSV file per symbol, and read that folder into typed bars."""
     folder = fresh_folder(spark, "bar-files")

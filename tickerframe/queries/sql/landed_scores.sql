@@ -1,6 +1,6 @@
 -- The score of every stored article, of any symbol, with the time that it landed.
 -- uses: text_scores
-SELECT symbol, date, fetched_at, sentiment_score
+SELECT article_id, symbol, date, fetched_at, sentiment_score
 FROM news_articles article
 JOIN text_scores scored
     ON scored.headline = coalesce(article.headline, '') AND scored.summary = coalesce(article.summary, '')

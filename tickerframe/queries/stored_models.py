@@ -9,6 +9,7 @@ from tickerframe.models.forest import Forest, read_forest, read_forests
 from tickerframe.operators import metrics
 from tickerframe.plans import modelling
 from tickerframe.plans.datasets import Datasets
+from tickerframe.schemas import MODEL_FEATURES
 from tickerframe.sources.landing import Landing
 from tickerframe.sources.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ def predict_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's direction on the trading day after its last bar, by the tuned model."""
     data = Datasets.open(spark, data_dir)
-    return modelling.forecast_next_day(data, Warehouse.fresh(spark), _tuned_model(data))
+    return modelling.forecast_next_day(data.features, Warehouse.fresh(spark), _tuned_model(data))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,18 @@ def accuracy_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy_breakdown(_test_predictions(data), data.sectors)
 
 
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's probabilities can be taken at face value: how often prices rose in each tenth."""
+    return metrics.calibration(_test_predictions(Datasets.open(spark, data_dir)))
+
+
+def signal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model's calls were worth: a stock's return on the test days called up, against all test days."""
+    data = Datasets.open(spark, data_dir)
+    test = data.matrix((*MODEL_FEATURES, "daily_return")).test
+    return metrics.signal_returns(scoring.predict(test, _all_models(data)))
+
+
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and accuracy as each model's trees are added, to choose a tree count."""
     data = Datasets.open(spark, data_dir)

@@ -17,6 +17,7 @@ class Settings:
         time_zone: Zone whose calendar gives a fetched article its day.
         text_limit: Characters of an article that the classifier is given, or ``None`` for all.
         train_share: Share of the master rows that models are trained on.
+        symbols: The listed stocks to work on, or ``None`` for all. Stages then replace just their rows.
     """
 
     start: date = date(2025, 4, 1)
@@ -26,6 +27,7 @@ class Settings:
     time_zone: str = "UTC"
     text_limit: int | None = 512
     train_share: float = 0.8
+    symbols: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
         if self.start >= self.end:

@@ -106,8 +106,8 @@ class StoredTable:
         state = self._state()
         if isinstance(symbols, DataFrame):
             return self._scan(state, self._partitions_of_symbols(state, symbols)).join(symbols, "symbol", "left_semi")
-        listed = self.spark.createDataFrame([(symbol,) for symbol in symbols], "symbol string")
-        return self._scan(state, self._partitions_of_symbols(state, listed)).where(F.col("symbol").isin(*symbols))
+        partitions = self._partitions_of_symbols(state, self._listed(symbols))
+        return self._scan(state, partitions).where(F.col("symbol").isin(*symbols))
 
     def write(self, rows: DataFrame, notes: dict[str, Any] | None = None) -> None:
         """Replace the whole table."""
@@ -133,12 +133,12 @@ class StoredTable:
         """Add rows that are unique by key; ``combine`` reduces them and the stored rows to one per key."""
         self._rewrite(rows, lambda old, new: combine(old.unionByName(new)), batch)
 
-    def replace_symbols(self, rows: DataFrame) -> None:
-        """Replace everything stored for the symbols in ``rows``, leaving other buckets as they are."""
-        state = self._state()
-        new = checkpointed(self._conform(rows))
-        touched = self._partitions_of_symbols(state, new)
-        kept = self._scan(state, touched).join(new.select("symbol").distinct(), "symbol", "left_anti")
+    def replace_symbols(self, rows: DataFrame, symbols: Sequence[str] = ()) -> None:
+        """Put ``rows`` in place of all that is stored for their symbols and ``symbols``; other buckets stay."""
+        state, new = self._state(), checkpointed(self._conform(rows))
+        replaced = new.select("symbol").union(self._listed(symbols)).distinct()
+        touched = self._partitions_of_symbols(state, replaced)
+        kept = self._scan(state, touched).join(replaced, "symbol", "left_anti")
         self._commit(state, kept.unionByName(new), replaced=touched)
 
     def unused_folders(self) -> list[str]:
@@ -206,6 +206,9 @@ class StoredTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.spec.schema))
 
+    def _listed(self, symbols: Sequence[str]) -> DataFrame:
+        return self.spark.createDataFrame([(symbol,) for symbol in symbols], "symbol string")
+
     def _partition(self, state: _State) -> Column:
         months = [format_month(F.col(self.spec.month_of))] if self.spec.month_of else []
         return F.concat_ws("_", _bucket(state), *months)

@@ -83,7 +83,7 @@ def next_day_forecast(runner: StreamRunner, model: str = "tuned") -> StreamingQu
 
     def handle(lines: DataFrame, batch: Batch) -> None:
         _merge_lines(runner, lines, batch)
-        warehouse.next_day_features.upsert(training_tables.next_day_features(_revision(runner, lines).filled), batch)
+        warehouse.next_day_features.upsert(training_tables.next_day_features(_revision(runner, lines).features), batch)
         warehouse.latest_forecasts.write(scoring.forecast(warehouse.next_day_features.read(), forest))
 
     return runner.start("next_day_forecast", runner.read("stock_bars"), handle)
