@@ -18,7 +18,8 @@ def expected(name: str, data_dir: str, landed_before: date | None = None) -> pa.
     with duckdb.connect() as database:
         for table, schema in LANDED_SCHEMAS.items():
             path = Path(data_dir, f"{table}.parquet")
-            early = f"WHERE fetched_at < DATE '{landed_before}'" if landed_before and "fetched_at" in schema.names else ""
+            is_cut = landed_before and "fetched_at" in schema.names
+            early = f"WHERE fetched_at < DATE '{landed_before}'" if is_cut else ""
             database.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}' {early}")
         return database.sql(statement(name)).to_arrow_table()
 
@@ -46,5 +47,6 @@ def assert_same_rows(actual, wanted, tolerance: float = 1e-9, check_types: bool
             left, right = (table[name].cast(pa.float64()).to_numpy() for table in (actual, wanted))
             np.testing.assert_allclose(left, right, rtol=1e-12, atol=tolerance, err_msg=name)
         else:
-            differing = [(a, b) for a, b in zip(actual[name].to_pylist(), wanted[name].to_pylist(), strict=True) if a != b]
+            pairs = zip(actual[name].to_pylist(), wanted[name].to_pylist(), strict=True)
+            differing = [(left, right) for left, right in pairs if left != right]
             assert not differing, f"{name}: {len(differing)} rows differ, such as {differing[:3]}"

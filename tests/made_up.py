@@ -18,7 +18,8 @@ from tickerframe.sources.landing import LANDED_SCHEMAS
 # Every third calendar day, so the series hold weekends and reach past both ends of the default range.
 DAYS = [date(2025, 3, 26) + timedelta(3 * step) for step in range(127)]
 
-ODD_CELLS = [None, "", "  ", "NaN", " nan ", " 7.50 ", "+8", "9.", "1e1", "1,204.50", "12.5d", "inf", "1e999", '5"', "٣"]
+ODD_CELLS = [None, "", "  ", "NaN", " nan ", " 7.50 ", "+8", "9.", "1e1"]
+ODD_CELLS += ["1,204.50", "12.5d", "inf", "1e999", '5"', "٣"]
 ODD_VOLUMES = ["1000.0", "12e+02", "-300", "10.5", "0e+02", "9223372036854775807", "9223372036854775808"]
 ODD_DATES = ["2025-06-31", "2025-08", "17/04/2025", "2025-5-6", "2025-05-06T00:00", "ticker"]
 ODD_TEXTS = [
@@ -76,14 +77,17 @@ def awkward_tables() -> dict[str, list[dict]]:
         "ORPHAN": "X5",
         "FOLLOWER": "AAA",
     }
-    listed = [*(symbol for symbol in sectors if symbol != "UNLISTED"), "NOSECTOR"]
-    calendars = {symbol: DAYS for symbol in [*sectors, "NOSECTOR"]} | {"ONE": DAYS[9:10], "NOBARS": [], "LATE": DAYS[70:]}
-    line_ids = count()
+    listed = [*(symbol for symbol in sectors if symbol != "UNLISTED"), "NOSECTOR", "X1"]
+    calendars = {symbol: DAYS for symbol in [*sectors, "NOSECTOR"]}
+    calendars |= {"ONE": DAYS[9:10], "NOBARS": [], "LATE": DAYS[70:]}
+    # Two funds also have lines among the stocks'; only those of the listed one count.
+    calendars |= {"X0": DAYS[::2], "X1": DAYS[::2]}
+    funds, line_ids = ("MKT", "X0", "X1", "BOTH"), count()
     tables = {
         "tickers": [{"symbol": symbol, "modelled": symbol != "OFF"} for symbol in listed],
         "sectors": [{"symbol": symbol, "sector": sector} for symbol, sector in sectors.items()],
         "stock_bars": [line for name, days in calendars.items() for line in _price_lines(name, days, line_ids, chance)],
-        "fund_bars": [line for name in ("MKT", "X0", "X1", "BOTH") for line in _price_lines(name, DAYS, line_ids, chance)],
+        "fund_bars": [line for name in funds for line in _price_lines(name, DAYS, line_ids, chance)],
         "news_articles": _articles(chance),
         "news_responses": _responses(chance),
         "sentiment_words": [{"word": word, "polarity": polarity} for word, polarity in WORDS.items()],
@@ -169,7 +173,8 @@ def random_trees(model: str, tree_count: int, max_depth: int, chance: random.Ran
     nodes = []
 
     def grow(tree_no: int, node_no: int, depth_left: int) -> int:
-        node = {"model": model, "tree_no": tree_no, "node_no": node_no, "threshold": 0.0, "leaf_value": 0.0, "gain": 0.0}
+        node = {"model": model, "tree_no": tree_no, "node_no": node_no}
+        node |= dict.fromkeys(["threshold", "leaf_value", "gain"], 0.0)
         if depth_left == 0 or (node_no and chance.random() < 0.2):
             node |= {"feature": "leaf", "left_no": -1, "right_no": -1, "cover": chance.randrange(1, 99)}
             node["leaf_value"] = chance.gauss(0, 0.4)
@@ -196,7 +201,8 @@ def planted_matrix(symbols: int, days: int, seed: int = 0) -> pd.DataFrame:
     rows["symbol_id"] = np.repeat(np.arange(symbols, dtype="int32"), days)
     rows["symbol"] = [f"S{number:03}" for number in rows.symbol_id]
     rows["date"] = [date(2025, 4, 1) + timedelta(day) for day in range(days)] * symbols
-    log_odds = 4 * rows.sentiment_score_lag1 + 1.5 * ((rows.daily_return_lag1 > 0) & (rows.market_return_lag1 > 0)) - 0.4
+    both_rose = (rows.daily_return_lag1 > 0) & (rows.market_return_lag1 > 0)
+    log_odds = 4 * rows.sentiment_score_lag1 + 1.5 * both_rose - 0.4
     rows["label"] = (chance.random(size) < 1 / (1 + np.exp(-log_odds))).astype("int32")
     rows["best_guess"] = (log_odds > 0).astype("int32")
     return rows

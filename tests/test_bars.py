@@ -37,8 +37,8 @@ def test_cells_are_read_as_exact_arithmetic_reads_them(spark):
     edges = ["1\n", "\t1", "-9223372036854775808", "1." + "0" * 50, "1." + "0" * 50 + "1", "0e999", "1e-999", "0x1p3"]
     edges += ["9007199254740993.0", "1200e-2", "0" * 60 + "7", "1" + "0" * 60 + "e-58", "9" * 400, "Infinity", "1f"]
     scrambled = ["".join(chance.choices("0001259..eE+- ", k=chance.randrange(1, 8))) for _ in range(4000)]
-    cell = F.col("cell")
-    read = spark.createDataFrame([(text,) for text in ODD_CELLS + ODD_VOLUMES + edges + scrambled], "cell string").select(
+    cell, texts = F.col("cell"), ODD_CELLS + ODD_VOLUMES + edges + scrambled
+    read = spark.createDataFrame([(text,) for text in texts], "cell string").select(
         cell, cells.is_readable_price(cell), cells.is_readable_volume(cell), cells.to_price(cell), cells.to_volume(cell)
     )
     for text, is_price, is_volume, price, volume in read.collect():
@@ -51,7 +51,8 @@ def test_cells_are_read_as_exact_arithmetic_reads_them(spark):
 
 
 def test_only_real_days_in_iso_form_are_dates(spark):
-    texts = ["2024-02-29", " 2024-02-29  ", "2025-02-29", "2025-8-01", "2025-08", "0000-01-01", "2025-08-01 0", "2025-08-01\n"]
+    texts = ["2024-02-29", " 2024-02-29  "]
+    texts += ["2025-02-29", "2025-8-01", "2025-08", "0000-01-01", "2025-08-01 0", "2025-08-01\n"]
     days = spark.createDataFrame([(text,) for text in texts], "cell string").select(cells.to_day(F.col("cell")))
     assert [row[0] for row in days.collect()] == [date(2024, 2, 29)] * 2 + [None] * 6
 
@@ -64,7 +65,7 @@ def test_the_latest_accepted_line_wins_with_its_nulls(spark):
         line(3, "2025-06-03", "21"),
         line(4, "2025-06-03", "halted", EVENING),
     ]
-    current = bars.current_bars(spark.createDataFrame(lines * 2, PRICE_LINES)).orderBy("date")
+    current = bars.latest_versions(bars.accepted_lines(spark.createDataFrame(lines * 2, PRICE_LINES))).orderBy("date")
     assert [(row.line_id, row.close) for row in current.collect()] == [(1, None), (3, 21.0)]
 
 

@@ -43,7 +43,8 @@ def textbook_boosting(values, labels, thresholds, settings):
         return gradient[chosen].sum() ** 2 / (hessian[chosen].sum() + settings.l2)
 
     def grow(chosen, depth):
-        sides = [(chosen[line[chosen] <= t], chosen[line[chosen] > t]) for line, t in cuts if depth < settings.max_depth]
+        turns = [line[chosen] > threshold for line, threshold in cuts if depth < settings.max_depth]
+        sides = [(chosen[~right], chosen[right]) for right in turns]
         sides = [pair for pair in sides if min(hessian[side].sum() for side in pair) >= settings.min_child_weight]
         best = max(sides, key=lambda pair: sum(map(worth, pair)), default=())
         if sum(map(worth, best)) > worth(chosen):
@@ -98,7 +99,7 @@ def test_a_model_depends_on_nothing_but_its_training_rows(spark, matrix, rows, m
     changed = rows.sample(frac=1, random_state=0)
     changed.loc[changed.split == "test", [*LAG_FEATURES, "label"]] = 0
     monkeypatch.setattr(boosting, "CHECKPOINT_WAVES", 1)
-    others = {str(n): Fit(f"symbol_id > {n % 19} AND {n} = {n}", SMALL) for n in range(spark.sparkContext.defaultParallelism)}
+    others = {str(n): Fit(f"symbol_id != {n}", SMALL) for n in range(spark.sparkContext.defaultParallelism)}
     in_company = fit_forests(spark.createDataFrame(changed), {**others, "m": fit})
     assert_same_rows(node_table(spark, {"m": in_company["m"]}), node_table(spark, alone), tolerance=0)
 
@@ -162,7 +163,8 @@ def test_per_symbol_models_learn_from_their_own_training_rows_alone(spark, matri
     predicted = predict_per_symbol(matrix.rows).toPandas()
     assert (len(predicted), set(predicted.train_rows)) == (1200, {240})
     test = rows.query("split == 'test'")
-    assert (predicted.prediction == predicted.label).mean() > ((test.sentiment_score_lag1 > 0) == test.label).mean() - 0.08
+    sentiment_rule = ((test.sentiment_score_lag1 > 0) == test.label).mean()
+    assert (predicted.prediction == predicted.label).mean() > sentiment_rule - 0.08
 
     # S003 keeps its training rows; its neighbours lose a class, their training rows or their test rows.
     changed = rows[(rows.symbol_id < 4) & ~(rows.symbol + rows.split).isin(["S001train", "S002test"])].copy()

@@ -2,8 +2,8 @@ from collections import Counter
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.made_up import ODD_TEXTS
 from tickerframe.schemas import ARTICLES, BAR_CELLS, NEWS_ARTICLES, PRICE_LINES
@@ -38,7 +38,8 @@ def test_each_symbol_gets_one_file_named_after_it(spark, tmp_path):
 
 def test_any_symbol_cell_and_number_of_copies_survives_the_price_files(spark, tmp_path):
     symbols = ["", "_A", ".A", "~A", "a/b", "a:b", "a b+c", "50%25", "^IX*", "É", "A.csv"]
-    lines = [(symbol, "2020-01-01", "1\n2", 'a"b', "\\", "#", "5") for symbol in symbols] + [("HOT", *"123456")] * 20_001
+    lines = [(symbol, "2020-01-01", "1\n2", 'a"b', "\\", "#", "5") for symbol in symbols]
+    lines += [("HOT", *"123456")] * 20_001
     folder = str(tmp_path / "raw prices")
     bar_files.write_bar_files(spark.createDataFrame(lines, LINES), folder)
     assert Counter(map(tuple, bar_files.read_bar_lines(spark, folder).collect())) == Counter(lines)
@@ -46,7 +47,8 @@ def test_any_symbol_cell_and_number_of_copies_survives_the_price_files(spark, tm
 
 def test_any_text_survives_an_export(spark, tmp_path):
     # Made-up texts, each of which some CSV option would damage.
-    texts = [*ODD_TEXTS, "\r", "\n", " ", '"', '\\"', "\N{BYTE ORDER MARK}mark", "nul\0byte", "null", "headline", "x" * 30_000]
+    texts = [*ODD_TEXTS, "\r", "\n", " ", '"', '\\"', "\N{BYTE ORDER MARK}mark", "nul\0byte"]
+    texts += ["null", "headline", "x" * 30_000]
     rows = [(symbol, DAY, text, text) for symbol in ("", "007", "a=b/c") for text in texts]
     export = CsvExport(spark, str(tmp_path), ARTICLES)
     export.write_by_symbol(spark.createDataFrame(rows, ARTICLES))

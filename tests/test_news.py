@@ -45,7 +45,7 @@ def choking_on(word):
 
 def test_only_a_well_formed_array_of_objects_is_usable(spark):
     # Made-up bodies that try to close the parser's envelope themselves, or that only lenient parsers take.
-    crafted = ['[],"body_bytes":1}', '[{"datetime": NaN}]', "[{},]", "[[]]"]
+    crafted = ['[],"body_bytes":1}', '[{"datetime": NaN}]', "[{},]", "[[]]", '[{"headline": {/"a": 1}}]']
     outcomes = news.with_outcome(responses(spark, *ODD_BODIES, *crafted)).collect()
     usable = {row.body: row.outcome for row in outcomes if row.outcome != "malformed"}
     assert usable == {"[]": "empty", ODD_BODIES[-2]: "ok", ODD_BODIES[-1]: "ok"}
@@ -58,7 +58,8 @@ def test_skipped_items_keep_their_place_and_the_zone_decides_the_day(spark):
 
 
 def test_slices_share_their_end_days_and_the_last_is_not_clipped(spark):
-    slices = news.date_slices(spark.createDataFrame([("A",)], "symbol string"), Settings(date(2025, 6, 1), date(2025, 6, 10)))
+    stocks = spark.createDataFrame([("A",)], "symbol string")
+    slices = news.date_slices(stocks, Settings(date(2025, 6, 1), date(2025, 6, 10)))
     assert [(row.from_date.day, row.to_date.day) for row in slices.collect()] == [(1, 8), (8, 15)]
 
 

@@ -57,7 +57,8 @@ def test_constant_returns_fall_into_one_bin_and_have_no_sharpe_ratio(spark):
 
 
 def test_a_class_that_is_never_predicted_scores_zero(spark):
-    predictions = spark.createDataFrame([("m", label, 1) for label in (1, 1, 0, 0)], "model string, label int, prediction int")
+    rows = [("m", label, 1) for label in (1, 1, 0, 0)]
+    predictions = spark.createDataFrame(rows, "model string, label int, prediction int")
     report = {row.entry: row[2:] for row in metrics.classification_report(predictions).collect()}
     assert report["0"] == (0, 0, 0, 2)
     np.testing.assert_allclose(report["macro"], (0.25, 0.5, 1 / 3, 4))

@@ -43,8 +43,8 @@ def hard_series():
 def test_rolling_measures_match_rational_arithmetic(spark):
     series, windows = hard_series(), {"short": 5, "long": 30}
     rows = [(name, *row) for name, sides in series.items() for row in zip(DAYS, *sides, strict=True)]
-    measured = with_comovement(spark.createDataFrame(rows, "symbol string, date date, x double, y double"), "x", "y", windows)
-    for row in measured.collect():
+    pairs = spark.createDataFrame(rows, "symbol string, date date, x double, y double")
+    for row in with_comovement(pairs, "x", "y", windows).collect():
         end = DAYS.index(row.date) + 1
         for name, size in windows.items():
             wanted = exact_measures(*(side[max(0, end - size) : end] for side in series[row.symbol]), size)
@@ -61,7 +61,9 @@ def measure(spark, stock, market, sector):
         "symbol string, sector string, date date, daily_return double",
     )
     market = spark.createDataFrame(list(zip(DAYS, market, strict=False)), "date date, market_return double")
-    funds = spark.createDataFrame([("X", *item) for item in sector.items()], "sector string, date date, sector_return double")
+    funds = spark.createDataFrame(
+        [("X", *item) for item in sector.items()], "sector string, date date, sector_return double"
+    )
     return benchmarks.join_sector(benchmarks.join_market(returns, market), funds).orderBy("date").collect()
 
 
@@ -85,5 +87,6 @@ def test_a_day_that_only_the_sector_lacks_changes_no_other_market_column(spark):
     whole = measure(spark, stock, market, sector)
     del sector[DAYS[34]], whole[34]
     gapped = measure(spark, stock, market, sector)
-    assert [(row.date, row.corr_30, row.beta_30) for row in gapped] == [(row.date, row.corr_30, row.beta_30) for row in whole]
+    for name in ("date", "corr_30", "beta_30"):
+        assert [row[name] for row in gapped] == [row[name] for row in whole]
     assert gapped[40].corr_30_sector != whole[40].corr_30_sector

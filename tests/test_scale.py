@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, expected
 from tickerframe import session
-from tickerframe.operators import bars, frames
+from tickerframe.operators import frames
+from tickerframe.operators.selection import Selection, of_symbols
 from tickerframe.plans.datasets import Datasets
 from tickerframe.sources.warehouse import Warehouse
 
@@ -21,7 +22,7 @@ def huge(spark, monkeypatch):
     for name, value in {
         "autoBroadcastJoinThreshold": "-1",
         "adaptive.advisoryPartitionSizeInBytes": "100k",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "adaptive.skewJoin.enabled": "false",
         "shuffle.partitions": "32",
     }.items():
         small_limits.conf.set(f"spark.sql.{name}", value)
@@ -42,10 +43,14 @@ def articles_with_a_hot_symbol(spark):
     )
 
 
-def test_beyond_the_size_checks_only_the_market_is_broadcast(huge, awkward_dir):
+def test_beyond_the_size_checks_only_the_market_and_the_hot_symbols_are_broadcast(huge, awkward_dir):
     data = Datasets.open(huge, awkward_dir)
     plan = plan_of(data.features)
-    assert plan.count("BroadcastExchange") == 1
+    broadcast = re.findall(r"BroadcastExchange.*\n(.*)", plan)
+    assert {"market" if "market_return" in rows else "hot" if "parts" in rows else rows for rows in broadcast} == {
+        "market",
+        "hot",
+    }
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan)
     matrix = data.matrix().rows
     assert "Broadcast" not in plan_of(matrix)
@@ -64,17 +69,18 @@ def test_unused_statistics_are_not_computed_and_benchmarks_are_pushed_into_the_s
     assert "In(symbol, [X" in plan
 
 
-def test_copies_of_a_line_are_dropped_before_the_shuffle(spark, sample_dir):
-    plan = plan_of(Datasets.open(spark, sample_dir).bars)
-    assert re.search(r"Exchange hashpartitioning\(symbol.*\n.*WindowGroupLimit.*Partial", plan)
+def test_copies_of_a_line_are_dropped_before_any_shuffle(huge, sample_dir):
+    plan = plan_of(Datasets.open(huge, sample_dir).stock_bars)
+    down_to_the_scan = re.search(r"WindowGroupLimit[^\n]*Partial(.*?)FileScan", plan, re.DOTALL)
+    assert "Exchange" not in down_to_the_scan[1]
 
 
 def test_a_hot_symbol_is_split_in_a_join(huge):
     articles = articles_with_a_hot_symbol(huge)
-    symbols = huge.range(1001).selectExpr("if(id = 1000, 'HOT', string(id)) AS symbol")
-    tasks = bars.of_symbols(articles, symbols).select("headline", F.spark_partition_id().alias("task")).toPandas().task
-    assert len(tasks) == 90_000
-    assert tasks.value_counts().max() < 10_000
+    symbols = huge.range(500, 1001).selectExpr("if(id = 1000, 'HOT', string(id)) AS symbol")
+    picked = Selection.of(symbols).pick(articles).withColumn("task", F.spark_partition_id()).toPandas()
+    assert_same_rows(picked.drop(columns="task"), of_symbols(articles, symbols))
+    assert picked.task.value_counts().max() < 10_000
 
 
 def test_a_hot_symbol_is_split_in_a_write(huge, tmp_path):

@@ -68,6 +68,16 @@ def test_a_replayed_batch_counts_once(spark, table):
     assert content(table.read_symbols(["C"])) == [("C", MAY, 1), ("C", JUNE, 31)]
 
 
+def test_compacting_merges_appended_files_and_remembers_their_batches(spark, table):
+    for number in range(5):
+        table.append(spark.createDataFrame([("C", JUNE, number)], SCHEMA), Batch("feed", number))
+    before = content(table.read())
+    table.compact()
+    table.append(table.read(), Batch("feed", 4))
+    assert (content(table.read()), table.version()) == (before, 7)
+    assert len(table.read_symbols(["C"]).inputFiles()) == 2
+
+
 def test_a_write_that_fails_leaves_the_old_table(table):
     doomed = table.read().withColumn("amount", F.when(F.col("symbol") == "L", F.raise_error("stop")).otherwise(2))
     with pytest.raises(PySparkException):

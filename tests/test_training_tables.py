@@ -18,7 +18,8 @@ def test_weekend_news_is_lost_and_monday_lags_friday(spark):
         [("A", FRIDAY, score, False) for score in (0.9, -0.3, 0.0)] + [("A", FRIDAY + timedelta(1), -1.0, False)],
         "symbol string, date date, sentiment_score double, failed boolean",
     )
-    prices = spark.createDataFrame([("A", FRIDAY, None), ("A", monday, 1.5)], "symbol string, date date, beta_30 double")
+    betas = [("A", FRIDAY, None), ("A", monday, 1.5)]
+    prices = spark.createDataFrame(betas, "symbol string, date date, beta_30 double")
     joined = sentiment.join_sentiment(prices, sentiment.daily_sentiment(sentiment.daily_totals(scored)))
     (row,) = training_tables.lag_features(training_tables.filled_rows(joined)).collect()
     assert row.asDict() == {

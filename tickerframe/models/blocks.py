@@ -73,7 +73,8 @@ def pack(rows: DataFrame, features: Sequence[str], lanes: Sequence[Lane]) -> Dat
             _, bins, models = lanes[lane_no]
             binned = bins.assign(feature_lines(batch.select(features).columns))
             labels, row_hashes = batch["label"].to_numpy().astype(np.uint8), batch["row_hash"].to_numpy()
-            yield to_batch(Block(lane_no, binned, labels, row_hashes, np.full((len(models), len(batch)), bins.log_odds)))
+            margins = np.full((len(models), len(batch)), bins.log_odds, np.float32)
+            yield to_batch(Block(lane_no, binned, labels, row_hashes, margins))
 
     return (
         once_per_match(rows, [lane.where for lane in lanes], "lane")

@@ -61,7 +61,8 @@ class WordListClassifier:
         def predict(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
             validity, offsets, data = texts.buffers()
             buffers = [validity, offsets, pa.py_buffer(data.to_pybytes().translate(letters))]
-            words = pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset))
+            plain = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
+            words = pc.ascii_split_whitespace(plain)
             entry = pc.index_in(words.flatten(), vocabulary).fill_null(-1).to_numpy()
             text_no = pc.list_parent_indices(words).to_numpy()
             listed = np.bincount(text_no[entry >= 0], minlength=len(texts))

@@ -136,7 +136,8 @@ def _places(forest: Forest) -> Iterator[tuple]:
         parent_no[forest.children[splits]] = forest.node_no[splits, None]
         depth[forest.children[splits]] = level + 1
     feature = np.array([*forest.features, LEAF])[forest.feature]
-    return zip(*(column.tolist() for column in (forest.tree_no, forest.node_no, feature, parent_no, depth)), strict=True)
+    columns = forest.tree_no, forest.node_no, feature, parent_no, depth
+    return zip(*(column.tolist() for column in columns), strict=True)
 
 
 def feature_importance(nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -147,7 +148,8 @@ def feature_importance(nodes: DataFrame, features: Sequence[str] = MODEL_FEATURE
     return (
         nodes.withColumn("candidate", F.explode(F.lit(list(features))))
         .groupBy("model", F.col("candidate").alias("feature"))
-        .agg(F.count(gain_if_used).alias("split_count"), F.coalesce(F.sum(gain_if_used), F.lit(0.0)).alias("total_gain"))
+        .agg(F.count(gain_if_used).alias("split_count"), F.sum(gain_if_used).alias("total_gain"))
+        .fillna(0, "total_gain")
         .withColumn("importance", ratio_or_zero(mean_gain, F.sum(mean_gain).over(model)))
         .withColumn("ascending_rank", F.row_number().over(model.orderBy(settled("importance"), "feature")))
     )

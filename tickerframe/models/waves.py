@@ -90,7 +90,9 @@ class Wave:
         """What each tree of a finished wave adds to each row's log-odds."""
         return self.value.take(self.route(bins))
 
-    def measure(self, bins: np.ndarray, slopes: np.ndarray, row_hashes: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    def measure(
+        self, bins: np.ndarray, slopes: np.ndarray, row_hashes: np.ndarray, settings: TreeSettings
+    ) -> np.ndarray:
         """The sums over some rows that ``grown`` needs: histograms or, at full depth, leaf totals."""
         nodes = self.route(bins)
         drawn = is_drawn(row_hashes, self.salts, settings.row_share)

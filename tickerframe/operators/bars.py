@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.functions import cells, series
 from tickerframe.functions.dates import date_to_epoch, format_date
+from tickerframe.operators.selection import Selection, of_symbols
 from tickerframe.schemas import BAR_CELLS, BAR_VALUES, PRICE_COLUMNS, VERSIONED_BARS
 from tickerframe.settings import DEFAULTS, Settings
 
@@ -14,20 +15,6 @@ from tickerframe.settings import DEFAULTS, Settings
 INTERVALS = {"1wk": "week", "1mo": "month"}
 
 
-def modelled_symbols(tickers: DataFrame) -> DataFrame:
-    """The symbols that get features and forecasts."""
-    return tickers.where("modelled").select("symbol")
-
-
-def of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The rows of the given symbols.
-
-    The list grows with the data, so there is no broadcast hint: Spark broadcasts it while its
-    measured size allows, and beyond that adaptive execution splits a hot symbol's partition.
-    """
-    return rows.join(symbols.select("symbol"), "symbol", "left_semi")
-
-
 def in_range(rows: DataFrame, start: date, end: date) -> DataFrame:
     """The rows from ``start`` up to but not including ``end``."""
     return rows.where(f"date >= DATE'{start}' AND date < DATE'{end}'")
@@ -81,9 +68,22 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
 
-def current_bars(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The bars that landed lines amount to, each with the ``fetched_at`` and ``line_id`` of its line."""
-    return latest_versions(accepted_lines(lines, settings))
+def pooled_bars(stock_lines: DataFrame, fund_lines: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The bars of all funds and of the listed stocks, from their accepted lines.
+
+    The list grows with the data, so it is joined only after a day's lines are down to one. Before that,
+    just the few unlisted stocks that bear a fund's name are taken out, lest they replace its bars.
+    """
+    funds = fund_lines.select("symbol").distinct()
+    rightful = stock_lines.join(funds.join(tickers, "symbol", "left_anti"), "symbol", "left_anti")
+    return of_symbols(latest_versions(rightful.unionByName(fund_lines)), tickers.select("symbol").union(funds))
+
+
+def selected_bars(lines: DataFrame, selection: Selection) -> DataFrame:
+    """The bars of some symbols. A short list thins the accepted lines out; a long one waits for the bars."""
+    if selection.few:
+        return latest_versions(selection.pick(lines))
+    return of_symbols(latest_versions(lines), selection.symbols)
 
 
 def with_returns(bars: DataFrame) -> DataFrame:

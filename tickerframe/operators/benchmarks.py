@@ -9,8 +9,9 @@ from tickerframe.functions import series
 from tickerframe.functions.signals import excess_return
 from tickerframe.functions.stats import pearson, settled
 from tickerframe.operators import frames
-from tickerframe.operators.bars import of_symbols, with_returns
+from tickerframe.operators.bars import with_returns
 from tickerframe.operators.rolling import with_comovement
+from tickerframe.operators.selection import of_symbols
 from tickerframe.schemas import CLEAN, VERSIONED_BARS
 from tickerframe.settings import DEFAULTS, Settings
 
@@ -21,20 +22,25 @@ def market_returns(bars: DataFrame, market: str) -> DataFrame:
     return F.broadcast(returns.select("date", F.col("daily_return").alias("market_return")))
 
 
-def sector_returns(bars: DataFrame, sectors: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def few_fund_names(sectors: DataFrame, settings: Settings = DEFAULTS) -> list[str] | None:
+    """The funds that ``sectors`` names, or ``None`` if funds times calendar days is too much to broadcast."""
+    most_funds = frames.BROADCAST_ROWS // settings.days
+    names = [row.sector for row in sectors.select("sector").distinct().take(most_funds + 1)]
+    return sorted(names) if len(names) <= most_funds else None
+
+
+def sector_returns(bars: DataFrame, sectors: DataFrame, few_names: Sequence[str] | None = None) -> DataFrame:
     """``sector``, ``date`` and ``sector_return`` of every fund that ``sectors`` names.
 
-    While funds times calendar days stays within the broadcast limit, the funds' names are pushed into
-    the scan and the result is broadcast. Beyond it, they are found and joined by shuffles.
+    Given the result of ``few_fund_names``, the names are pushed into the scan and the returns are
+    broadcast. Without it, the funds are found and joined by shuffles.
     """
-    funds = sectors.select(F.col("sector").alias("symbol")).distinct()
-    most_funds = frames.BROADCAST_ROWS // settings.days
-    names = [row.symbol for row in funds.take(most_funds + 1)]
-    few = len(names) <= most_funds
-    returns = with_returns(bars.where(F.col("symbol").isin(names)) if few else of_symbols(bars, funds)).select(
-        F.col("symbol").alias("sector"), "date", F.col("daily_return").alias("sector_return")
-    )
-    return F.broadcast(returns) if few else returns
+    if few_names is None:
+        fund_bars = of_symbols(bars, sectors.select(F.col("sector").alias("symbol")).distinct())
+    else:
+        fund_bars = bars.where(F.col("symbol").isin(*few_names))
+    returns = with_returns(fund_bars).selectExpr("symbol AS sector", "date", "daily_return AS sector_return")
+    return returns if few_names is None else F.broadcast(returns)
 
 
 def lookup_sector(rows: DataFrame, sectors: DataFrame) -> DataFrame:

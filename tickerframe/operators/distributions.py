@@ -30,7 +30,8 @@ def return_histogram(clean: DataFrame, bins: int = 100) -> DataFrame:
             F.max("daily_return").over(series.whole_series()).alias("high"),
         )
         .withColumn("bin_no", F.least(F.coalesce(place, F.lit(0)) + 1, F.lit(bins)).cast("int"))
-        .groupBy("symbol", "bin_no", edge(F.col("bin_no") - 1).alias("bin_low"), edge(F.col("bin_no")).alias("bin_high"))
+        .withColumns({"bin_low": edge(F.col("bin_no") - 1), "bin_high": edge(F.col("bin_no"))})
+        .groupBy("symbol", "bin_no", "bin_low", "bin_high")
         .agg(F.count("*").alias("day_count"))
     )
 

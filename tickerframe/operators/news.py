@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerframe.functions.dates import epoch_to_date
 from tickerframe.functions.responses import HTTP_OK, outcome, parse_items
 from tickerframe.functions.signals import text_or_empty
-from tickerframe.operators.bars import of_symbols
+from tickerframe.operators.selection import Selection
 from tickerframe.schemas import ARTICLES
 from tickerframe.settings import DEFAULTS, Settings
 
@@ -31,7 +31,8 @@ def flatten_responses(responses: DataFrame, calendars: Mapping[str, str] | None
 
     ``calendars`` names each date column to produce and its time zone; by default ``date`` in UTC.
     """
-    dates = [epoch_to_date(F.col("datetime"), zone).alias(name) for name, zone in (calendars or {"date": "UTC"}).items()]
+    calendars = calendars or {"date": "UTC"}
+    dates = [epoch_to_date(F.col("datetime"), zone).alias(name) for name, zone in calendars.items()]
     return (
         responses.where(F.col("status") == HTTP_OK)
         .select("response_id", "symbol", F.posexplode(_items()).alias("item_no", "item"))
@@ -69,14 +70,13 @@ def all_articles(articles: DataFrame, responses: DataFrame, time_zone: str = DEF
 
 
 def gather_news(
-    stocks: DataFrame, articles: DataFrame, responses: DataFrame, time_zone: str = DEFAULTS.time_zone
+    stocks: Selection, articles: DataFrame, responses: DataFrame, time_zone: str = DEFAULTS.time_zone
 ) -> DataFrame:
     """Each stock's stored articles if it has any, else those of its responses.
 
     The choice is made on the list of symbols, so the bodies of stocks with stored news are never parsed.
     """
-    without_stored = stocks.join(articles.select("symbol").distinct(), "symbol", "left_anti")
-    return all_articles(of_symbols(articles, stocks), of_symbols(responses, without_stored), time_zone)
+    return all_articles(stocks.pick(articles), stocks.absent_from(articles).pick(responses), time_zone)
 
 
 def date_slices(stocks: DataFrame, settings: Settings = DEFAULTS, days: int = 7) -> DataFrame:

@@ -167,11 +167,12 @@ def dataset_summary(matrix: TimeSplit) -> DataFrame:
     symbols = (
         rows.withColumn("split", own_set_and_all).groupBy(*group).agg(F.count_distinct("symbol").alias("symbol_count"))
     )
+    counts = ["row_count", "symbol_count", "date_count"]
     sets = product((TIME_ORDER, SYMBOL_ORDER), (TRAIN, TEST, "all"))
     return (
         literal_rows(rows.sparkSession, sets, "ordering string, split string")
         .join(days, group, "left")
         .join(symbols, group, "left")
-        .fillna(0, ["row_count", "symbol_count", "date_count", "shared_dates"])
-        .select(*group, "row_count", "symbol_count", "date_count", "first_date", "last_date", "up_share", "shared_dates")
+        .fillna(0, [*counts, "shared_dates"])
+        .select(*group, *counts, "first_date", "last_date", "up_share", "shared_dates")
     )

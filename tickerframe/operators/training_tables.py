@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickerframe.functions import series
 from tickerframe.functions.signals import direction_label
-from tickerframe.operators.bars import filter_dates, in_range, of_symbols
+from tickerframe.operators.bars import filter_dates, in_range
 from tickerframe.operators.frames import broadcast_if_small, number_rows
+from tickerframe.operators.selection import of_symbols
 from tickerframe.schemas import LAGGED_COLUMNS, PROCESSED, SECTOR_COLUMNS
 from tickerframe.settings import DEFAULTS, Settings
 
@@ -60,11 +61,11 @@ def feature_rows(filled: DataFrame) -> DataFrame:
     return lag_features(filled).withColumn("volume_lag1", F.col("volume_lag1").cast("double"))
 
 
-def sentiment_labels(with_sentiment: DataFrame, news: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Closes with same-day and previous-day sentiment and an up or down label, for stocks with any news."""
+def sentiment_labels(with_sentiment: DataFrame, with_news: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Closes with same-day and previous-day sentiment and an up or down label, for the stocks ``with_news``."""
     closes = in_range(with_sentiment, settings.start, settings.end).select("symbol", "date", "close", "sentiment_score")
     return (
-        fill_missing(of_symbols(closes, news.select("symbol").distinct()))
+        fill_missing(of_symbols(closes, with_news))
         .withColumns(
             {
                 "label": series.close_direction(F.col("close")),

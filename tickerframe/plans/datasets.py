@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickerframe.models.classifiers import Classifier, WordListClassifier
 from tickerframe.operators import bars, benchmarks, news, sentiment, splits, training_tables
 from tickerframe.operators.frames import stack
+from tickerframe.operators.selection import Selection, modelled_symbols, of_symbols
 from tickerframe.schemas import MODEL_FEATURES
 from tickerframe.session import checkpointed, materialized, side_by_side
 from tickerframe.settings import DEFAULTS, Settings
@@ -70,7 +71,7 @@ class Datasets:
     @cached_property
     def stocks(self) -> DataFrame:
         """The symbols of the modelled stocks."""
-        return self._unless_skipped(bars.modelled_symbols(self.tickers))
+        return self._unless_skipped(modelled_symbols(self.tickers))
 
     @cached_property
     def all_lines(self) -> DataFrame:
@@ -78,11 +79,20 @@ class Datasets:
         tables = ("stock_bars", "fund_bars")
         return stack(self.landing.read(name).withColumn("source_table", F.lit(name)) for name in tables)
 
+    @cached_property
+    def stock_lines(self) -> DataFrame:
+        """The readable lines of ``stock_bars`` in the date range, typed."""
+        return bars.accepted_lines(self.landing.read("stock_bars"), self.settings)
+
+    @cached_property
+    def fund_lines(self) -> DataFrame:
+        """The readable lines of ``fund_bars`` in the date range, typed."""
+        return bars.accepted_lines(self.landing.read("fund_bars"), self.settings)
+
     @cached_property
     def accepted_lines(self) -> DataFrame:
-        """The readable lines of the listed stocks and the funds in the date range, typed."""
-        listed = bars.of_symbols(self.landing.read("stock_bars"), self.tickers)
-        return bars.accepted_lines(listed.unionByName(self.landing.read("fund_bars")), self.settings)
+        """Both kinds of readable lines, of listed and unlisted symbols."""
+        return self.stock_lines.unionByName(self.fund_lines)
 
     @cached_property
     def rejected_lines(self) -> DataFrame:
@@ -91,23 +101,36 @@ class Datasets:
 
     @cached_property
     def bars(self) -> DataFrame:
-        """One bar per symbol and date, of stocks and funds alike."""
-        return self.stored["bars"].read() if "bars" in self.stored else bars.latest_versions(self.accepted_lines)
+        """One bar per symbol and date, of the listed stocks and the funds."""
+        if "bars" in self.stored:
+            return self.stored["bars"].read()
+        return bars.pooled_bars(self.stock_lines, self.fund_lines, self.tickers)
 
     @cached_property
     def stock_bars(self) -> DataFrame:
         """The bars of the modelled stocks."""
-        return bars.of_symbols(self.bars, self.stocks)
+        if "bars" in self.stored:
+            return of_symbols(self._read("bars"), self.stocks)
+        return bars.selected_bars(self.accepted_lines, self._selection)
+
+    @cached_property
+    def benchmark_bars(self) -> DataFrame:
+        """Bars that include the benchmarks'. The stock lines are scanned only if a benchmark is a listed stock."""
+        if "bars" in self.stored or self._fund_names is None:
+            return self.bars
+        listed = self.landing.read("tickers").where(F.col("symbol").isin(self.settings.market, *self._fund_names))
+        as_stocks = self.stock_lines.where(F.col("symbol").isin([row.symbol for row in listed.collect()]))
+        return bars.latest_versions(self.fund_lines.unionByName(as_stocks))
 
     @cached_property
     def market(self) -> DataFrame:
         """The market's daily returns."""
-        return benchmarks.market_returns(self.bars, self.settings.market)
+        return benchmarks.market_returns(self.benchmark_bars, self.settings.market)
 
     @cached_property
     def funds(self) -> DataFrame:
         """The sector funds' daily returns."""
-        return benchmarks.sector_returns(self.bars, self.sectors, self.settings)
+        return benchmarks.sector_returns(self.benchmark_bars, self.sectors, self._fund_names)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -122,7 +145,7 @@ class Datasets:
         if "news" in self.stored:
             return self._read("news")
         articles, responses = self.landing.read("news_articles"), self.landing.read("news_responses")
-        return news.gather_news(self.stocks, articles, responses, self.settings.time_zone)
+        return news.gather_news(self._selection, articles, responses, self.settings.time_zone)
 
     @cached_property
     def stocks_with_news(self) -> DataFrame:
@@ -130,10 +153,6 @@ class Datasets:
         source = self._read("daily_sentiment") if "daily_sentiment" in self.stored else self.news
         return checkpointed(source.select("symbol").distinct())
 
-    @cached_property
-    def _classifier(self) -> Classifier:
-        return self.classifier or WordListClassifier.from_table(self.landing.read("sentiment_words"))
-
     def score(self, articles: DataFrame) -> DataFrame:
         """Any articles with their sentiment scores."""
         return sentiment.score_sentiment(articles, self._classifier, self.settings.text_limit)
@@ -192,6 +211,18 @@ class Datasets:
         )
         return splits.split_in_time(complete.select(*columns), self.settings.train_share, timeline)
 
+    @cached_property
+    def _selection(self) -> Selection:
+        return Selection.of(self.stocks)
+
+    @cached_property
+    def _fund_names(self) -> list[str] | None:
+        return benchmarks.few_fund_names(self.sectors, self.settings)
+
+    @cached_property
+    def _classifier(self) -> Classifier:
+        return self.classifier or WordListClassifier.from_table(self.landing.read("sentiment_words"))
+
     def _read(self, table: str) -> DataFrame:
         stored, chosen = self.stored[table], self.settings.symbols
         return self._unless_skipped(stored.read() if chosen is None else stored.read_symbols(chosen))

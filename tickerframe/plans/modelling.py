@@ -13,7 +13,7 @@ from tickerframe.models.histograms import BASELINE, TUNED, TreeSettings
 from tickerframe.models.per_symbol import predict_per_symbol
 from tickerframe.models.store import ModelStore
 from tickerframe.operators import metrics, splits, training_tables
-from tickerframe.operators.frames import literal_rows, stack
+from tickerframe.operators.frames import literal_rows
 from tickerframe.operators.splits import SYMBOL_ORDER, TEST, TIME_ORDER, TRAIN
 from tickerframe.operators.status import first_missing
 from tickerframe.plans.datasets import Datasets
@@ -145,7 +145,7 @@ def walk_forward(data: Datasets, warehouse: Warehouse, settings: TreeSettings =
         warehouse.spark,
         ((str(day), month, day, matrix.timeline.before(day).size) for month, day in refit_dates.items()),
         "model string, month date, refit_date date, train_rows bigint",
-    )
+    ).hint("broadcast")
     fits = {str(day): Fit(f"date < DATE'{day}'", settings) for day in refit_dates.values()}
     forests = fit_and_store(matrix.rows, fits, warehouse, job).load()
     test = matrix.test.withColumn("month", F.trunc("date", "month")).join(schedule, "month")

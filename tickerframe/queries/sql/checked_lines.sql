@@ -5,7 +5,9 @@ WITH landed AS (
     SELECT 'fund_bars' AS source_table, * FROM fund_bars
 ),
 split AS (
-    SELECT *, list_transform([close, high, low, open, volume], lambda cell: lower(trim(coalesce(cell, ''), ' '))) AS cells
+    SELECT
+        *,
+        list_transform([close, high, low, open, volume], lambda cell: lower(trim(coalesce(cell, ''), ' '))) AS cells
     FROM landed
     WHERE trim(date, ' ') NOT IN ('', 'Ticker')
 ),

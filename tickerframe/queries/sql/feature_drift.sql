@@ -1,7 +1,8 @@
 -- uses: feature_values
 WITH profiles AS (
     SELECT
-        split, feature, count(*) AS row_count, avg(feature_value) AS mean_value, stddev_samp(feature_value) AS std_value,
+        split, feature, count(*) AS row_count,
+        avg(feature_value) AS mean_value, stddev_samp(feature_value) AS std_value,
         min(feature_value) AS min_value, max(feature_value) AS max_value,
         avg((abs(feature_value) <= 1e-9)::INTEGER) AS zero_share
     FROM feature_values

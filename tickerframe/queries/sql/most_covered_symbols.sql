@@ -1,4 +1,6 @@
-WITH counts AS (SELECT strftime(date, '%Y-%m') AS news_month, symbol, count(*) AS articles FROM news_articles GROUP BY ALL)
-SELECT news_month, symbol, (sum(articles) OVER (PARTITION BY news_month))::BIGINT AS month_rows, articles AS article_estimate
-FROM counts
-QUALIFY 100 * articles >= month_rows
+SELECT
+    strftime(date, '%Y-%m') AS news_month, symbol,
+    (sum(count(*)) OVER (PARTITION BY news_month))::BIGINT AS month_rows, count(*) AS article_estimate
+FROM news_articles
+GROUP BY news_month, symbol
+QUALIFY 100 * article_estimate >= month_rows

@@ -11,7 +11,8 @@ WITH latest AS (
     QUALIFY date = max(date) OVER (PARTITION BY symbol)
 )
 SELECT
-    symbol, as_of_date, 1 / (1 + exp(-sum(leaf_value))) AS probability, (probability > 0.5)::INTEGER AS prediction, stale
+    symbol, as_of_date, 1 / (1 + exp(-sum(leaf_value))) AS probability,
+    (probability > 0.5)::INTEGER AS prediction, stale
 FROM latest
 JOIN (SELECT * FROM tree_paths WHERE model = 'tuned' AND feature = 'leaf')
     ON len(list_filter(turns, lambda turn: (features[turn.feature] <= turn.threshold) != turn.goes_left)) = 0

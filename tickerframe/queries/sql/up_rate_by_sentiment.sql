@@ -1,7 +1,9 @@
 -- uses: master_dataset
 WITH toned AS (
     SELECT *, CASE
-        WHEN sentiment_score_lag1 > 1e-9 THEN 'positive' WHEN sentiment_score_lag1 < -1e-9 THEN 'negative' ELSE 'neutral'
+        WHEN sentiment_score_lag1 > 1e-9 THEN 'positive'
+        WHEN sentiment_score_lag1 < -1e-9 THEN 'negative'
+        ELSE 'neutral'
     END AS tone
     FROM master_dataset JOIN sectors USING (symbol)
 )

@@ -1,8 +1,10 @@
 -- uses: ingest_news
-WITH articles AS MATERIALIZED (SELECT row_number() OVER () AS article_no, * FROM ingest_news),
+WITH articles AS MATERIALIZED (
+    SELECT row_number() OVER () AS article_no, symbol, date, headline || ' ' || summary AS text FROM ingest_news
+),
 counts AS (
     SELECT symbol, date, count(*) FILTER (polarity = 'positive') AS p, count(*) FILTER (polarity = 'negative') AS n
-    FROM (SELECT *, lower(unnest(regexp_split_to_array(headline || ' ' || summary, '[^A-Za-z]+'))) AS word FROM articles)
+    FROM (SELECT *, lower(unnest(regexp_split_to_array(text, '[^A-Za-z]+'))) AS word FROM articles)
     LEFT JOIN sentiment_words USING (word)
     GROUP BY article_no, symbol, date
 )

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._hadoop_path(self._root, name))
+
     def read_text(self, name: str) -> str:
         """The content of a file."""
         stream = self._files.open(self._hadoop_path(self._root, name))
@@ -43,7 +48,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(f"another writer has already created {target.toString()}")
 
 
@@ -54,13 +59,15 @@ class Journal:
         self._folder = Folder(spark, path)
 
     def latest_no(self) -> int:
-        """The number of the current record, 0 if there is none."""
-        numbers = (name.removesuffix(".json") for name in self._folder.names())
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
+        """The number of the current record, 0 if there is none. A stream adds too many to list, so it is bisected."""
+        beyond = 1
+        while self._folder.has(_record_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._folder.has(_record_name(number)))
 
     def read(self, number: int) -> dict[str, Any]:
         """A record; number 0 is the empty one."""
-        return json.loads(self._folder.read_text(f"{number:09d}.json")) if number else {}
+        return json.loads(self._folder.read_text(_record_name(number))) if number else {}
 
     def latest(self) -> dict[str, Any]:
         """The current record."""
@@ -68,4 +75,8 @@ class Journal:
 
     def add(self, record: dict[str, Any], after: int) -> None:
         """Add the record that follows number ``after``; fails if another writer got there first."""
-        self._folder.publish_text(f"{after + 1:09d}.json", json.dumps(record))
+        self._folder.publish_text(_record_name(after + 1), json.dumps(record))
+
+
+def _record_name(number: int) -> str:
+    return f"{number:09d}.json"

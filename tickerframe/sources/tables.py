@@ -141,6 +141,12 @@ class StoredTable:
         kept = self._scan(state, touched).join(replaced, "symbol", "left_anti")
         self._commit(state, kept.unionByName(new), replaced=touched)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders."""
+        state = self._state()
+        if scattered := [partition for partition, folders in state.folders.items() if len(folders) > 1]:
+            self._commit(state, self._scan(state, scattered), replaced=scattered)
+
     def unused_folders(self) -> list[str]:
         """Folders that the current version no longer needs, for a retention job to remove."""
         in_use = {folder.split("/")[0] for folders in self._state().folders.values() for folder in folders}
@@ -204,7 +210,8 @@ class StoredTable:
         return max(2, cores // 4 if self.spec.month_of else cores)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in self.spec.schema))
+        types = {f"`{column.name}`": column.dataType.simpleString() for column in self.spec.schema}
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
 
     def _listed(self, symbols: Sequence[str]) -> DataFrame:
         return self.spark.createDataFrame([(symbol,) for symbol in symbols], "symbol string")

@@ -61,6 +61,10 @@ class Warehouse:
         """Any table in this folder."""
         return StoredTable(self.spark, self.root, spec, self.buckets)
 
+    def tables(self) -> list[StoredTable]:
+        """All tables but the models, predictions and reports of single jobs."""
+        return [value for value in vars(self).values() if isinstance(value, StoredTable)]
+
     def predictions(self, job: str) -> StoredTable:
         """The direction predictions of one job."""
         return self.table(TableSpec(f"predictions/{job}", schemas.PREDICTIONS))

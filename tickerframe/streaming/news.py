@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerframe.functions.stats import ratio_or_zero
 from tickerframe.operators import bars, news
 from tickerframe.operators.frames import stack
+from tickerframe.operators.selection import of_symbols
 from tickerframe.plans import updates
 from tickerframe.sources.tables import Batch
 from tickerframe.sources.warehouse import Warehouse
@@ -50,8 +51,8 @@ def bars_with_sentiment(runner: StreamRunner) -> StreamingQuery:
     So both streams are folded into one stored row per day, in which either side can wait for the other.
     """
     data = runner.data
-    lines = bars.accepted_lines(bars.of_symbols(runner.read("stock_bars"), data.stocks), data.settings)
-    scored = data.score(bars.of_symbols(runner.read("news_articles"), data.stocks))
+    lines = bars.accepted_lines(runner.read("stock_bars"), data.settings)
+    scored = data.score(runner.read("news_articles"))
     events = stack(
         [
             lines.select("symbol", "date", F.struct("fetched_at", "line_id", "close").alias("bar")),
@@ -61,11 +62,13 @@ def bars_with_sentiment(runner: StreamRunner) -> StreamingQuery:
 
     def fold(rows: DataFrame) -> DataFrame:
         return rows.groupBy("symbol", "date").agg(
-            F.max("bar").alias("bar"), F.sum("article_count").alias("article_count"), F.sum("score_sum").alias("score_sum")
+            F.max("bar").alias("bar"),
+            F.sum("article_count").alias("article_count"),
+            F.sum("score_sum").alias("score_sum"),
         )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        runner.warehouse.bars_and_news.merge(fold(rows), fold, batch)
+        runner.warehouse.bars_and_news.merge(of_symbols(fold(rows), data.stocks), fold, batch)
 
     return runner.start("bars_with_sentiment", events, handle)
 

@@ -1,6 +1,6 @@
 """Streams over landed price lines: the bars themselves, and what follows from each stock's latest ones."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerframe.models import scoring
 from tickerframe.models.forest import read_forest
 from tickerframe.operators import bars, benchmarks, training_tables
+from tickerframe.operators.selection import of_symbols
 from tickerframe.plans import stages
 from tickerframe.plans.updates import Revision
 from tickerframe.session import checkpointed, side_by_side
@@ -20,22 +21,18 @@ class _LiveRevision(Revision):
     """A revision whose stock lines were streamed into the warehouse while the funds' are a plain table."""
 
     @cached_property
-    def _fund_lines(self) -> DataFrame:
-        return bars.accepted_lines(self.landing.read("fund_bars"), self.settings)
-
-    @cached_property
-    def bars(self) -> DataFrame:
-        return bars.latest_versions(self.warehouse.bars.read().unionByName(self._fund_lines))
+    def benchmark_bars(self) -> DataFrame:
+        return bars.latest_versions(self.warehouse.bars.read().unionByName(self.fund_lines))
 
     @cached_property
     def stock_bars(self) -> DataFrame:
-        landed_as_funds = bars.of_symbols(self._fund_lines, self.stocks)
+        landed_as_funds = of_symbols(self.fund_lines, self.stocks)
         return bars.latest_versions(self.warehouse.bars.read_symbols(self.stocks).unionByName(landed_as_funds))
 
 
 def _merge_lines(runner: StreamRunner, lines: DataFrame, batch: Batch) -> None:
     data, warehouse = runner.data, runner.warehouse
-    current = bars.current_bars(bars.of_symbols(lines, data.tickers), data.settings)
+    current = of_symbols(bars.latest_versions(bars.accepted_lines(lines, data.settings)), data.tickers)
     rejected = bars.rejected_lines(lines.withColumn("source_table", F.lit("stock_bars")))
     side_by_side(
         warehouse.spark,
@@ -56,7 +53,7 @@ def _revision(runner: StreamRunner, lines: DataFrame) -> Revision:
 
 def ingest_bars(runner: StreamRunner) -> StreamingQuery:
     """Keep the bars table current. A line replaces a bar only if it is newer, whenever it arrives."""
-    return runner.start("ingest_bars", runner.read("stock_bars"), lambda lines, batch: _merge_lines(runner, lines, batch))
+    return runner.start("ingest_bars", runner.read("stock_bars"), partial(_merge_lines, runner))
 
 
 def market_stats(runner: StreamRunner) -> StreamingQuery:
