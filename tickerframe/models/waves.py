@@ -94,14 +94,18 @@ class Wave:
         self, bins: np.ndarray, slopes: np.ndarray, row_hashes: np.ndarray, settings: TreeSettings
     ) -> np.ndarray:
         """The sums over some rows that ``grown`` needs: histograms or, at full depth, leaf totals."""
-        nodes = self.route(bins)
-        drawn = is_drawn(row_hashes, self.salts, settings.row_share)
-        slopes = np.where(drawn, slopes, 0)
         node_count = len(self) << self.depth
+        # Rows that a tree did not draw go to an extra node in front, which is cheaper than leaving them out.
+        nodes = (self.route(bins) + 1).astype(np.min_scalar_type((node_count + 1) * BINS))
+        nodes *= is_drawn(row_hashes, self.salts, settings.row_share)
+        slopes = np.tile(slopes, len(self))
         if self.depth == settings.max_depth:
-            return np.concatenate([sum_by(nodes, values, node_count) for values in (slopes, drawn.astype(float))])
-        first_bin = nodes * BINS
-        return np.concatenate([sum_by(first_bin + bins[line], slopes, node_count * BINS) for line in self.candidates.T])
+            cover = np.bincount(nodes.ravel(), minlength=node_count + 1)
+            return np.stack([sum_by(nodes, slopes, node_count + 1), cover])[:, 1:]
+        first_bin, sums = nodes * BINS, np.zeros((self.candidates.shape[1], (node_count + 1) * BINS), slopes.dtype)
+        for histograms, features in zip(sums, self.candidates.T, strict=True):
+            np.add.at(histograms, (first_bin + bins[features]).ravel(), slopes)
+        return sums[:, BINS:]
 
     def grown(self, sums: np.ndarray, settings: TreeSettings) -> "Wave":
         """The wave one level deeper or, at full depth, finished; ``sums`` cover all training rows."""
