@@ -5,7 +5,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.made_up import ODD_CELLS, ODD_VOLUMES
 from tickerframe import Settings
@@ -37,7 +36,7 @@ def test_cells_are_read_as_exact_arithmetic_reads_them(spark):
     edges = ["1\n", "\t1", "-9223372036854775808", "1." + "0" * 50, "1." + "0" * 50 + "1", "0e999", "1e-999", "0x1p3"]
     edges += ["9007199254740993.0", "1200e-2", "0" * 60 + "7", "1" + "0" * 60 + "e-58", "9" * 400, "Infinity", "1f"]
     scrambled = ["".join(chance.choices("0001259..eE+- ", k=chance.randrange(1, 8))) for _ in range(4000)]
-    cell, texts = F.col("cell"), ODD_CELLS + ODD_VOLUMES + edges + scrambled
+    cell, texts = "cell", ODD_CELLS + ODD_VOLUMES + edges + scrambled
     read = spark.createDataFrame([(text,) for text in texts], "cell string").select(
         cell, cells.is_readable_price(cell), cells.is_readable_volume(cell), cells.to_price(cell), cells.to_volume(cell)
     )
@@ -53,7 +52,7 @@ def test_cells_are_read_as_exact_arithmetic_reads_them(spark):
 def test_only_real_days_in_iso_form_are_dates(spark):
     texts = ["2024-02-29", " 2024-02-29  "]
     texts += ["2025-02-29", "2025-8-01", "2025-08", "0000-01-01", "2025-08-01 0", "2025-08-01\n"]
-    days = spark.createDataFrame([(text,) for text in texts], "cell string").select(cells.to_day(F.col("cell")))
+    days = spark.createDataFrame([(text,) for text in texts], "cell string").select(cells.to_day("cell"))
     assert [row[0] for row in days.collect()] == [date(2024, 2, 29)] * 2 + [None] * 6
 
 

@@ -45,7 +45,7 @@ def test_a_lag_may_not_look_ahead(spark):
 def test_symbols_are_numbered_in_code_point_order(spark):
     symbols = ["", "007", "A", "A-B", "A.B", "a", "É", "Ａ", "\U0001f4c8"]
     ids = training_tables.symbol_ids(grid(spark, symbols, 2), first_id=10)
-    assert dict(ids.collect()) == {symbol: 10 + number for number, symbol in enumerate(symbols)}
+    assert dict(ids.rows.collect()) == {symbol: 10 + number for number, symbol in enumerate(symbols)}
 
 
 def test_rows_are_numbered_without_gaps_across_many_ranges(spark):

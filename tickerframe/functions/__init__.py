@@ -1 +1 @@
-"""Column expressions: each function takes and returns columns and stays inside the JVM."""
+"""Column expressions: each function returns a column that is computed inside the JVM."""

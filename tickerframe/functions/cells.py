@@ -1,4 +1,4 @@
-"""Checks and conversions for the text cells of a price file.
+"""Checks and conversions for the text cells of a price file; each takes the name of a column.
 
 Spark's own casts are too lenient to validate with: they read ``12.5d`` and ``inf`` as numbers and
 ``2025-08`` as a day. So a pattern decides what is readable, and the cast only converts.
@@ -17,53 +17,62 @@ _PLAIN_PRICE = r"\A\d{1,18}+\.?+\d{0,18}+\z"
 _PLAIN_VOLUME = r"\A\d{1,18}+\z"
 
 
-def is_ticker_row(date_cell: Column) -> Column:
+def is_ticker_row(date_cell: str) -> Column:
     """Whether a line is the second header that some files carry, which repeats the symbol."""
-    return date_cell.isNull() | F.trim(date_cell).isin("", "Ticker")
+    return F.expr(f"{date_cell} IS NULL OR trim({date_cell}) IN ('', 'Ticker')")
 
 
-def to_day(cell: Column) -> Column:
+def to_day(cell: str) -> Column:
     """The day written ``yyyy-MM-dd``, or null for anything else."""
-    text = F.trim(cell)
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+    return F.expr(f"CASE WHEN trim({cell}) RLIKE r'{_DAY}' THEN try_cast({cell} AS date) END")
 
 
-def to_price(cell: Column) -> Column:
+def to_price(cell: str) -> Column:
     """The value of a readable price cell; blank and ``NaN`` cells give null."""
-    return F.nanvl(cell.try_cast("double"), F.lit(None))
+    return F.expr(f"nanvl(try_cast({cell} AS double), NULL)")
 
 
-def to_volume(cell: Column) -> Column:
+def to_volume(cell: str) -> Column:
     """The value of a readable volume cell, exact over all 64 bits even if written like ``12e+02``."""
-    return (
-        F.when(cell.rlike(_PLAIN_VOLUME), cell.try_cast("bigint"))
-        .when(cell.rlike(_ZERO), 0)
-        .otherwise(cell.try_cast("decimal(38,0)").try_cast("bigint"))
+    return F.expr(
+        f"""CASE
+            WHEN {cell} RLIKE r'{_PLAIN_VOLUME}' THEN try_cast({cell} AS bigint)
+            WHEN {cell} RLIKE r'{_ZERO}' THEN 0
+            ELSE {_through_decimal(cell)}
+        END"""
     )
 
 
-def is_readable_price(cell: Column) -> Column:
+def is_readable_price(cell: str) -> Column:
     """Whether a cell is missing or a finite decimal number."""
-    return (
-        F.when(cell.isNull() | cell.rlike(_PLAIN_PRICE), True)
-        .when(cell.rlike(_DECIMAL), F.abs(cell.try_cast("double")) < float("inf"))
-        .otherwise(cell.rlike(_MISSING))
+    return F.expr(
+        f"""CASE
+            WHEN {cell} IS NULL OR {cell} RLIKE r'{_PLAIN_PRICE}' THEN true
+            WHEN {cell} RLIKE r'{_DECIMAL}' THEN abs(try_cast({cell} AS double)) < double('Infinity')
+            ELSE {cell} RLIKE r'{_MISSING}'
+        END"""
     )
 
 
-def is_readable_volume(cell: Column) -> Column:
+def is_readable_volume(cell: str) -> Column:
     """Whether a cell is missing or a whole decimal number within 64 bits."""
-    return (
-        F.when(cell.isNull() | cell.rlike(_PLAIN_VOLUME), True)
-        .when(~cell.rlike(_DECIMAL), cell.rlike(_MISSING))
-        .when(cell.rlike(_ZERO) | _is_whole(cell), to_volume(cell).isNotNull())
-        .otherwise(False)
+    return F.expr(
+        f"""CASE
+            WHEN {cell} IS NULL OR {cell} RLIKE r'{_PLAIN_VOLUME}' THEN true
+            WHEN {cell} NOT RLIKE r'{_DECIMAL}' THEN {cell} RLIKE r'{_MISSING}'
+            WHEN {cell} RLIKE r'{_ZERO}' THEN true
+            WHEN {_is_whole(cell)} THEN {_through_decimal(cell)} IS NOT NULL
+            ELSE false
+        END"""
     )
 
 
-def _is_whole(cell: Column) -> Column:
+def _through_decimal(cell: str) -> str:
+    return f"try_cast(try_cast({cell} AS decimal(38, 0)) AS bigint)"
+
+
+def _is_whole(cell: str) -> str:
     """Decided on the digits, because any numeric type would round a long enough fraction away."""
-    whole, fraction, exponent = (F.regexp_extract(cell, _DECIMAL, group) for group in (1, 2, 3))
-    last_nonzero_digit = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
-    return last_nonzero_digit - F.length(whole) <= shift
+    whole, fraction, exponent = (f"regexp_extract({cell}, r'{_DECIMAL}', {group})" for group in (1, 2, 3))
+    last_nonzero_digit = f"length(trim(TRAILING '0' FROM {whole} || {fraction}))"
+    return f"{last_nonzero_digit} - length({whole}) <= if({exponent} = '', 0, try_cast({exponent} AS int))"

@@ -1,4 +1,4 @@
-"""Reading the JSON bodies that the news vendor answers with."""
+"""Reading the news vendor's answers, from rows with an HTTP ``status`` and a JSON ``body``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,36 +6,34 @@ from pyspark.sql import functions as F
 ITEMS = "array<struct<datetime: bigint, headline: string, summary: string>>"
 HTTP_OK = 200
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'trouble')"
 
 
-def parse_items(status: Column, body: Column) -> Column:
+def parsed_items() -> Column:
     """The elements of a usable response, else null. A ``datetime`` that is no JSON integer is null.
 
-    Usable means status 200 and a well-formed array of objects. On its own ``from_json`` would also
-    take a lone object, or an array with anything after it. So the body is parsed inside an envelope,
-    whose last field is reached only if the body was exactly one value.
-    """
-    length = F.octet_length(body)
-    envelope = F.concat(F.lit('{"items":'), body, F.lit(',"length":'), length, F.lit("}"))
-    parsed = F.from_json(envelope, f"items {ITEMS}, length int, trouble string", _STRICT_JSON)
-    # The parser carries on past a value that it cannot read. Only then is the body skimmed once more,
-    # without reading any value, to tell a wrong type from broken syntax.
-    skims_through = F.from_json(envelope, "length int", _STRICT_JSON).length == length
-
-    def is_usable(result: Column) -> Column:
-        well_formed = (result.length == length) & (result.trouble.isNull() | skims_through)
-        return well_formed & F.forall(result["items"], lambda item: item.isNotNull())
+    Usable means status 200 and a well-formed array of objects. ``from_json`` is more lenient in two ways:
 
+    * It takes a lone object, or an array with anything after it. So the body is parsed inside an
+      envelope, whose last field is reached only if the body was exactly one value.
+    * It carries on past a value that it cannot read. Only then is the body skimmed once more, without
+      reading any value, to tell a wrong type from broken syntax.
+    """
+    envelope = """concat('{"items":', body, ',"bytes":', string(octet_length(body)), '}')"""
+    parsed = f"from_json({envelope}, 'items {ITEMS}, bytes int, trouble string', {_STRICT})"
+    skimmed = f"from_json({envelope}, 'bytes int', {_STRICT})"
+    is_usable = f"""result.bytes = octet_length(body)
+        AND (result.trouble IS NULL OR {skimmed}.bytes = octet_length(body))
+        AND forall(result.items, item -> item IS NOT NULL)"""
     # Filtering a one-element array looks at the result several times while parsing only once.
-    return F.when(status == HTTP_OK, F.get(F.filter(F.array(parsed), is_usable), 0)["items"])
+    return F.expr(f"CASE WHEN status = {HTTP_OK} THEN get(filter(array({parsed}), result -> {is_usable}), 0).items END")
 
 
-def outcome(status: Column, item_count: Column) -> Column:
+def outcome(item_count: Column) -> Column:
     """How a request ended, given the number of parsed items, which is null for an unusable response."""
     return (
-        F.when(status.isNull(), "no_answer")
-        .when(status != HTTP_OK, "refused")
+        F.when(F.col("status").isNull(), "no_answer")
+        .when(F.col("status") != HTTP_OK, "refused")
         .when(item_count.isNull(), "malformed")
         .when(item_count == 0, "empty")
         .otherwise("ok")

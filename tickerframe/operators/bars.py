@@ -27,16 +27,16 @@ def filter_dates(rows: DataFrame, first: date, last: date) -> DataFrame:
 
 def _first_bad_cell() -> Column:
     """The name of a line's first unreadable cell, or null if it has none."""
-    verdict = F.when(cells.to_day(F.col("date")).isNull(), "date")
+    verdict = F.when(cells.to_day("date").isNull(), "date")
     for name in PRICE_COLUMNS:
-        verdict = verdict.when(~cells.is_readable_price(F.col(name)), name)
-    return verdict.when(~cells.is_readable_volume(F.col("volume")), "volume")
+        verdict = verdict.when(~cells.is_readable_price(name), name)
+    return verdict.when(~cells.is_readable_volume("volume"), "volume")
 
 
 def cast_bars(lines: DataFrame) -> DataFrame:
     """The readable lines with their cells typed. Ticker rows have no date and so drop out too."""
-    typed = {name: cells.to_price(F.col(name)) for name in PRICE_COLUMNS}
-    typed.update(date=cells.to_day(F.col("date")), volume=cells.to_volume(F.col("volume")))
+    typed = {name: cells.to_price(name) for name in PRICE_COLUMNS}
+    typed.update(date=cells.to_day("date"), volume=cells.to_volume("volume"))
     return lines.where(_first_bad_cell().isNull()).withColumns(typed)
 
 
@@ -44,7 +44,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """The unreadable lines, once per ``source_table`` and line, with the first cell at fault."""
     landed_cells = F.create_map(*(part for name in BAR_CELLS for part in (F.lit(name), F.col(name))))
     return (
-        lines.where(~cells.is_ticker_row(F.col("date")))
+        lines.where(~cells.is_ticker_row("date"))
         .withColumn("bad_column", _first_bad_cell())
         .where(F.col("bad_column").isNotNull())
         .distinct()
@@ -56,7 +56,7 @@ def accepted_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """Every readable line in the date range, typed; a day may still have several."""
     # Readable dates sort as text, so the range is checked without parsing them once more.
     dated = lines.where(f"trim(date) >= '{settings.start}' AND trim(date) < '{settings.end}'")
-    return cast_bars(dated).select(*VERSIONED_BARS.names)
+    return cast_bars(dated).selectExpr(*VERSIONED_BARS.names)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:

@@ -49,12 +49,12 @@ def lookup_sector(rows: DataFrame, sectors: DataFrame) -> DataFrame:
 
 
 def _measure_against(rows: DataFrame, benchmark: str, suffix: str, window: int) -> DataFrame:
-    return with_comovement(rows, "daily_return", benchmark, {"rolling": window}).select(
-        *rows.columns,
-        excess_return(F.col("daily_return"), F.col(benchmark)).alias(f"excess_return{suffix}"),
-        F.col("rolling.correlation").alias(f"corr_30{suffix}"),
-        F.col("rolling.beta").alias(f"beta_30{suffix}"),
-    )
+    measures = {
+        f"excess_return{suffix}": excess_return(F.col("daily_return"), F.col(benchmark)),
+        f"corr_30{suffix}": F.col("rolling.correlation"),
+        f"beta_30{suffix}": F.col("rolling.beta"),
+    }
+    return with_comovement(rows, "daily_return", benchmark, {"rolling": window}).withColumns(measures).drop("rolling")
 
 
 def join_market(returns: DataFrame, market: DataFrame, window: int = DEFAULTS.window) -> DataFrame:
@@ -77,7 +77,7 @@ def clean_features(
     """
     returns = with_returns(lookup_sector(stock_bars, sectors))
     passed_through = [name for name in stock_bars.columns if name not in VERSIONED_BARS.names]
-    return join_sector(join_market(returns, market, window), funds, window).select(*CLEAN.names, *passed_through)
+    return join_sector(join_market(returns, market, window), funds, window).selectExpr(*CLEAN.names, *passed_through)
 
 
 def rolling_market_stats(stock_bars: DataFrame, market: DataFrame, windows: Sequence[int] = (20, 30, 50)) -> DataFrame:

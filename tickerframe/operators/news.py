@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerframe.functions.dates import epoch_to_date
-from tickerframe.functions.responses import HTTP_OK, outcome, parse_items
+from tickerframe.functions.responses import HTTP_OK, outcome, parsed_items
 from tickerframe.functions.signals import text_or_empty
 from tickerframe.operators.selection import Selection
 from tickerframe.schemas import ARTICLES
@@ -18,10 +18,6 @@ STORED, FETCHED = "stored", "fetched"
 LATEST_EPOCH = 4_102_444_800
 
 
-def _items() -> Column:
-    return parse_items(F.col("status"), F.col("body"))
-
-
 def _texts() -> list[Column]:
     return [text_or_empty(name).alias(name) for name in ("headline", "summary")]
 
@@ -35,7 +31,7 @@ def flatten_responses(responses: DataFrame, calendars: Mapping[str, str] | None
     dates = [epoch_to_date(F.col("datetime"), zone).alias(name) for name, zone in calendars.items()]
     return (
         responses.where(F.col("status") == HTTP_OK)
-        .select("response_id", "symbol", F.posexplode(_items()).alias("item_no", "item"))
+        .select("response_id", "symbol", F.posexplode(parsed_items()).alias("item_no", "item"))
         .select("response_id", "item_no", "symbol", "item.*")
         .where(F.col("datetime").between(0, LATEST_EPOCH))
         .select("response_id", "item_no", "symbol", *dates, *_texts())
@@ -44,13 +40,13 @@ def flatten_responses(responses: DataFrame, calendars: Mapping[str, str] | None
 
 def with_outcome(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and its ``item_count``, which is null if it is unusable."""
-    counted = responses.withColumn("item_count", F.array_size(_items()))
-    return counted.withColumn("outcome", outcome(F.col("status"), F.col("item_count")))
+    counted = responses.withColumn("item_count", F.array_size(parsed_items()))
+    return counted.withColumn("outcome", outcome(F.col("item_count")))
 
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """The responses that failed or cannot be read, as they landed, with their ``outcome``."""
-    return responses.where(_items().isNull()).withColumn("outcome", outcome(F.col("status"), F.lit(None)))
+    return responses.where(parsed_items().isNull()).withColumn("outcome", outcome(F.lit(None)))
 
 
 def fetch_health(responses: DataFrame) -> DataFrame:
@@ -90,7 +86,7 @@ def request_states(slices: DataFrame, articles: DataFrame, responses: DataFrame)
     """How often each planned request was tried, and whether it is still owed."""
     request = ["symbol", "from_date", "to_date"]
     tried = responses.groupBy(*request).agg(
-        F.count("*").alias("attempts"), F.bool_or(_items().isNotNull()).alias("answered")
+        F.count("*").alias("attempts"), F.bool_or(parsed_items().isNotNull()).alias("answered")
     )
     with_stored_news = articles.select("symbol").distinct().withColumn("cached", F.lit(True))
     state = (

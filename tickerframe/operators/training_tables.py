@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerframe.functions import series
 from tickerframe.functions.signals import direction_label
 from tickerframe.operators.bars import filter_dates, in_range
-from tickerframe.operators.frames import broadcast_if_small, number_rows
+from tickerframe.operators.frames import Numbered, broadcast_if_small, number_rows
 from tickerframe.operators.selection import of_symbols
 from tickerframe.schemas import LAGGED_COLUMNS, PROCESSED, SECTOR_COLUMNS
 from tickerframe.settings import DEFAULTS, Settings
@@ -77,16 +77,16 @@ def sentiment_labels(with_sentiment: DataFrame, with_news: DataFrame, settings:
     )
 
 
-def symbol_ids(rows: DataFrame, first_id: int = 0) -> DataFrame:
-    """Number the distinct symbols in code point order. The result is broadcast only while it is small."""
-    numbered = number_rows(rows.select("symbol").distinct(), ["symbol"], "place")
-    ids = numbered.rows.select("symbol", (F.col("place") + first_id).cast("int").alias("symbol_id"))
-    return broadcast_if_small(ids, numbered.size)
+def symbol_ids(rows: DataFrame, first_id: int = 0) -> Numbered:
+    """Number the distinct symbols in code point order, as ``symbol_id``."""
+    numbered, size = number_rows(rows.select("symbol").distinct(), ["symbol"], "place")
+    return Numbered(numbered.select("symbol", (F.col("place") + first_id).cast("int").alias("symbol_id")), size)
 
 
-def encode_symbols(rows: DataFrame) -> DataFrame:
-    """Add ``symbol_id``. This reads ``rows`` twice, so they should be stored or checkpointed."""
-    return rows.join(symbol_ids(rows), "symbol")
+def encode_symbols(rows: DataFrame, ids: Numbered | None = None) -> DataFrame:
+    """Add ``symbol_id``. Without ``ids`` this reads ``rows`` twice, so they should be stored or checkpointed."""
+    ids = ids or symbol_ids(rows)
+    return rows.join(broadcast_if_small(ids.rows, ids.size), "symbol")
 
 
 def with_label(rows: DataFrame) -> DataFrame:

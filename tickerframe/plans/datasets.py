@@ -1,9 +1,9 @@
 """How every table derives from the landed ones.
 
-Each attribute is a lazy DataFrame, so a job pays only for the tables and columns that it uses.
+Each attribute is built when it is first used, so a job pays only for the tables and columns that it needs.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
@@ -137,7 +137,7 @@ class Datasets:
         """The modelled stocks' bars with their measures against market and sector."""
         if "clean" in self.stored:
             return self._read("clean")
-        return benchmarks.clean_features(self.stock_bars, self.sectors, self.market, self.funds, self.settings.window)
+        return self._against_benchmarks(lambda: self.stock_bars)
 
     @cached_property
     def news(self) -> DataFrame:
@@ -175,8 +175,7 @@ class Datasets:
         if "clean" in self.stored:
             return sentiment.join_sentiment(self.clean, self.daily_sentiment)
         # Bars and daily scores both come out of a shuffle by symbol and date, so joining here needs no other.
-        joined = sentiment.join_sentiment(self.stock_bars, self.daily_sentiment)
-        return benchmarks.clean_features(joined, self.sectors, self.market, self.funds, self.settings.window)
+        return self._against_benchmarks(lambda: sentiment.join_sentiment(self.stock_bars, self.daily_sentiment))
 
     @cached_property
     def filled(self) -> DataFrame:
@@ -223,6 +222,11 @@ class Datasets:
     def _classifier(self) -> Classifier:
         return self.classifier or WordListClassifier.from_table(self.landing.read("sentiment_words"))
 
+    def _against_benchmarks(self, stock_rows: Callable[[], DataFrame]) -> DataFrame:
+        """Both sides start with small jobs that check sizes, so they are prepared at the same time."""
+        rows, funds = side_by_side(self.landing.spark, stock_rows, lambda: self.funds)
+        return benchmarks.clean_features(rows, self.sectors, self.market, funds, self.settings.window)
+
     def _read(self, table: str) -> DataFrame:
         stored, chosen = self.stored[table], self.settings.symbols
         return self._unless_skipped(stored.read() if chosen is None else stored.read_symbols(chosen))

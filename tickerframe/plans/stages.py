@@ -88,12 +88,13 @@ def build_master(data: Datasets, warehouse: Warehouse, force: bool = False) -> D
     """Complete the per-symbol feature cache, and replace the master table with its rows, numbered anew."""
     features = cache_features(data, warehouse, force)
     ids = training_tables.symbol_ids(features)
+    skipped = first_missing(data.stocks, under_two_clean_rows=ids.rows)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.master.write(features.join(ids, "symbol")),
-        lambda: warehouse.symbol_ids.write(ids),
+        lambda: warehouse.master.write(training_tables.encode_symbols(features, ids)),
+        lambda: warehouse.symbol_ids.write(ids.rows),
         lambda: warehouse.write_report("master_size", table_summary(features)),
-        lambda: warehouse.write_report("stocks_not_in_master", first_missing(data.stocks, under_two_clean_rows=ids)),
+        lambda: warehouse.write_report("stocks_not_in_master", skipped),
     )
     return warehouse.master.read()
 
@@ -120,8 +121,9 @@ def refresh_missing(
 
 
 def _store(table: StoredTable, rows: DataFrame, data: Datasets) -> None:
-    """Replace the whole table, or only the symbols that the settings choose."""
+    """Replace the symbols that the settings choose, or else the whole table, noting its landing cut-off."""
     if data.settings.symbols is None:
-        table.write(rows)
+        cutoff = data.landing.landed_before
+        table.write(rows, notes={"landed_before": cutoff and cutoff.isoformat()})
     else:
         table.replace_symbols(rows, data.settings.symbols)

@@ -89,6 +89,10 @@ class StoredTable:
         """What the last ``write`` noted about its rows."""
         return self._state().notes
 
+    def last_batch(self, source: str) -> int | None:
+        """The number of the last batch taken from ``source`` since the last ``write``."""
+        return self._state().batches.get(source)
+
     def read(self, version: int | None = None) -> DataFrame:
         """All rows, now or as of an earlier version. Fails if the table was never written."""
         state = self._state(version)
