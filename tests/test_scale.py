@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, expected
 from tickerframe import session
-from tickerframe.operators import frames
+from tickerframe.operators import benchmarks, frames
 from tickerframe.operators.selection import Selection, of_symbols
 from tickerframe.plans.datasets import Datasets
 from tickerframe.sources.warehouse import Warehouse
@@ -62,6 +62,13 @@ def test_all_windows_of_the_master_table_share_one_shuffle_and_one_sort(spark, s
     assert (above_the_last_shuffle.count("Window ["), above_the_last_shuffle.count("Sort [")) == (4, 1)
 
 
+def test_on_large_tables_the_price_rows_are_shuffled_only_twice(huge, sample_dir, monkeypatch):
+    monkeypatch.setattr(benchmarks, "few_fund_names", lambda *_: ["X0", "X1"])
+    down_to_the_price_scan = plan_of(Datasets.open(huge, sample_dir).features).split("FileScan")[0]
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+", "", down_to_the_price_scan))
+    assert keys == ["symbol", "symbol, date"]
+
+
 def test_unused_statistics_are_not_computed_and_benchmarks_are_pushed_into_the_scan(spark, sample_dir):
     plan = plan_of(Datasets.open(spark, sample_dir).clean.select("symbol", "close"))
     assert "rint" not in plan

@@ -23,7 +23,7 @@ def of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Selection:
-    """A counted list of symbols, for picking from raw rows, of which a symbol can have any number.
+    """A counted list of symbols, for picking from rows as scanned, of which a symbol can have any number.
 
     Attributes:
         symbols: One row per symbol.
@@ -53,7 +53,8 @@ class Selection:
         def with_parts(side: DataFrame) -> DataFrame:
             return side.join(hot, "symbol", "left").fillna(1, "parts")
 
-        # Salting by the task that read a row spreads even exact copies, and a retried task salts alike.
-        salted = with_parts(rows).withColumn("salt", F.pmod(F.spark_partition_id(), "parts"))
+        # Salting by a row's place in the scan spreads even exact copies, and a retried scan salts alike.
+        placed = rows.withColumn("place", F.monotonically_increasing_id())
+        salted = with_parts(placed).withColumn("salt", F.pmod(F.xxhash64("place"), "parts"))
         every_salt = with_parts(self.symbols).selectExpr("symbol", "explode(sequence(0, parts - 1)) AS salt")
         return salted.join(every_salt, ["symbol", "salt"], "left_semi").select(*rows.columns)

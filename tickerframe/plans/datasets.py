@@ -106,12 +106,18 @@ class Datasets:
             return self.stored["bars"].read()
         return bars.pooled_bars(self.stock_lines, self.fund_lines, self.tickers)
 
+    @cached_property
+    def candidate_bars(self) -> DataFrame:
+        """Bars that include the modelled stocks'. Others are taken out early only if that needs no shuffle."""
+        if "bars" in self.stored:
+            return self._read("bars")
+        lines = self.accepted_lines
+        return bars.latest_versions(self._selection.pick(lines) if self._selection.few else lines)
+
     @cached_property
     def stock_bars(self) -> DataFrame:
         """The bars of the modelled stocks."""
-        if "bars" in self.stored:
-            return of_symbols(self._read("bars"), self.stocks)
-        return bars.selected_bars(self.accepted_lines, self._selection)
+        return of_symbols(self.candidate_bars, self.stocks)
 
     @cached_property
     def benchmark_bars(self) -> DataFrame:
@@ -137,7 +143,7 @@ class Datasets:
         """The modelled stocks' bars with their measures against market and sector."""
         if "clean" in self.stored:
             return self._read("clean")
-        return self._against_benchmarks(lambda: self.stock_bars)
+        return self._against_benchmarks(lambda: self.candidate_bars)
 
     @cached_property
     def news(self) -> DataFrame:
@@ -175,7 +181,7 @@ class Datasets:
         if "clean" in self.stored:
             return sentiment.join_sentiment(self.clean, self.daily_sentiment)
         # Bars and daily scores both come out of a shuffle by symbol and date, so joining here needs no other.
-        return self._against_benchmarks(lambda: sentiment.join_sentiment(self.stock_bars, self.daily_sentiment))
+        return self._against_benchmarks(lambda: sentiment.join_sentiment(self.candidate_bars, self.daily_sentiment))
 
     @cached_property
     def filled(self) -> DataFrame:
@@ -222,10 +228,11 @@ class Datasets:
     def _classifier(self) -> Classifier:
         return self.classifier or WordListClassifier.from_table(self.landing.read("sentiment_words"))
 
-    def _against_benchmarks(self, stock_rows: Callable[[], DataFrame]) -> DataFrame:
+    def _against_benchmarks(self, candidates: Callable[[], DataFrame]) -> DataFrame:
         """Both sides start with small jobs that check sizes, so they are prepared at the same time."""
-        rows, funds = side_by_side(self.landing.spark, stock_rows, lambda: self.funds)
-        return benchmarks.clean_features(rows, self.sectors, self.market, funds, self.settings.window)
+        rows, funds = side_by_side(self.landing.spark, candidates, lambda: self.funds)
+        modelled_sectors = of_symbols(self.sectors, self.stocks)
+        return benchmarks.clean_features(rows, modelled_sectors, self.market, funds, self.settings.window)
 
     def _read(self, table: str) -> DataFrame:
         stored, chosen = self.stored[table], self.settings.symbols

@@ -25,7 +25,7 @@ class _LiveRevision(Revision):
         return bars.latest_versions(self.warehouse.bars.read().unionByName(self.fund_lines))
 
     @cached_property
-    def stock_bars(self) -> DataFrame:
+    def candidate_bars(self) -> DataFrame:
         landed_as_funds = of_symbols(self.fund_lines, self.stocks)
         return bars.latest_versions(self.warehouse.bars.read_symbols(self.stocks).unionByName(landed_as_funds))
 
