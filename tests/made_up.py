@@ -73,16 +73,16 @@ def awkward_tables() -> dict[str, list[dict]]:
     chance = random.Random(7)
     sectors = {
         **dict.fromkeys(["AAA", "B.B", "007", "_U", "FLAT", "ONE", "NOBARS", "OFF", "UNLISTED"], "X0"),
-        **dict.fromkeys(["c-c", "É/50% +", "LATE", "BOTH"], "X1"),
+        **dict.fromkeys(["c-c", "É/50% +", "LATE", "BOTH", "FUND"], "X1"),
         "ORPHAN": "X5",
         "FOLLOWER": "AAA",
     }
     listed = [*(symbol for symbol in sectors if symbol != "UNLISTED"), "NOSECTOR", "X1"]
     calendars = {symbol: DAYS for symbol in [*sectors, "NOSECTOR"]}
-    calendars |= {"ONE": DAYS[9:10], "NOBARS": [], "LATE": DAYS[70:]}
+    calendars |= {"ONE": DAYS[9:10], "NOBARS": [], "FUND": [], "LATE": DAYS[70:]}
     # Two funds also have lines among the stocks'; only those of the listed one count.
     calendars |= {"X0": DAYS[::2], "X1": DAYS[::2]}
-    funds, line_ids = ("MKT", "X0", "X1", "BOTH"), count()
+    funds, line_ids = ("MKT", "X0", "X1", "BOTH", "FUND"), count()
     tables = {
         "tickers": [{"symbol": symbol, "modelled": symbol != "OFF"} for symbol in listed],
         "sectors": [{"symbol": symbol, "sector": sector} for symbol, sector in sectors.items()],

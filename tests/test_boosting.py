@@ -1,8 +1,10 @@
 from dataclasses import replace
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from tests.comparison import assert_same_rows
 from tests.made_up import planted_matrix
@@ -104,6 +106,14 @@ def test_a_model_depends_on_nothing_but_its_training_rows(spark, matrix, rows, m
     assert_same_rows(node_table(spark, {"m": in_company["m"]}), node_table(spark, alone), tolerance=0)
 
 
+def test_a_fit_is_unchanged_when_the_cluster_shrinks_under_it(spark, matrix, monkeypatch):
+    fits = {"m": Fit(TRAIN, SMALL)}
+    steady = fit_forests(matrix.rows, fits)
+    cores = chain([6], repeat(1))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", property(lambda _: next(cores)))
+    assert_same_rows(node_table(spark, fit_forests(matrix.rows, fits)), node_table(spark, steady), tolerance=0)
+
+
 def test_degenerate_training_sets(spark, matrix, rows):
     conditions = {"none": "false", "one row": "symbol_id = 0 AND date = '2025-04-01'", "one class": "label = 1"}
     forests = fit_forests(matrix.rows, {name: Fit(where, SMALL) for name, where in conditions.items()})

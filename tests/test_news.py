@@ -93,6 +93,13 @@ def test_failed_articles_are_reported(spark, awkward_dir, warehouse):
     assert reported == scores.where("contains(scored_text, 'padded')").count() > 0
 
 
+def test_articles_are_dealt_out_for_a_slow_classifier(spark):
+    classifier = choking_on("poison")
+    classifier.articles_per_task = 10
+    articles = spark.createDataFrame([("A", DAY, "fine", "")] * 45, ARTICLES).coalesce(1)
+    assert sentiment.score_sentiment(articles, classifier).rdd.glom().map(len).collect() == [9] * 5
+
+
 def test_a_classifier_that_cannot_be_loaded_fails_the_job(spark, tmp_path):
     with pytest.raises(PythonException, match="config.json"):
         score(spark, [("gain", "")], OnnxClassifier(str(tmp_path)))

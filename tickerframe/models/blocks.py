@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerframe.models.binning import Bins, once_per_match
@@ -20,11 +20,12 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class Lane(NamedTuple):
-    """Models that learn from the rows of one SQL condition, and share one packed copy of them."""
+    """Models that learn from the rows of one SQL condition, and share one copy of them packed into ``tasks`` parts."""
 
     where: str
     bins: Bins
     models: tuple[str, ...]
+    tasks: int
 
 
 class Block(NamedTuple):
@@ -52,25 +53,24 @@ def read_blocks(batches: Batches) -> Iterator[Block]:
         yield Block(row["lane"], bins, labels, np.frombuffer(row["row_hashes"], np.uint64), margins)
 
 
-def tasks_per_lane(spark: SparkSession, lanes: Sequence[Lane]) -> list[int]:
-    """Enough tasks to use every core, and more for more rows, up to a few per core.
+def lane_tasks(row_count: int, lane_count: int, cores: int) -> int:
+    """Enough tasks for the lanes to use every core, and more for more rows, up to a few per core.
 
     Every task adds a set of histograms to each pass's shuffle, while its blocks only stream through.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return [min(max(math.ceil(lane.bins.rows / ROWS_PER_TASK), cores // len(lanes)), 4 * cores) for lane in lanes]
+    return min(max(math.ceil(row_count / ROWS_PER_TASK), cores // lane_count), 4 * cores)
 
 
 def pack(rows: DataFrame, features: Sequence[str], lanes: Sequence[Lane]) -> DataFrame:
     """Spread each lane's rows evenly over its own tasks, whatever their symbols, and pack them."""
-    tasks = tasks_per_lane(rows.sparkSession, lanes) or [1]
+    tasks = [lane.tasks for lane in lanes] or [1]
     first_task = F.lit(list(accumulate(tasks, initial=0)))[F.col("lane")]
     task = first_task + F.pmod("row_hash", F.lit(tasks)[F.col("lane")])
 
     def to_blocks(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             lane_no = batch["lane"][0].as_py()
-            _, bins, models = lanes[lane_no]
+            bins, models = lanes[lane_no].bins, lanes[lane_no].models
             binned = bins.assign(feature_lines(batch.select(features).columns))
             labels, row_hashes = batch["label"].to_numpy().astype(np.uint8), batch["row_hash"].to_numpy()
             margins = np.full((len(models), len(batch)), bins.log_odds, np.float32)

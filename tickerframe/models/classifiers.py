@@ -23,7 +23,10 @@ MAX_WORDS = 2_000_000
 
 
 class Classifier(Protocol):
-    """Anything that gives each text a label and a confidence."""
+    """Anything that gives each text a label and a confidence.
+
+    A slow one should also have an ``articles_per_task`` attribute, which has articles spread to that size.
+    """
 
     def load(self) -> Predict:
         """Prepare the model in a task. An error here fails the job."""
@@ -84,12 +87,14 @@ class OnnxClassifier:
             probabilities are averaged by length.
         batch_size: Pieces per call of the model.
         threads: Threads per task; match it to ``spark.task.cpus``.
+        articles_per_task: Keeps a task to minutes, where a whole file split would take it many hours.
     """
 
     folder: str
     max_tokens: int = 512
     batch_size: int = 32
     threads: int = 1
+    articles_per_task: int = 10_000
 
     def load(self) -> Predict:
         """Load the network, its tokenizer and its labels."""

@@ -15,6 +15,8 @@ from tickerframe.settings import DEFAULTS
 DAY = ("symbol", "date")
 DAY_AND_ORIGIN = (*DAY, "origin")
 
+_MOST_TASKS = 100_000
+
 
 def score_sentiment(
     articles: DataFrame, classifier: Classifier, text_limit: int | None = DEFAULTS.text_limit
@@ -22,8 +24,12 @@ def score_sentiment(
     """Add ``scored_text``, ``label``, ``confidence``, ``sentiment_score`` and ``failed`` to each article.
 
     Articles are scored where they were read, without a shuffle, so a heavily covered stock is spread
-    over as many tasks as its rows are. One that the classifier fails on scores 0 and has ``failed`` set.
+    over as many tasks as its rows are. Only for a slow classifier are they first dealt out evenly.
+    An article that the classifier fails on scores 0 and has ``failed`` set.
     """
+    per_task = getattr(classifier, "articles_per_task", None)
+    if per_task and not articles.isStreaming:
+        articles = articles.repartition(min(articles.count() // per_task + 1, _MOST_TASKS))
 
     @F.arrow_udf("label string, confidence double")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

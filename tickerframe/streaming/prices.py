@@ -41,9 +41,14 @@ def _merge_lines(runner: StreamRunner, lines: DataFrame, batch: Batch) -> None:
     )
 
 
-def _revision(runner: StreamRunner, lines: DataFrame) -> Revision:
-    """The datasets of the stocks that have a line in the batch, or whose sector fund or market has one."""
+def _revision(runner: StreamRunner, lines: DataFrame, batch: Batch) -> Revision:
+    """The datasets of the stocks that have a line in the batch, or whose sector fund or market has one.
+
+    The first batch takes all stocks, because a modelled fund never has a line in the stream.
+    """
     data = runner.data
+    if batch.number == 0:
+        return _LiveRevision.of(data, runner.warehouse, data.stocks)
     landed = lines.select(F.col("symbol").alias("source")).distinct()
     own_and_fund = F.explode(F.array("symbol", "sector")).alias("source")
     touched = data.stocks.join(data.sectors, "symbol", "left").select("symbol", own_and_fund).join(landed, "source")
@@ -61,7 +66,7 @@ def market_stats(runner: StreamRunner) -> StreamingQuery:
 
     def handle(lines: DataFrame, batch: Batch) -> None:
         _merge_lines(runner, lines, batch)
-        live = _revision(runner, lines)
+        live = _revision(runner, lines, batch)
         stats = benchmarks.latest_market_stats(live.stock_bars, live.market, live.settings.window)
         runner.warehouse.market_stats.upsert(stats, batch)
 
@@ -80,7 +85,8 @@ def next_day_forecast(runner: StreamRunner, model: str = "tuned") -> StreamingQu
 
     def handle(lines: DataFrame, batch: Batch) -> None:
         _merge_lines(runner, lines, batch)
-        warehouse.next_day_features.upsert(training_tables.next_day_features(_revision(runner, lines).features), batch)
+        latest = training_tables.next_day_features(_revision(runner, lines, batch).features)
+        warehouse.next_day_features.upsert(latest, batch)
         warehouse.latest_forecasts.write(scoring.forecast(warehouse.next_day_features.read(), forest))
 
     return runner.start("next_day_forecast", runner.read("stock_bars"), handle)
