@@ -87,7 +87,7 @@ def train_classifier(
 def grid_search(
     data: Datasets, warehouse: Warehouse, grid: tuning.Grid = tuning.DEFAULT_GRID, folds: int = splits.FOLDS
 ) -> DataFrame:
-    """Judge every combination on expanding time folds, store the results, and refit and store the best."""
+    """Validate every combination on expanding time folds, store the results, and refit and store the best."""
     matrix, combinations = data.matrix(), tuning.parameter_grid(grid)
     warehouse.write_report("grid_search_folds", tuning.fold_accuracies(matrix, combinations, folds))
     warehouse.grid_results.write(tuning.grid_results(warehouse.read_report("grid_search_folds"), combinations))
