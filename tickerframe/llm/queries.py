@@ -8,17 +8,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerframe.llm.cross_entropy import cross_entropy_difference
 from tickerframe.llm.decontamination import find_contamination
 from tickerframe.llm.exact_duplicates import exact_duplicates
+from tickerframe.llm.lexicon_learning import fit_lexicon
+from tickerframe.llm.mixing import mix_sources
+from tickerframe.llm.near_duplicates import near_duplicates
+from tickerframe.llm.quality import fit_quality_model, score_quality
 from tickerframe.llm.secret_scan import KNOWN_FORMS, find_secrets
-from tickerframe.llm.tables import read_table
+from tickerframe.llm.tables import is_held_out, read_table, training_labels
 from tickerframe.llm.token_files import read_token_files, write_token_files
+from tickerframe.llm.toxicity import score_toxicity
 from tickerframe.session import fresh_folder
 
 # The tokenizer's file in the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
+# The weights of the sources in order of their names, repeated as often as needed.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those of known form."""
@@ -36,11 +45,43 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, sf_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality by the vote of its nearest labelled neighbours; held-out labels are not used."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_quality_model(docs, training_labels(spark, sf_dir, "quality"))
+    return score_quality(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group when documents that share 85% of their five-word shingles are linked."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"), percent=85)
+
+
+def cross_entropy_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document is like those labelled as good, held-out ones aside, rather than like the corpus."""
+    docs = read_table(spark, sf_dir, "documents")
+    good = training_labels(spark, sf_dir, "quality").where("label = 1")
+    return cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"))
+
+
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files, and list what the files hold of each."""
     return encode_and_list(read_table(spark, sf_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity by a lexicon learned from the labels; held-out labels are not used."""
+    docs = read_table(spark, sf_dir, "documents")
+    lexicon = fit_lexicon(docs, training_labels(spark, sf_dir, "toxic"))
+    return score_toxicity(docs, lexicon).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document, with at most three epochs of a source."""
+    mixture = mix_sources(read_table(spark, sf_dir, "documents"), SOURCE_WEIGHTS)
+    return mixture.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
     found = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
