@@ -21,7 +21,7 @@ def exact_measures(xs, ys, size):
         return (sum(a * b for a, b in zip(left, right, strict=True)) - sum(left) * sum(right) / size) / (size - 1)
 
     covariance, own, other = moment(xs, ys), moment(xs, xs), moment(ys, ys)
-    correlation = covariance / math.sqrt(own * other) if own and other else None
+    correlation = math.copysign(math.sqrt(covariance**2 / (own * other)), covariance) if own and other else None
     beta = covariance / other if covariance is not None and other else None
     return [None if value is None else float(value) for value in (covariance, other, correlation, beta)]
 
@@ -29,8 +29,15 @@ def exact_measures(xs, ys, size):
 def hard_series():
     chance = np.random.default_rng(3)
     stock, market = chance.normal(0, 0.02, (2, len(DAYS))).tolist()
+
+    def with_odd_close(returns, close):
+        """One close of a series around 100 is far off, and much later the price doubles."""
+        return [*returns[:5], close / 100 - 1, 100 / close - 1, *returns[7:70], 1.0, *returns[71:]]
+
     return {
         "ordinary": (stock, market),
+        **{f"a close of {close}": (with_odd_close(stock, close), market) for close in (1e-6, 1e-9, 1e-12, 1e200)},
+        "a wild market close": (stock, with_odd_close(market, 1e-9)),
         "holes": ([None, *stock[1:39], None, *stock[40:]], [*market[:80], None, *market[81:]]),
         "wild early return": ([0.01, -1.0, 1234567.891, *stock[3:]], market),
         "standstill with one tick": ([*stock[:20], *[0.0] * 40, 1e-5, *[0.0] * 29], market),

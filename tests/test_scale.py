@@ -71,7 +71,7 @@ def test_on_large_tables_the_price_rows_are_shuffled_only_twice(huge, sample_dir
 
 def test_unused_statistics_are_not_computed_and_benchmarks_are_pushed_into_the_scan(spark, sample_dir):
     plan = plan_of(Datasets.open(spark, sample_dir).clean.select("symbol", "close"))
-    assert "rint" not in plan
+    assert "var_samp" not in plan
     assert "EqualTo(symbol,MKT)" in plan
     assert "In(symbol, [X" in plan
 

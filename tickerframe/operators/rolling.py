@@ -1,27 +1,17 @@
-"""Rolling covariance, variance, correlation and beta at a cost that does not depend on the window.
+"""Rolling covariance, variance, correlation and beta.
 
-Spark evaluates a sliding frame afresh for every row, which makes ``covar_samp`` over 30 rows by far
-the dearest step of the price path. A growing frame is updated once per row, so here each trailing sum
-is the difference of two running sums. Done naively that loses digits in two ways, and splitting the
-values prevents both:
-
-* The square of one wild return would swamp every later window, so the whole parts of products are
-  summed apart from their fractions.
-* Sums of squares cancel when returns barely vary, so each return is cut into a coarse part, whose
-  sums and products are exact in a double, and a tiny rest.
-
-The expressions are SQL text because hundreds of ``Column`` calls take longer to build than to run.
+Each window is aggregated afresh from its own rows. Differences of running sums would be cheaper, but one wild
+return would then spoil every later window of its series.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-_SERIES = "PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND"
-_COARSE_STEPS = 2**23
-# A variance below this share of the squared mean is rounding noise: the values agree to eight digits.
-_NOISE = 1e-15
-_PRODUCTS = ("xy", "xx", "yy")
+_SERIES = "PARTITION BY symbol ORDER BY date ROWS BETWEEN"
+
+# A power of two changes no digit, and keeps the square of even an absurd return finite.
+_SCALE = f"{2.0**-450}D"
 
 
 def with_comovement(rows: DataFrame, returns: str, benchmark: str, windows: Mapping[str, int]) -> DataFrame:
@@ -31,69 +21,33 @@ def with_comovement(rows: DataFrame, returns: str, benchmark: str, windows: Mapp
     ``correlation`` and ``beta``. A measure is null unless the window is full and lacks none of the
     values it needs, and a ratio is null if it would divide by the variance of a constant.
     """
-    terms = _terms(x=returns, y=benchmark)
-    sums = [
-        f"{total} AS _{name}_{part}"
-        for name, size in windows.items()
-        for part, total in {
-            "pairs": _trailing(f"count({returns}, {benchmark})", size),
-            "benchmarks": _trailing(f"count({benchmark})", size),
-            **{term: _trailing_sum(term, size) for term in terms},
-        }.items()
-    ]
-    moments = [f"{_moments(f'_{name}', size)} AS {name}" for name, size in windows.items()]
-    measures = [f"{_measures(name, size)} AS {name}" for name, size in windows.items()]
     return (
-        rows.selectExpr("*", *(f"{value} AS _{term}" for term, value in terms.items()))
-        .selectExpr(*rows.columns, *sums)
-        .selectExpr(*rows.columns, *moments)
-        .selectExpr(*rows.columns, *measures)
+        rows.selectExpr("*", f"{returns} * {_SCALE} AS _x", f"{benchmark} * {_SCALE} AS _y")
+        .selectExpr(*rows.columns, *(f"{_moments(size)} AS {name}" for name, size in windows.items()))
+        .selectExpr(*rows.columns, *(f"{_measures(name, size)} AS {name}" for name, size in windows.items()))
     )
 
 
-def _terms(**values: str) -> dict[str, str]:
-    """What is summed: each value and each product, as a coarse part and a rest."""
-    coarse = {side: f"(rint({value} * {_COARSE_STEPS}) * {1 / _COARSE_STEPS}D)" for side, value in values.items()}
-    rest = {side: f"({value} - {coarse[side]})" for side, value in values.items()}
-    for a, b in _PRODUCTS:
-        coarse[a + b] = f"{coarse[a]} * {coarse[b]}"
-        rest[a + b] = f"{coarse[a]} * {rest[b]} + {rest[a]} * {values[b]}"
-    return {f"coarse_{name}": sql for name, sql in coarse.items()} | {f"rest_{name}": sql for name, sql in rest.items()}
-
-
-def _trailing(aggregate: str, size: int) -> str:
-    return f"({aggregate} OVER ({_SERIES} CURRENT ROW) - coalesce({aggregate} OVER ({_SERIES} {size} PRECEDING), 0))"
-
+def _moments(size: int) -> str:
+    """A struct of the sample covariance ``xy`` and the variances ``xx`` and ``yy``; a constant's is exactly 0."""
 
-def _trailing_sum(term: str, size: int) -> str:
-    can_be_huge = term.removeprefix("coarse_") in _PRODUCTS
-    parts = [f"rint(_{term})", f"_{term} - rint(_{term})"] if can_be_huge else [f"_{term}"]
-    return " + ".join(_trailing(f"sum({part})", size) for part in parts)
+    def if_complete(values: str, aggregate: str) -> str:
+        so_far = f"count({values}) OVER ({_SERIES} UNBOUNDED PRECEDING AND"
+        present = f"{so_far} CURRENT ROW) - {so_far} {size} PRECEDING)"
+        return f"if({present} = {size}, {aggregate} OVER ({_SERIES} {size - 1} PRECEDING AND CURRENT ROW), NULL)"
 
-
-def _moments(sums: str, size: int) -> str:
-    """A struct of the sample covariance ``xy`` and the variances ``xx`` and ``yy``."""
-    coarse, rest = f"{sums}_coarse", f"{sums}_rest"
-
-    def moment(a: str, b: str) -> str:
-        exact = f"{size} * {coarse}_{a}{b} - {coarse}_{a} * {coarse}_{b}"
-        small = f"{size} * {rest}_{a}{b} - {coarse}_{a} * {rest}_{b} - {rest}_{a} * ({coarse}_{b} + {rest}_{b})"
-        present = f"{sums}_benchmarks" if a == b == "y" else f"{sums}_pairs"
-        return f"if({present} = {size}, (({exact}) + ({small})) / {size * (size - 1)}, NULL) AS {a}{b}"
-
-    means = [f"({coarse}_{side} + {rest}_{side}) / {size} AS mean_{side}" for side in "xy"]
-    return f"struct({', '.join([*(moment(a, b) for a, b in _PRODUCTS), *means])})"
+    return f"""struct(
+        {if_complete("_x, _y", "covar_samp(_x, _y)")} AS xy,
+        {if_complete("_x, _y", "var_samp(_x)")} AS xx,
+        {if_complete("_y", "var_samp(_y)")} AS yy
+    )"""
 
 
 def _measures(moments: str, size: int) -> str:
-    own, other = (
-        f"if({moments}.{side * 2} <= {_NOISE}D * pow({moments}.mean_{side}, 2), 0D, {moments}.{side * 2})"
-        for side in "xy"
-    )
     return f"""struct(
         {size} AS window_rows,
-        {moments}.xy AS covariance,
-        {other} AS benchmark_variance,
-        try_divide({moments}.xy, sqrt({own} * {other})) AS correlation,
-        try_divide({moments}.xy, {other}) AS beta
+        {moments}.xy / {_SCALE} / {_SCALE} AS covariance,
+        {moments}.yy / {_SCALE} / {_SCALE} AS benchmark_variance,
+        try_divide({moments}.xy, sqrt({moments}.xx) * sqrt({moments}.yy)) AS correlation,
+        try_divide({moments}.xy, {moments}.yy) AS beta
     )"""
