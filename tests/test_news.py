@@ -1,3 +1,5 @@
+import json
+import random
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -45,12 +47,31 @@ def choking_on(word):
 
 def test_only_a_well_formed_array_of_objects_is_usable(spark):
     # Made-up bodies that try to close the parser's envelope themselves, or that only lenient parsers take.
-    crafted = ['[],"body_bytes":1}', '[{"datetime": NaN}]', "[{},]", "[[]]", '[{"headline": {/"a": 1}}]']
+    crafted = ['[],"bytes":14}', '[],"x":1', '[{"datetime":1750000000}],"next":"p2"', '{"error":1},"items":[{}]']
+    crafted += ['[]],"x":[1', '[{"datetime": NaN}]', "[{},]", "[[]]", '[{"headline": {/"a": 1}}]']
     outcomes = news.with_outcome(responses(spark, *ODD_BODIES, *crafted)).collect()
     usable = {row.body: row.outcome for row in outcomes if row.outcome != "malformed"}
     assert usable == {"[]": "empty", ODD_BODIES[-2]: "ok", ODD_BODIES[-1]: "ok"}
 
 
+def test_mutated_bodies_are_usable_exactly_if_a_strict_parser_finds_an_array_of_objects(spark):
+    # A made-up body, damaged on purpose.
+    body, chance = '[{"datetime": 17, "headline": "a\\n", "id": [1.5, {"b": null}]}, {"summary": true}]', random.Random(1)
+    scraps = [*'[]{}",:\\ 0-e.\'\n', "", "", ',"x":1', "],[", "},{", ',"items":[]']
+    places = [chance.choice([len(body), *range(len(body))]) for _ in range(4000)]
+    mutants = {body[:at] + chance.choice(scraps) + body[at + chance.choice([0, 0, 1, 2, 99]) :] for at in places}
+
+    def is_array_of_objects(text):
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            return False
+        return isinstance(parsed, list) and all(isinstance(item, dict) for item in parsed)
+
+    outcomes = news.with_outcome(responses(spark, *mutants)).collect()
+    assert {row.body for row in outcomes if row.outcome != "malformed"} == set(filter(is_array_of_objects, mutants))
+
+
 def test_skipped_items_keep_their_place_and_the_zone_decides_the_day(spark):
     body = '[{"datetime": "soon"}, {"datetime": 1577836800, "headline": null}]'
     flat = news.flatten_responses(responses(spark, body), {"utc": "UTC", "east": "America/New_York"})

@@ -15,7 +15,8 @@ def parsed_items() -> Column:
     Usable means status 200 and a well-formed array of objects. ``from_json`` is more lenient in two ways:
 
     * It takes a lone object, or an array with anything after it. So the body is parsed inside an
-      envelope, whose last field is reached only if the body was exactly one value.
+      envelope, whose last field must be reached. A body could supply fields of that envelope itself, so it
+      must also be the only element of an array put around it; nothing but one value passes both.
     * It carries on past a value that it cannot read. Only then is the body skimmed once more, without
       reading any value, to tell a wrong type from broken syntax.
     """
@@ -24,6 +25,7 @@ def parsed_items() -> Column:
     skimmed = f"from_json({envelope}, 'bytes int', {_STRICT})"
     is_usable = f"""result.bytes = octet_length(body)
         AND (result.trouble IS NULL OR {skimmed}.bytes = octet_length(body))
+        AND json_array_length(concat('[', body, ']')) = 1
         AND forall(result.items, item -> item IS NOT NULL)"""
     # Filtering a one-element array looks at the result several times while parsing only once.
     return F.expr(f"CASE WHEN status = {HTTP_OK} THEN get(filter(array({parsed}), result -> {is_usable}), 0).items END")
