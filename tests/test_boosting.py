@@ -1,23 +1,22 @@
-from dataclasses import replace
-from itertools import chain, repeat
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark import SparkContext
 
 from tests.comparison import assert_same_rows
 from tests.made_up import planted_matrix
-from tickerframe.models import boosting, scoring, shapley, tuning
-from tickerframe.models.boosting import Fit, boost, fit_forests
+from tickerframe.models import scoring, shapley, tuning
+from tickerframe.models.boosting import Fit, fit_forests
 from tickerframe.models.forest import node_table, read_forests
-from tickerframe.models.histograms import TreeSettings
+from tickerframe.models.histograms import LEAF_PENALTY
 from tickerframe.models.per_symbol import predict_per_symbol
+from tickerframe.models.tree_settings import TreeSettings
 from tickerframe.operators.splits import split_in_time
 from tickerframe.schemas import LAG_FEATURES, MODEL_FEATURES
 
 TRAIN = "split = 'train'"
-SMALL = TreeSettings(tree_count=25, max_depth=2, learning_rate=0.1)
+SMALL = TreeSettings(tree_count=12, max_depth=2, learning_rate=0.1)
 
 
 @pytest.fixture(scope="module")
@@ -42,18 +41,18 @@ def textbook_boosting(values, labels, thresholds, settings):
     """The training rows' log-odds after growing one tree at a time, trying every threshold in every node."""
 
     def worth(chosen):
-        return gradient[chosen].sum() ** 2 / (hessian[chosen].sum() + settings.l2)
+        return gradient[chosen].sum() ** 2 / (hessian[chosen].sum() + LEAF_PENALTY)
 
     def grow(chosen, depth):
         turns = [line[chosen] > threshold for line, threshold in cuts if depth < settings.max_depth]
         sides = [(chosen[~right], chosen[right]) for right in turns]
-        sides = [pair for pair in sides if min(hessian[side].sum() for side in pair) >= settings.min_child_weight]
+        sides = [pair for pair in sides if min(hessian[side].sum() for side in pair) >= settings.min_leaf_rows / 4]
         best = max(sides, key=lambda pair: sum(map(worth, pair)), default=())
         if sum(map(worth, best)) > worth(chosen):
             for side in best:
                 grow(side, depth + 1)
         else:
-            margin[chosen] -= settings.learning_rate * gradient[chosen].sum() / (hessian[chosen].sum() + settings.l2)
+            margin[chosen] -= settings.learning_rate * gradient[chosen].sum() / (hessian[chosen].sum() + LEAF_PENALTY)
 
     cuts = [(line, threshold) for line, own in zip(values, thresholds, strict=True) for threshold in own]
     margin = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean())))
@@ -64,19 +63,27 @@ def textbook_boosting(values, labels, thresholds, settings):
     return margin
 
 
-def test_without_overlap_it_is_textbook_boosting(matrix, rows):
-    settings = TreeSettings(3, 3, learning_rate=0.3, row_share=1, feature_share=1, min_child_weight=20)
-    fitted = boost(matrix.rows, {"m": Fit("true", settings)}, overlap=False)
-    wanted = textbook_boosting(values_of(rows), rows.label.to_numpy(), fitted.lanes[0].bins.edges, settings)
-    np.testing.assert_allclose(fitted.forests()["m"].log_odds(values_of(rows)), wanted, atol=1e-4)
+def test_every_tree_is_fitted_to_what_all_earlier_trees_leave(matrix, rows):
+    settings = TreeSettings(12, 2, learning_rate=0.1, row_share=1, feature_share=1)
+    forest = fit_forests(matrix.rows, {"m": Fit("true", settings)})["m"]
+    first, *later = forest.leaves(values_of(rows))
+    log_odds = forest.leaf_value[first]
+    for leaves in later:
+        residuals = rows.label - 1 / (1 + np.exp(-log_odds))
+        # Spark ML's loss is twice the log loss, of a margin that is half the log-odds.
+        step = 8 * settings.learning_rate * residuals.groupby(leaves).transform("mean")
+        np.testing.assert_allclose(forest.leaf_value[leaves], step, atol=1e-9)
+        log_odds = log_odds + step
+    outputs = [forest.leaf_value[leaves] for leaves in (first, *later)]
+    assert len(outputs) == 12 and not any(np.allclose(*pair) for pair in pairwise(outputs))
 
 
-def test_overlapping_trees_learn_as_well_as_textbook_boosting(spark, matrix, rows):
+def test_boosting_learns_as_well_as_the_textbook_version(spark, matrix, rows):
     settings = TreeSettings(60, 3, learning_rate=0.1)
     train, test = rows.query("split == 'train'"), rows.query("split == 'test'")
-    fitted = boost(matrix.rows, {"m": Fit(TRAIN, settings)})
-    forest = fitted.forests()["m"]
-    textbook = textbook_boosting(values_of(train), train.label.to_numpy(), fitted.lanes[0].bins.edges, settings)
+    forest = fit_forests(matrix.rows, {"m": Fit(TRAIN, settings)})["m"]
+    thresholds = np.quantile(values_of(train), np.arange(1, 32) / 32, axis=1).T
+    textbook = textbook_boosting(values_of(train), train.label.to_numpy(), thresholds, settings)
     assert log_loss(forest.log_odds(values_of(train)), train.label) < 1.05 * log_loss(textbook, train.label)
     assert ((forest.log_odds(values_of(test)) > 0) == test.label).mean() > (test.best_guess == test.label).mean() - 0.02
 
@@ -91,29 +98,18 @@ def test_overlapping_trees_learn_as_well_as_textbook_boosting(spark, matrix, row
     assert (forest.cover[splits] == forest.cover[forest.children[splits]].sum(axis=1)).all()
     assert forest.cover.min() > 0
     np.testing.assert_allclose(forest.cover[forest.roots] / len(train), 0.8, atol=0.03)
-    assert max(len(set(forest.feature[splits & (forest.tree_no == tree)])) for tree in range(60)) <= 6
 
 
-def test_a_model_depends_on_nothing_but_its_training_rows(spark, matrix, rows, monkeypatch):
-    """Not on test rows, row order, checkpoints, the fits beside it, or whether its sums were shuffled."""
-    fit = Fit(TRAIN, replace(SMALL, tree_count=50))
-    alone = fit_forests(matrix.rows, {"m": fit})
+def test_a_model_depends_on_nothing_but_its_training_rows(spark, matrix, rows):
+    """Not on test rows, row order or the fits beside it."""
+    alone = fit_forests(matrix.rows, {"m": Fit(TRAIN, SMALL)})
     changed = rows.sample(frac=1, random_state=0)
     changed.loc[changed.split == "test", [*LAG_FEATURES, "label"]] = 0
-    monkeypatch.setattr(boosting, "CHECKPOINT_WAVES", 1)
-    others = {str(n): Fit(f"symbol_id != {n}", SMALL) for n in range(spark.sparkContext.defaultParallelism)}
-    in_company = fit_forests(spark.createDataFrame(changed), {**others, "m": fit})
+    others = {str(n): Fit(f"symbol_id != {n}", SMALL) for n in range(2)}
+    in_company = fit_forests(spark.createDataFrame(changed), {**others, "m": Fit(TRAIN, SMALL)})
     assert_same_rows(node_table(spark, {"m": in_company["m"]}), node_table(spark, alone), tolerance=0)
 
 
-def test_a_fit_is_unchanged_when_the_cluster_shrinks_under_it(spark, matrix, monkeypatch):
-    fits = {"m": Fit(TRAIN, SMALL)}
-    steady = fit_forests(matrix.rows, fits)
-    cores = chain([6], repeat(1))
-    monkeypatch.setattr(SparkContext, "defaultParallelism", property(lambda _: next(cores)))
-    assert_same_rows(node_table(spark, fit_forests(matrix.rows, fits)), node_table(spark, steady), tolerance=0)
-
-
 def test_degenerate_training_sets(spark, matrix, rows):
     conditions = {"none": "false", "one row": "symbol_id = 0 AND date = '2025-04-01'", "one class": "label = 1"}
     forests = fit_forests(matrix.rows, {name: Fit(where, SMALL) for name, where in conditions.items()})
@@ -158,7 +154,7 @@ def test_without_a_usable_fold_the_first_combination_is_best(matrix):
 
 def test_each_per_symbol_model_is_textbook_boosting(spark, rows):
     """With few distinct values each has a bin of its own; the test rows repeat the training rows."""
-    settings = TreeSettings(10, 3, learning_rate=0.2, row_share=1, feature_share=1, min_child_weight=5)
+    settings = TreeSettings(10, 3, learning_rate=0.2, row_share=1, feature_share=1, min_leaf_rows=20)
     train = rows[rows.symbol_id < 3].assign(split="train")
     train[list(LAG_FEATURES)] = (train[list(LAG_FEATURES)].rank(pct=True) * 4).round()
     both = spark.createDataFrame(pd.concat([train, train.assign(split="test")]))

@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from tests.comparison import assert_same_rows
 from tests.made_up import planted_matrix, random_trees
-from tickerframe.models import forest, scoring, spark_ml
+from tickerframe.models import boosting, forest, scoring
 from tickerframe.models.forest import InvalidModelError, node_table, read_forest, read_forests
 from tickerframe.schemas import MODEL_FEATURES, MODEL_TREES
 
@@ -58,6 +58,6 @@ def test_a_spark_ml_model_scores_the_same_as_a_node_table(spark):
     rows = spark.createDataFrame(planted_matrix(symbols=5, days=100))
     rows = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(rows)
     model = GBTClassifier(maxIter=4, maxDepth=3, subsamplingRate=0.8).setProbabilityCol("theirs").fit(rows)
-    forests = read_forests(spark_ml.tree_nodes(spark, model, "m", MODEL_FEATURES))
+    forests = read_forests(boosting.tree_nodes(spark, model, "m", MODEL_FEATURES))
     scored = scoring.predict(model.transform(rows), forests).collect()
     assert [row.probability for row in scored] == pytest.approx([row.theirs[1] for row in scored], abs=1e-12)

@@ -1,58 +1,26 @@
-"""The arithmetic of second-order boosting on binned features, for use inside tasks.
+"""The arithmetic of the small per-symbol models: second-order boosting on binned features, inside one task.
 
 A row's gradient and Hessian are the real and imaginary part of one complex number, so one scatter-add
 sums both. They are rounded to a fixed grid, which makes every sum exact: a model does not depend on
 how its rows were partitioned, on their order, or on which tasks were retried.
 """
 
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from tickerframe.models.tree_settings import TreeSettings
+
 BINS = 32
+# The penalty on squared leaf values.
+LEAF_PENALTY = 1.0
 # A cut that every bin is at or below, so a node that does not split sends all rows left.
 NO_CUT = BINS
 
 _GRID = np.float32(2**16)
 _MIN_GAIN = 1e-6
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """The settings of a boosted-tree classifier with log loss.
-
-    Attributes:
-        tree_count: Number of trees.
-        max_depth: Most splits between a root and a leaf.
-        learning_rate: Factor on every leaf value.
-        row_share: Share of the training rows that each tree draws.
-        feature_share: Share of the features that each tree draws.
-        seed: Fixes both draws.
-        l2: Penalty on squared leaf values.
-        min_child_weight: Least sum of Hessians on either side of a split.
-    """
-
-    tree_count: int = 200
-    max_depth: int = 4
-    learning_rate: float = 0.05
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    seed: int = 42
-    l2: float = 1.0
-    min_child_weight: float = 1.0
-
-    def __post_init__(self) -> None:
-        if self.tree_count < 1 or not 1 <= self.max_depth <= 10:
-            raise ValueError("tree_count must be positive and max_depth from 1 to 10")
-        if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share)):
-            raise ValueError("learning_rate, row_share and feature_share must be above 0 and at most 1")
-        if self.l2 <= 0 or self.min_child_weight <= 0:
-            raise ValueError("l2 and min_child_weight must be positive")
-
-
-BASELINE = TreeSettings()
-TUNED = TreeSettings(tree_count=300, max_depth=6, row_share=0.9, feature_share=0.9)
+# The Hessian of a row at even odds.
+_ROW_WEIGHT = 0.25
 
 
 class Splits(NamedTuple):
@@ -101,20 +69,21 @@ def sum_by(cells: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 def leaf_values(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
     """The damped Newton step for each sum of derivatives."""
-    return (-settings.learning_rate * sums.real / (sums.imag + settings.l2)).astype(np.float32)
+    return (-settings.learning_rate * sums.real / (sums.imag + LEAF_PENALTY)).astype(np.float32)
 
 
 def best_splits(histograms: np.ndarray, settings: TreeSettings) -> Splits:
     """The cut that saves the most loss in each node. ``histograms`` is indexed by feature, node and bin."""
 
     def saving(sums: np.ndarray) -> np.ndarray:
-        return sums.real**2 / (2 * (sums.imag + settings.l2))
+        return sums.real**2 / (2 * (sums.imag + LEAF_PENALTY))
 
     node_count = histograms.shape[1]
     left = histograms.cumsum(axis=2).transpose(1, 0, 2).reshape(node_count, -1)
     whole = left[:, -1]
     right = whole[:, None] - left
-    savings = (saving(left) + saving(right)) * (np.minimum(left.imag, right.imag) >= settings.min_child_weight)
+    is_allowed = np.minimum(left.imag, right.imag) >= _ROW_WEIGHT * settings.min_leaf_rows
+    savings = (saving(left) + saving(right)) * is_allowed
     best = np.arange(node_count), savings.argmax(axis=1)
     gain = savings[best] - saving(whole)
     worthwhile = gain > _MIN_GAIN

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tickerframe.functions.signals import predicted_class
 from tickerframe.models import histograms
 from tickerframe.models.forest import feature_lines
-from tickerframe.models.histograms import BASELINE, BINS, TreeSettings
+from tickerframe.models.histograms import BINS
+from tickerframe.models.tree_settings import BASELINE, TreeSettings
 from tickerframe.operators.splits import TRAIN
 from tickerframe.schemas import LAG_FEATURES
 

@@ -140,8 +140,12 @@ def _places(forest: Forest) -> Iterator[tuple]:
     return zip(*(column.tolist() for column in columns), strict=True)
 
 
-def feature_importance(nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Each model's features by mean gain per split, scaled to add up to 1 and ranked from the least."""
+def feature_importance(nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES, rounded: bool = True) -> DataFrame:
+    """Each model's features by mean gain per split, scaled to add up to 1 and ranked from the least.
+
+    Ties go by name. If ``rounded``, importances that agree to nine decimals tie.
+    """
+    ranked_by = settled("importance") if rounded else "importance"
     gain_if_used = F.when(F.col("feature") == F.col("candidate"), F.col("gain"))
     mean_gain = ratio_or_zero(F.col("total_gain"), F.col("split_count"))
     model = Window.partitionBy("model")
@@ -151,5 +155,5 @@ def feature_importance(nodes: DataFrame, features: Sequence[str] = MODEL_FEATURE
         .agg(F.count(gain_if_used).alias("split_count"), F.sum(gain_if_used).alias("total_gain"))
         .fillna(0, "total_gain")
         .withColumn("importance", ratio_or_zero(mean_gain, F.sum(mean_gain).over(model)))
-        .withColumn("ascending_rank", F.row_number().over(model.orderBy(settled("importance"), "feature")))
+        .withColumn("ascending_rank", F.row_number().over(model.orderBy(ranked_by, "feature")))
     )

@@ -1,6 +1,6 @@
 """The jobs that fit models, score with them and report on them."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tickerframe.models import linear, scoring, shapley, tuning
 from tickerframe.models.boosting import Fit, fit_forests
 from tickerframe.models.forest import Forest
-from tickerframe.models.histograms import BASELINE, TUNED, TreeSettings
 from tickerframe.models.per_symbol import predict_per_symbol
 from tickerframe.models.store import ModelStore
+from tickerframe.models.tree_settings import BASELINE, TUNED, TreeSettings
 from tickerframe.operators import metrics, splits, training_tables
 from tickerframe.operators.frames import literal_rows
 from tickerframe.operators.splits import SYMBOL_ORDER, TEST, TIME_ORDER, TRAIN
@@ -29,16 +29,12 @@ FEATURE_SETS = {
     "sentiment_only": (SENTIMENT,),
 }
 
-Learner = Callable[[DataFrame, Mapping[str, Fit]], dict[str, Forest]]
 
-
-def fit_and_store(
-    rows: DataFrame, fits: Mapping[str, Fit], warehouse: Warehouse, job: str, learner: Learner = fit_forests
-) -> ModelStore:
+def fit_and_store(rows: DataFrame, fits: Mapping[str, Fit], warehouse: Warehouse, job: str) -> ModelStore:
     """Fit the models and store them under the job's name."""
     store = ModelStore(warehouse, job)
     ids = rows.select(*SYMBOL_IDS.names).distinct() if "symbol_id" in rows.columns else None
-    store.save(learner(rows, fits), fits, ids)
+    store.save(fit_forests(rows, fits), fits, ids)
     return store
 
 
@@ -73,15 +69,11 @@ def direction_model(data: Datasets, warehouse: Warehouse, fits: Mapping[str, Fit
 
 
 def train_classifier(
-    data: Datasets,
-    warehouse: Warehouse,
-    settings: TreeSettings = BASELINE,
-    features: Sequence[str] = MODEL_FEATURES,
-    learner: Learner = fit_forests,
+    data: Datasets, warehouse: Warehouse, settings: TreeSettings = BASELINE, features: Sequence[str] = MODEL_FEATURES
 ) -> DataFrame:
     """Fit one classifier, store it, and score the training and test rows with the stored copy."""
     rows, fits = data.matrix(features).rows, {"baseline": Fit(TRAINING_ROWS, settings, tuple(features))}
-    return scoring.predict(rows, fit_and_store(rows, fits, warehouse, "classifier", learner).load())
+    return scoring.predict(rows, fit_and_store(rows, fits, warehouse, "classifier").load())
 
 
 def grid_search(
