@@ -5,10 +5,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.made_up import ODD_TEXTS
-from tickerframe.schemas import ARTICLES, BAR_CELLS, NEWS_ARTICLES, PRICE_LINES
+from tests.made_up import ODD_TEXTS, write_landing
+from tickerframe import cli
+from tickerframe.schemas import ARTICLES, BAR_CELLS, MODEL_FEATURES, NEWS_ARTICLES, PRICE_LINES
 from tickerframe.sources import bar_files, csv_import
 from tickerframe.sources.csv_export import CsvExport
+from tickerframe.sources.table_files import read_master_csv
 
 DAY = date(2020, 1, 1)
 LINES = ", ".join(f"{name} string" for name in ("symbol", *BAR_CELLS))
@@ -62,6 +64,10 @@ def test_rewriting_one_symbol_leaves_the_others_untouched(spark, tmp_path):
     export.write_by_symbol(spark.createDataFrame([("A", DAY, "new", "")], ARTICLES))
     assert sorted((row.symbol, row.headline) for row in export.read().collect()) == [("A", "new"), ("B", "old")]
     assert len(list(tmp_path.glob("*/stock=B/*.csv"))) == 1
+    assert len(export.read().inputFiles()) == 2
+    export.write_combined(spark.createDataFrame([(symbol, DAY, "all", "") for symbol in "AC"], ARTICLES))
+    export.write_by_symbol(spark.createDataFrame([("A", DAY, "last", "")], ARTICLES))
+    assert sorted((row.symbol, row.headline) for row in export.read().collect()) == [("A", "last"), ("C", "all")]
 
 
 def test_csv_folders_become_landed_rows(spark, tmp_path):
@@ -75,7 +81,7 @@ def test_csv_folders_become_landed_rows(spark, tmp_path):
         PRICE_LINES.simpleString(),
         NEWS_ARTICLES.simpleString(),
     )
-    assert list(Counter(row.line_id for row in lines.collect()).values()) == [2, 2, 2]
+    assert [row.close for row in lines.orderBy("line_id").collect()] == ["100", "110", "121"] * 2
     assert tuple(articles.select(*ARTICLES.names).first()) == ("A.B", DAY, 'up, "a lot"\nreally', None)
 
 
@@ -84,3 +90,49 @@ def test_a_price_file_with_its_columns_in_another_order_is_refused(spark, tmp_pa
     for read in (csv_import.price_lines, bar_files.read_raw_bars):
         with pytest.raises((PySparkException, Py4JJavaError)):
             read(spark, str(tmp_path)).collect()
+
+
+def test_from_price_and_news_files_to_the_master_table_and_back_to_files(spark, tmp_path, warehouse):
+    prices, news, out = (tmp_path / name for name in ("prices", "news", "out"))
+    for folder in (prices, news):
+        folder.mkdir()
+    later_lines = {"A.B": "2020-01-02,150,1,1,1,\n2020-01-02,bad,1,1,1,1\n", "C": "", "MKT": "", "X0": ""}
+    for symbol, more in later_lines.items():
+        (prices / f"{symbol}.csv").write_text(f"{bar_files.HEADER}\n{THREE_BARS}{more}")
+    (news / "A.B_news.csv").write_text("date,headline,summary\n2020-01-02,gain,\n2020-01-02,,\n", newline="\r\n")
+    stocks = ["A.B", "C", "NOFILE"]
+    lists = {
+        "tickers": [{"symbol": symbol, "modelled": True} for symbol in stocks],
+        "sectors": [{"symbol": symbol, "sector": "X0"} for symbol in stocks],
+        "sentiment_words": [{"word": "gain", "polarity": "positive"}],
+    }
+    shared = ["--input", write_landing(tmp_path / "landing", lists), "--output", warehouse.root, "--start", "2020-01-01"]
+    cli.main(["import-csv", "--prices", str(prices), "--news", str(news), "--crlf", *shared])
+    rows = warehouse.master.read_symbols(["A.B"]).orderBy("date").collect()
+    assert [(row.close, row.volume, row.daily_return_lag1) for row in rows] == [(150, 0, 0), (121, 1500, 0.5)]
+    assert rows[1].sentiment_score_lag1 == pytest.approx(1 / 3)
+    assert [row.bad_value for row in warehouse.rejected_lines.read().collect()] == ["bad"]
+    assert dict(warehouse.read_report("stocks_without_bars").collect()) == {"NOFILE": "no_prices"}
+
+    cli.main(["stage", "sentiment_labels", *shared])
+    cli.main(["export-csv", str(out), *shared])
+    assert (out / "A.B_processed.csv").read_text().splitlines() == [
+        "date,close,sentiment_score,label,sentiment_score_shifted,symbol",
+        f"2020-01-02,150.0,{1 / 3},1,0.0,A.B",
+        f"2020-01-03,121.0,0.0,0,{1 / 3},A.B",
+    ]
+    written = {path.name: path.stat().st_mtime_ns for path in out.iterdir()}
+    cli.main(["export-csv", str(out), "--symbols", "C", *shared])
+    renewed = {path.name for path in out.iterdir() if path.stat().st_mtime_ns != written[path.name]}
+    assert (len(written), renewed) == (5, {"C_clean.csv", "C_mega_features.csv"})
+
+
+def test_a_master_csv_is_read_by_its_headings_without_incomplete_rows(spark, tmp_path):
+    features = [name.title().removeprefix("Daily_") for name in MODEL_FEATURES]
+    lines = [["note", "Return", "Date", "symbol", *features]]
+    for note, gain in [("a", "0.1"), ("b", "0"), ("", "0.1"), ("c", "NaN")]:
+        lines.append([note, gain, "2020-01-01", "NAN", *"12345678"])
+    (tmp_path / "master.csv").write_text("\n".join(map(",".join, lines)))
+    supplied = read_master_csv(spark, str(tmp_path / "master.csv"))
+    assert supplied.dropped == 2
+    assert sorted((row.label, row.daily_return_lag1, row.symbol_id) for row in supplied.rows.collect()) == [(0, 2, 8), (1, 2, 8)]

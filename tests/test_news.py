@@ -3,17 +3,16 @@ import random
 from dataclasses import dataclass
 from datetime import date, datetime
 
-import pytest
-from pyspark.errors import PythonException
-
+from tests.comparison import expected
 from tests.made_up import ODD_BODIES
 from tickerframe import Settings
-from tickerframe.models.classifiers import OnnxClassifier, WordListClassifier
+from tickerframe.models.classifiers import WordListClassifier
 from tickerframe.operators import news, sentiment
-from tickerframe.plans import stages
+from tickerframe.plans import stages, updates
 from tickerframe.plans.datasets import Datasets
 from tickerframe.schemas import ARTICLES, NEWS_RESPONSES
 from tickerframe.sources.landing import Landing
+from tickerframe.sources.tables import Batch
 
 DAY = date(2025, 6, 2)
 WORD_LIST = WordListClassifier(positive=("gain", "strong"), negative=("weak",))
@@ -121,6 +120,17 @@ def test_articles_are_dealt_out_for_a_slow_classifier(spark):
     assert sentiment.score_sentiment(articles, classifier).rdd.glom().map(len).collect() == [9] * 5
 
 
-def test_a_classifier_that_cannot_be_loaded_fails_the_job(spark, tmp_path):
-    with pytest.raises(PythonException, match="config.json"):
-        score(spark, [("gain", "")], OnnxClassifier(str(tmp_path)))
+def test_a_master_table_built_with_a_failing_classifier_reports_every_article(spark, awkward_dir, warehouse):
+    master = stages.build_master(Datasets(Landing(spark, awkward_dir), classifier=choking_on("")), warehouse)
+    assert master.where("sentiment_score != 0").isEmpty()
+    reported = sum(row.failed_count for row in warehouse.read_report(stages.UNSCORED_REPORT).collect())
+    assert reported == expected("ingest_news", awkward_dir).num_rows
+
+
+def test_an_update_reports_its_failures_once(spark, awkward_dir, warehouse):
+    data = Datasets(Landing(spark, awkward_dir), classifier=choking_on("padded"))
+    articles = data.landing.read("news_articles")
+    for _ in range(2):
+        updates.merge_news(data, warehouse, articles, Batch("all"))
+    reported = sum(row.failed_count for row in warehouse.read_report(stages.UNSCORED_REPORT).collect())
+    assert reported == data.score(articles).where("failed").count() > 0

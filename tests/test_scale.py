@@ -40,6 +40,8 @@ def articles_with_a_hot_symbol(spark):
         "md5(string(id)) AS headline",
         "'' AS summary",
         "'stored' AS origin",
+        "TIMESTAMP_NTZ'2025-06-02' AS fetched_at",
+        "0L AS response_id",
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerframe.operators.sentiment import add_totals
+from tickerframe.sources import tables
 from tickerframe.sources.files import Journal
 from tickerframe.sources.tables import Batch, StoredTable, TableSpec
 
@@ -45,13 +46,34 @@ def test_one_symbol_is_read_from_its_bucket_alone(table):
     assert len(rows.inputFiles()) == 2 < len(table.read().inputFiles())
 
 
-def test_one_symbol_is_replaced_without_touching_other_buckets(spark, table):
+def test_replacing_a_symbol_writes_only_its_rows(spark, table):
+    earlier = set(table.read().inputFiles())
+    for row in [("C", JUNE, 8), ("D", MAY, 7), ("C", JUNE, 9)]:
+        table.replace_symbols(spark.createDataFrame([row], SCHEMA), ["E"])
+    wanted = sorted([row for row in ROWS if row[0] not in "CDE"] + [("C", JUNE, 9), ("D", MAY, 7)])
+    assert content(table.read()) == wanted
+    assert earlier <= set(table.read().inputFiles())
+    assert spark.read.parquet(*set(table.read().inputFiles()) - earlier).count() == 3
+    table.upsert(table.read_symbols(["C", "D"]))
+    table.compact()
+    assert content(table.read()) == wanted
+
+
+def test_many_symbols_are_replaced_by_rewriting_their_buckets(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_HIDDEN", 0)
     others = set(table.read().inputFiles()) - set(table.read_symbols(["C"]).inputFiles())
     table.replace_symbols(spark.createDataFrame([("C", JUNE, 9)], SCHEMA))
     assert content(table.read()) == sorted([row for row in ROWS if row[0] != "C"] + [("C", JUNE, 9)])
     assert others <= set(table.read().inputFiles())
 
 
+def test_appends_compact_a_partition_before_its_folders_pile_up(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_FOLDERS", 2)
+    for number in range(4):
+        table.append(spark.createDataFrame([("C", JUNE, number)], SCHEMA))
+    assert (table.read().count(), len(table.read_symbols(["C"]).inputFiles())) == (len(ROWS) + 4, 2)
+
+
 def test_an_upsert_rewrites_one_partition_and_keeps_earlier_reads_valid(spark, table):
     earlier = table.read()
     for _ in range(2):

@@ -4,23 +4,32 @@ A classifier is a small, picklable description. Each task calls ``load`` once an
 returned function one Arrow batch of texts after another.
 """
 
+import hashlib
 import json
 import string
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from pathlib import Path
-from typing import Protocol
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Predict = Callable[[pa.Array], tuple[Sequence[str], Sequence[float]]]
 
 # A word list is a model and travels with the tasks. No language has this many words.
 MAX_WORDS = 2_000_000
 
+LABELS = ("negative", "neutral", "positive")
+
+# The files of an exported model. ONNX cannot hold a larger network in one file, and longer inputs cost too much.
+MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
+MAX_MODEL_BYTES = 2**31
+_MAX_TOKENS = 512
+
 
 class Classifier(Protocol):
     """Anything that gives each text a label and a confidence.
@@ -57,7 +66,7 @@ class WordListClassifier:
     def load(self) -> Predict:
         """Build the lookup tables."""
         vocabulary = pa.array(self.positive + self.negative, pa.string())
-        labels = pa.array(["negative", "neutral", "positive"])
+        labels = pa.array(LABELS)
         # Maps each byte to its lower-case letter or to a space, so every text keeps its offsets.
         letters = bytes(ord(c.lower() if c in string.ascii_letters else " ") for c in map(chr, range(256)))
 
@@ -78,44 +87,79 @@ class WordListClassifier:
 
 @dataclass(frozen=True)
 class OnnxClassifier:
-    """A pretrained sequence classifier, exported to ONNX.
+    """A pretrained sequence classifier, exported to ONNX. Make one with ``from_folder`` or ``from_table``.
+
+    A text beyond the model's input length is read in several pieces, whose class probabilities are averaged
+    by length.
 
     Attributes:
-        folder: Holds ``model.onnx``, ``tokenizer.json`` and a ``config.json`` with ``id2label``. It must
-            be readable on every executor, for example as a mount or through ``spark-submit --archives``.
-        max_tokens: The model's input length. A longer text is read in several pieces, whose class
-            probabilities are averaged by length.
+        files: The contents of ``MODEL_FILES``. Spark sends them once to each executor, where each Python worker
+            keeps the loaded model beside them from task to task.
+        digest: Tells this model from any other.
+        labels: What each of the model's outputs means.
         batch_size: Pieces per call of the model.
         threads: Threads per task; match it to ``spark.task.cpus``.
         articles_per_task: Keeps a task to minutes, where a whole file split would take it many hours.
     """
 
-    folder: str
-    max_tokens: int = 512
+    files: Broadcast = field(repr=False)
+    digest: str
+    labels: tuple[str, ...]
     batch_size: int = 32
     threads: int = 1
     articles_per_task: int = 10_000
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str, label_map: Mapping[str, str] | None = None) -> Self:
+        """The model in a folder on any file system that Spark can read."""
+        files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in MODEL_FILES])
+        return cls.from_table(files.select("_metadata.file_name", "content"), label_map)
+
+    @classmethod
+    def from_table(cls, files: DataFrame, label_map: Mapping[str, str] | None = None) -> Self:
+        """The model in rows of ``file_name`` and ``content``.
+
+        Its labels must be positive, negative or neutral in any case, or be mapped to these by ``label_map``.
+        """
+        files = files.where(F.col("file_name").isin(*MODEL_FILES))
+        sizes = dict(files.select("file_name", F.length("content")).collect())
+        if missing := set(MODEL_FILES) - sizes.keys():
+            raise ValueError(f"the model lacks {sorted(missing)}")
+        if sum(sizes.values()) > MAX_MODEL_BYTES:
+            raise ValueError(f"a model may have at most {MAX_MODEL_BYTES} bytes")
+        contents = {name: bytes(content) for name, content in files.select("file_name", "content").collect()}
+        id2label = json.loads(contents["config.json"])["id2label"]
+        names = [id2label[str(number)] for number in range(len(id2label))]
+        labels = tuple((label_map or {}).get(name, name).lower() for name in names)
+        if unknown := set(labels) - set(LABELS):
+            raise ValueError(f"the labels {sorted(unknown)} must be mapped to {', '.join(LABELS)}")
+        digest = hashlib.sha256(b"".join(hashlib.sha256(contents[name]).digest() for name in MODEL_FILES)).hexdigest()
+        return cls(files.sparkSession.sparkContext.broadcast(contents), digest, labels)
+
     def load(self) -> Predict:
-        """Load the network, its tokenizer and its labels."""
+        """The network and its tokenizer, loaded when a worker first needs them."""
+        kept, key = self.files.value, repr(self)
+        if key not in kept:
+            kept[key] = self._predictor(kept)
+        return kept[key]
+
+    def _predictor(self, files: Mapping[str, bytes]) -> Predict:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        folder = Path(self.folder)
-        names = json.loads((folder / "config.json").read_text())["id2label"]
-        labels = pa.array([names[str(number)].lower() for number in range(len(names))])
-        tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
+        config, labels = json.loads(files["config.json"]), pa.array(self.labels)
+        tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
         tokenizer.no_padding()
-        tokenizer.enable_truncation(self.max_tokens)
+        tokenizer.enable_truncation(min(config.get("max_position_embeddings", _MAX_TOKENS), _MAX_TOKENS))
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = self.threads
-        network = onnxruntime.InferenceSession(str(folder / "model.onnx"), options)
+        network = onnxruntime.InferenceSession(files["model.onnx"], options)
         wanted = [tensor.name for tensor in network.get_inputs()]
 
         def predict(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
             pieces = [
                 (text_no, piece.ids)
-                for text_no, encoding in enumerate(map(tokenizer.encode, texts.to_pylist()))
+                for text_no, encoding in enumerate(tokenizer.encode_batch(texts.to_pylist()))
                 for piece in (encoding, *encoding.overflowing)
             ]
             # Pieces of like length share a call, which keeps padding short.
@@ -123,7 +167,7 @@ class OnnxClassifier:
             votes = np.zeros((len(texts), len(labels)))
             for start in range(0, len(pieces), self.batch_size):
                 text_nos, token_ids = zip(*pieces[start : start + self.batch_size], strict=True)
-                inputs = _padded_inputs(token_ids)
+                inputs = _padded_inputs(token_ids, config.get("pad_token_id") or 0)
                 logits = network.run(None, {name: inputs[name] for name in wanted})[0]
                 lengths = inputs["attention_mask"].sum(axis=1, keepdims=True).clip(min=1)
                 np.add.at(votes, list(text_nos), _softmax(logits) * lengths)
@@ -132,10 +176,10 @@ class OnnxClassifier:
         return predict
 
 
-def _padded_inputs(token_ids: Sequence[list[int]]) -> dict[str, np.ndarray]:
+def _padded_inputs(token_ids: Sequence[list[int]], pad_id: int) -> dict[str, np.ndarray]:
     lengths = np.array([len(ids) for ids in token_ids])
     mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
-    padded = np.zeros(mask.shape, np.int64)
+    padded = np.full(mask.shape, pad_id, np.int64)
     padded[mask] = np.concatenate(token_ids)
     return {"input_ids": padded, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(padded)}
 

@@ -101,20 +101,30 @@ def close_series(bars: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def suspect_bars(bars: DataFrame, jump: float = 0.5) -> DataFrame:
-    """One row for each ``problem`` of a bar that is readable but cannot be right, or moves by more than ``jump``."""
-    problems = {
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Each symbol's last row."""
+    return rows.withColumn("next_date", series.next_date()).where("next_date IS NULL").drop("next_date")
+
+
+def with_doubts(bars: DataFrame, jump: float = 0.5) -> DataFrame:
+    """Add ``daily_return`` and the ``reasons`` why a readable bar cannot be right, or moves by more than ``jump``."""
+    doubts = {
         "price_not_positive": F.least(*PRICE_COLUMNS) <= 0,
-        "outside_own_range": (F.greatest(*PRICE_COLUMNS) > F.col("high")) | (F.least(*PRICE_COLUMNS) < F.col("low")),
+        "outside_range": (F.greatest(*PRICE_COLUMNS) > F.col("high")) | (F.least(*PRICE_COLUMNS) < F.col("low")),
         "negative_volume": F.col("volume") < 0,
-        "jump": F.abs("daily_return") > jump,
+        "jump": settled(F.abs("daily_return")) > jump,
     }
-    found = F.explode(F.array(*(F.when(condition, name) for name, condition in problems.items())))
-    return with_returns(bars).select("symbol", "date", found.alias("problem"), *BAR_VALUES).dropna(subset="problem")
+    reasons = F.array_compact(F.array(*(F.when(condition, name) for name, condition in doubts.items())))
+    return with_returns(bars).withColumn("reasons", reasons)
+
+
+def suspect_bars(bars: DataFrame, jump: float = 0.5) -> DataFrame:
+    """One row for each ``problem`` that ``with_doubts`` finds."""
+    return with_doubts(bars, jump).select("symbol", "date", F.explode("reasons").alias("problem"), *BAR_VALUES)
 
 
 def resample(bars: DataFrame) -> DataFrame:
-    """Weekly and monthly bars. Missing values are skipped, and a volume beyond 64 bits is null."""
+    """Weekly and monthly bars. Missing values are skipped; a volume beyond 64 bits is only in ``exact_volume``."""
     periods = [
         F.struct(F.lit(name).alias("bar_interval"), F.trunc("date", unit).alias("period_start"))
         for name, unit in INTERVALS.items()
@@ -123,6 +133,7 @@ def resample(bars: DataFrame) -> DataFrame:
     def date_if_present(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.col("date"))
 
+    exact_volume = F.sum(F.col("volume").cast("decimal(19,0)"))
     return (
         bars.select("*", F.inline(F.array(*periods)))
         .groupBy("symbol", "bar_interval", "period_start")
@@ -131,7 +142,8 @@ def resample(bars: DataFrame) -> DataFrame:
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.min_by("open", date_if_present("open")).alias("open"),
-            F.sum(F.col("volume").cast("decimal(19,0)")).try_cast("bigint").alias("volume"),
+            exact_volume.try_cast("bigint").alias("volume"),
             F.count("*").alias("bar_count"),
+            exact_volume.alias("exact_volume"),
         )
     )

@@ -90,16 +90,6 @@ def rolling_market_stats(stock_bars: DataFrame, market: DataFrame, windows: Sequ
     )
 
 
-def latest_market_stats(stock_bars: DataFrame, market: DataFrame, window: int = DEFAULTS.window) -> DataFrame:
-    """Each stock's return, correlation and beta on the last day that it shares with the market."""
-    return (
-        join_market(with_returns(stock_bars), market, window)
-        .withColumns({"row_count": series.row_no().cast("bigint"), "next_date": series.next_date()})
-        .where(F.col("next_date").isNull())
-        .select("symbol", "date", "row_count", "daily_return", "corr_30", "beta_30")
-    )
-
-
 def mark_benchmark_days(days: DataFrame, market: DataFrame, funds: DataFrame) -> DataFrame:
     """Add ``has_market`` and ``has_sector`` to rows with a date and a sector, which may be null."""
     return (
@@ -126,16 +116,20 @@ def calendar_gaps(stock_bars: DataFrame, sectors: DataFrame, market: DataFrame,
     return mark_benchmark_days(days, market, funds).select("symbol", "date", gap.alias("gap")).dropna(subset="gap")
 
 
-def best_sector_fit(stock_bars: DataFrame, sectors: DataFrame, funds: DataFrame, min_pairs: int = 30) -> DataFrame:
+def best_sector_fit(
+    stock_bars: DataFrame, sectors: DataFrame, funds: DataFrame, min_pairs: int = 30, salts: int = 1
+) -> DataFrame:
     """The sector fund that each stock follows most closely, beside the one that it is filed under.
 
     Each day's fund returns are folded straight into running sums per stock and fund, in the stage
-    that computes the stock's returns.
+    that computes the stock's returns. If the funds are too many to broadcast, pass ``salts``: a year has
+    few dates to shuffle by, so each is then split that many ways by symbol.
     """
+    returns, funds = with_returns(stock_bars).dropna(subset="daily_return"), funds.dropna(subset="sector_return")
+    salted_funds = funds.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     fits = (
-        with_returns(stock_bars)
-        .dropna(subset="daily_return")
-        .join(funds.dropna(subset="sector_return"), "date")
+        returns.withColumn("salt", F.pmod(F.hash("symbol"), F.lit(salts)))
+        .join(salted_funds, ["date", "salt"])
         .groupBy("symbol", F.col("sector").alias("best_sector"))
         .agg(
             pearson(F.col("daily_return"), F.col("sector_return"), spread=0.0).alias("correlation"),

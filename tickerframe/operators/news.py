@@ -1,6 +1,6 @@
 """From the vendor's responses and the stored articles to each stock's news."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from tickerframe.functions.dates import epoch_to_date
 from tickerframe.functions.responses import HTTP_OK, outcome, parsed_items
 from tickerframe.functions.signals import text_or_empty
 from tickerframe.operators.selection import Selection
-from tickerframe.schemas import ARTICLES
 from tickerframe.settings import DEFAULTS, Settings
 
 STORED, FETCHED = "stored", "fetched"
@@ -22,19 +21,22 @@ def _texts() -> list[Column]:
     return [text_or_empty(name).alias(name) for name in ("headline", "summary")]
 
 
-def flatten_responses(responses: DataFrame, calendars: Mapping[str, str] | None = None) -> DataFrame:
+def flatten_responses(
+    responses: DataFrame, calendars: Mapping[str, str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per dated article of each usable response; ``item_no`` is its place in the array.
 
     ``calendars`` names each date column to produce and its time zone; by default ``date`` in UTC.
+    ``keep`` names further columns of the responses to pass on.
     """
     calendars = calendars or {"date": "UTC"}
     dates = [epoch_to_date(F.col("datetime"), zone).alias(name) for name, zone in calendars.items()]
     return (
         responses.where(F.col("status") == HTTP_OK)
-        .select("response_id", "symbol", F.posexplode(parsed_items()).alias("item_no", "item"))
-        .select("response_id", "item_no", "symbol", "item.*")
+        .select("response_id", "symbol", *keep, F.posexplode(parsed_items()).alias("item_no", "item"))
+        .select("response_id", "item_no", "symbol", *keep, "item.*")
         .where(F.col("datetime").between(0, LATEST_EPOCH))
-        .select("response_id", "item_no", "symbol", *dates, *_texts())
+        .select("response_id", "item_no", "symbol", *dates, *_texts(), *keep)
     )
 
 
@@ -59,10 +61,17 @@ def fetch_health(responses: DataFrame) -> DataFrame:
 
 
 def all_articles(articles: DataFrame, responses: DataFrame, time_zone: str = DEFAULTS.time_zone) -> DataFrame:
-    """Stored and fetched articles in one table, each with its ``origin``. Repeats all stay."""
-    stored = articles.select("symbol", "date", *_texts(), F.lit(STORED).alias("origin"))
-    fetched = flatten_responses(responses, {"date": time_zone}).select(*ARTICLES.names, F.lit(FETCHED).alias("origin"))
-    return stored.unionByName(fetched)
+    """Stored and fetched articles in one table, with ``origin``, ``fetched_at`` and any ``response_id``. Repeats stay."""
+    stored = articles.select("symbol", "date", *_texts(), F.lit(STORED).alias("origin"), "fetched_at")
+    fetched = flatten_responses(responses, {"date": time_zone}, ["fetched_at"]).withColumn("origin", F.lit(FETCHED))
+    return stored.unionByName(fetched, allowMissingColumns=True)
+
+
+def origins(articles: DataFrame) -> DataFrame:
+    """The ``origin`` that counts for each symbol, stored before fetched, and as ``fetched_at`` when it first landed."""
+    first = F.min(F.struct(F.col("origin") != STORED, "fetched_at", "origin")).alias("first")
+    by_origin = articles.groupBy("symbol", "origin").agg(F.min("fetched_at").alias("fetched_at"))
+    return by_origin.groupBy("symbol").agg(first).select("symbol", "first.origin", "first.fetched_at")
 
 
 def gather_news(

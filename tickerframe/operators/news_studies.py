@@ -131,9 +131,12 @@ def outlier_day_news(clean: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def repeated_article_effect(scored: DataFrame) -> DataFrame:
-    """The days on which an article landed more than once, with the mean score over landings and over articles."""
+    """The days on which an article landed more than once, with the mean score over landings and over articles.
+
+    Fetched articles have no id, so an article is known by its headline and summary; only their hashes are shuffled.
+    """
     return (
-        scored.groupBy("symbol", "date", "article_id")
+        scored.groupBy("symbol", "date", F.sha2("headline", 256), F.sha2("summary", 256))
         .agg(F.count("*").alias("landings"), F.sum("sentiment_score").alias("score_sum"))
         .groupBy("symbol", "date")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.functions.signals import article_text, signed_score, truncate_text
 from tickerframe.models.classifiers import Classifier, Predict
-from tickerframe.operators.news import STORED
+from tickerframe.session import materialized
 from tickerframe.settings import DEFAULTS
 
 DAY = ("symbol", "date")
@@ -24,11 +24,12 @@ def score_sentiment(
     """Add ``scored_text``, ``label``, ``confidence``, ``sentiment_score`` and ``failed`` to each article.
 
     Articles are scored where they were read, without a shuffle, so a heavily covered stock is spread
-    over as many tasks as its rows are. Only for a slow classifier are they first dealt out evenly.
+    over as many tasks as its rows are. Only for a slow classifier are they first stored and dealt out evenly.
     An article that the classifier fails on scores 0 and has ``failed`` set.
     """
     per_task = getattr(classifier, "articles_per_task", None)
     if per_task and not articles.isStreaming:
+        articles = materialized(articles)
         articles = articles.repartition(min(articles.count() // per_task + 1, _MOST_TASKS))
 
     @F.arrow_udf("label string, confidence double")
@@ -94,10 +95,9 @@ def add_totals(totals: DataFrame, by: Sequence[str] = DAY) -> DataFrame:
     return totals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in totals.columns if name not in by))
 
 
-def preferred_origin(totals: DataFrame) -> DataFrame:
-    """From totals by day and ``origin``, a stock's stored ones if it has any, else its fetched ones."""
-    has_stored = F.expr(f"bool_or(origin = '{STORED}') OVER (PARTITION BY symbol)")
-    return totals.withColumn("wanted", has_stored == (F.col("origin") == STORED)).where("wanted").drop("wanted")
+def unscored_days(totals: DataFrame) -> DataFrame:
+    """The days with articles on which the classifier failed."""
+    return totals.where("failed_count > 0").select(*DAY, "article_count", "failed_count")
 
 
 def daily_sentiment(totals: DataFrame) -> DataFrame:

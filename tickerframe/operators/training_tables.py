@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.functions import series
 from tickerframe.functions.signals import direction_label
-from tickerframe.operators.bars import filter_dates, in_range
+from tickerframe.operators.bars import filter_dates, in_range, latest_rows
 from tickerframe.operators.frames import Numbered, broadcast_if_small, number_rows
 from tickerframe.operators.selection import of_symbols
 from tickerframe.schemas import LAGGED_COLUMNS, PROCESSED, SECTOR_COLUMNS
@@ -49,11 +49,8 @@ def lag_features(filled: DataFrame, lags: Lags = ONE_DAY_LAGS) -> DataFrame:
 
 def next_day_features(features: DataFrame) -> DataFrame:
     """The features of the day after each stock's last master row, which are that row's own values."""
-    return (
-        features.withColumn("next_date", series.next_date())
-        .where("next_date IS NULL")
-        .selectExpr("symbol", "date AS as_of_date", *(f"double({name}) AS {name}_lag1" for name in LAGGED_COLUMNS))
-    )
+    lagged = (f"double({name}) AS {name}_lag1" for name in LAGGED_COLUMNS)
+    return latest_rows(features).selectExpr("symbol", "date AS as_of_date", *lagged)
 
 
 def feature_rows(filled: DataFrame) -> DataFrame:

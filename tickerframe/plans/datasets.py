@@ -3,6 +3,7 @@
 Each attribute is built when it is first used, so a job pays only for the tables and columns that it needs.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -11,7 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe.models.classifiers import Classifier, WordListClassifier
+from tickerframe.models.classifiers import Classifier, OnnxClassifier, WordListClassifier
 from tickerframe.operators import bars, benchmarks, news, sentiment, splits, training_tables
 from tickerframe.operators.frames import stack
 from tickerframe.operators.selection import Selection, modelled_symbols, of_symbols
@@ -21,6 +22,8 @@ from tickerframe.settings import DEFAULTS, Settings
 from tickerframe.sources.landing import Landing
 from tickerframe.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Datasets:
@@ -53,6 +56,11 @@ class Datasets:
         """The same datasets, starting from stored tables: bars, clean, news, daily sentiment or master."""
         return replace(self, stored={**self.stored, **{table.spec.name: table for table in tables}})
 
+    def with_text_model(self) -> Self:
+        """The same datasets, with whole articles scored by the ONNX model of the landed table ``text_model``."""
+        classifier = OnnxClassifier.from_table(self.landing.read("text_model"))
+        return replace(self, settings=replace(self.settings, text_limit=None), classifier=classifier)
+
     def without(self, symbols: DataFrame) -> Self:
         """The same datasets, with no features or news computed for ``symbols``."""
         return replace(self, skipped=symbols.select("symbol").distinct())
@@ -122,8 +130,10 @@ class Datasets:
     @cached_property
     def benchmark_bars(self) -> DataFrame:
         """Bars that include the benchmarks'. The stock lines are scanned only if a benchmark is a listed stock."""
-        if "bars" in self.stored or self._fund_names is None:
+        if self._fund_names is None:
             return self.bars
+        if "bars" in self.stored:
+            return self.stored["bars"].read_symbols([self.settings.market, *self._fund_names])
         listed = self.landing.read("tickers").where(F.col("symbol").isin(self.settings.market, *self._fund_names))
         as_stocks = self.stock_lines.where(F.col("symbol").isin([row.symbol for row in listed.collect()]))
         return bars.latest_versions(self.fund_lines.unionByName(as_stocks))
@@ -167,8 +177,19 @@ class Datasets:
     def sentiment_totals(self) -> DataFrame:
         """Article counts and score sums per modelled stock and day."""
         if "daily_sentiment" in self.stored:
-            return sentiment.preferred_origin(self._read("daily_sentiment"))
-        return sentiment.daily_totals(self.score(self.news))
+            return self._read("daily_sentiment")
+        totals = sentiment.daily_totals(self.score(self.news))
+        if not self.scoring_can_fail:
+            return totals
+        totals = checkpointed(totals)
+        if failures := totals.agg(F.sum("failed_count")).first()[0]:
+            log.warning("the classifier failed on %d articles, which score 0", failures)
+        return totals
+
+    @property
+    def scoring_can_fail(self) -> bool:
+        """Whether ``sentiment_totals`` runs a supplied classifier; the word list has an answer to every text."""
+        return self.classifier is not None and "daily_sentiment" not in self.stored
 
     @cached_property
     def daily_sentiment(self) -> DataFrame:

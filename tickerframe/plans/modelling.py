@@ -18,6 +18,8 @@ from tickerframe.operators.splits import SYMBOL_ORDER, TEST, TIME_ORDER, TRAIN
 from tickerframe.operators.status import first_missing
 from tickerframe.plans.datasets import Datasets
 from tickerframe.schemas import MODEL_FEATURES, SYMBOL_IDS
+from tickerframe.settings import DEFAULTS
+from tickerframe.sources.table_files import read_master_csv
 from tickerframe.sources.warehouse import Warehouse
 
 TRAINING_ROWS = f"split = '{TRAIN}'"
@@ -59,9 +61,21 @@ def store_predictions(predictions: DataFrame, warehouse: Warehouse, job: str) ->
 
 def direction_model(data: Datasets, warehouse: Warehouse, fits: Mapping[str, Fit] | None = None) -> DataFrame:
     """Fit the baseline and the tuned classifier, predict the test rows, and store models, rows and reports."""
-    job, matrix = "direction_model", data.matrix()
+    return _fit_and_report(data.matrix(), warehouse, "direction_model", fits or baseline_and_tuned(warehouse))
+
+
+def model_from_csv(path: str, warehouse: Warehouse, train_share: float = DEFAULTS.train_share) -> DataFrame:
+    """The same job on a supplied master CSV, less its incomplete rows; returns every row scored by both models."""
+    job, supplied = "csv_model", read_master_csv(warehouse.spark, path)
+    warehouse.write_report(f"{job}_dropped", literal_rows(warehouse.spark, [(supplied.dropped,)], "row_count bigint"))
+    matrix = splits.split_in_time(supplied.rows, train_share)
+    _fit_and_report(matrix, warehouse, job, baseline_and_tuned(warehouse))
+    return scoring.predict(matrix.rows, ModelStore(warehouse, job).load())
+
+
+def _fit_and_report(matrix: splits.TimeSplit, warehouse: Warehouse, job: str, fits: Mapping[str, Fit]) -> DataFrame:
     warehouse.write_report(f"{job}_sizes", matrix.rows.groupBy("split").agg(F.count("*").alias("row_count")))
-    store = fit_and_store(matrix.rows, fits or baseline_and_tuned(warehouse), warehouse, job)
+    store = fit_and_store(matrix.rows, fits, warehouse, job)
     warehouse.write_report(f"{job}_importance", scoring.feature_importance(store.nodes()))
     predictions = store_predictions(scoring.predict(matrix.test, store.load()), warehouse, job)
     warehouse.write_report(f"{job}_classes", metrics.classification_report(predictions))

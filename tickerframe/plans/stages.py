@@ -3,21 +3,25 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickerframe.operators import charts, news, sentiment, training_tables
+from tickerframe.operators import bars, charts, news, sentiment, training_tables
+from tickerframe.operators.selection import of_symbols
 from tickerframe.operators.status import first_missing, table_summary
 from tickerframe.plans.datasets import Datasets
-from tickerframe.schemas import BARS
-from tickerframe.session import side_by_side
+from tickerframe.schemas import BARS, NEWS
+from tickerframe.session import checkpointed, materialized, side_by_side
 from tickerframe.sources.tables import StoredTable
 from tickerframe.sources.warehouse import Warehouse
 
+UNSCORED_REPORT = "days_with_unscored_articles"
+
 
 def ingest_bars(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Store the typed bars, quarantine unreadable lines and report the listed stocks without bars."""
     side_by_side(
         warehouse.spark,
-        lambda: _store(warehouse.bars, data.bars, data),
+        lambda: _store(warehouse.bars, _without_unchanged_funds(data, warehouse.bars), data),
         lambda: warehouse.rejected_lines.write(data.rejected_lines),
     )
     stored = warehouse.bars.read()
@@ -25,6 +29,14 @@ def ingest_bars(data: Datasets, warehouse: Warehouse) -> DataFrame:
     return stored.select(*BARS.names)
 
 
+def resample_bars(data: Datasets, warehouse: Warehouse) -> DataFrame:
+    """Weekly and monthly bars. Periods whose volume exceeds 64 bits are reported with its exact sum."""
+    periods = materialized(bars.resample(data.bars))
+    overflows = periods.where("volume IS NULL AND exact_volume IS NOT NULL")
+    warehouse.write_report("volume_overflows", overflows.select("symbol", "bar_interval", "period_start", "exact_volume"))
+    return periods.drop("exact_volume")
+
+
 def build_clean(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Store the clean table and report the modelled stocks that it lacks, with the reason."""
     _store(warehouse.clean, data.clean, data)
@@ -47,8 +59,12 @@ def ingest_news(data: Datasets, warehouse: Warehouse) -> DataFrame:
         lambda: warehouse.unusable_responses.write(news.unusable_responses(data.landing.read("news_responses"))),
     )
     stored = warehouse.news.read()
-    warehouse.write_report("stocks_without_news", first_missing(data.stocks, no_news=stored))
-    return stored
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.news_origins.write(news.origins(stored)),
+        lambda: warehouse.write_report("stocks_without_news", first_missing(data.stocks, no_news=stored)),
+    )
+    return stored.select(*NEWS.names)
 
 
 def score_articles(data: Datasets, warehouse: Warehouse) -> DataFrame:
@@ -63,7 +79,7 @@ def build_daily_sentiment(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Score every article once, store the daily totals and report the days on which the classifier failed."""
     _store(warehouse.daily_sentiment, sentiment.daily_totals(data.score(data.news), by=sentiment.DAY_AND_ORIGIN), data)
     stored = warehouse.daily_sentiment.read()
-    warehouse.write_report("days_with_unscored_articles", stored.where("failed_count > 0").drop("score_sum"))
+    warehouse.write_report(UNSCORED_REPORT, sentiment.unscored_days(stored))
     return sentiment.daily_sentiment(stored).drop("failed_count", "origin")
 
 
@@ -73,7 +89,7 @@ def build_processed(data: Datasets, warehouse: Warehouse, force: bool = False) -
     def labels(part: Datasets) -> DataFrame:
         return training_tables.sentiment_labels(part.clean_with_sentiment, part.stocks_with_news, part.settings)
 
-    stored = refresh_missing(warehouse.processed, labels, data, force)
+    stored = refresh_missing(warehouse.processed, labels, data, warehouse, force)
     skipped = first_missing(data.stocks, no_news=data.stocks_with_news, no_prices=stored)
     warehouse.write_report("stocks_without_labels", skipped)
     return stored
@@ -81,7 +97,7 @@ def build_processed(data: Datasets, warehouse: Warehouse, force: bool = False) -
 
 def cache_features(data: Datasets, warehouse: Warehouse, force: bool = False) -> DataFrame:
     """Add the stocks that the per-symbol feature cache lacks, or recompute all with ``force``."""
-    return refresh_missing(warehouse.feature_cache, lambda part: part.features, data, force)
+    return refresh_missing(warehouse.feature_cache, lambda part: part.features, data, warehouse, force)
 
 
 def build_master(data: Datasets, warehouse: Warehouse, force: bool = False) -> DataFrame:
@@ -106,20 +122,35 @@ def build_price_chart(data: Datasets, warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_missing(
-    cache: StoredTable, compute: Callable[[Datasets], DataFrame], data: Datasets, force: bool = False
+    cache: StoredTable, compute: Callable[[Datasets], DataFrame], data: Datasets, warehouse: Warehouse, force: bool
 ) -> DataFrame:
     """Compute and append only the symbols that ``cache`` has no rows for, and return all of it.
 
     Cached rows are kept however stale they are, unless ``force`` replaces the whole cache. A write that
-    was stopped never became part of the table, so its symbols count as missing.
+    was stopped never became part of the table, so its symbols count as missing. If articles are scored on the way, the
+    days on which the classifier failed are reported.
     """
     if force or not cache.exists():
         _store(cache, compute(data), data)
     else:
-        cache.append(compute(data.without(cache.read())))
+        data = data.without(cache.read())
+        cache.append(compute(data))
+    if data.scoring_can_fail:
+        warehouse.write_report(UNSCORED_REPORT, sentiment.unscored_days(data.sentiment_totals))
     return cache.read()
 
 
+def _without_unchanged_funds(data: Datasets, table: StoredTable) -> DataFrame:
+    """The bars to store. When symbols are chosen, a fund comes along only if it has a new or a corrected bar."""
+    if data.settings.symbols is None:
+        return data.bars
+    rows, is_chosen = checkpointed(data.bars), F.col("symbol").isin(*data.settings.symbols)
+    funds = rows.where(~is_chosen)
+    stored = table.read_symbols(funds.select("symbol").distinct())
+    changed = funds.join(stored, ["symbol", "date", "fetched_at", "line_id"], "left_anti")
+    return rows.where(is_chosen).unionByName(of_symbols(funds, changed))
+
+
 def _store(table: StoredTable, rows: DataFrame, data: Datasets) -> None:
     """Replace the symbols that the settings choose, or else the whole table, noting its landing cut-off."""
     if data.settings.symbols is None:

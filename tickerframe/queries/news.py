@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerframe.models.classifiers import OnnxClassifier
 from tickerframe.operators import news, news_studies
 from tickerframe.plans import stages
 from tickerframe.plans.datasets import Datasets
@@ -44,10 +43,9 @@ def score_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.score_articles(Datasets.open(spark, data_dir), Warehouse.fresh(spark))
 
 
-def score_articles_pretrained(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Every article's label, confidence and signed score under the ONNX model in ``model_dir``, read in full."""
-    data = Datasets(Landing(spark, data_dir), Settings(text_limit=None), OnnxClassifier(model_dir))
-    return stages.score_articles(data, Warehouse.fresh(spark))
+def score_articles_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article's label, confidence and signed score under the landed ONNX model, read in full."""
+    return stages.score_articles(Datasets.open(spark, data_dir).with_text_model(), Warehouse.fresh(spark))
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +60,9 @@ def whole_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_article_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far articles that landed twice, mostly through overlapping weekly requests, move a day's sentiment."""
-    data = Datasets.open(spark, data_dir)
-    return news_studies.repeated_article_effect(data.score(data.landing.read("news_articles")))
+    """How far texts that landed twice, mostly through overlapping weekly requests, move a day's sentiment."""
+    data = Datasets.open(spark, data_dir, Settings(text_limit=None))
+    return news_studies.repeated_article_effect(data.score(data.news))
 
 
 def news_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

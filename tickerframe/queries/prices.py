@@ -46,8 +46,8 @@ def head_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly and monthly bars, for runs at a longer interval."""
-    return bars.resample(Datasets.open(spark, data_dir).bars)
+    """Weekly and monthly bars, for runs at a longer interval; a volume beyond 64 bits is null and is reported."""
+    return stages.resample_bars(Datasets.open(spark, data_dir), Warehouse.fresh(spark))
 
 
 def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_sector_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check of the sector map: the fund that each modelled stock follows most closely."""
     data = Datasets.open(spark, data_dir)
-    return benchmarks.best_sector_fit(data.stock_bars, data.sectors, data.funds)
+    salts = 64 if benchmarks.few_fund_names(data.sectors, data.settings) is None else 1
+    return benchmarks.best_sector_fit(data.stock_bars, data.sectors, data.funds, salts=salts)
 
 
 def symbol_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,4 @@
--- uses: ingest_news
-WITH articles AS MATERIALIZED (
-    SELECT row_number() OVER () AS article_no, symbol, date, headline || ' ' || summary AS text FROM ingest_news
-),
-counts AS (
-    SELECT symbol, date, count(*) FILTER (polarity = 'positive') AS p, count(*) FILTER (polarity = 'negative') AS n
-    FROM (SELECT *, lower(unnest(regexp_split_to_array(text, '[^A-Za-z]+'))) AS word FROM articles)
-    LEFT JOIN sentiment_words USING (word)
-    GROUP BY article_no, symbol, date
-)
-SELECT symbol, date, count(*) AS article_count, avg(sign(p - n) * (greatest(p, n) + 1) / (p + n + 2)) AS sentiment_score
-FROM counts
+-- uses: whole_text_scores
+SELECT symbol, date, count(*) AS article_count, avg(sentiment_score) AS sentiment_score
+FROM whole_text_scores
 GROUP BY symbol, date

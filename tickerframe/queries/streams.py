@@ -21,6 +21,13 @@ def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner.warehouse.bars.read_or_empty().select("symbol", "date", "line_id", *BAR_VALUES)
 
 
+def stream_suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reasons to doubt each bar of a stock or fund, raised as it lands and withdrawn when it is corrected."""
+    runner = _runner(spark, data_dir)
+    prices.suspect_bars(runner).awaitTermination()
+    return prices.read_suspect_bars(runner.warehouse)
+
+
 def stream_market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each modelled stock's latest return, market correlation and beta, kept current as its bars land."""
     runner = _runner(spark, data_dir)

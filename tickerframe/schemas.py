@@ -1,6 +1,8 @@
 """Declared schemas of the landed and stored tables, and the column groups they are made of."""
 
 from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -46,6 +48,7 @@ NEWS_RESPONSES = _schema(
     response_id=LONG, symbol=STRING, from_date=DATE, to_date=DATE, status=INT, body=STRING, fetched_at=TIMESTAMP
 )
 SENTIMENT_WORDS = _schema(word=STRING, polarity=STRING)
+TEXT_MODEL = _schema(file_name=STRING, content=BinaryType())
 MODEL_TREES = _schema(
     model=STRING,
     tree_no=LONG,
@@ -68,10 +71,14 @@ PRICE_CHART = _schema(
     BARS, ma_20=DOUBLE, ma_50=DOUBLE, stock_cum_return=DOUBLE, market_cum_return=DOUBLE, direction=STRING
 )
 MARKET_STATS = _schema(_DAY, row_count=LONG, daily_return=DOUBLE, corr_30=DOUBLE, beta_30=DOUBLE)
+MARKET_DAYS = _schema(_DAY, row_count=LONG)
+BAR_DOUBTS = _schema(BARS, daily_return=DOUBLE, reasons=ArrayType(STRING))
 
 # Stored news tables. Daily sentiment is kept as sums, which later batches can be added to.
 ARTICLES = _schema(_DAY, _TEXT)
 NEWS = _schema(ARTICLES, origin=STRING)
+LANDED_NEWS = _schema(NEWS, fetched_at=TIMESTAMP, response_id=LONG)
+NEWS_ORIGINS = _schema(symbol=STRING, origin=STRING, fetched_at=TIMESTAMP)
 FETCHED_NEWS = _schema(_schema(response_id=LONG, item_no=INT), ARTICLES)
 UNUSABLE_RESPONSES = _schema(NEWS_RESPONSES, outcome=STRING)
 FETCH_HEALTH = _schema(fetch_date=DATE, outcome=STRING, response_count=LONG, item_count=LONG)
@@ -81,9 +88,7 @@ ARTICLE_SCORES = _schema(
 _TOTALS = _schema(_DAY, article_count=LONG, failed_count=LONG, score_sum=DOUBLE)
 LANDED_SENTIMENT = _schema(_TOTALS, late_count=LONG)
 DAILY_SENTIMENT = _schema(_TOTALS, origin=STRING)
-BARS_AND_NEWS = _schema(
-    _DAY, bar=_schema(fetched_at=TIMESTAMP, line_id=LONG, close=DOUBLE), article_count=LONG, score_sum=DOUBLE
-)
+BARS_AND_NEWS = _schema(_TOTALS, bar=_schema(fetched_at=TIMESTAMP, line_id=LONG, close=DOUBLE))
 
 # Stored training tables and model output.
 PROCESSED = _schema(_DAY, close=DOUBLE, sentiment_score=DOUBLE, label=INT, sentiment_score_shifted=DOUBLE)

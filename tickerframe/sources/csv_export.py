@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerframe.operators.frames import stack
+from tickerframe.operators.selection import Selection
 from tickerframe.sources import csv_format
-from tickerframe.sources.files import Journal
+from tickerframe.sources.files import Folder, Journal
 
 
 class CsvExport:
@@ -24,31 +24,39 @@ class CsvExport:
         """Write a folder ``stock=<symbol>`` for each symbol in ``rows``, leaving all other symbols untouched."""
         # Rebalancing gives a symbol one file, but splits one that is too large for a task.
         gathered = rows.select(*self.schema.names, F.col("symbol").alias("stock")).hint("rebalance", "stock")
-        self._export(gathered.write.partitionBy("stock"), keep_earlier=True)
+        self._export(gathered.write.partitionBy("stock"), by_symbol=True)
 
     def write_combined(self, rows: DataFrame) -> None:
         """Replace everything with ``rows``, all symbols together in one file per task."""
-        self._export(rows.select(*self.schema.names).write, keep_earlier=False)
+        self._export(rows.select(*self.schema.names).write, by_symbol=False)
 
     def read(self) -> DataFrame:
-        """The rows as they were written, except that missing text is the empty string."""
-        exports = self._journal.latest().get("exports")
-        if not exports:
+        """The rows as they were written, except that missing text is the empty string.
+
+        Only each symbol's latest folder is opened.
+        """
+        record = self._journal.latest()
+        if not record:
             raise FileNotFoundError(f"no finished export in {self.path}")
         # Naming the line separator keeps the parser from rewriting the line breaks inside a cell.
         options = {**csv_format.READ_OPTIONS, "lineSep": "\n", "recursiveFileLookup": "true"}
         reader = self.spark.read.schema(self.schema).options(**options)
-        rows = stack(
-            reader.csv(f"{self.path}/{export}").fillna("").withColumn("export_no", F.lit(number))
-            for number, export in enumerate(exports)
-        )
-        if len(exports) > 1:
-            current = rows.groupBy("symbol").agg(F.max("export_no").alias("export_no"))
-            rows = rows.join(current, ["symbol", "export_no"], "left_semi")
-        return rows.select(*self.schema.names)
-
-    def _export(self, writer: DataFrameWriter, keep_earlier: bool) -> None:
+        current = {
+            name: f"{self.path}/{export}/{name}"
+            for export in record["by_symbol"]
+            for name in Folder(self.spark, f"{self.path}/{export}").names()
+            if name.startswith("stock=")
+        }
+        rows = reader.csv(list(current.values())).fillna("")
+        if record["combined"]:
+            base = reader.csv(f"{self.path}/{record['combined']}").fillna("")
+            others = Selection.of(base.select("symbol").distinct()).absent_from(rows).pick(base) if current else base
+            rows = rows.unionByName(others)
+        return rows
+
+    def _export(self, writer: DataFrameWriter, by_symbol: bool) -> None:
         latest, export = self._journal.latest_no(), uuid.uuid4().hex
         writer.options(**csv_format.WRITE_OPTIONS, quoteAll=True).csv(f"{self.path}/{export}")
-        earlier = self._journal.read(latest).get("exports", []) if keep_earlier else []
-        self._journal.add({"exports": [*earlier, export]}, after=latest)
+        earlier = self._journal.read(latest) or {"combined": None, "by_symbol": []}
+        change = {"by_symbol": [*earlier["by_symbol"], export]} if by_symbol else {"combined": export, "by_symbol": []}
+        self._journal.add(earlier | change, after=latest)

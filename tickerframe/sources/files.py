@@ -21,12 +21,20 @@ class Folder:
         """The folder's full address, scheme included."""
         return self._files.makeQualified(self._root).toUri().toString()
 
+    def create(self) -> None:
+        """Make the folder if it does not exist."""
+        self._files.mkdirs(self._root)
+
     def names(self) -> list[str]:
         """Names of the entries, sorted; none if the folder does not exist."""
         if not self._files.exists(self._root):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file or of all files in a subfolder; 0 if there is no such entry."""
+        return self._files.getContentSummary(self._hadoop_path(self._root, name)).getLength() if self.has(name) else 0
+
     def has(self, name: str) -> bool:
         """Whether there is an entry of this name."""
         return self._files.exists(self._hadoop_path(self._root, name))

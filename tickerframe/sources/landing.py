@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerframe import schemas
+from tickerframe.operators.frames import stack
 
 LANDED_SCHEMAS = {
     "tickers": schemas.TICKERS,
@@ -17,6 +18,7 @@ LANDED_SCHEMAS = {
     "news_responses": schemas.NEWS_RESPONSES,
     "sentiment_words": schemas.SENTIMENT_WORDS,
     "model_trees": schemas.MODEL_TREES,
+    "text_model": schemas.TEXT_MODEL,
 }
 
 
@@ -37,9 +39,10 @@ class Landing:
         """The rows that landed on or after ``day``."""
         return replace(self, landed_from=day)
 
-    def by_month(self, table: str) -> list["Landing"]:
-        """This period cut into the calendar months in which rows of ``table`` landed."""
-        months = self.read(table).select(F.trunc(F.col("fetched_at").cast("date"), "month").alias("first")).distinct()
+    def by_month(self, *tables: str) -> list["Landing"]:
+        """This period cut into the calendar months in which rows of the tables landed."""
+        month = F.trunc(F.col("fetched_at").cast("date"), "month").alias("first")
+        months = stack(self.read(table).select(month) for table in tables).distinct()
         return [
             self.since(max(first, self.landed_from or first)).before(min(end, self.landed_before or end))
             for first, end in sorted(months.withColumn("end", F.add_months("first", 1)).collect())
@@ -50,13 +53,16 @@ class Landing:
         rows = self.spark.read.schema(LANDED_SCHEMAS[table]).parquet(f"{self.path}/{table}.parquet")
         return self._within_period(rows)
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files, with its declared schema."""
+    def stream(self, table: str, files_per_batch: int | None = None, file_age_days: int = 400) -> DataFrame:
+        """A table as a stream of its files, with its declared schema.
+
+        Spark remembers the name of every file that is at most ``file_age_days`` older than the newest, and takes no
+        older one. A file that is moved in keeps its time stamp, so the default is generous.
+        """
         reader = self.spark.readStream.schema(LANDED_SCHEMAS[table])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file that is moved in keeps its old time stamp, and by default Spark ignores it after a week.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = reader.option("maxFileAge", f"{file_age_days}d")
         # The braces make a glob, which the file source accepts for a single file as well as for a folder.
         return self._within_period(reader.parquet(f"{self.path}/{{{table}.parquet}}"))
 

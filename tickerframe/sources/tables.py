@@ -7,6 +7,7 @@ table. Nothing is ever deleted, so a DataFrame that was read earlier stays valid
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -17,11 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerframe.functions.dates import format_month
+from tickerframe.operators.frames import literal_rows, stack
+from tickerframe.operators.selection import Selection
 from tickerframe.session import checkpointed
 from tickerframe.sources.files import Folder, Journal
 
 PARTITION = "part"
 
+# A partition is compacted when a change leaves it with more folders than this.
+MOST_FOLDERS = 16
+
+# Up to this many symbols are replaced by hiding their old rows; for more, rewriting their buckets is cheaper.
+MOST_HIDDEN = 100
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -49,10 +58,11 @@ class Batch(NamedTuple):
 
 @dataclass
 class _State:
-    """One journal record: the folders of each partition and the last batch taken from each source."""
+    """One journal record: each partition's folders, each folder's replaced symbols, each source's last batch."""
 
     buckets: int
     folders: dict[str, list[str]] = field(default_factory=dict)
+    hidden: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     version: int = 0
@@ -89,9 +99,9 @@ class StoredTable:
         """What the last ``write`` noted about its rows."""
         return self._state().notes
 
-    def last_batch(self, source: str) -> int | None:
-        """The number of the last batch taken from ``source`` since the last ``write``."""
-        return self._state().batches.get(source)
+    def has_taken(self, batch: Batch) -> bool:
+        """Whether this change was made since the last ``write``."""
+        return self._state().has_taken(batch)
 
     def read(self, version: int | None = None) -> DataFrame:
         """All rows, now or as of an earlier version. Fails if the table was never written."""
@@ -109,10 +119,24 @@ class StoredTable:
         """The rows of some symbols, scanning only their buckets."""
         state = self._state()
         if isinstance(symbols, DataFrame):
-            return self._scan(state, self._partitions_of_symbols(state, symbols)).join(symbols, "symbol", "left_semi")
+            return Selection.of(symbols).pick(self._scan(state, self._partitions_of_symbols(state, symbols)))
         partitions = self._partitions_of_symbols(state, self._listed(symbols))
         return self._scan(state, partitions).where(F.col("symbol").isin(*symbols))
 
+    def read_since(self, starts: DataFrame) -> DataFrame:
+        """The rows of each ``symbol`` from its ``read_from`` on, scanning only those buckets and months."""
+        state = self._state()
+        first = dict(starts.groupBy(_bucket(state)).agg(format_month(F.min("read_from"))).collect())
+        places = (partition.split("_") for partition in state.folders)
+        recent = [f"{bucket}_{month}" for bucket, month in places if bucket in first and month >= first[bucket]]
+        rows = self._scan(state, recent).join(starts.select("symbol", "read_from"), "symbol")
+        return rows.where(F.col(self.spec.month_of) >= F.col("read_from")).drop("read_from")
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` would fall into."""
+        state = self._state()
+        return self._scan(state, self._partitions_of_rows(state, rows))
+
     def write(self, rows: DataFrame, notes: dict[str, Any] | None = None) -> None:
         """Replace the whole table."""
         old = self._state()
@@ -126,7 +150,10 @@ class StoredTable:
 
     def append_new(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows whose key is not stored yet."""
-        self.append(rows.join(self.read_or_empty(), list(self.spec.key), "left_anti"), batch)
+        if self.exists():
+            rows = checkpointed(self._conform(rows))
+            rows = rows.join(self.read_near(rows), list(self.spec.key), "left_anti")
+        self.append(rows, batch)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, replacing the stored rows that have the same key."""
@@ -138,17 +165,26 @@ class StoredTable:
         self._rewrite(rows, lambda old, new: combine(old.unionByName(new)), batch)
 
     def replace_symbols(self, rows: DataFrame, symbols: Sequence[str] = ()) -> None:
-        """Put ``rows`` in place of all that is stored for their symbols and ``symbols``; other buckets stay."""
+        """Put ``rows`` in place of all that is stored for their symbols and ``symbols``.
+
+        The rows of a few symbols go into folders of their own and hide the old ones, so no other row is rewritten.
+        """
         state, new = self._state(), checkpointed(self._conform(rows))
         replaced = new.select("symbol").union(self._listed(symbols)).distinct()
         touched = self._partitions_of_symbols(state, replaced)
-        kept = self._scan(state, touched).join(replaced, "symbol", "left_anti")
-        self._commit(state, kept.unionByName(new), replaced=touched)
-
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
+        if len(few := [row.symbol for row in replaced.take(MOST_HIDDEN + 1)]) <= MOST_HIDDEN:
+            for folder in (folder for partition in touched for folder in state.folders[partition]):
+                state.hidden[folder] = sorted({*state.hidden.get(folder, ()), *few})
+            self._commit(state, new)
+        else:
+            old = self._scan(state, touched)
+            kept = Selection.of(old.select("symbol").distinct()).absent_from(replaced).pick(old)
+            self._commit(state, kept.unionByName(new), replaced=touched)
+
+    def compact(self, most_folders: int = 1) -> None:
+        """Rewrite the partitions that appends and replacements have spread over more folders than this."""
         state = self._state()
-        if scattered := [partition for partition, folders in state.folders.items() if len(folders) > 1]:
+        if scattered := [partition for partition, folders in state.folders.items() if len(folders) > most_folders]:
             self._commit(state, self._scan(state, scattered), replaced=scattered)
 
     def unused_folders(self) -> list[str]:
@@ -168,18 +204,21 @@ class StoredTable:
             self._commit(state, rows, batch=batch)
             return
         new = checkpointed(self._conform(rows))
-        touched = _distinct_values(new, self._partition(state)) if self.spec.by_symbol else set(state.folders)
+        touched = self._partitions_of_rows(state, new)
         self._commit(state, resolve(self._scan(state, touched), new), replaced=touched, batch=batch)
 
     def _commit(self, state: _State, rows: DataFrame, replaced: Iterable[str] = (), batch: Batch | None = None) -> None:
         written = self._write_files(state, self._conform(rows))
         for partition in replaced:
-            state.folders.pop(partition, None)
+            for folder in state.folders.pop(partition, ()):
+                state.hidden.pop(folder, None)
         for partition, folder in written.items():
             state.folders.setdefault(partition, []).append(folder)
         if batch is not None:
             state.batches[batch.source] = batch.number
         self._journal.add({**asdict(state), "version": state.version + 1}, after=state.version)
+        if any(len(folders) > MOST_FOLDERS for folders in state.folders.values()):
+            self.compact(MOST_FOLDERS)
 
     def _write_files(self, state: _State, rows: DataFrame) -> dict[str, str]:
         name = uuid.uuid4().hex
@@ -200,9 +239,15 @@ class StoredTable:
         return {entry.removeprefix(prefix): f"{name}/{entry}" for entry in entries if entry.startswith(prefix)}
 
     def _scan(self, state: _State, partitions: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/data/{folder}" for name in sorted(partitions) for folder in state.folders.get(name, ())]
-        rows = self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", True).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        paths = defaultdict(list)
+        for folder in (folder for name in sorted(partitions) for folder in state.folders.get(name, ())):
+            paths[tuple(state.hidden.get(folder, ()))].append(f"{self.path}/data/{folder}")
+        reader = self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", True)
+        scans = [
+            reader.parquet(*own).where(~F.col("symbol").isin(*hidden)) if hidden else reader.parquet(*own)
+            for hidden, own in paths.items()
+        ]
+        return stack(scans) if scans else reader.parquet().limit(0)
 
     def _state(self, version: int | None = None) -> _State:
         record = self._journal.latest() if version is None else self._journal.read(version)
@@ -218,12 +263,16 @@ class StoredTable:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
 
     def _listed(self, symbols: Sequence[str]) -> DataFrame:
-        return self.spark.createDataFrame([(symbol,) for symbol in symbols], "symbol string")
+        return literal_rows(self.spark, [(symbol,) for symbol in symbols], "symbol string")
 
     def _partition(self, state: _State) -> Column:
         months = [format_month(F.col(self.spec.month_of))] if self.spec.month_of else []
         return F.concat_ws("_", _bucket(state), *months)
 
+    def _partitions_of_rows(self, state: _State, rows: DataFrame) -> set[str]:
+        can_prune = self.spec.by_symbol and state.folders
+        return _distinct_values(rows, self._partition(state)) if can_prune else set(state.folders)
+
     def _partitions_of_symbols(self, state: _State, symbols: DataFrame) -> set[str]:
         if not self.spec.by_symbol:
             return set(state.folders)

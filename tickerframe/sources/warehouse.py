@@ -7,10 +7,15 @@ from pyspark.sql.types import StructType
 
 from tickerframe import schemas
 from tickerframe.session import fresh_folder
-from tickerframe.sources.tables import StoredTable, TableSpec
+from tickerframe.sources.files import Folder
+from tickerframe.sources.landing import Landing
+from tickerframe.sources.tables import Batch, StoredTable, TableSpec
 
 log = logging.getLogger(__name__)
 
+# The landed bytes per symbol bucket. A year of them gives monthly partitions of about 170 MB.
+BUCKET_BYTES = 2 << 30
+
 
 class Warehouse:
     """The tables under one output folder. ``buckets`` sets the symbol buckets of new tables."""
@@ -24,8 +29,11 @@ class Warehouse:
         self.clean = self._daily("clean", schemas.CLEAN)
         self.price_chart = self._by_symbol("price_chart", schemas.PRICE_CHART, "date")
         self.market_stats = self._by_symbol("market_stats", schemas.MARKET_STATS)
+        self.market_days = self._daily("market_days", schemas.MARKET_DAYS)
+        self.bar_doubts = self._daily("bar_doubts", schemas.BAR_DOUBTS)
 
-        self.news = self.table(TableSpec("news", schemas.NEWS, by_symbol=True))
+        self.news = self.table(TableSpec("news", schemas.LANDED_NEWS, by_symbol=True, month_of="date"))
+        self.news_origins = self._by_symbol("news_origins", schemas.NEWS_ORIGINS)
         self.fetched_news = self.table(TableSpec("fetched_news", schemas.FETCHED_NEWS, by_symbol=True))
         self.fetch_health = self.table(TableSpec("fetch_health", schemas.FETCH_HEALTH, ("fetch_date", "outcome")))
         self.article_scores = self.table(TableSpec("article_scores", schemas.ARTICLE_SCORES))
@@ -33,8 +41,8 @@ class Warehouse:
         self.landed_sentiment = self._daily("landed_sentiment", schemas.LANDED_SENTIMENT)
         self.bars_and_news = self._daily("bars_and_news", schemas.BARS_AND_NEWS)
 
-        self.processed = self._by_symbol("processed", schemas.PROCESSED, "date")
-        self.feature_cache = self._by_symbol("feature_cache", schemas.FEATURES, "date")
+        self.processed = self._daily("processed", schemas.PROCESSED)
+        self.feature_cache = self._daily("feature_cache", schemas.FEATURES)
         self.master = self._daily("master", schemas.MASTER)
         self.symbol_ids = self.table(TableSpec("symbol_ids", schemas.SYMBOL_IDS, ("symbol",)))
 
@@ -47,16 +55,21 @@ class Warehouse:
         self.next_day_features = self._by_symbol("next_day_features", schemas.NEXT_DAY_FEATURES)
         self.latest_forecasts = self._by_symbol("latest_forecasts", schemas.FORECASTS)
 
-        self.rejected_lines = self.table(
-            TableSpec("quarantine/price_lines", schemas.REJECTED_LINES, ("source_table", "line_id"))
-        )
-        self.unusable_responses = self.table(TableSpec("quarantine/responses", schemas.UNUSABLE_RESPONSES))
+        self.rejected_lines = self._quarantine("price_lines", schemas.REJECTED_LINES, "source_table", "line_id")
+        self.unusable_responses = self._quarantine("responses", schemas.UNUSABLE_RESPONSES, "response_id")
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's shared folder, for a run without an output folder of its own."""
         return cls(spark, fresh_folder(spark, "warehouse"))
 
+    @classmethod
+    def sized_for(cls, landing: Landing, root: str) -> "Warehouse":
+        """A warehouse whose new tables get a bucket per ``BUCKET_BYTES`` of the largest landed table, if that is many."""
+        folder = Folder(landing.spark, landing.path)
+        buckets = max(folder.size(f"{table}.parquet") for table in ("stock_bars", "news_articles")) // BUCKET_BYTES
+        return cls(landing.spark, root, buckets if buckets > landing.spark.sparkContext.defaultParallelism else None)
+
     def table(self, spec: TableSpec) -> StoredTable:
         """Any table in this folder."""
         return StoredTable(self.spark, self.root, spec, self.buckets)
@@ -75,6 +88,14 @@ class Warehouse:
         table.write(rows, notes={"schema": rows.schema.jsonValue()})
         log.info("wrote report %s", table.path)
 
+    def extend_report(self, name: str, rows: DataFrame, batch: Batch) -> None:
+        """Add rows to a report, once for each ``batch``."""
+        table = self.table(TableSpec(f"reports/{name}", rows.schema))
+        if not table.exists():
+            self.write_report(name, rows.limit(0))
+        table.append(rows, batch)
+        log.info("added to report %s", table.path)
+
     def read_report(self, name: str) -> DataFrame:
         """The latest version of a report."""
         notes = self.table(TableSpec(f"reports/{name}", StructType())).notes()
@@ -85,6 +106,11 @@ class Warehouse:
     def _by_symbol(self, name: str, schema: StructType, *more_keys: str) -> StoredTable:
         return self.table(TableSpec(name, schema, ("symbol", *more_keys), by_symbol=True))
 
+    def _quarantine(self, name: str, schema: StructType, *more_keys: str) -> StoredTable:
+        """Partitioned by the month of landing, so that a batch is checked against recent rows only."""
+        key = ("symbol", "fetched_at", *more_keys)
+        return self.table(TableSpec(f"quarantine/{name}", schema, key, by_symbol=True, month_of="fetched_at"))
+
     def _daily(self, name: str, schema: StructType, *more_keys: str) -> StoredTable:
         """A table that is updated day by day, and so is partitioned by month as well."""
         return self.table(TableSpec(name, schema, ("symbol", "date", *more_keys), by_symbol=True, month_of="date"))

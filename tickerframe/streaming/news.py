@@ -9,18 +9,26 @@ from tickerframe.operators import bars, news
 from tickerframe.operators.frames import stack
 from tickerframe.operators.selection import of_symbols
 from tickerframe.plans import updates
+from tickerframe.schemas import NEWS_ARTICLES
+from tickerframe.session import checkpointed
 from tickerframe.sources.tables import Batch
 from tickerframe.sources.warehouse import Warehouse
 from tickerframe.streaming.runner import StreamRunner
 
 
 def ingest_news(runner: StreamRunner) -> StreamingQuery:
-    """Append the articles of each response as it lands, and quarantine the unusable responses."""
-    calendar = {"date": runner.data.settings.time_zone}
+    """Append the articles of each response as it lands, and quarantine the unusable responses.
+
+    If the warehouse holds the news table of a run, the articles go there too, and so reach the later stages.
+    """
+    data, warehouse = runner.data, runner.warehouse
 
     def handle(responses: DataFrame, batch: Batch) -> None:
-        runner.warehouse.unusable_responses.append(news.unusable_responses(responses), batch)
-        runner.warehouse.fetched_news.append(news.flatten_responses(responses, calendar), batch)
+        if warehouse.news.exists():
+            updates.update_news(data, warehouse, warehouse.spark.createDataFrame([], NEWS_ARTICLES), responses, batch)
+        else:
+            warehouse.unusable_responses.append_new(news.unusable_responses(responses), batch)
+        warehouse.fetched_news.append(news.flatten_responses(responses, {"date": data.settings.time_zone}), batch)
 
     return runner.start("ingest_news", runner.read("news_responses"), handle)
 
@@ -56,7 +64,9 @@ def bars_with_sentiment(runner: StreamRunner) -> StreamingQuery:
     events = stack(
         [
             lines.select("symbol", "date", F.struct("fetched_at", "line_id", "close").alias("bar")),
-            scored.selectExpr("symbol", "date", "1L AS article_count", "sentiment_score AS score_sum"),
+            scored.selectExpr(
+                "symbol", "date", "1L AS article_count", "bigint(failed) AS failed_count", "sentiment_score AS score_sum"
+            ),
         ]
     )
 
@@ -64,11 +74,14 @@ def bars_with_sentiment(runner: StreamRunner) -> StreamingQuery:
         return rows.groupBy("symbol", "date").agg(
             F.max("bar").alias("bar"),
             F.sum("article_count").alias("article_count"),
+            F.sum("failed_count").alias("failed_count"),
             F.sum("score_sum").alias("score_sum"),
         )
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        runner.warehouse.bars_and_news.merge(of_symbols(fold(rows), data.stocks), fold, batch)
+        days = checkpointed(of_symbols(fold(rows), data.stocks))
+        updates.report_unscored(days, runner.warehouse, batch)
+        runner.warehouse.bars_and_news.merge(days, fold, batch)
 
     return runner.start("bars_with_sentiment", events, handle)
 

@@ -1,6 +1,6 @@
 """Streams over landed price lines: the bars themselves, and what follows from each stock's latest ones."""
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,51 +9,49 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerframe.models import scoring
 from tickerframe.models.forest import read_forest
 from tickerframe.operators import bars, benchmarks, training_tables
+from tickerframe.operators.frames import stack
+from tickerframe.operators.look_back import first_changes, from_first_change, with_read_from
 from tickerframe.operators.selection import of_symbols
 from tickerframe.plans import stages
-from tickerframe.plans.updates import Revision
+from tickerframe.plans.revision import Revision, price_changes
+from tickerframe.schemas import BAR_VALUES
 from tickerframe.session import checkpointed, side_by_side
 from tickerframe.sources.tables import Batch
+from tickerframe.sources.warehouse import Warehouse
 from tickerframe.streaming.runner import StreamRunner
 
 
 class _LiveRevision(Revision):
     """A revision whose stock lines were streamed into the warehouse while the funds' are a plain table."""
 
-    @cached_property
-    def benchmark_bars(self) -> DataFrame:
-        return bars.latest_versions(self.warehouse.bars.read().unionByName(self.fund_lines))
+    def bars_since(self, starts: DataFrame) -> DataFrame:
+        landed_as_funds = self.fund_lines.join(starts, "symbol").where("date >= read_from")
+        stored = self.warehouse.bars.read_since(starts)
+        return bars.latest_versions(stored.unionByName(landed_as_funds.select(stored.columns)))
 
-    @cached_property
-    def candidate_bars(self) -> DataFrame:
-        landed_as_funds = of_symbols(self.fund_lines, self.stocks)
-        return bars.latest_versions(self.warehouse.bars.read_symbols(self.stocks).unionByName(landed_as_funds))
 
-
-def _merge_lines(runner: StreamRunner, lines: DataFrame, batch: Batch) -> None:
-    data, warehouse = runner.data, runner.warehouse
-    current = of_symbols(bars.latest_versions(bars.accepted_lines(lines, data.settings)), data.tickers)
-    rejected = bars.rejected_lines(lines.withColumn("source_table", F.lit("stock_bars")))
+def _store_bars(warehouse: Warehouse, current: DataFrame, lines: DataFrame, batch: Batch) -> None:
     side_by_side(
         warehouse.spark,
         lambda: warehouse.bars.merge(current, bars.latest_versions, batch),
-        lambda: warehouse.rejected_lines.append_new(rejected, batch),
+        lambda: warehouse.rejected_lines.append_new(bars.rejected_lines(lines), batch),
     )
 
 
-def _revision(runner: StreamRunner, lines: DataFrame, batch: Batch) -> Revision:
-    """The datasets of the stocks that have a line in the batch, or whose sector fund or market has one.
+def _merge_lines(runner: StreamRunner, lines: DataFrame, batch: Batch) -> None:
+    current = of_symbols(bars.latest_versions(bars.accepted_lines(lines, runner.data.settings)), runner.data.tickers)
+    _store_bars(runner.warehouse, current, lines.withColumn("source_table", F.lit("stock_bars")), batch)
+
+
+def _changes(runner: StreamRunner, lines: DataFrame, batch: Batch) -> DataFrame:
+    """The first changed day of the stocks that have a line in the batch, or whose sector fund or market has one.
 
-    The first batch takes all stocks, because a modelled fund never has a line in the stream.
+    The first batch changes everything, because a modelled fund never has a line in the stream.
     """
     data = runner.data
     if batch.number == 0:
-        return _LiveRevision.of(data, runner.warehouse, data.stocks)
-    landed = lines.select(F.col("symbol").alias("source")).distinct()
-    own_and_fund = F.explode(F.array("symbol", "sector")).alias("source")
-    touched = data.stocks.join(data.sectors, "symbol", "left").select("symbol", own_and_fund).join(landed, "source")
-    all_if_market = data.stocks.where(landed.where(F.col("source") == data.settings.market).exists())
-    return _LiveRevision.of(data, runner.warehouse, checkpointed(touched.select("symbol").union(all_if_market)))
+        return data.stocks.withColumn("changed_from", F.lit(data.settings.start))
+    return first_changes(price_changes(data, bars.accepted_lines(lines, data.settings)))
 
 
 def ingest_bars(runner: StreamRunner) -> StreamingQuery:
@@ -61,14 +59,56 @@ def ingest_bars(runner: StreamRunner) -> StreamingQuery:
     return runner.start("ingest_bars", runner.read("stock_bars"), partial(_merge_lines, runner))
 
 
+def suspect_bars(runner: StreamRunner, jump: float = 0.5) -> StreamingQuery:
+    """Flag implausible bars of stocks and funds before they are stored; see ``read_suspect_bars``.
+
+    A late or corrected bar changes the returns after it, so a symbol is judged anew from its first changed day on.
+    A bar whose flags are withdrawn keeps a row without reasons.
+    """
+    data, warehouse, sources = runner.data, runner.warehouse, ("stock_bars", "fund_bars")
+
+    def handle(lines: DataFrame, batch: Batch) -> None:
+        accepted = (bars.accepted_lines(lines.where(F.col("source_table") == name), data.settings) for name in sources)
+        current = checkpointed(bars.pooled_bars(*accepted, data.tickers))
+
+        def merged_since(starts: DataFrame) -> DataFrame:
+            versions = warehouse.bars.read_since(starts).unionByName(current)
+            return bars.latest_versions(versions).withColumn("counts", F.lit(True))
+
+        starts = with_read_from(first_changes(current), merged_since, 1, data.settings.start)
+        judged = from_first_change(bars.with_doubts(merged_since(starts), jump), starts)
+        flagged_before = warehouse.bar_doubts.read_since(starts).selectExpr("symbol", "date", "true AS was_flagged")
+        flags = judged.join(flagged_before, ["symbol", "date"], "left").where("size(reasons) > 0 OR was_flagged")
+        warehouse.bar_doubts.upsert(flags, batch)
+        _store_bars(warehouse, current, lines, batch)
+
+    streams = (runner.read(name).withColumn("source_table", F.lit(name)) for name in sources)
+    return runner.start("suspect_bars", stack(streams), handle)
+
+
+def read_suspect_bars(warehouse: Warehouse) -> DataFrame:
+    """One row for each ``reason`` to doubt a bar that still holds."""
+    reason = F.explode("reasons").alias("reason")
+    return warehouse.bar_doubts.read_or_empty().select("symbol", "date", reason, *BAR_VALUES, "daily_return")
+
+
 def market_stats(runner: StreamRunner) -> StreamingQuery:
-    """Keep the bars current, and with them each stock's latest return, market correlation and beta."""
+    """Keep the bars current, and with them each stock's latest return, market correlation and beta.
+
+    The days that a stock shares with the market are counted by month, so only changed months are counted again.
+    """
+    warehouse = runner.warehouse
 
     def handle(lines: DataFrame, batch: Batch) -> None:
         _merge_lines(runner, lines, batch)
-        live = _revision(runner, lines, batch)
-        stats = benchmarks.latest_market_stats(live.stock_bars, live.market, live.settings.window)
-        runner.warehouse.market_stats.upsert(stats, batch)
+        months = _changes(runner, lines, batch).withColumn("changed_from", F.trunc("changed_from", "month"))
+        live = _LiveRevision.of(runner.data, warehouse, months, with_sector=False)
+        measured = benchmarks.join_market(bars.with_returns(live.stock_bars), live.market, live.settings.window)
+        measured = checkpointed(live.revised(measured))
+        by_month = measured.groupBy("symbol", F.trunc("date", "month").alias("date"))
+        warehouse.market_days.upsert(by_month.agg(F.count("*").alias("row_count")), batch)
+        counts = warehouse.market_days.read_symbols(live.stocks).groupBy("symbol").agg(F.sum("row_count").alias("row_count"))
+        warehouse.market_stats.upsert(bars.latest_rows(measured).join(counts, "symbol"), batch)
 
     return runner.start("market_stats", runner.read("stock_bars"), handle)
 
@@ -81,12 +121,12 @@ def next_day_forecast(runner: StreamRunner, model: str = "tuned") -> StreamingQu
     symbol ids of those that sort after it.
     """
     warehouse, forest = runner.warehouse, read_forest(runner.data.landing.read("model_trees"), model)
-    stages.build_daily_sentiment(runner.data, warehouse)
+    stages.build_daily_sentiment(runner.data.reading(warehouse.news) if warehouse.news.exists() else runner.data, warehouse)
 
     def handle(lines: DataFrame, batch: Batch) -> None:
         _merge_lines(runner, lines, batch)
-        latest = training_tables.next_day_features(_revision(runner, lines, batch).features)
-        warehouse.next_day_features.upsert(latest, batch)
+        live = _LiveRevision.of(runner.data, warehouse, _changes(runner, lines, batch))
+        warehouse.next_day_features.upsert(training_tables.next_day_features(live.revised(live.features)), batch)
         warehouse.latest_forecasts.write(scoring.forecast(warehouse.next_day_features.read(), forest))
 
     return runner.start("next_day_forecast", runner.read("stock_bars"), handle)

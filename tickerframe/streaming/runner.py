@@ -24,16 +24,18 @@ class StreamRunner:
         warehouse: Holds the results and the streams' checkpoints.
         files_per_batch: The most files that one batch reads from a table.
         every: A trigger interval such as ``"1 minute"``. Without it a stream stops once it has caught up.
+        file_age_days: How much older than the newest a file may be; see ``Landing.stream``.
     """
 
     data: Datasets
     warehouse: Warehouse
     files_per_batch: int | None = None
     every: str | None = None
+    file_age_days: int = 400
 
     def read(self, table: str) -> DataFrame:
         """A landed table as a stream."""
-        return self.data.landing.stream(table, self.files_per_batch)
+        return self.data.landing.stream(table, self.files_per_batch, self.file_age_days)
 
     def start(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], output_mode: str = "append"
