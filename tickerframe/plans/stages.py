@@ -21,7 +21,7 @@ def ingest_bars(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Store the typed bars, quarantine unreadable lines and report the listed stocks without bars."""
     side_by_side(
         warehouse.spark,
-        lambda: _store(warehouse.bars, _without_unchanged_funds(data, warehouse.bars), data),
+        lambda: _store_bars(warehouse.bars, data),
         lambda: warehouse.rejected_lines.write(data.rejected_lines),
     )
     stored = warehouse.bars.read()
@@ -140,15 +140,18 @@ def refresh_missing(
     return cache.read()
 
 
-def _without_unchanged_funds(data: Datasets, table: StoredTable) -> DataFrame:
-    """The bars to store. When symbols are chosen, a fund comes along only if it has a new or a corrected bar."""
+def _store_bars(table: StoredTable, data: Datasets) -> None:
+    """When symbols are chosen, the funds only get their new and corrected bars, if they have any."""
     if data.settings.symbols is None:
-        return data.bars
+        _store(table, data.bars, data)
+        return
     rows, is_chosen = checkpointed(data.bars), F.col("symbol").isin(*data.settings.symbols)
+    _store(table, rows.where(is_chosen), data)
     funds = rows.where(~is_chosen)
     stored = table.read_symbols(funds.select("symbol").distinct())
-    changed = funds.join(stored, ["symbol", "date", "fetched_at", "line_id"], "left_anti")
-    return rows.where(is_chosen).unionByName(of_symbols(funds, changed))
+    newer = checkpointed(bars.latest_versions(stored.unionByName(funds)).subtract(stored))
+    if not newer.isEmpty():
+        table.upsert(newer)
 
 
 def _store(table: StoredTable, rows: DataFrame, data: Datasets) -> None:
