@@ -1,6 +1,7 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010) under two word-bigram models."""
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -8,12 +9,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tickerframe.llm.arrays import as_lists, bounds_of, owners, ranges, scramble
+from tickerframe.llm.arrays import as_lists, bounds_of, owners, scramble
 from tickerframe.llm.joins import shuffle_partitions
+from tickerframe.llm.stream_vbyte import PACKED, pack, unpack
 from tickerframe.llm.texts import Words, map_texts, text_blocks, text_or_empty
+from tickerframe.operators.frames import stack
 from tickerframe.session import materialized
 
 # Word numbers: the mark between documents, any word outside the vocabulary, and then the vocabulary.
@@ -22,13 +25,14 @@ BOUNDARY, UNKNOWN, _FIRST_WORD = range(3)
 BLOCK_TOKENS = 1 << 19
 _COUNTING_BYTES = 4 << 20
 
-_CELL = "block long, shard long"
-_COUNTS = "target array<long>, background array<long>"
+_SIDES = ("target", "background")
+_COUNTS = f"block long, shard long, contexts {PACKED}, words {PACKED}, counts {PACKED}"
+_TOTALS = "block long, shard long, target array<long>, background array<long>"
 _SCORES = "doc_id long, n_tokens long, target_entropy double, background_entropy double"
 
 
 class Vocabulary(NamedTuple):
-    """The sorted hashes of the shared words, and each word number's count in the target and in the background."""
+    """The hashes of the shared words, commonest first, and each word number's count in target and background."""
 
     hashes: np.ndarray
     target: np.ndarray
@@ -64,42 +68,53 @@ def cross_entropy_difference(
     give no rows.
     """
     spark = docs.sparkSession
-    text = text_or_empty().alias("text")
-    texts = docs.select(F.col("doc_id").cast("long"), text, F.lit(False).alias("is_target")).union(
-        target.select(F.col("doc_id").cast("long"), text, F.lit(True))
-    )
-    vocabulary = _vocabulary(texts, least_count, vocabulary_size)
-    shared = spark.sparkContext.broadcast(tuple(vocabulary))
-    size, tokens = len(vocabulary.target), int(vocabulary.target.sum() + vocabulary.background.sum())
-    parts = max(shuffle_partitions(spark), math.ceil(tokens / block_tokens))
+    corpora = {
+        side: rows.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        for side, rows in zip(_SIDES, (target, docs), strict=True)
+    }
+    vocabulary = _vocabulary(corpora, least_count, vocabulary_size)
+    shared, size = spark.sparkContext.broadcast(tuple(vocabulary)), len(vocabulary.target)
+    parts = {
+        side: max(shuffle_partitions(spark), math.ceil(getattr(vocabulary, side).sum() / block_tokens))
+        for side in _SIDES
+    }
+    shards = sum(parts.values())
+
+    def blocks(side: str) -> GroupedData:
+        numbers = map_texts(lambda: partial(_word_numbers, known=pd.Index(shared.value[0])), PACKED)
+        block_no = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(parts[side]))
+        return corpora[side].select(block_no.alias("block"), "doc_id", numbers.alias("words")).groupBy("block")
 
     def count(block: pa.Table) -> pa.Table:
-        return _count_block(block, size, parts)
+        return _count_block(block, size, shards)
+
+    def total(cells: pa.Table) -> pa.Table:
+        return _sum_shard(cells, size)
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return _score_block(block, totals, Vocabulary(*shared.value), parts, prior_weight)
-
-    numbers = map_texts(lambda: partial(_word_numbers, known=pd.Index(shared.value[0])), "array<int>")
-    block_no = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(parts))
-    blocks = texts.select(block_no.alias("block"), "doc_id", "is_target", numbers.alias("words")).groupBy("block")
-    counts = blocks.applyInArrow(count, f"{_CELL}, bigrams array<long>, {_COUNTS}")
-    totals = counts.groupBy("shard").applyInArrow(_sum_shard, f"{_CELL}, {_COUNTS}")
-    scores = blocks.cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES)
+        return _score_block(block, totals, Vocabulary(*shared.value), shards, prior_weight)
+
+    grouped = {side: blocks(side) for side in _SIDES}
+    counts = stack(grouped[side].applyInArrow(count, _COUNTS).withColumn("side", F.lit(side)) for side in _SIDES)
+    totals = counts.groupBy("shard").applyInArrow(total, _TOTALS)
+    scores = grouped["background"].cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES)
     return scores.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
-def _vocabulary(texts: DataFrame, least_count: int, most_words: int) -> Vocabulary:
+def _vocabulary(corpora: dict[str, DataFrame], least_count: int, most_words: int) -> Vocabulary:
     """Count every word on the cluster, and fetch only the counts of the vocabulary."""
-    sums = [F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in ("target", "background")]
-    by_block = texts.select("text", "is_target").mapInArrow(_count_words, "word long, target long, background long")
+    by_block = stack(
+        texts.select("text").mapInArrow(_count_words, "word long, count long").toDF("word", side)
+        for side, texts in corpora.items()
+    )
+    sums = [F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in _SIDES]
     counts = materialized(by_block.groupBy("word").agg(*sums))
-    words = counts.where(F.col("word").isNotNull())
+    words = counts.where(F.col("word").isNotNull() & (F.col("target") >= least_count))
 
-    # There are fewer distinct counts than the root of twice the number of words.
-    remaining = F.expr("sum(count) OVER (PARTITION BY target > 0 ORDER BY target DESC)")
-    fitting = words.groupBy("target").count().withColumn("fits", remaining <= most_words)
-    too_low = fitting.where(~F.col("fits")).agg(F.max("target")).first()[0] or 0
-    known = words.where(F.col("target") >= max(least_count, too_low + 1)).toArrow().sort_by("word")
+    frequencies = words.groupBy("target").count().orderBy(F.desc("target")).limit(most_words + 1).toArrow()
+    too_rare = frequencies["target"].to_numpy()[np.cumsum(frequencies["count"].to_numpy()) > most_words]
+    known = words.where(F.col("target") > int(too_rare.max(initial=0))).toArrow()
+    known = known.sort_by([("target", "descending"), ("word", "ascending")])
 
     totals = {row[0]: row for row in counts.groupBy(F.col("word").isNull()).agg(*sums).collect()}
 
@@ -107,40 +122,30 @@ def _vocabulary(texts: DataFrame, least_count: int, most_words: int) -> Vocabula
         ends, all_words = (totals[is_end][side] if is_end in totals else 0 for is_end in (True, False))
         return np.concatenate([[ends, all_words - known[side].to_numpy().sum()], known[side].to_numpy()])
 
-    return Vocabulary(known["word"].to_numpy(), by_number("target"), by_number("background"))
+    return Vocabulary(known["word"].to_numpy(), *map(by_number, _SIDES))
 
 
-def _count_words(batches):
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word hashes with their counts in each block of texts; the null word counts the texts' end marks."""
     for batch in batches:
-        for is_target in (True, False):
-            texts = batch["text"].filter(pc.equal(batch["is_target"], is_target))
-            for block in text_blocks(texts, _COUNTING_BYTES):
-                hashes, counts = np.unique(Words.of(texts[block]).hashes().view(np.int64), return_counts=True)
-                words = pa.concat_arrays([pa.array(hashes), pa.nulls(1, pa.int64())])
-                counts = np.append(counts, len(texts[block]))
-                yield pa.record_batch({"word": words, "target": counts * is_target, "background": counts * (not is_target)})
+        for block in text_blocks(batch["text"], _COUNTING_BYTES):
+            texts = batch["text"][block]
+            hashes, counts = np.unique(Words.of(texts).hashes().view(np.int64), return_counts=True)
+            words = pa.concat_arrays([pa.array(hashes), pa.nulls(1, pa.int64())])
+            yield pa.record_batch({"word": words, "count": np.append(counts, len(texts))})
 
 
 def _word_numbers(texts: pa.Array, known: pd.Index) -> pa.Array:
     """Each text's word numbers and then the end mark."""
     words = Words.of(texts)
     places = known.get_indexer(words.hashes().view(np.int64))
-    numbers = np.where(places < 0, UNKNOWN, _FIRST_WORD + places).astype(np.int32)
-    return as_lists(np.insert(numbers, words.bounds[1:], BOUNDARY), words.bounds + np.arange(len(words.bounds)))
-
-
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
-
-
-def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_value_length(lists).to_numpy()
+    numbers = np.where(places < 0, UNKNOWN, _FIRST_WORD + places)
+    return pack(np.insert(numbers, words.bounds[1:], BOUNDARY), words.counts + 1)
 
 
 def _bigrams(words: np.ndarray, size: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct bigrams of a block in order of shard, their shards, and each token's place among them."""
-    bigrams, places = np.unique(np.roll(words, 1).astype(np.int64) * size + words, return_inverse=True)
+    bigrams, places = np.unique(np.roll(words, 1) * size + words, return_inverse=True)
     shard_nos = (scramble(bigrams.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(shard_nos, kind="stable")
     new_places = np.empty(len(order), np.int32)
@@ -150,35 +155,30 @@ def _bigrams(words: np.ndarray, size: int, shards: int) -> tuple[np.ndarray, np.
 
 def _count_block(block: pa.Table, size: int, shards: int) -> pa.Table:
     """One row for each shard: the block's bigrams that belong there, with their counts in the block."""
-    bigrams, shard_nos, places = _bigrams(_flat(block["words"]), size, shards)
-    is_target = np.repeat(block["is_target"].to_numpy(), _lengths(block["words"]))
+    bigrams, shard_nos, places = _bigrams(unpack(block["words"])[0], size, shards)
     used, lengths = np.unique(shard_nos, return_counts=True)
-    target, background = (np.bincount(places[side], minlength=len(bigrams)) for side in (is_target, ~is_target))
-    lists = {"bigrams": bigrams, "target": target, "background": background}
     cells = {"block": pa.repeat(block["block"][0], len(used)), "shard": used.astype(np.int64)}
-    return pa.table(cells | {name: as_lists(values, bounds_of(lengths)) for name, values in lists.items()})
+    numbers = {"contexts": bigrams // size, "words": bigrams % size, "counts": np.bincount(places)}
+    return pa.table(cells | {name: pack(values, lengths) for name, values in numbers.items()})
 
 
-def _sum_shard(cells: pa.Table) -> pa.Table:
-    """Answer each block with the corpus totals of its bigrams, in the order in which it sent them."""
-    _, places = np.unique(_flat(cells["bigrams"]), return_inverse=True)
-    bounds = bounds_of(_lengths(cells["bigrams"]))
-    answer = cells.select(["block", "shard"])
-    for side in ("target", "background"):
-        totals = np.bincount(places, _flat(cells[side])).astype(np.int64)
-        answer = answer.append_column(side, as_lists(totals[places], bounds))
-    return answer
+def _sum_shard(cells: pa.Table, size: int) -> pa.Table:
+    """Answer each block of the corpus with both totals of its bigrams, in the order in which it sent them."""
+    counts, lengths = unpack(cells["counts"])
+    _, places = np.unique(unpack(cells["contexts"])[0] * size + unpack(cells["words"])[0], return_inverse=True)
+    answers = cells.select(["block", "shard"])
+    for side in _SIDES:
+        is_own = np.repeat(pc.equal(cells["side"], side).to_numpy(), lengths)
+        totals = np.bincount(places, counts * is_own).astype(np.int64)
+        answers = answers.append_column(side, as_lists(totals[places], bounds_of(lengths)))
+    return answers.filter(pc.equal(cells["side"], "background"))
 
 
 def _score_block(block: pa.Table, totals: pa.Table, vocabulary: Vocabulary, shards: int, prior: float) -> pa.Table:
-    words, lengths = _flat(block["words"]), _lengths(block["words"])
-    size, totals = len(vocabulary.target), totals.sort_by("shard")
+    words, lengths = unpack(block["words"])
+    size, totals, doc_nos = len(vocabulary.target), totals.sort_by("shard"), owners(lengths)
     places = _bigrams(words, size, shards)[2]
-
-    is_scored = ~block["is_target"].to_numpy()
-    words, places = (values[np.repeat(is_scored, lengths)] for values in (words, places))
-    lengths = lengths[is_scored].astype(np.int64)
-    doc_nos = owners(lengths)
+    in_target, in_background = (pc.list_flatten(totals[side]).to_numpy() for side in _SIDES)
 
     def entropy(bigram_counts: np.ndarray, word_counts: np.ndarray, tokens: np.ndarray | int) -> np.ndarray:
         """Bits per token from the counts of each token's bigram and word, scaled to the size of the target."""
@@ -191,11 +191,8 @@ def _score_block(block: pa.Table, totals: pa.Table, vocabulary: Vocabulary, shar
         _, own_keys, own_counts = np.unique(doc_nos * len(counts) + keys, return_inverse=True, return_counts=True)
         return counts[keys] - own_counts[own_keys]
 
-    target = entropy(_flat(totals["target"])[places], vocabulary.target[words], vocabulary.target.sum())
-    background = entropy(
-        elsewhere(_flat(totals["background"]), places),
-        elsewhere(vocabulary.background, words),
-        vocabulary.background.sum() - lengths[doc_nos],
-    )
-    columns = block["doc_id"].filter(is_scored), lengths, target, background
-    return pa.table(list(columns), ["doc_id", "n_tokens", "target_entropy", "background_entropy"])
+    target = entropy(in_target[places], vocabulary.target[words], vocabulary.target.sum())
+    other_tokens = vocabulary.background.sum() - lengths[doc_nos]
+    background = entropy(elsewhere(in_background, places), elsewhere(vocabulary.background, words), other_tokens)
+    columns = {"n_tokens": lengths, "target_entropy": target, "background_entropy": background}
+    return pa.table({"doc_id": block["doc_id"], **columns})

@@ -9,6 +9,8 @@ import pyarrow as pa
 
 from tickerframe.llm.arrays import as_binary, bounds_of, ranges, raw_bytes, run_sums
 
+PACKED = "struct<count long, control binary, data binary>"
+
 # By control byte: the lengths of its four numbers, their sum, and which of their sixteen bytes are stored.
 _LENGTHS = 1 + (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3)
 _TOTAL_LENGTH = _LENGTHS.sum(axis=1)
@@ -36,6 +38,17 @@ def decode(control: pa.Array, data: pa.Array, counts: np.ndarray) -> np.ndarray:
     return np.delete(padded.view("<u4"), spare_slots)
 
 
+def pack(numbers: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The sequences as a column of the type ``PACKED``."""
+    return pa.StructArray.from_arrays([counts, *encode(numbers, counts)], ["count", "control", "data"])
+
+
+def unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and counts that ``pack`` was given."""
+    counts, control, data = column.combine_chunks().flatten()
+    return decode(control, data, counts.to_numpy()).astype(np.int64), counts.to_numpy()
+
+
 def _spare_slots(counts: np.ndarray) -> np.ndarray:
     """The places in each sequence's last control byte that stand for no number."""
     spare = -counts % 4
