@@ -106,7 +106,8 @@ def test_from_price_and_news_files_to_the_master_table_and_back_to_files(spark,
         "sectors": [{"symbol": symbol, "sector": "X0"} for symbol in stocks],
         "sentiment_words": [{"word": "gain", "polarity": "positive"}],
     }
-    shared = ["--input", write_landing(tmp_path / "landing", lists), "--output", warehouse.root, "--start", "2020-01-01"]
+    landing = write_landing(tmp_path / "landing", lists)
+    shared = ["--input", landing, "--output", warehouse.root, "--start", "2020-01-01"]
     cli.main(["import-csv", "--prices", str(prices), "--news", str(news), "--crlf", *shared])
     rows = warehouse.master.read_symbols(["A.B"]).orderBy("date").collect()
     assert [(row.close, row.volume, row.daily_return_lag1) for row in rows] == [(150, 0, 0), (121, 1500, 0.5)]
@@ -135,4 +136,4 @@ def test_a_master_csv_is_read_by_its_headings_without_incomplete_rows(spark, tmp
     (tmp_path / "master.csv").write_text("\n".join(map(",".join, lines)))
     supplied = read_master_csv(spark, str(tmp_path / "master.csv"))
     assert supplied.dropped == 2
-    assert sorted((row.label, row.daily_return_lag1, row.symbol_id) for row in supplied.rows.collect()) == [(0, 2, 8), (1, 2, 8)]
+    assert sorted(supplied.rows.select("label", "daily_return_lag1", "symbol_id").collect()) == [(0, 2, 8), (1, 2, 8)]

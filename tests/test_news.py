@@ -55,7 +55,8 @@ def test_only_a_well_formed_array_of_objects_is_usable(spark):
 
 def test_mutated_bodies_are_usable_exactly_if_a_strict_parser_finds_an_array_of_objects(spark):
     # A made-up body, damaged on purpose.
-    body, chance = '[{"datetime": 17, "headline": "a\\n", "id": [1.5, {"b": null}]}, {"summary": true}]', random.Random(1)
+    body = '[{"datetime": 17, "headline": "a\\n", "id": [1.5, {"b": null}]}, {"summary": true}]'
+    chance = random.Random(1)
     scraps = [*'[]{}",:\\ 0-e.\'\n', "", "", ',"x":1', "],[", "},{", ',"items":[]']
     places = [chance.choice([len(body), *range(len(body))]) for _ in range(4000)]
     mutants = {body[:at] + chance.choice(scraps) + body[at + chance.choice([0, 0, 1, 2, 99]) :] for at in places}

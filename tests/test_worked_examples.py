@@ -18,9 +18,10 @@ def day(number):
 def series(spark, days=None, symbol="A", **columns):
     """One symbol's rows, on consecutive days unless their numbers are given."""
     days = days or range(len(next(iter(columns.values()))))
-    kinds = {name: TYPES[type(next(value for value in values if value is not None))] for name, values in columns.items()}
+    kinds = {name: TYPES[type(values[0] if values[-1] is None else values[-1])] for name, values in columns.items()}
     schema = ", ".join(["symbol string, date date", *(f"{name} {kind}" for name, kind in kinds.items())])
-    return literal_rows(spark, [(symbol, day(no), *row) for no, *row in zip(days, *columns.values(), strict=True)], schema)
+    rows = [(symbol, day(no), *row) for no, *row in zip(days, *columns.values(), strict=True)]
+    return literal_rows(spark, rows, schema)
 
 
 def in_order(rows, *columns):
@@ -45,7 +46,8 @@ def test_touching_the_long_average_is_no_crossover(spark):
 
 
 def test_bands_and_episodes_of_decoupling(spark):
-    clean = series(spark, corr_30=[0.5, -0.1, -0.3, None, -0.2, 0.0, -0.4], excess_return=[9.0, 1.0, 2.0, 9.0, 4.0, 9.0, 5.0])
+    excess = [9.0, 1.0, 2.0, 9.0, 4.0, 9.0, 5.0]
+    clean = series(spark, corr_30=[0.5, -0.1, -0.3, None, -0.2, 0.0, -0.4], excess_return=excess)
     bands = [band for _, band in in_order(charts.decoupling_table(clean), "date", "band")]
     assert bands == ["coupled", "decoupled", "decoupled", None, "decoupled", "weak", "decoupled"]
     episodes = charts.decoupling_episodes(clean)

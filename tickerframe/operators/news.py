@@ -61,7 +61,7 @@ def fetch_health(responses: DataFrame) -> DataFrame:
 
 
 def all_articles(articles: DataFrame, responses: DataFrame, time_zone: str = DEFAULTS.time_zone) -> DataFrame:
-    """Stored and fetched articles in one table, with ``origin``, ``fetched_at`` and any ``response_id``. Repeats stay."""
+    """All stored and fetched articles, repeats too, with ``origin``, ``fetched_at`` and any ``response_id``."""
     stored = articles.select("symbol", "date", *_texts(), F.lit(STORED).alias("origin"), "fetched_at")
     fetched = flatten_responses(responses, {"date": time_zone}, ["fetched_at"]).withColumn("origin", F.lit(FETCHED))
     return stored.unionByName(fetched, allowMissingColumns=True)

@@ -33,7 +33,8 @@ def resample_bars(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Weekly and monthly bars. Periods whose volume exceeds 64 bits are reported with its exact sum."""
     periods = materialized(bars.resample(data.bars))
     overflows = periods.where("volume IS NULL AND exact_volume IS NOT NULL")
-    warehouse.write_report("volume_overflows", overflows.select("symbol", "bar_interval", "period_start", "exact_volume"))
+    period = ["symbol", "bar_interval", "period_start"]
+    warehouse.write_report("volume_overflows", overflows.select(*period, "exact_volume"))
     return periods.drop("exact_volume")
 
 

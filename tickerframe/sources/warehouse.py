@@ -17,6 +17,13 @@ log = logging.getLogger(__name__)
 BUCKET_BYTES = 2 << 30
 
 
+def buckets_for(landing: Landing) -> int | None:
+    """One bucket per ``BUCKET_BYTES`` of the largest landed table; ``None`` if that would not occupy the cluster."""
+    folder = Folder(landing.spark, landing.path)
+    buckets = max(folder.size(f"{table}.parquet") for table in ("stock_bars", "news_articles")) // BUCKET_BYTES
+    return buckets if buckets > landing.spark.sparkContext.defaultParallelism else None
+
+
 class Warehouse:
     """The tables under one output folder. ``buckets`` sets the symbol buckets of new tables."""
 
@@ -63,13 +70,6 @@ class Warehouse:
         """An empty warehouse in the cluster's shared folder, for a run without an output folder of its own."""
         return cls(spark, fresh_folder(spark, "warehouse"))
 
-    @classmethod
-    def sized_for(cls, landing: Landing, root: str) -> "Warehouse":
-        """A warehouse whose new tables get a bucket per ``BUCKET_BYTES`` of the largest landed table, if that is many."""
-        folder = Folder(landing.spark, landing.path)
-        buckets = max(folder.size(f"{table}.parquet") for table in ("stock_bars", "news_articles")) // BUCKET_BYTES
-        return cls(landing.spark, root, buckets if buckets > landing.spark.sparkContext.defaultParallelism else None)
-
     def table(self, spec: TableSpec) -> StoredTable:
         """Any table in this folder."""
         return StoredTable(self.spark, self.root, spec, self.buckets)

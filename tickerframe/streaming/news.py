@@ -61,12 +61,11 @@ def bars_with_sentiment(runner: StreamRunner) -> StreamingQuery:
     data = runner.data
     lines = bars.accepted_lines(runner.read("stock_bars"), data.settings)
     scored = data.score(runner.read("news_articles"))
+    as_totals = "1L AS article_count", "bigint(failed) AS failed_count", "sentiment_score AS score_sum"
     events = stack(
         [
             lines.select("symbol", "date", F.struct("fetched_at", "line_id", "close").alias("bar")),
-            scored.selectExpr(
-                "symbol", "date", "1L AS article_count", "bigint(failed) AS failed_count", "sentiment_score AS score_sum"
-            ),
+            scored.selectExpr("symbol", "date", *as_totals),
         ]
     )
 

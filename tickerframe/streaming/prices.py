@@ -107,7 +107,8 @@ def market_stats(runner: StreamRunner) -> StreamingQuery:
         measured = checkpointed(live.revised(measured))
         by_month = measured.groupBy("symbol", F.trunc("date", "month").alias("date"))
         warehouse.market_days.upsert(by_month.agg(F.count("*").alias("row_count")), batch)
-        counts = warehouse.market_days.read_symbols(live.stocks).groupBy("symbol").agg(F.sum("row_count").alias("row_count"))
+        all_months = warehouse.market_days.read_symbols(live.stocks)
+        counts = all_months.groupBy("symbol").agg(F.sum("row_count").alias("row_count"))
         warehouse.market_stats.upsert(bars.latest_rows(measured).join(counts, "symbol"), batch)
 
     return runner.start("market_stats", runner.read("stock_bars"), handle)
@@ -121,7 +122,8 @@ def next_day_forecast(runner: StreamRunner, model: str = "tuned") -> StreamingQu
     symbol ids of those that sort after it.
     """
     warehouse, forest = runner.warehouse, read_forest(runner.data.landing.read("model_trees"), model)
-    stages.build_daily_sentiment(runner.data.reading(warehouse.news) if warehouse.news.exists() else runner.data, warehouse)
+    with_news = runner.data.reading(warehouse.news) if warehouse.news.exists() else runner.data
+    stages.build_daily_sentiment(with_news, warehouse)
 
     def handle(lines: DataFrame, batch: Batch) -> None:
         _merge_lines(runner, lines, batch)
