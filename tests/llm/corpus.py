@@ -55,7 +55,7 @@ def odd_rows() -> list[tuple]:
         (9007, prose(9007)),
         (9007, prose(9008)),
         (None, prose(9009)),
-        (-5, "\x00 日本語 😀 İ  x"),
+        (-5, "\x00 日本語 😀 İ\u00a0\u2003x"),
     ]
 
 

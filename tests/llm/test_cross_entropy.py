@@ -28,7 +28,8 @@ def by_definition(rows, target, vocabulary_size, prior=200):
         scale, bits = of_target.total() / max(tokens, 1), 0
         for (context, word), count in own.items():
             alone = (scale * unigrams[word] + 1) / (scale * tokens + len(known) + 2)
-            bits -= count * math.log2((scale * model[context, word] + prior * alone) / (scale * unigrams[context] + prior))
+            chance = (scale * model[context, word] + prior * alone) / (scale * unigrams[context] + prior)
+            bits -= count * math.log2(chance)
         return bits / own.total()
 
     of_target, of_all = (sum((bigrams(text) for _, text in part), Counter()) for part in (target, rows))

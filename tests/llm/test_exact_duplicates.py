@@ -10,7 +10,7 @@ from tickerframe.llm.exact_duplicates import exact_duplicates
 
 SHARED_START = "the same beginning " * 30
 ROWS = [
-    *enumerate(["a b", "a  b", "a\t\r\n\x0b\x0cb", "a\nb", "a \nb", " a b", "a b ", "A b", "a b", "b a", " "]),
+    *enumerate(["a b", "a  b", "a\t\r\n\x0b\x0cb", "a\nb", "a \nb", " a b", "a b ", "A b", "a\u00a0b", "b a", " "]),
     (20, SHARED_START + "one"),
     (21, SHARED_START + "two"),
     (19, SHARED_START + " two"),

@@ -88,7 +88,8 @@ def test_sketches_equal_the_plain_algorithm():
 @pytest.mark.parametrize("size", [9, 900])
 def test_sketches_agree_as_often_as_their_sets(size):
     pool = np.random.default_rng(1).integers(0, 2**63, (200, size * 10 // 9)).astype(np.uint64)
-    left, right = (similarity_sketches(part.ravel(), np.arange(201) * size, 125) for part in (pool[:, :size], pool[:, -size:]))
+    bounds = np.arange(201) * size
+    left, right = (similarity_sketches(part.ravel(), bounds, 125) for part in (pool[:, :size], pool[:, -size:]))
     agreement = (left == right).mean(axis=1)
     assert abs(agreement.mean() - 0.8) < 0.01 and agreement.std() < 1.1 * np.sqrt(0.8 * 0.2 / 125)
 

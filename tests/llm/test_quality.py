@@ -51,8 +51,8 @@ def test_odd_rows(spark, model):
     assert len(scored) == len(odd_rows()) and all(0 <= row.score <= 1 for row in scored)
     assert {row.score for row in scored if row.doc_id in (9001, 9002, 9003)} == {0}
     assert {row.predicted for row in scored if row.doc_id in (9004, 9006, 9007, None)} == {1}
-    kept = remove_low_quality(docs, model)
-    assert in_any_order(kept.select("doc_id", "score")) == in_any_order((r.doc_id, "extra") for r in scored if r.predicted)
+    kept = remove_low_quality(docs, model).select("doc_id", "score")
+    assert in_any_order(kept) == in_any_order((r.doc_id, "extra") for r in scored if r.predicted)
 
 
 def test_empty_tables(spark, model):

@@ -106,4 +106,5 @@ def test_every_source_gets_its_weight_of_the_mix(spark):
     sources = result(spark, queries.source_mixture).groupby("source")
     targets, weights = sources.target.first(), np.resize(queries.SOURCE_WEIGHTS, len(sources))
     np.testing.assert_allclose(targets, sources["size"].sum().sum() * weights / weights.sum())
-    assert (abs(sources.taken.sum() - targets) <= sources["size"].max() / 2).all()
+    misses = abs(sources.taken.sum() - targets)
+    assert (misses <= sources["size"].max() / 2).all() and (misses / targets).median() < 0.005

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tickerframe.llm.texts import BY_PUNCTUATION, Words, text_blocks
 
-TEXTS = st.lists(st.text("aAbZé日\x00_ \t\n\x0b\x1c .", max_size=40), max_size=6)
+TEXTS = st.lists(st.text("aAbZé日\x00_ \t\n\x0b\x1c\u00a0.", max_size=40), max_size=6)
 
 
 @given(TEXTS)

@@ -17,7 +17,7 @@ from tickerframe.llm.token_files import read_token_files, write_token_files
 
 END_ID = 2
 FRAGMENTS = ["a", "Zo", "é", "日", "😀", "1", "'s", "'", "ll", ".", "!", "<", "|", "<|endoftext|>", "\x00", "\x1c"]
-SPACES = [" ", " ", " ", "\n", "\t", "\r", " ", "\u0085", " ", "　"]
+SPACES = [" ", " ", " ", "\n", "\t", "\r", "\u00a0", "\u0085", "\u2003", "\u3000"]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):

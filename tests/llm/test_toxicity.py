@@ -19,7 +19,8 @@ def scored(spark, rows, lexicon=Lexicon()):
 
 def test_disguises_fold_to_the_word_itself():
     table = folding_table()
-    disguises = ["IDIOT", "1d10t", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id​iot", "id!ot", "idiot!!", "idiot$$$", "«īdiot»"]
+    disguises = ["IDIOT", "1d10t", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot"]
+    disguises += ["id!ot", "idiot!!", "idiot$$$", "«īdiot»"]
     assert set(fold(disguises, table)) == {" idiot "}
     assert fold(["l0$er", "a$$ ...  \n b", "", " !", "é e"], table) == [" ioser ", " ass b ", " ", " ", " é e "]
 

@@ -25,6 +25,9 @@ _BLOCKS_PER_SHARD = 256
 # A source is put in order in stretches of at most about this many documents, each in one task.
 _STRETCH_DOCS = 1 << 18
 
+# The last words of a target are made up from this many of the next documents.
+_FILLERS = 64
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -55,9 +58,9 @@ def mix_sources(
     ``weights`` are by source, 0 for one not named, or a sequence that is repeated over the sources in order of code
     points, null last. No source gives more than ``most_epochs`` times its words; see ``source_targets``.
 
-    Each source is a stream of its documents in a random order, repeated as needed and ending at the document
-    boundary nearest to its target. The stream is cut into blocks of equally many words, which ``deal_blocks`` hands
-    to the shards; a document stays whole, in the block where it begins. Each shard is then shuffled by itself.
+    Each source is a stream of whole documents in a random order, repeated as needed, that misses its target by half
+    a document at most. The stream is cut into blocks of equally many words, which ``deal_blocks`` hands to the
+    shards; a document goes with the block in which it begins. Each shard is then shuffled by itself.
     All chance comes from hashes of ``seed`` and the rows, so reruns agree on any partitioning.
 
     A null source is a source like any other. A text without words (null, empty or blank) has size 0 and is never
@@ -77,22 +80,21 @@ def mix_sources(
     shards = shards or max(_LEAST_SHARDS, math.ceil(sum(targets) / SHARD_WORDS))
     block_words = max(1, sum(targets) // (shards * _BLOCKS_PER_SHARD))
     stretch_docs = min(_STRETCH_DOCS, 1 + sum(row.docs for row in sources) // (8 * shuffle_partitions(spark)))
-    plan = literal_rows(
-        spark,
-        [
-            (no, row.source, row.words, float(target), math.ceil(target / block_words), math.ceil(row.docs / stretch_docs))
-            for no, (row, target) in enumerate(zip(sources, targets, strict=True))
-        ],
-        "source_no int, name string, source_size long, target double, blocks long, stretches long",
-    )
+    columns = {
+        "source_no int": range(len(sources)),
+        "name string": [row.source for row in sources],
+        "source_size long": [row.words for row in sources],
+        "target double": map(float, targets),
+        "blocks long": [math.ceil(target / block_words) for target in targets],
+        "stretches long": [math.ceil(row.docs / stretch_docs) for row in sources],
+    }
+    plan = literal_rows(spark, zip(*columns.values(), strict=True), ", ".join(columns))
     planned = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
     streams = materialized(_with_offsets(planned.drop("name", "blocks"), seed))
 
-    copies = streams.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(most_epochs - 1))))
-    begin = F.col("epoch") * F.col("source_size") + F.col("offset")
-    copies = copies.where((F.col("size") > 0) & (begin + F.col("size") / 2 <= F.col("target")))
-    copies = copies.withColumn("block", F.call_function("div", begin, F.lit(block_words)))
-    placed = materialized(copies.join(deal_blocks(plan.select("source_no", "blocks"), shards, seed), ["source_no", "block"]))
+    copies = _copies(streams, most_epochs).withColumn("block", F.expr(f"begin DIV {block_words}"))
+    dealt = deal_blocks(plan.select("source_no", "blocks"), shards, seed)
+    placed = materialized(copies.join(dealt, ["source_no", "block"]))
 
     identity = ["source_no", "offset", "size"]
     taken = placed.groupBy(identity).agg(F.sum("size").alias("taken"))
@@ -144,11 +146,40 @@ def _with_offsets(docs: DataFrame, seed: int) -> DataFrame:
     docs = docs.withColumn("stretch", stretch)
 
     def sum_before(partition: list[str], *order: Column | str) -> Column:
-        earlier = Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("size").over(earlier) - F.col("size")
+        so_far = Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("size").over(so_far) - F.col("size")
 
     keys = ["source_no", "stretch"]
     totals = docs.groupBy(keys).agg(F.sum("size").alias("size"))
     starts = totals.select(*keys, sum_before(["source_no"], "stretch").alias("start"))
     offset = F.col("start") + sum_before(keys, draw, "doc_id", "content")
     return docs.join(starts, keys).withColumn("offset", offset).drop("stretch", "stretches", "start")
+
+
+def _copies(streams: DataFrame, most_epochs: int) -> DataFrame:
+    """The copies to take, each with its ``epoch`` and its ``begin`` in the source's stream.
+
+    They are all that end within the target. The gap that remains is filled with those of the next documents that
+    fit, unless going over with the very next one comes closer.
+    """
+    size, target, begin = F.col("size"), F.col("target"), F.col("begin")
+    copies = streams.where(size > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(most_epochs - 1))))
+    copies = copies.withColumn("begin", F.col("epoch") * F.col("source_size") + F.col("offset"))
+    fits = begin + size <= target
+
+    in_order = Window.partitionBy("source_no").orderBy("offset")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spare = (
+        copies.where(~fits & (begin - F.col("offset") < target))
+        .withColumn("place", F.row_number().over(in_order))
+        .where(F.col("place") <= _FILLERS)
+        .withColumns({"sizes": F.collect_list(size).over(whole), "begin": F.min(begin).over(whole)})
+    )
+
+    def end_after(sizes: Column) -> Column:
+        return F.aggregate(sizes, begin, lambda end, words: F.when(end + words <= target, end + words).otherwise(end))
+
+    goes_over = begin + F.col("sizes")[0] - target < target - end_after(F.col("sizes"))
+    own_begin = end_after(F.slice("sizes", 1, F.col("place") - 1))
+    fillers = spare.where(F.when(goes_over, F.col("place") == 1).otherwise(own_begin + size <= target))
+    return copies.where(fits).union(fillers.withColumn("begin", own_begin).select(copies.columns))

@@ -1,5 +1,7 @@
 """Dealing blocks of several sources to shards at random but with exact totals, in SQL functions alone."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +51,8 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, key: Column) ->
         log_chance = F.when(best.choice >= 0, best.log_chance + F.log(more / fewer)).otherwise(0.0)
         uniform = (F.shiftrightunsigned(F.xxhash64(key, count), 12) + 0.5) / 2.0**52
         noisy = log_chance - F.log(-F.log(uniform))
-        choice = F.when(noisy > best.noisy, count).otherwise(best.choice)
-        return F.struct(log_chance.alias("log_chance"), F.greatest(noisy, best.noisy).alias("noisy"), choice.alias("choice"))
+        choice = F.when(noisy > best.noisy, count).otherwise(best.choice).alias("choice")
+        return F.struct(log_chance.alias("log_chance"), F.greatest(noisy, best.noisy).alias("noisy"), choice)
 
     start = F.expr("struct(0D AS log_chance, double('-inf') AS noisy, -1L AS choice)")
     return F.aggregate(F.sequence(low, high), start, visit).choice
@@ -72,14 +74,13 @@ def _split(nodes: DataFrame, seed: int) -> DataFrame:
     start = F.struct(total.alias("total"), wanted.alias("wanted"), F.expr("array(0L) AS shares"))
     drawn = nodes.withColumn("shares", F.slice(F.aggregate("slots", start, draw).shares, 2, F.size("slots")))
 
-    def child(shard: Column, shards: Column, part) -> Column:
+    def child(shard: Column, shards: Column, part: Callable[[Column, Column], Column]) -> Column:
         slots = F.filter(F.zip_with("slots", "shares", part), lambda slots: slots["count"] > 0)
         return F.struct(shard.alias("shard"), shards.alias("shards"), slots.alias("slots"))
 
+    def rest(slots: Column, share: Column) -> Column:
+        return slots.withField("first", slots["first"] + share).withField("count", slots["count"] - share)
+
     left = child(F.col("shard"), left_shards, lambda slots, share: slots.withField("count", share))
-    right = child(
-        F.col("shard") + left_shards,
-        F.col("shards") - left_shards,
-        lambda slots, share: slots.withField("first", slots["first"] + share).withField("count", slots["count"] - share),
-    )
+    right = child(F.col("shard") + left_shards, F.col("shards") - left_shards, rest)
     return drawn.select(F.inline(F.array(left, right))).where(F.col("shards") > 0)
