@@ -61,8 +61,9 @@ def test_random_keys_are_found_among_long_words_and_names(spark):
 
 
 def test_weak_evidence_counts_alone_but_not_among_many_tests_of_its_length(spark):
-    weak = next(token for seed in range(99) if 0.01 < randomness.structure_p_value(token := key(seed, "base62", 20)) < 0.04)
-    crowd = [(no, "".join(words(no, 12)).encode("ascii", "ignore").decode()) for no in range(1, 200)]
+    keys = (key(seed, "base62", 20) for seed in range(99))
+    weak = next(token for token in keys if 0.01 < randomness.structure_p_value(token) < 0.04)
+    crowd = [(no, "_".join(words(no, 12)).encode("ascii", "ignore").decode()) for no in range(1, 200)]
     assert secrets_by_id(spark, [(0, weak), *crowd])[0] == [("random", 0, 20)]
     assert secrets_by_id(spark, [(0, weak), *((no, text[:20]) for no, text in crowd)])[0] == []
 

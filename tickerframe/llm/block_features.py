@@ -70,7 +70,7 @@ def block_features(blocks: list[Block]) -> list[int]:
 
 def _ancestor_bits(marks: frozenset[str], plain_marks: frozenset[str]) -> int:
     names = ["any block", *marks.intersection(_ANCESTORS)]
-    names += [f"outside the page's {mark}" for mark in plain_marks.intersection(["article", "main", ".content"]) - marks]
+    names += [f"outside the page's {mark}" for mark in (plain_marks & {"article", "main", ".content"}) - marks]
     for name, kinds in (("in furniture", _FURNITURE), ("in a header", _HEADERS), ("heading", _HEADINGS)):
         if not marks.isdisjoint(kinds):
             names.append(name)

@@ -29,7 +29,9 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     return slices(raw_bytes(texts)[1], block_bytes, _BLOCK_ROWS)
 
 
-def map_texts(load: Callable[[], Kernel], result_type: str, name: str = "text", block_bytes: int = BLOCK_BYTES) -> Column:
+def map_texts(
+    load: Callable[[], Kernel], result_type: str, name: str = "text", block_bytes: int = BLOCK_BYTES
+) -> Column:
     """A column with one result per text. Each task calls ``load`` once and gives its kernel block after block."""
 
     @F.arrow_udf(result_type)

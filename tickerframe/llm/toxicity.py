@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerframe.llm.folding import fold, folding_table
-from tickerframe.llm.texts import map_texts
+from tickerframe.llm.texts import Kernel, map_texts
 
 THRESHOLD = 0.7
 
@@ -91,10 +91,12 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     pass through; columns named like the three results are replaced. No rows give no rows.
     """
     table = folding_table()
-    found = map_texts(
-        lambda: partial(_score, lexicon=lexicon, matcher=Matcher(lexicon.weights, lexicon.exceptions, table), table=table),
-        "score double, terms array<string>",
-    )
+
+    def load() -> Kernel:
+        matcher = Matcher(lexicon.weights, lexicon.exceptions, table)
+        return partial(_score, lexicon=lexicon, matcher=matcher, table=table)
+
+    found = map_texts(load, "score double, terms array<string>")
     predicted = (F.col("score.score") >= THRESHOLD).cast("int")
     results = {"score": F.col("score.score"), "predicted": predicted, "terms": F.col("score.terms")}
     return docs.withColumn("score", found).withColumns(results)
