@@ -8,7 +8,7 @@ from tickerframe.session import build_session
 from tickerframe.settings import Settings
 
 __all__ = ["Settings", "build_session"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # The few helpers that run inside tasks travel with the task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

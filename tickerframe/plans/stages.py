@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerframe.operators import bars, charts, news, sentiment, training_tables
-from tickerframe.operators.selection import of_symbols
 from tickerframe.operators.status import first_missing, table_summary
 from tickerframe.plans.datasets import Datasets
 from tickerframe.schemas import BARS, NEWS
