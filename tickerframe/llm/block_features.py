@@ -37,6 +37,9 @@ FEATURES = (
     "outside the page's .content",
     "in the fullest element",
     "before the headline",
+    "beside the headline",
+    "away from the headline",
+    "alone in its element",
 )
 _BIT = {name: 1 << no for no, name in enumerate(FEATURES)}
 
@@ -48,8 +51,17 @@ def block_features(blocks: list[Block]) -> list[int]:
     marks = [block.element.marks - wrapping for block in blocks]
     is_plain = [own.isdisjoint(_FURNITURE) and own.isdisjoint(_HEADERS) for own in marks]
     plain_marks = frozenset().union(*(own for own, plain in zip(marks, is_plain, strict=True) if plain))
-    fullest = _fullest([block for block, plain in zip(blocks, is_plain, strict=True) if plain])
-    headline = next((no for no, own in enumerate(marks) if is_plain[no] and "h1" in own), 0)
+    held = _held_text([block for block, plain in zip(blocks, is_plain, strict=True) if plain])
+    fullest = max(held, key=held.get, default=None)
+
+    def claim_to_headline(no: int) -> tuple[bool, bool, float]:
+        parent = blocks[no].element.parent
+        return _holds(parent, fullest.opened), "h1" in marks[no], held[parent]
+
+    headings = (no for no, own in enumerate(marks) if is_plain[no] and not own.isdisjoint(["h1", "h2"]))
+    headline = max(headings, key=claim_to_headline, default=None)
+    beside_headline = None if headline is None else blocks[headline].element.parent
+    siblings = Counter(block.element.parent for block in blocks)
     inherited = {own: _ancestor_bits(own, plain_marks) for own in set(marks)}
 
     features = []
@@ -62,8 +74,11 @@ def block_features(blocks: list[Block]) -> list[int]:
             | _BIT["ends a sentence"] * (text[-1] in '.!?"”。')
             | _BIT["copyright sign"] * ("©" in text)
             | _BIT["nearest hint is content"] * (element.hints == {".content"})
-            | _BIT["in the fullest element"] * (fullest is not None and fullest.opened <= no < fullest.closed)
-            | _BIT["before the headline"] * (no < headline)
+            | _BIT["in the fullest element"] * _holds(fullest, no)
+            | _BIT["before the headline"] * (no < (headline or 0))
+            | _BIT["beside the headline"] * _holds(beside_headline, no)
+            | _BIT["away from the headline"] * (headline is not None and not _holds(beside_headline, no))
+            | _BIT["alone in its element"] * (siblings[element.parent] == 1)
         )
     return features
 
@@ -79,9 +94,13 @@ def _ancestor_bits(marks: frozenset[str], plain_marks: frozenset[str]) -> int:
     return sum(_BIT[name] for name in names)
 
 
-def _fullest(blocks: list[Block]) -> Element | None:
-    """The element whose children hold the most text outside links."""
+def _held_text(blocks: list[Block]) -> Counter[Element]:
+    """How much text outside links the children of each element hold."""
     held = Counter()
     for text, link_share, element in blocks:
         held[element.parent or element] += len(text) * (1 - link_share)
-    return max(held, key=held.get, default=None)
+    return held
+
+
+def _holds(element: Element | None, block_no: int) -> bool:
+    return element is not None and element.opened <= block_no < element.closed
