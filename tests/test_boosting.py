@@ -115,7 +115,11 @@ def test_degenerate_training_sets(spark, matrix, rows):
     forests = fit_forests(matrix.rows, {name: Fit(where, SMALL) for name, where in conditions.items()})
     assert set(read_forests(node_table(spark, forests))) == {"one row", "one class"}
     assert forests["one row"].cover.tolist() == [1] * SMALL.tree_count
-    assert forests["one class"].log_odds(values_of(rows)).min() > 10
+    # Spark ML's first tree gives a pure leaf log-odds of 2, and every later tree adds its step.
+    log_odds = 2
+    for _ in range(SMALL.tree_count - 1):
+        log_odds += 8 * SMALL.learning_rate / (1 + np.exp(log_odds))
+    np.testing.assert_allclose(forests["one class"].log_odds(values_of(rows)), log_odds)
 
 
 def test_the_default_grid_is_numbered_with_the_row_share_changing_fastest():

@@ -173,12 +173,21 @@ class Datasets:
         """Any articles with their sentiment scores."""
         return sentiment.score_sentiment(articles, self._classifier, self.settings.text_limit)
 
+    def scored_days(self, by: Sequence[str] = sentiment.DAY) -> DataFrame:
+        """Score the news and total it. Stocks too many to broadcast are picked from the totals, not from the texts."""
+        if "news" in self.stored or self._selection.few:
+            return sentiment.daily_totals(self.score(self.news), by=by)
+        articles, responses = self.landing.read("news_articles"), self.landing.read("news_responses")
+        wanted_responses = self._selection.absent_from(articles).pick(responses)
+        scored = self.score(news.all_articles(articles, wanted_responses, self.settings.time_zone))
+        return of_symbols(sentiment.daily_totals(scored, by=by), self.stocks)
+
     @cached_property
     def sentiment_totals(self) -> DataFrame:
         """Article counts and score sums per modelled stock and day."""
         if "daily_sentiment" in self.stored:
             return self._read("daily_sentiment")
-        totals = sentiment.daily_totals(self.score(self.news))
+        totals = self.scored_days()
         if not self.scoring_can_fail:
             return totals
         totals = checkpointed(totals)

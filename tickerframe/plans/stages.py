@@ -77,7 +77,7 @@ def score_articles(data: Datasets, warehouse: Warehouse) -> DataFrame:
 
 def build_daily_sentiment(data: Datasets, warehouse: Warehouse) -> DataFrame:
     """Score every article once, store the daily totals and report the days on which the classifier failed."""
-    _store(warehouse.daily_sentiment, sentiment.daily_totals(data.score(data.news), by=sentiment.DAY_AND_ORIGIN), data)
+    _store(warehouse.daily_sentiment, data.scored_days(by=sentiment.DAY_AND_ORIGIN), data)
     stored = warehouse.daily_sentiment.read()
     warehouse.write_report(UNSCORED_REPORT, sentiment.unscored_days(stored))
     return sentiment.daily_sentiment(stored).drop("failed_count", "origin")
