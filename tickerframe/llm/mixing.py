@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickerframe.llm.joins import shuffle_partitions
 from tickerframe.llm.splitting_tree import deal_blocks
 from tickerframe.llm.texts import WHITE_SPACE, text_or_empty
-from tickerframe.operators.frames import literal_rows
+from tickerframe.operators.frames import literal_rows, stack
 from tickerframe.session import materialized
 
 # Every source has a weight and a place in each node of the splitting tree. More sources than this are refused.
@@ -96,9 +96,11 @@ def mix_sources(
     dealt = deal_blocks(plan.select("source_no", "blocks"), shards, seed)
     placed = materialized(copies.join(dealt, ["source_no", "block"]))
 
+    # No two documents with words have the same offset, whatever their ids.
     identity = ["source_no", "offset", "size"]
     taken = placed.groupBy(identity).agg(F.sum("size").alias("taken"))
-    documents = streams.join(taken, identity, "left").fillna(0, "taken")
+    with_words = streams.where(F.col("size") > 0).join(taken, identity, "left")
+    documents = stack([with_words, streams.where(F.col("size") == 0)]).fillna(0, "taken")
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), *identity, "epoch"), *identity, "epoch")
     position = (F.row_number().over(shuffled) - 1).alias("position")
     return Mixture(
