@@ -127,8 +127,8 @@ class StoredTable:
         """The rows of each ``symbol`` from its ``read_from`` on, scanning only those buckets and months."""
         state = self._state()
         first = dict(starts.groupBy(_bucket(state)).agg(format_month(F.min("read_from"))).collect())
-        places = (partition.split("_") for partition in state.folders)
-        recent = [f"{bucket}_{month}" for bucket, month in places if bucket in first and month >= first[bucket]]
+        places = (partition.partition("_") for partition in state.folders)
+        recent = [f"{bucket}_{month}" for bucket, _, month in places if bucket in first and month >= first[bucket]]
         rows = self._scan(state, recent).join(starts.select("symbol", "read_from"), "symbol")
         return rows.where(F.col(self.spec.month_of) >= F.col("read_from")).drop("read_from")
 
