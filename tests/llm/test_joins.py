@@ -1,7 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_any_order
 from tickerframe.llm import joins
+from tickerframe.llm.tables import with_ids
+from tickerframe.operators import frames
 
 
 def skewed(spark):
@@ -25,3 +28,11 @@ def test_a_crowded_sieve_lets_others_through_but_loses_nothing(spark, monkeypatc
     maybe, others = ({row.doc_id for row in part.collect()} for part in joins.sieve(rows, rows.where("doc_id < 60")))
     assert maybe > set(range(60)) and others
     assert maybe.isdisjoint(others) and len(maybe | others) == 2000
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_listed_documents_are_picked_exactly_however_long_the_list(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "SIEVE_ROWS", 1)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    listed = skewed(spark).where("doc_id < 60")
+    assert in_any_order(with_ids(skewed(spark), listed)) == in_any_order(listed)

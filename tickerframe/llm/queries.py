@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from tickerframe.llm.cross_entropy import cross_entropy_difference
 from tickerframe.llm.decontamination import find_contamination
 from tickerframe.llm.exact_duplicates import exact_duplicates
-from tickerframe.llm.joins import sieve
 from tickerframe.llm.lexicon_learning import fit_lexicon
 from tickerframe.llm.mixing import mix_sources
 from tickerframe.llm.near_duplicates import near_duplicates
 from tickerframe.llm.quality import fit_quality_model, score_quality
 from tickerframe.llm.secret_scan import KNOWN_FORMS, find_secrets
-from tickerframe.llm.tables import is_held_out, read_table, training_labels
+from tickerframe.llm.tables import is_held_out, read_table, training_labels, with_ids
 from tickerframe.llm.token_files import read_token_files, write_token_files
 from tickerframe.llm.toxicity import score_toxicity
 from tickerframe.session import fresh_folder
@@ -62,7 +61,7 @@ def cross_entropy_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each document is like those labelled as good, held-out ones aside, rather than like the corpus."""
     docs = read_table(spark, sf_dir, "documents")
     good = training_labels(spark, sf_dir, "quality").where("label = 1")
-    return cross_entropy_difference(docs, sieve(docs, good)[0].join(good, "doc_id", "left_semi"))
+    return cross_entropy_difference(docs, with_ids(docs, good))
 
 
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerframe.llm.joins import sieve
 from tickerframe.llm.texts import text_or_empty
+from tickerframe.operators import frames
 from tickerframe.operators.frames import broadcast_if_small, stack
 
 
@@ -22,6 +24,14 @@ def training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is listed. A short list is broadcast; a long one sieves the texts to shuffle."""
+    listed = ids.select("doc_id")
+    if listed.count() <= frames.BROADCAST_ROWS:
+        return docs.join(F.broadcast(listed), "doc_id", "left_semi")
+    return sieve(docs, listed)[0].join(listed, "doc_id", "left_semi")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """``text`` and ``label`` of at most ``per_class`` documents of each label, picked by a hash of their ids.
 
