@@ -16,7 +16,8 @@ from tickerframe.llm import stream_vbyte
 from tickerframe.llm.token_files import read_token_files, write_token_files
 
 END_ID = 2
-FRAGMENTS = ["a", "Zo", "é", "日", "😀", "1", "'s", "'", "ll", ".", "!", "<", "|", "<|endoftext|>", "\x00", "\x1c"]
+FRAGMENTS = ["a", "Zo", "é", "Жß", "×", "日", "😀", "1", "'s", "'", "ll", ".", "!", "<", "|"]
+FRAGMENTS += ["<|endoftext|>", "\x00", "\x1c"]
 SPACES = [" ", " ", " ", "\n", "\t", "\r", "\u00a0", "\u0085", "\u2003", "\u3000"]
 
 

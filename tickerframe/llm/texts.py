@@ -29,6 +29,12 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     return slices(raw_bytes(texts)[1], block_bytes, _BLOCK_ROWS)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A Python worker outlives its task, and would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     load: Callable[[], Kernel], result_type: str, name: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> Column:
@@ -40,6 +46,7 @@ def map_texts(
         for texts in batches:
             for block in text_blocks(texts, block_bytes):
                 yield kernel(texts[block])
+        release_memory()
 
     return per_text(text_or_empty(name))
 

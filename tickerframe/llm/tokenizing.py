@@ -1,9 +1,12 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
+from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -11,34 +14,35 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tickerframe.llm.arrays import as_binary, bounds_of, ranges, raw_bytes, slices
-from tickerframe.llm.texts import text_blocks, text_or_empty
+from tickerframe.llm.texts import release_memory, text_blocks, text_or_empty
 
-# Pieces are shared within this much text, and go to the tokenizer in calls of this size.
-_SHARING_BYTES = 32 << 20
-_CALL_BYTES = 16 << 10
+# Equal pieces within this much text are encoded once.
+_SHARING_BYTES = 48 << 20
 
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
+# Latin and Cyrillic letters, perhaps after a space: the byte-level pre-tokenizer leaves such a piece whole.
+_ONE_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+\z"
+
 Encoded = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def token_bytes(spark: SparkSession, tokenizer: Tokenizer, end_id: int, id_type: np.dtype) -> Column:
     """The ids of the whole ``text`` and then ``end_id``, as the bytes of an array of ``id_type``."""
-    shared = spark.sparkContext.broadcast((tokenizer.to_str(), _token_sizes(tokenizer)))
+    definition = spark.sparkContext.broadcast(tokenizer.to_str())
+    encode = _piecewise if _is_plain_byte_level(tokenizer) else _whole
 
     @F.arrow_udf("binary")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        definition, token_sizes = shared.value
-        loaded = Tokenizer.from_str(definition)
+        loaded = Tokenizer.from_str(definition.value)
         loaded.no_truncation()
         loaded.no_padding()
         for batch in batches:
             for part in slices(raw_bytes(batch)[1], _SHARING_BYTES, len(batch)):
-                texts = batch[part]
-                blocks = _whole(loaded, texts) if token_sizes is None else _piecewise(loaded, token_sizes, texts)
-                for ids, bounds in blocks:
+                for ids, bounds in encode(loaded, batch[part]):
                     yield as_binary(np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds)))
+                release_memory()
 
     return tokenize(text_or_empty())
 
@@ -51,27 +55,20 @@ def _whole(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
         yield lists.values.to_numpy(), lists.offsets.to_numpy()
 
 
-def _piecewise(tokenizer: Tokenizer, token_sizes: np.ndarray, texts: pa.Array) -> Encoded:
-    """The same as ``_whole``, several times faster: texts are cut into words, and each word is encoded once."""
+def _piecewise(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
+    """The same as ``_whole``, many times faster: texts are cut into words, and each word is encoded once."""
     added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
     blocks = [_pieces(texts[block], added) for block in text_blocks(texts)]
-    numbered = pa.chunked_array([pieces for pieces, _ in blocks]).dictionary_encode().combine_chunks()
-    distinct, numbers = numbered.dictionary.cast(pa.string()), numbered.indices.to_numpy()
-
-    byte_bounds = raw_bytes(distinct)[1]
-    calls = (distinct[call].to_pylist() for call in slices(byte_bounds, _CALL_BYTES, len(distinct)))
-    encodings = (tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False) for call in calls)
-    ids = np.concatenate([np.empty(0, np.int32), *(np.array(encoding.ids, np.int32) for encoding in encodings)])
-    id_bounds = np.searchsorted(bounds_of(token_sizes[ids]), byte_bounds)
-    id_counts = np.diff(id_bounds)
+    distinct = pa.concat_arrays([pieces.dictionary for pieces, _ in blocks]).dictionary_encode()
+    ids, id_bounds = _encode_pieces(tokenizer, distinct.dictionary.cast(pa.string()))
 
-    for pieces, text_bounds in blocks:
-        own, numbers = numbers[: len(pieces)], numbers[len(pieces) :]
-        counts = id_counts[own]
-        yield ids[ranges(id_bounds[own], counts)], bounds_of(counts)[text_bounds]
+    places = np.split(distinct.indices.to_numpy(), np.cumsum([len(pieces.dictionary) for pieces, _ in blocks])[:-1])
+    for (pieces, text_bounds), place in zip(blocks, places, strict=True):
+        starts, ends = (id_bounds[at].take(pieces.indices.to_numpy()) for at in (place, place + 1))
+        yield ids.take(ranges(starts, ends - starts)), bounds_of(ends - starts)[text_bounds]
 
 
-def _pieces(texts: pa.Array, added_tokens: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+def _pieces(texts: pa.Array, added_tokens: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts where the byte-level pre-tokenizer is sure to cut; also returns each text's first piece.
 
     That is before a space that no white space follows, and after an ASCII letter that other ASCII follows.
@@ -89,26 +86,44 @@ def _pieces(texts: pa.Array, added_tokens: list[bytes]) -> tuple[pa.Array, np.nd
     is_cut[:-2] |= (data[:-1] == ord(" ")) & opens[1:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    return as_binary(data, cuts), np.searchsorted(cuts, bounds)
-
-
-def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
-    """The bytes of text that each id stands for, if this is a plain byte-level BPE, whose texts may be cut."""
-    splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
-    added = tokenizer.get_added_tokens_decoder().values()
-    is_plain = (
+    return as_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+def _encode_pieces(tokenizer: Tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all pieces and their bounds. A single word skips the pre-tokenizer, which costs the most."""
+    tokenize_word, symbols = tokenizer.model.tokenize, _byte_symbols()
+    ids, id_bounds = array("i"), array("q", [0])
+    for part in slices(raw_bytes(pieces)[1], 1 << 18, len(pieces)):
+        data, bounds = raw_bytes(pieces[part])
+        spelled = symbols.take(data).tobytes().decode("utf-32-le")
+        are_words = pc.match_substring_regex(pieces[part], _ONE_WORD).to_pylist()
+        for (start, end), is_word in zip(pairwise(bounds.tolist()), are_words, strict=True):
+            if is_word:
+                ids.fromlist([token.id for token in tokenize_word(spelled[start:end])])
+            else:
+                ids.fromlist(tokenizer.encode(str(data.data[start:end], "utf-8"), add_special_tokens=False).ids)
+            id_bounds.append(len(ids))
+    return np.asarray(ids), np.asarray(id_bounds)
+
+
+def _byte_symbols() -> np.ndarray:
+    """The code point that stands for each byte: its own if that is printable, else the next one from 256 on."""
+    alphabet = np.sort([ord(symbol) for symbol in ByteLevel.alphabet()])
+    symbols = np.arange(256, dtype="<u4")
+    symbols[~np.isin(symbols, alphabet)] = alphabet[alphabet > 255]
+    return symbols
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether a text gets the same ids when it is cut as ``_pieces`` does."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and isinstance(model, BPE)
-        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
-        and vocabulary.keys() >= set(ByteLevel.alphabet())
-        and all(token.content.isascii() and " " not in token.content for token in added)
+        and isinstance(tokenizer.model, BPE)
+        and not tokenizer.model.dropout
+        and all(token.content.isascii() and " " not in token.content and not token.content.isalpha() for token in added)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
-    if not is_plain:
-        return None
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-    return sizes
