@@ -55,8 +55,9 @@ def block_features(blocks: list[Block]) -> list[int]:
     fullest = max(held, key=held.get, default=None)
 
     def claim_to_headline(no: int) -> tuple[bool, bool, float]:
-        parent = blocks[no].element.parent
-        return _holds(parent, fullest.opened), "h1" in marks[no], held[parent]
+        """A site's name has no text beside it, and the heading of a box is of a lower level."""
+        beside = held[blocks[no].element.parent]
+        return beside > len(blocks[no].text), "h1" in marks[no], beside
 
     headings = (no for no, own in enumerate(marks) if is_plain[no] and not own.isdisjoint(["h1", "h2"]))
     headline = max(headings, key=claim_to_headline, default=None)
@@ -66,13 +67,15 @@ def block_features(blocks: list[Block]) -> list[int]:
 
     features = []
     for no, (text, link_share, element) in enumerate(blocks):
-        features.append(
-            inherited[marks[no]]
-            | _BIT["words 0"] << bisect_right(_WORD_STEPS, text.count(" ") + 1)
+        of_text = (
+            _BIT["words 0"] << bisect_right(_WORD_STEPS, text.count(" ") + 1)
             | _BIT["links 0"] << bisect_right(_LINK_STEPS, link_share)
-            | _BIT["same parent as the last block"] * (no > 0 and blocks[no - 1].element.parent is element.parent)
             | _BIT["ends a sentence"] * (text[-1] in '.!?"”。')
             | _BIT["copyright sign"] * ("©" in text)
+        )
+        continues = no > 0 and is_plain[no - 1] and blocks[no - 1].element.parent is element.parent
+        of_place = (
+            _BIT["same parent as the last block"] * continues
             | _BIT["nearest hint is content"] * (element.hints == {".content"})
             | _BIT["in the fullest element"] * _holds(fullest, no)
             | _BIT["before the headline"] * (no < (headline or 0))
@@ -80,6 +83,8 @@ def block_features(blocks: list[Block]) -> list[int]:
             | _BIT["away from the headline"] * (headline is not None and not _holds(beside_headline, no))
             | _BIT["alone in its element"] * (siblings[element.parent] == 1)
         )
+        # An advert is no likelier to be main text for lying in the middle of the article.
+        features.append(inherited[marks[no]] | of_text | of_place * is_plain[no])
     return features
 
 
@@ -89,7 +94,7 @@ def _ancestor_bits(marks: frozenset[str], plain_marks: frozenset[str]) -> int:
     for name, kinds in (("in furniture", _FURNITURE), ("in a header", _HEADERS), ("heading", _HEADINGS)):
         if not marks.isdisjoint(kinds):
             names.append(name)
-    if "heading" in names and "article" in marks:
+    if "heading" in names and "article" in marks and "in furniture" not in names:
         names.append("heading of an article")
     return sum(_BIT[name] for name in names)
 
