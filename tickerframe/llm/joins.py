@@ -45,6 +45,15 @@ def with_groups(rows: DataFrame, keys: Sequence[str], least_size: int = 1, order
     return salted.join(groups, [*keys, "salt"]).drop("salt")
 
 
+def repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs more than once, with its ``count``; for tables in which most keys are unique.
+
+    Salting would double the work on all those keys. The counts are stored instead, so that the join has two plain
+    shuffles, of which adaptive execution can split a hot key's partition.
+    """
+    return rows.join(materialized(rows.groupBy(key).count().where(F.col("count") > 1)), key)
+
+
 def sieve(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split documents where they lie into those whose ``doc_id`` may be in ``ids`` and those whose is not.
 

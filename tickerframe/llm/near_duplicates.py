@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.llm.arrays import as_binary, as_lists, run_sums, scramble
 from tickerframe.llm.components import connected_components, renamed
-from tickerframe.llm.joins import salted_join, sieve, with_groups
+from tickerframe.llm.joins import repeated, salted_join, sieve, with_groups
 from tickerframe.llm.prefix_filter import possible_links
 from tickerframe.llm.sketches import band_hashes, shingle_sets, similarity_sketches
 from tickerframe.llm.texts import map_texts
@@ -48,7 +48,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     copies = with_groups(sketched.where(can_link).select("doc_id", "fingerprint"), ["fingerprint"], least_size=2)
     copies = materialized(copies.where(F.col("doc_id") != F.col("leader")))
-    members = materialized(_bucket_members(sketched.where(can_link).join(copies, ["doc_id", "fingerprint"], "left_anti")))
+    originals = sketched.where(can_link).join(copies, ["doc_id", "fingerprint"], "left_anti")
+    members = materialized(_bucket_members(originals))
 
     shingles = map_texts(lambda: partial(_shingle_lists, width=width), "array<long>").alias("shingles")
     sets = materialized(sieve(texts, members)[0].select("doc_id", shingles))
@@ -93,9 +94,8 @@ def _bucket_members(sketched: DataFrame) -> DataFrame:
     The centre is the member that meets the most others over all its bands, and so is closest to what they copy.
     """
     banded = sketched.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
     company = F.sum("count").over(Window.partitionBy("doc_id"))
-    members = materialized(banded.join(shared, "bucket").select("bucket", "doc_id", (-company).alias("remoteness")))
+    members = materialized(repeated(banded, "bucket").select("bucket", "doc_id", (-company).alias("remoteness")))
     centred = with_groups(members, ["bucket"], order=F.struct("remoteness", "doc_id"))
     return centred.select("bucket", "doc_id", F.col("leader.doc_id").alias("centre"))
 
@@ -112,9 +112,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _unsettled_sets(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets of the documents that share a bucket with one to which they are neither joined nor compared."""
     outer = members.where(F.col("doc_id") != F.col("centre")).withColumn("component", F.col("doc_id"))
-    outer = renamed(outer, "component", components)
+    outer = materialized(renamed(outer, "component", components))
     divided = outer.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("divided")).where("divided")
-    unsettled = outer.join(divided, "bucket", "left_semi").select("doc_id", "component").distinct()
+    unsettled = salted_join(outer, divided, ["bucket"], spread_by="doc_id").select("doc_id", "component").distinct()
     return sets.join(unsettled, "doc_id").distinct().withColumn("fingerprint", F.hash("shingles"))
 
 
@@ -127,9 +127,9 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
 def _sketch(texts: pa.Array, width: int, bands: int) -> pa.Array:
     shingles, bounds = shingle_sets(texts, width)
     fingerprints = np.column_stack([run_sums(shingles, bounds), run_sums(scramble(shingles), bounds)])
-    buckets = band_hashes(similarity_sketches(shingles, bounds, bands * BAND_SIZE), BAND_SIZE)
+    buckets = band_hashes(similarity_sketches(shingles, bounds, bands * BAND_SIZE), BAND_SIZE).view(np.int64)
     steps = np.arange(len(bounds))
-    columns = np.diff(bounds), as_binary(fingerprints, 2 * steps), as_lists(buckets.view(np.int64).ravel(), bands * steps)
+    columns = np.diff(bounds), as_binary(fingerprints, 2 * steps), as_lists(buckets.ravel(), bands * steps)
     return pa.StructArray.from_arrays(columns, ["n_shingles", "fingerprint", "buckets"])
 
 

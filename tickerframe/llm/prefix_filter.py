@@ -8,6 +8,7 @@ own thus never meet, however many they are.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerframe.llm.joins import repeated
 from tickerframe.session import materialized
 
 
@@ -25,8 +26,8 @@ def possible_links(sets: DataFrame, percent: int) -> DataFrame:
 
     # Of two similar sets the smaller, called a, reaches at least its own size.
     can_be_smaller = F.col("reach") >= F.col("size")
-    apart = F.col("a.component") != F.col("b.component")
-    meetings = side(offers.where(can_be_smaller), "a").join(side(entries, "b"), "shingle").where(apart & _within_reach())
+    can_join = (F.col("a.component") != F.col("b.component")) & _within_reach()
+    meetings = side(offers.where(can_be_smaller), "a").join(side(entries, "b"), "shingle").where(can_join)
     members = side(entries.where(can_be_smaller), "a").withColumn("component", F.col("a.component"))
     pairs = meetings.select("shingle", "a.component", "b").join(members, ["shingle", "component"])
     is_smaller = F.struct("a.size", "a.doc_id") < F.struct("b.size", "b.doc_id")
@@ -45,9 +46,8 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     shingles = sets.select(
         "doc_id", "fingerprint", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
-    shared = shingles.groupBy("shingle").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("doc_id", "fingerprint").orderBy(F.desc("count"), "shingle")
-    placed = shingles.join(shared, "shingle").withColumn("remaining", F.row_number().over(commonest_first))
+    placed = repeated(shingles, "shingle").withColumn("remaining", F.row_number().over(commonest_first))
     reach = F.expr(f"remaining * {100 + percent}L DIV {percent} - size").alias("reach")
     entries = placed.select("shingle", "doc_id", "component", "size", reach)
     return entries.where(100 * F.col("reach") >= percent * F.col("size").cast("long"))
