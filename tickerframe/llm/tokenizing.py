@@ -2,6 +2,7 @@
 
 from array import array
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -13,11 +14,12 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tickerframe.llm.arrays import as_binary, bounds_of, ranges, raw_bytes, slices
+from tickerframe.llm.arrays import as_binary, raw_bytes, slices
 from tickerframe.llm.texts import release_memory, text_blocks, text_or_empty
 
-# Equal pieces within this much text are encoded once.
-_SHARING_BYTES = 48 << 20
+# How much text is encoded at a time, and how many bytes of distinct words a worker remembers the ids of.
+_PART_BYTES = 20 << 20
+_REMEMBERED_BYTES = 12 << 20
 
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -30,17 +32,21 @@ Encoded = Iterator[tuple[np.ndarray, np.ndarray]]
 
 def token_bytes(spark: SparkSession, tokenizer: Tokenizer, end_id: int, id_type: np.dtype) -> Column:
     """The ids of the whole ``text`` and then ``end_id``, as the bytes of an array of ``id_type``."""
-    definition = spark.sparkContext.broadcast(tokenizer.to_str())
-    encode = _piecewise if _is_plain_byte_level(tokenizer) else _whole
+    shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
+    may_cut = _is_plain_byte_level(tokenizer)
 
     @F.arrow_udf("binary")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        loaded = Tokenizer.from_str(definition.value)
-        loaded.no_truncation()
-        loaded.no_padding()
+        # A worker keeps a broadcast from task to task of a job, and with it the encoder and its remembered words.
+        kept = shared.value
+        if "encode" not in kept:
+            loaded = Tokenizer.from_str(kept["definition"])
+            loaded.no_truncation()
+            loaded.no_padding()
+            kept["encode"] = _PieceEncoder(loaded) if may_cut else partial(_whole, loaded)
         for batch in batches:
-            for part in slices(raw_bytes(batch)[1], _SHARING_BYTES, len(batch)):
-                for ids, bounds in encode(loaded, batch[part]):
+            for part in slices(raw_bytes(batch)[1], _PART_BYTES, len(batch)):
+                for ids, bounds in kept["encode"](batch[part]):
                     yield as_binary(np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds)))
                 release_memory()
 
@@ -55,17 +61,29 @@ def _whole(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
         yield lists.values.to_numpy(), lists.offsets.to_numpy()
 
 
-def _piecewise(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
-    """The same as ``_whole``, many times faster: texts are cut into words, and each word is encoded once."""
-    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-    blocks = [_pieces(texts[block], added) for block in text_blocks(texts)]
-    distinct = pa.concat_arrays([pieces.dictionary for pieces, _ in blocks]).dictionary_encode()
-    ids, id_bounds = _encode_pieces(tokenizer, distinct.dictionary.cast(pa.string()))
-
-    places = np.split(distinct.indices.to_numpy(), np.cumsum([len(pieces.dictionary) for pieces, _ in blocks])[:-1])
-    for (pieces, text_bounds), place in zip(blocks, places, strict=True):
-        starts, ends = (id_bounds[at].take(pieces.indices.to_numpy()) for at in (place, place + 1))
-        yield ids.take(ranges(starts, ends - starts)), bounds_of(ends - starts)[text_bounds]
+class _PieceEncoder:
+    """The same as ``_whole``, many times faster: texts are cut into words, and a word is encoded only once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        self._remembered = pa.array([], pa.binary()), np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def __call__(self, texts: pa.Array) -> Encoded:
+        blocks = [_pieces(texts[block], self._added) for block in text_blocks(texts)]
+        known, ids, id_bounds = self._remembered
+        word_lists = [known, *(pieces.dictionary for pieces, _ in blocks)]
+        distinct = pa.concat_arrays(word_lists).dictionary_encode()
+        new_ids, new_bounds = _encode_pieces(self._tokenizer, distinct.dictionary[len(known) :].cast(pa.string()))
+        ids, id_bounds = np.concatenate([ids, new_ids]), np.concatenate([id_bounds, len(ids) + new_bounds[1:]])
+        if distinct.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = distinct.dictionary, ids, id_bounds
+
+        _, *places, _ = np.split(distinct.indices.to_numpy(), np.cumsum(list(map(len, word_lists))))
+        by_word = as_binary(ids, id_bounds)
+        for (pieces, text_bounds), place in zip(blocks, places, strict=True):
+            data, byte_bounds = raw_bytes(by_word.take(place).take(pieces.indices))
+            yield data.view(ids.dtype), byte_bounds[text_bounds] // ids.itemsize
 
 
 def _pieces(texts: pa.Array, added_tokens: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
