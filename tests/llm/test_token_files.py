@@ -13,7 +13,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, with_clashing_columns
 from tickerframe.llm import stream_vbyte
+from tickerframe.llm.mixing import mix_sources, mixed_documents
 from tickerframe.llm.token_files import read_token_files, write_token_files
+from tickerframe.operators.frames import literal_rows
 
 END_ID = 2
 FRAGMENTS = ["a", "Zo", "é", "Жß", "×", "日", "😀", "1", "'s", "'", "ll", ".", "!", "<", "|"]
@@ -67,6 +69,17 @@ def test_the_files_hold_the_ids_of_the_tokenizer_in_order(spark, tmp_path, name)
     assert ranked[: len(counts)] == sorted(counts, key=lambda token: (-counts[token], token))
 
 
+def test_a_mix_can_be_written_in_its_shuffled_order(spark, tmp_path):
+    rows = [(no, prose(no, 9), "web" if no % 10 else "books") for no in range(200)]
+    docs = with_clashing_columns(literal_rows(spark, rows, "doc_id long, text string, source string"))
+    mixture = mix_sources(docs, {"web": 1, "books": 1}, shards=3)
+    mix = mixed_documents(docs, mixture, order_column="position")
+    write_token_files(mix, str(tmp_path), tokenizer_file(), END_ID, order_by="position")
+    written = [row.doc_id for row in read_token_files(spark, str(tmp_path)).orderBy("start").collect()]
+    assert written == [row.doc_id for row in mixture.placements.orderBy("shard", "position").collect()]
+    assert written != sorted(written) and written.count(0) == 3
+
+
 def test_no_documents_give_an_empty_folder(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(), END_ID)
     assert read_token_files(spark, str(tmp_path)).collect() == []

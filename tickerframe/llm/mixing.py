@@ -109,12 +109,19 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The rows of ``docs``, with their columns as they are, once per placement and in order within each shard."""
+def mixed_documents(docs: DataFrame, mixture: Mixture, order_column: str | None = None) -> DataFrame:
+    """The rows of ``docs``, with their columns as they are, once per placement and in order within each shard.
+
+    ``order_column`` names a column to add, or to replace, whose values ascend through the whole mix. With it a later
+    step, such as ``write_token_files``, can keep the shuffled order.
+    """
     keyed = docs.select(F.struct("doc_id", _content().alias("content")).alias("key"), F.struct("*").alias("doc"))
     places = mixture.placements.select(F.struct("doc_id", "content").alias("key"), "shard", "position")
     one_each = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
-    return one_each.join(places, "key").repartition("shard").sortWithinPartitions("shard", "position").select("doc.*")
+    mixed = one_each.join(places, "key").repartition("shard").sortWithinPartitions("shard", "position")
+    if order_column:
+        mixed = mixed.withColumn("doc", F.col("doc").withField(order_column, F.expr("shiftleft(shard, 32) + position")))
+    return mixed.select("doc.*")
 
 
 def source_targets(sources: Sequence[tuple[int, float]], budget_share: float, most_epochs: int) -> list[Fraction]:

@@ -4,7 +4,7 @@ A token folder holds two Parquet tables, which Spark commits whole on any file s
 
 * ``ranks``: ``rank``, ``token_id`` and ``count`` of every id, the most frequent first and ties by id.
 * ``shards``: ``doc_id``, ``start``, ``n_tokens`` and the ``control`` and ``data`` bytes of the document's ranks.
-  Documents ascend by id within each file and from file to file, and ``start`` counts the tokens before them.
+  Documents are in order within each file and from file to file, and ``start`` counts the tokens before them.
 """
 
 import math
@@ -27,15 +27,20 @@ _BLOCK_TOKENS = 1 << 17
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    shard_tokens: int = SHARD_TOKENS,
+    order_by: str = "doc_id",
 ) -> None:
     """Encode every text, append ``end_id`` to it and write a new token folder at ``path``.
 
-    Texts are tokenized once and their ids are shuffled once, already coded, into ranges of ``doc_id`` with
-    at most about ``shard_tokens`` tokens each. No special tokens are added, and nothing is truncated.
+    Texts are tokenized once and their ids are shuffled once, already coded, into ranges of the integer column
+    ``order_by`` with at most about ``shard_tokens`` tokens each. No special tokens are added, and nothing is truncated.
 
-    A null or empty text is the end id alone. Every row is written, also a repeated one; rows that share an id are
-    ordered by their bytes, and null ids come first. Other columns are ignored; no rows give a folder without any.
+    A null or empty text is the end id alone. Every row is written, also a repeated one; ties are ordered by id and
+    then by their bytes, and nulls come first. Other columns are ignored; no rows give a folder without any.
     """
     spark = docs.sparkSession
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -43,7 +48,8 @@ def write_token_files(
     id_type = np.min_scalar_type(id_count - 1)
 
     scratch = fresh_folder(spark, "token-ids")
-    tokenized = docs.select(F.col("doc_id").cast("long"), token_bytes(spark, tokenizer, end_id, id_type).alias("ids"))
+    keys = F.col(order_by).cast("long").alias("place"), F.col("doc_id").cast("long")
+    tokenized = docs.select(*keys, token_bytes(spark, tokenizer, end_id, id_type).alias("ids"))
     tokenized = tokenized.withColumn("n_tokens", F.expr(f"length(ids) DIV {id_type.itemsize}"))
     tokenized.write.parquet(scratch, compression="zstd")
     tokenized = spark.read.schema(tokenized.schema).parquet(scratch)
@@ -57,9 +63,9 @@ def write_token_files(
     sizes = dict(sharded.groupBy("shard").sum("n_tokens").collect())
     shard_starts = bounds_of(np.array([sizes.get(shard, 0) for shard in range(len(splitters) + 1)]))
     rows = sharded.withColumns({"shard_start": _by_range(splitters, shard_starts), "coded": coded})
-    rows = rows.select("shard", "shard_start", "doc_id", "n_tokens", "coded.*")
+    rows = rows.select("shard", "shard_start", "place", "doc_id", "n_tokens", "coded.*")
 
-    in_order = Window.partitionBy("shard").orderBy("doc_id", "data", "control")
+    in_order = Window.partitionBy("shard").orderBy("place", "doc_id", "data", "control")
     so_far = F.sum("n_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     start = (F.col("shard_start") + so_far - F.col("n_tokens")).alias("start")
     shards = rows.repartitionById(len(splitters) + 1, "shard").select("doc_id", start, "n_tokens", "control", "data")
@@ -121,19 +127,19 @@ def _coded(rank_of_id: np.ndarray, id_type: np.dtype) -> Column:
 
 
 def _splitters(tokenized: DataFrame, shard_tokens: int) -> np.ndarray:
-    """The last id of every shard but the final one. They are fixed here, so a task that is repeated agrees."""
+    """The last place of every shard but the final one. They are fixed here, so a task that is repeated agrees."""
     tokens = tokenized.agg(F.sum("n_tokens")).first()[0] or 0
     shards = max(2, shuffle_partitions(tokenized.sparkSession), math.ceil(tokens / shard_tokens))
     shares = F.expr(f"array({', '.join(f'{no / shards}D' for no in range(1, shards))})")
-    quantiles = tokenized.agg(F.percentile_approx("doc_id", shares, 10 * shards)).first()[0]
+    quantiles = tokenized.agg(F.percentile_approx("place", shares, 10 * shards)).first()[0]
     return np.unique(np.array(quantiles or [], np.int64))
 
 
 def _by_range(splitters: np.ndarray, values: np.ndarray) -> Column:
-    """Of ``values``, the one for the range in which ``doc_id`` lies."""
+    """Of ``values``, the one for the range in which ``place`` lies."""
 
     @F.arrow_udf("long")
-    def look_up(doc_ids: pa.Array) -> pa.Array:
-        return pa.array(values[np.searchsorted(splitters, doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy())])
+    def look_up(places: pa.Array) -> pa.Array:
+        return pa.array(values[np.searchsorted(splitters, places.fill_null(np.iinfo(np.int64).min).to_numpy())])
 
-    return look_up("doc_id")
+    return look_up("place")
