@@ -3,11 +3,13 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, in_any_order, odd_rows, with_clashing_columns, words
+from tests.llm.corpus import documents, in_any_order, odd_rows, prose, with_clashing_columns, words
 from tickerframe.llm import decontamination
 from tickerframe.llm.decontamination import find_contamination, remove_contaminated
-from tickerframe.llm.suffix_arrays import GAP, suffix_array
+from tickerframe.llm.suffix_arrays import GAP, match_lengths, suffix_array
 from tickerframe.operators.frames import literal_rows
 
 ITEM = words(1, 40)
@@ -96,3 +98,25 @@ def test_suffixes_are_in_order():
     up_to_gap = [text[at:].tolist()[: text[at:].tolist().index(GAP)] for at in suffixes]
     assert sorted(suffixes) == np.flatnonzero(text != GAP).tolist()
     assert up_to_gap == sorted(up_to_gap)
+
+
+@given(*[st.lists(st.sampled_from([0, 0, 0, 1, 1, GAP]), max_size=30)] * 2)
+@settings(database=None, deadline=None, max_examples=300)
+def test_match_lengths_equal_those_of_trying_every_start(text, patterns):
+    def common(left, right):
+        return next(no for no, (one, other) in enumerate(zip(left, right)) if one != other or one == GAP)
+
+    text, patterns = [*text, GAP], [*patterns, GAP]
+    wanted = [max(common(text[at:], patterns[start:]) for start in range(len(patterns))) for at in range(len(text))]
+    assert match_lengths(np.array(text), np.array(patterns)).tolist() == wanted
+
+
+@pytest.mark.parametrize("pass_bytes", [decontamination.PASS_BYTES, 400_000])
+def test_very_long_and_repetitive_items_are_matched_whole(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(decontamination, "PASS_BYTES", pass_bytes)
+    items = [("book", prose(1, 100_000)), ("laughter", "ha " * 50_000)]
+    docs = documents(spark, [(1, f"Chapter one. {items[0][1]}"), (2, "ha " * 100_000)])
+    benchmark = literal_rows(spark, items, "item_id string, text string")
+    book, laughter = sorted(find_contamination(docs, benchmark).collect())
+    assert (book.matches, book.item_ids) == ([(2, 100_002)], ["book"])
+    assert (laughter.longest_match, laughter.n_hit, len(laughter.matches)) == (50_000, 100_000, 50_001)

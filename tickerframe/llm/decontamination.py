@@ -2,6 +2,7 @@
 
 import math
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerframe.llm.arrays import as_lists, owners, ranges
-from tickerframe.llm.suffix_arrays import GAP, growing_matches, suffix_array
+from tickerframe.llm.suffix_arrays import GAP, growing_matches, match_lengths, suffix_array
 from tickerframe.llm.texts import BY_PUNCTUATION, Words, map_texts, text_or_empty
 from tickerframe.session import materialized
 
@@ -21,7 +22,8 @@ CONTAMINATED_PERCENT = 5
 PASS_BYTES = 8 << 20
 _SHARD_BYTES = 4 << 20
 
-_FINDINGS = "struct<n_words long, matches array<struct<start long, end long>>, item_ids array<string>>"
+_MATCHES = "array<struct<start long, end long>>"
+_FINDINGS = f"struct<n_words long, matches {_MATCHES}, item_ids array<string>>"
 
 
 def find_contamination(
@@ -31,7 +33,8 @@ def find_contamination(
 
     Words end at ASCII characters other than letters and digits, and A-Z is lower-cased. Each task cuts its
     documents into shards, builds a suffix array of each and searches it for every suffix of every item. A match
-    counts from ``window`` words on; a shorter item must occur whole. The corpus is never shuffled.
+    counts from ``window`` words on, and is then followed to its end; a shorter item must occur whole. The corpus is
+    never shuffled, and the work is nearly linear even where very long or repetitive items are copied whole.
 
     Returns one row per input row:
 
@@ -93,19 +96,19 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
 def _with_more_findings(searched: DataFrame, more: Column) -> DataFrame:
     merged = F.struct(
         "found.n_words",
-        F.array_sort(F.array_union("found.matches", "more.matches")).alias("matches"),
+        F.arrow_udf(_merged_matches, _MATCHES)(F.concat("found.matches", "more.matches")).alias("matches"),
         F.concat("found.item_ids", "more.item_ids").alias("item_ids"),
     )
+    return materialized(searched).withColumn("more", more).select("doc", merged.alias("found"))
 
-    def is_outermost(match: Column) -> Column:
-        return ~F.exists("found.matches", lambda other: (other != match) & _contains(other, match))
 
-    searched = materialized(searched).withColumn("more", more).select("doc", merged.alias("found"))
-    return searched.withColumn("found", F.col("found").withField("matches", F.filter("found.matches", is_outermost)))
-
-
-def _contains(outer: Column, inner: Column) -> Column:
-    return (outer.start <= inner.start) & (inner.end <= outer.end)
+def _merged_matches(matches: pa.Array) -> pa.Array:
+    """Each list without the matches inside another. No text has 2^32 words, so lists that far apart never touch."""
+    doc_starts = np.arange(len(matches) + 1) << 32
+    origins = np.repeat(doc_starts[:-1], matches.value_lengths().to_numpy())
+    starts, ends = (origins + column.to_numpy() for column in matches.flatten().flatten())
+    order = np.lexsort((-ends, starts))
+    return _outermost_matches(starts[order], ends[order], doc_starts)
 
 
 def _findings(items: DataFrame, window: int) -> Column:
@@ -117,6 +120,7 @@ def _findings(items: DataFrame, window: int) -> Column:
         "vocabulary": numbered.dictionary,
         "patterns": np.insert(numbered.indices.to_numpy(), words.bounds[1:], GAP),
         "item_at": owners(words.counts + 1).astype(np.int32),
+        "window": window,
         "least_lengths": np.minimum(words.counts, window),
         "item_ids": table["item_id"].combine_chunks(),
     }
@@ -129,6 +133,7 @@ def _search_shard(
     vocabulary: pa.Array,
     patterns: np.ndarray,
     item_at: np.ndarray,
+    window: int,
     least_lengths: np.ndarray,
     item_ids: pa.Array,
 ) -> pa.Array:
@@ -139,21 +144,41 @@ def _search_shard(
 
     longest = np.zeros(len(words), np.int64)
     doc_items = [np.empty((0, 2), np.int64)]
-    for length, starts, lows, highs in growing_matches(words, suffixes, patterns):
-        items = item_at[starts]
-        counts, begins_to_count = least_lengths[items] <= length, least_lengths[items] == length
+    for length, starts, lows, highs in islice(growing_matches(words, suffixes, patterns), window):
+        counts = least_lengths[item_at[starts]] == length
+        if not counts.any():
+            continue
         firsts, of_first = np.unique(lows[counts], return_index=True)
-        longest[suffixes[ranges(firsts, highs[counts][of_first] - firsts)]] = length
-        if begins_to_count.any():
-            windows = np.column_stack([lows, highs, items])[begins_to_count]
-            doc_items.append(_docs_and_items(np.unique(windows, axis=0), suffixes, doc_starts))
+        hits = suffixes[ranges(firsts, highs[counts][of_first] - firsts)]
+        longest[hits] = length if length < window else _full_lengths(words, hits, patterns, starts, window)
+        windows = np.column_stack([lows, highs, item_at[starts]])[counts]
+        doc_items.append(_docs_and_items(np.unique(windows, axis=0), suffixes, doc_starts))
 
     docs, items = np.unique(np.concatenate(doc_items), axis=0).T
     listed = as_lists(item_ids.take(items), np.searchsorted(docs, np.arange(len(doc_starts))))
-    columns = [pa.array(split.counts), _outermost_matches(longest, doc_starts), listed]
+    hits = np.flatnonzero(longest)
+    columns = [pa.array(split.counts), _outermost_matches(hits, hits + longest[hits], doc_starts), listed]
     return pa.StructArray.from_arrays(columns, ["n_words", "matches", "item_ids"])
 
 
+def _full_lengths(
+    words: np.ndarray, hits: np.ndarray, patterns: np.ndarray, starts: np.ndarray, window: int
+) -> np.ndarray:
+    """The longest match from each of ``hits``, the places where the patterns' windows from ``starts`` occur.
+
+    A longer match consists of such windows, so only the words inside them are looked at again.
+    """
+
+    def stretches(text: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        opened, closed = (np.bincount(places, minlength=len(text)) for places in (begins, begins + window))
+        is_inside = np.cumsum(opened - closed) > 0
+        positions = np.flatnonzero(is_inside | np.roll(is_inside, 1))
+        return positions, np.where(is_inside[positions], text[positions], GAP)
+
+    positions, hit_words = stretches(words, hits)
+    return match_lengths(hit_words, stretches(patterns, starts)[1])[np.searchsorted(positions, hits)]
+
+
 def _docs_and_items(windows: np.ndarray, suffixes: np.ndarray, doc_starts: np.ndarray) -> np.ndarray:
     """Pairs of a document and an item, from the range of suffixes and the item of each window that occurs.
 
@@ -169,10 +194,8 @@ def _docs_and_items(windows: np.ndarray, suffixes: np.ndarray, doc_starts: np.nd
     return np.column_stack(np.divmod(np.unique(pairs), len(doc_starts))[::-1])
 
 
-def _outermost_matches(longest: np.ndarray, doc_starts: np.ndarray) -> pa.Array:
-    """Each document's matches that lie inside no other, from the longest match that begins at each word."""
-    starts = np.flatnonzero(longest)
-    ends = starts + longest[starts]
+def _outermost_matches(starts: np.ndarray, ends: np.ndarray, doc_starts: np.ndarray) -> pa.Array:
+    """Each document's matches that lie inside no other, from matches in order of start and then longest first."""
     reaches_further = np.diff(np.maximum.accumulate(ends), prepend=0) > 0
     starts, ends = starts[reaches_further], ends[reaches_further]
     bounds = np.searchsorted(starts, doc_starts)

@@ -50,6 +50,31 @@ def growing_matches(
         yield length, starts, lows, highs
 
 
+def match_lengths(words: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """For each position of ``words``, the most words from there on that also follow each other in ``patterns``.
+
+    Both end in a gap. With the suffixes of both in one order, the best match of a suffix is the nearest suffix of
+    the patterns on one side or the other. So long or repetitive matches cost no more than sorting them.
+    """
+    joined = np.concatenate([words, patterns])
+    suffixes = suffix_array(joined)
+    is_pattern = suffixes >= len(words)
+    in_order = np.pad(suffixes[is_pattern], 1, constant_values=len(joined) - 1)
+    patterns_below = np.zeros(len(words), np.int64)
+    patterns_below[suffixes[~is_pattern]] = np.cumsum(is_pattern)[~is_pattern]
+    return np.maximum(*(_common_lengths(joined, in_order[patterns_below + side]) for side in (0, 1)))
+
+
+def _common_lengths(words: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """The words that each suffix shares with its neighbour: at most one fewer than the last (Kasai et al., 2001)."""
+    text, common, lengths = memoryview(words), 0, np.zeros(len(neighbours), np.int64)
+    for position, neighbour in enumerate(memoryview(neighbours)):
+        while text[position + common] == text[neighbour + common] != GAP:
+            common += 1
+        lengths[position], common = common, max(common - 1, 0)
+    return lengths
+
+
 def _first_not_below(
     words: np.ndarray, suffixes: np.ndarray, lows: np.ndarray, highs: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
