@@ -69,6 +69,13 @@ def test_the_files_hold_the_ids_of_the_tokenizer_in_order(spark, tmp_path, name)
     assert ranked[: len(counts)] == sorted(counts, key=lambda token: (-counts[token], token))
 
 
+def test_long_documents_with_neighbouring_ids_do_not_crowd_one_file(spark, tmp_path):
+    rows = [(no, " a" * (999 if no < 100 else 1)) for no in range(3000)]
+    write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(), END_ID, shard_tokens=10_000)
+    sizes = [sum(pq.read_table(file)["n_tokens"].to_pylist()) for file in (tmp_path / "shards").glob("part-*")]
+    assert sum(sizes) == 100 * 1000 + 2900 * 2 and max(sizes) <= 12_000
+
+
 def test_a_mix_can_be_written_in_its_shuffled_order(spark, tmp_path):
     rows = [(no, prose(no, 9), "web" if no % 10 else "books") for no in range(200)]
     docs = with_clashing_columns(literal_rows(spark, rows, "doc_id long, text string, source string"))

@@ -24,6 +24,7 @@ from tickerframe.session import fresh_folder
 
 SHARD_TOKENS = 1 << 27
 _BLOCK_TOKENS = 1 << 17
+_DRAWS_PER_SHARD = 32
 
 
 def write_token_files(
@@ -127,12 +128,21 @@ def _coded(rank_of_id: np.ndarray, id_type: np.dtype) -> Column:
 
 
 def _splitters(tokenized: DataFrame, shard_tokens: int) -> np.ndarray:
-    """The last place of every shard but the final one. They are fixed here, so a task that is repeated agrees."""
-    tokens = tokenized.agg(F.sum("n_tokens")).first()[0] or 0
-    shards = max(2, shuffle_partitions(tokenized.sparkSession), math.ceil(tokens / shard_tokens))
-    shares = F.expr(f"array({', '.join(f'{no / shards}D' for no in range(1, shards))})")
-    quantiles = tokenized.agg(F.percentile_approx("place", shares, 10 * shards)).first()[0]
-    return np.unique(np.array(quantiles or [], np.int64))
+    """The last place of every shard but the final one. They are fixed here, so a task that is repeated agrees.
+
+    They are quantiles of a few hashed draws per shard. Half the draws go by tokens and half by rows, so that neither
+    long nor short documents crowd a shard.
+    """
+    rows, tokens = tokenized.agg(F.count("*"), F.sum("n_tokens")).first()
+    if not rows:
+        return np.empty(0, np.int64)
+    shards = max(shuffle_partitions(tokenized.sparkSession), 2 * math.ceil(tokens / shard_tokens))
+    expected = shards * _DRAWS_PER_SHARD * (F.col("n_tokens") / tokens + 1 / rows) / 2
+    draws = F.floor(expected + F.shiftrightunsigned(F.xxhash64("place", "doc_id"), 12) / 2.0**52).alias("draws")
+    drawn = tokenized.select("place", draws).where("draws > 0 AND place IS NOT NULL")
+    sample = drawn.groupBy("place").agg(F.sum("draws").alias("draws")).toArrow().sort_by("place")
+    shards_filled = np.cumsum(sample["draws"].to_numpy()) // _DRAWS_PER_SHARD
+    return sample["place"].to_numpy()[np.diff(shards_filled, prepend=0) > 0][: shards - 1]
 
 
 def _by_range(splitters: np.ndarray, values: np.ndarray) -> Column:
