@@ -12,10 +12,9 @@ TARGET = [(no, prose(no)) for no in range(500, 560)] + [(None, None), (1, prose(
 ROWS = [(no, prose(no) if no % 2 else " ".join(words(no % 6, 50))) for no in range(60)]
 
 
-def by_definition(rows, target, vocabulary_size, prior=200):
+def by_definition(rows, target, prior=200):
     counts = Counter(word for _, text in target for word in (text or "").encode().lower().split())
-    least = next(least for least in range(2, 10**6) if sum(n >= least for n in counts.values()) <= vocabulary_size)
-    known = {word for word, count in counts.items() if count >= least}
+    known = {word for word, count in counts.items() if count >= 2}
 
     def bigrams(text):
         own = [word if word in known else "unknown" for word in (text or "").encode().lower().split()]
@@ -48,11 +47,24 @@ def as_matrix(rows):
     return np.array(sorted((-99 if row[0] is None else row[0], *row[1:]) for row in rows))
 
 
-@pytest.mark.parametrize("vocabulary_size, block_tokens", [(10**6, 10**6), (20, 10_000)])
-def test_scores_equal_the_definition(spark, vocabulary_size, block_tokens):
+@pytest.mark.parametrize("broadcast_words, block_tokens", [(10**6, 10**6), (20, 10_000), (0, 10**6)])
+def test_scores_equal_the_definition(spark, broadcast_words, block_tokens):
     rows = ROWS + odd_rows()
-    found = scores(spark, rows, TARGET, vocabulary_size=vocabulary_size, block_tokens=block_tokens)
-    np.testing.assert_allclose(as_matrix(found), as_matrix(by_definition(rows, TARGET, vocabulary_size)), atol=1e-9)
+    found = scores(spark, rows, TARGET, broadcast_words=broadcast_words, block_tokens=block_tokens)
+    np.testing.assert_allclose(as_matrix(found), as_matrix(by_definition(rows, TARGET)), atol=1e-9)
+
+
+def test_words_of_a_vocabulary_too_large_to_broadcast_differ_from_unknown_ones(spark):
+    texts = [" ".join(f"w{no}x{place}" for place in range(1024)) for no in range(1025)]
+    rows = [(1, texts[7]), (2, texts[7].replace("w", "z"))]
+    known, unknown = sorted(scores(spark, rows, list(enumerate(texts * 2))))
+    assert known.target_entropy < 7 and unknown.target_entropy > 21
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "unheard of")], [(1, prose(1))]])
+def test_blocks_and_shards_may_have_no_rare_word(spark, rows):
+    found = scores(spark, rows, TARGET, broadcast_words=20)
+    np.testing.assert_allclose(as_matrix(found), as_matrix(by_definition(rows, TARGET)), atol=1e-9)
 
 
 def test_unseen_texts_like_the_target_score_lower_than_all_others(spark):

@@ -12,11 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tickerframe.llm.arrays import as_lists, bounds_of, owners, scramble
+from tickerframe.llm.arrays import as_lists, bounds_of, owners, run_sums, scramble
 from tickerframe.llm.joins import shuffle_partitions
 from tickerframe.llm.stream_vbyte import PACKED, pack, unpack
 from tickerframe.llm.texts import Words, map_texts, text_blocks, text_or_empty
-from tickerframe.operators.frames import stack
+from tickerframe.operators.frames import literal_rows, stack
 from tickerframe.session import materialized
 
 # Word numbers: the mark between documents, any word outside the vocabulary, and then the vocabulary.
@@ -26,31 +26,46 @@ BLOCK_TOKENS = 1 << 19
 _COUNTING_BYTES = 4 << 20
 
 _SIDES = ("target", "background")
-_COUNTS = f"block long, shard long, contexts {PACKED}, words {PACKED}, counts {PACKED}"
+_TEXTS = f"words {PACKED}, hashes array<long>"
+_QUESTIONS = "block long, shard long, hashes array<long>"
+_ANSWERS = "block long, hashes array<long>, target array<long>, background array<long>"
+_COUNTS = f"block long, shard long, contexts {PACKED}, words {PACKED}, counts {PACKED}, hashes array<long>"
 _TOTALS = "block long, shard long, target array<long>, background array<long>"
 _SCORES = "doc_id long, n_tokens long, target_entropy double, background_entropy double"
 
 
 class Vocabulary(NamedTuple):
-    """The hashes of the shared words, commonest first, and each word number's count in target and background."""
+    """The shared words that a task knows: the common ones, commonest first, and then the rare ones of its block.
+
+    Attributes:
+        hashes: The hash of each of these words.
+        target: Each word number's count in the target.
+        background: Each word number's count in the background.
+        first_rare: The word number from which numbers hold only within one block.
+        size: The number of words in the whole vocabulary, with the end mark and the unknown word.
+        tokens: The number of all tokens in the target and in the background.
+    """
 
     hashes: np.ndarray
     target: np.ndarray
     background: np.ndarray
+    first_rare: int
+    size: int
+    tokens: dict[str, int]
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
     least_count: int = 2,
-    vocabulary_size: int = 1 << 20,
+    broadcast_words: int = 1 << 20,
     prior_weight: float = 200.0,
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """Score how much more each document is like the ``target`` texts than like ``docs`` as a whole.
 
     Words end at white space, and A-Z is lower-cased. Both models have one vocabulary: the words that the target has
-    at least ``least_count`` times, a count that is raised until at most ``vocabulary_size`` remain. Every other word
+    at least ``least_count`` times, however many they are and whatever the size of the corpus. Every other word
     is counted and scored as the unknown word. Both smooth alike: ``p(w | v) = (c(v w) + m p(w)) / (c(v) + m)`` with
     ``m = prior_weight`` and add-one unigrams. Background counts are scaled to the size of the target, which matches
     the models as an equal sample would, but counts every document. A document's own counts are taken out of the
@@ -60,6 +75,9 @@ def cross_entropy_difference(
     ``block_tokens``; a block sends each of its distinct bigrams once to the shard that sums it, and gets the totals
     back. No bigram, however frequent, has more entries than there are blocks.
 
+    The vocabulary stays on the cluster too. At most ``broadcast_words`` of its commonest words go to every task, and
+    a block asks the shards for its other words by hash. That number changes the cost, but no score.
+
     Returns one row per row of ``docs``: ``doc_id``, ``n_tokens`` (words and the end mark), ``target_entropy`` and
     ``background_entropy`` in bits per token, and their difference ``score``. Lower is closer to the target.
 
@@ -72,57 +90,77 @@ def cross_entropy_difference(
         side: rows.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         for side, rows in zip(_SIDES, (target, docs), strict=True)
     }
-    vocabulary = _vocabulary(corpora, least_count, vocabulary_size)
-    shared, size = spark.sparkContext.broadcast(tuple(vocabulary)), len(vocabulary.target)
-    parts = {
-        side: max(shuffle_partitions(spark), math.ceil(getattr(vocabulary, side).sum() / block_tokens))
-        for side in _SIDES
-    }
+    common, rare = _vocabulary(corpora, least_count, broadcast_words)
+    shared, first_rare = spark.sparkContext.broadcast(tuple(common)), common.first_rare
+    has_rare = common.size > first_rare
+    parts = {side: max(shuffle_partitions(spark), math.ceil(common.tokens[side] / block_tokens)) for side in _SIDES}
     shards = sum(parts.values())
 
     def blocks(side: str) -> GroupedData:
-        numbers = map_texts(lambda: partial(_word_numbers, known=pd.Index(shared.value[0])), PACKED)
+        numbers = map_texts(lambda: partial(_word_numbers, known=pd.Index(shared.value[0]), has_rare=has_rare), _TEXTS)
         block_no = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(parts[side]))
-        return corpora[side].select(block_no.alias("block"), "doc_id", numbers.alias("words")).groupBy("block")
+        numbered = corpora[side].select(block_no.alias("block"), "doc_id", numbers.alias("numbers"))
+        return numbered.select("block", "doc_id", "numbers.*").groupBy("block")
 
-    def count(block: pa.Table) -> pa.Table:
-        return _count_block(block, size, shards)
+    def rare_words(side: str) -> DataFrame:
+        if not has_rare:
+            return literal_rows(spark, [], _ANSWERS)
+        questions = grouped[side].applyInArrow(ask, _QUESTIONS).groupBy("shard")
+        entries = rare.withColumn("shard", F.pmod("word", F.lit(shards))).groupBy("shard")
+        return questions.cogroup(entries).applyInArrow(_answer_shard, _ANSWERS)
+
+    def ask(block: pa.Table) -> pa.Table:
+        return _ask_block(block, shards)
+
+    def count(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _count_block(block, _extended(Vocabulary(*shared.value), answers), shards)
 
     def total(cells: pa.Table) -> pa.Table:
-        return _sum_shard(cells, size)
+        return _sum_shard(cells, first_rare)
 
-    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return _score_block(block, totals, Vocabulary(*shared.value), shards, prior_weight)
+    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
+        vocabulary = _extended(Vocabulary(*shared.value), replies.filter(replies["hashes"].is_valid()))
+        return _score_block(block, replies.filter(replies["hashes"].is_null()), vocabulary, shards, prior_weight)
 
     grouped = {side: blocks(side) for side in _SIDES}
-    counts = stack(grouped[side].applyInArrow(count, _COUNTS).withColumn("side", F.lit(side)) for side in _SIDES)
-    totals = counts.groupBy("shard").applyInArrow(total, _TOTALS)
-    scores = grouped["background"].cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES)
+    found = {side: rare_words(side) for side in _SIDES}
+    informed = {side: grouped[side].cogroup(found[side].groupBy("block")) for side in _SIDES}
+    counts = stack(informed[side].applyInArrow(count, _COUNTS).withColumn("side", F.lit(side)) for side in _SIDES)
+    replies = stack([counts.groupBy("shard").applyInArrow(total, _TOTALS), found["background"]])
+    scores = grouped["background"].cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
     return scores.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
-def _vocabulary(corpora: dict[str, DataFrame], least_count: int, most_words: int) -> Vocabulary:
-    """Count every word on the cluster, and fetch only the counts of the vocabulary."""
+def _vocabulary(corpora: dict[str, DataFrame], least_count: int, most_fetched: int) -> tuple[Vocabulary, DataFrame]:
+    """Count every word on the cluster. The vocabulary's common words are fetched, and its rare ones stay a table."""
     by_block = stack(
         texts.select("text").mapInArrow(_count_words, "word long, count long").toDF("word", side)
         for side, texts in corpora.items()
     )
     sums = [F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in _SIDES]
     counts = materialized(by_block.groupBy("word").agg(*sums))
-    words = counts.where(F.col("word").isNotNull() & (F.col("target") >= least_count))
-
-    frequencies = words.groupBy("target").count().orderBy(F.desc("target")).limit(most_words + 1).toArrow()
-    too_rare = frequencies["target"].to_numpy()[np.cumsum(frequencies["count"].to_numpy()) > most_words]
-    known = words.where(F.col("target") > int(too_rare.max(initial=0))).toArrow()
-    known = known.sort_by([("target", "descending"), ("word", "ascending")])
-
-    totals = {row[0]: row for row in counts.groupBy(F.col("word").isNull()).agg(*sums).collect()}
-
-    def by_number(side: str) -> np.ndarray:
-        ends, all_words = (totals[is_end][side] if is_end in totals else 0 for is_end in (True, False))
-        return np.concatenate([[ends, all_words - known[side].to_numpy().sum()], known[side].to_numpy()])
-
-    return Vocabulary(known["word"].to_numpy(), *map(by_number, _SIDES))
+    is_shared = F.col("word").isNotNull() & (F.col("target") >= least_count)
+    words = counts.where(is_shared)
+
+    frequencies = words.groupBy("target").count().orderBy(F.desc("target")).limit(most_fetched + 1).toArrow()
+    too_rare = frequencies["target"].to_numpy()[np.cumsum(frequencies["count"].to_numpy()) > most_fetched]
+    is_common = F.col("target") > int(too_rare.max(initial=-1))
+    known = words.where(is_common).toArrow().sort_by([("target", "descending"), ("word", "ascending")])
+
+    kind = F.when(is_shared, _FIRST_WORD).when(F.col("word").isNull(), BOUNDARY).otherwise(UNKNOWN)
+    totals = {row[0]: row for row in counts.groupBy(kind).agg(*sums, F.count("*").alias("words")).collect()}
+
+    def by_kind(name: str) -> list[int]:
+        return [totals[no][name] if no in totals else 0 for no in (BOUNDARY, UNKNOWN, _FIRST_WORD)]
+
+    common = Vocabulary(
+        known["word"].to_numpy(),
+        *(np.concatenate([by_kind(side)[:_FIRST_WORD], known[side].to_numpy()]) for side in _SIDES),
+        first_rare=_FIRST_WORD + len(known),
+        size=_FIRST_WORD + by_kind("words")[_FIRST_WORD],
+        tokens={side: sum(by_kind(side)) for side in _SIDES},
+    )
+    return common, words.where(~is_common)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,37 +173,90 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words, "count": np.append(counts, len(texts))})
 
 
-def _word_numbers(texts: pa.Array, known: pd.Index) -> pa.Array:
-    """Each text's word numbers and then the end mark."""
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _word_numbers(texts: pa.Array, known: pd.Index, has_rare: bool) -> pa.Array:
+    """Each text's common word numbers and then the end mark, and the hashes of unknown words that may be rare ones."""
     words = Words.of(texts)
-    places = known.get_indexer(words.hashes().view(np.int64))
+    hashes = words.hashes().view(np.int64)
+    places = known.get_indexer(hashes)
     numbers = np.where(places < 0, UNKNOWN, _FIRST_WORD + places)
-    return pack(np.insert(numbers, words.bounds[1:], BOUNDARY), words.counts + 1)
+    packed = pack(np.insert(numbers, words.bounds[1:], BOUNDARY), words.counts + 1)
+    doubtful = np.flatnonzero((places < 0) & has_rare)
+    lists = as_lists(hashes[doubtful], np.searchsorted(doubtful, words.bounds))
+    return pa.StructArray.from_arrays([packed, lists], ["words", "hashes"])
+
+
+def _ask_block(block: pa.Table, shards: int) -> pa.Table:
+    """One row for each shard: the block's distinct unknown words that belong there."""
+    hashes = np.unique(_flat(block["hashes"]))
+    used, lengths = np.unique(hashes % shards, return_counts=True)
+    lists = as_lists(hashes[np.argsort(hashes % shards)], bounds_of(lengths))
+    return pa.table({"block": pa.repeat(block["block"][0], len(used)), "shard": used, "hashes": lists})
+
+
+def _answer_shard(questions: pa.Table, entries: pa.Table) -> pa.Table:
+    """Answer each block with those of its words that are in the vocabulary, and with both their counts."""
+    places = pd.Index(entries["word"].to_numpy()).get_indexer(_flat(questions["hashes"]))
+    found = np.flatnonzero(places >= 0)
+    bounds = np.searchsorted(found, bounds_of(pc.list_value_length(questions["hashes"]).to_numpy()))
+    lists = (as_lists(entries[name].to_numpy()[places[found]], bounds) for name in ("word", *_SIDES))
+    return pa.table([questions["block"], *lists], ["block", "hashes", *_SIDES]).filter(np.diff(bounds) > 0)
+
 
+def _extended(common: Vocabulary, answers: pa.Table) -> Vocabulary:
+    """The common words and then a block's rare ones, by hash, so that their numbers are the same in every pass."""
+    order, names = np.argsort(_flat(answers["hashes"])), ("hashes", *_SIDES)
+    return common._replace(**{name: np.append(getattr(common, name), _flat(answers[name])[order]) for name in names})
 
-def _bigrams(words: np.ndarray, size: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct bigrams of a block in order of shard, their shards, and each token's place among them."""
-    bigrams, places = np.unique(np.roll(words, 1) * size + words, return_inverse=True)
-    shard_nos = (scramble(bigrams.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+
+def _block_words(block: pa.Table, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The word numbers of a block, its rare words included, and the number of each text's tokens."""
+    words, lengths = unpack(block["words"])
+    if len(rare := vocabulary.hashes[vocabulary.first_rare - _FIRST_WORD :]):
+        places = pd.Index(rare).get_indexer(_flat(block["hashes"]))
+        words[words == UNKNOWN] = np.where(places < 0, UNKNOWN, vocabulary.first_rare + places)
+    return words, lengths
+
+
+def _bigrams(words: np.ndarray, vocabulary: Vocabulary, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct word pairs of a block in order of shard, their shards, and each token's place among them."""
+    hashes = np.append([BOUNDARY, UNKNOWN], vocabulary.hashes).view(np.uint64)
+    bigrams, places = np.unique(np.roll(words, 1) * len(hashes) + words, return_inverse=True)
+    pairs = np.column_stack(np.divmod(bigrams, len(hashes)))
+    mixed = scramble(scramble(hashes[pairs[:, 0]]) + hashes[pairs[:, 1]])
+    shard_nos = (mixed % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(shard_nos, kind="stable")
     new_places = np.empty(len(order), np.int32)
     new_places[order] = np.arange(len(order))
-    return bigrams[order], shard_nos[order], new_places[places]
+    return pairs[order], shard_nos[order], new_places[places]
+
 
+def _count_block(block: pa.Table, vocabulary: Vocabulary, shards: int) -> pa.Table:
+    """One row for each shard: the block's bigrams that belong there, with their counts in the block.
 
-def _count_block(block: pa.Table, size: int, shards: int) -> pa.Table:
-    """One row for each shard: the block's bigrams that belong there, with their counts in the block."""
-    bigrams, shard_nos, places = _bigrams(unpack(block["words"])[0], size, shards)
+    All rare words are sent under one number, and ``hashes`` tells them apart.
+    """
+    pairs, shard_nos, places = _bigrams(_block_words(block, vocabulary)[0], vocabulary, shards)
     used, lengths = np.unique(shard_nos, return_counts=True)
     cells = {"block": pa.repeat(block["block"][0], len(used)), "shard": used.astype(np.int64)}
-    numbers = {"contexts": bigrams // size, "words": bigrams % size, "counts": np.bincount(places)}
-    return pa.table(cells | {name: pack(values, lengths) for name, values in numbers.items()})
+    contexts, words = np.minimum(pairs, vocabulary.first_rare).T
+    numbers = {"contexts": contexts, "words": words, "counts": np.bincount(places)}
+    is_rare = pairs >= vocabulary.first_rare
+    bounds = bounds_of(run_sums(is_rare.sum(axis=1), bounds_of(lengths)))
+    hashes = as_lists(vocabulary.hashes[pairs[is_rare] - _FIRST_WORD], bounds)
+    return pa.table(cells | {name: pack(values, lengths) for name, values in numbers.items()} | {"hashes": hashes})
 
 
-def _sum_shard(cells: pa.Table, size: int) -> pa.Table:
+def _sum_shard(cells: pa.Table, first_rare: int) -> pa.Table:
     """Answer each block of the corpus with both totals of its bigrams, in the order in which it sent them."""
     counts, lengths = unpack(cells["counts"])
-    _, places = np.unique(unpack(cells["contexts"])[0] * size + unpack(cells["words"])[0], return_inverse=True)
+    pairs = np.column_stack([unpack(cells[name])[0] for name in ("contexts", "words")])
+    rare, rare_nos = np.unique(_flat(cells["hashes"]), return_inverse=True)
+    pairs[pairs == first_rare] += rare_nos
+    _, places = np.unique(pairs[:, 0] * (first_rare + len(rare)) + pairs[:, 1], return_inverse=True)
     answers = cells.select(["block", "shard"])
     for side in _SIDES:
         is_own = np.repeat(pc.equal(cells["side"], side).to_numpy(), lengths)
@@ -175,14 +266,14 @@ def _sum_shard(cells: pa.Table, size: int) -> pa.Table:
 
 
 def _score_block(block: pa.Table, totals: pa.Table, vocabulary: Vocabulary, shards: int, prior: float) -> pa.Table:
-    words, lengths = unpack(block["words"])
-    size, totals, doc_nos = len(vocabulary.target), totals.sort_by("shard"), owners(lengths)
-    places = _bigrams(words, size, shards)[2]
-    in_target, in_background = (pc.list_flatten(totals[side]).to_numpy() for side in _SIDES)
+    words, lengths = _block_words(block, vocabulary)
+    size, totals, doc_nos = vocabulary.size, totals.sort_by("shard"), owners(lengths)
+    places = _bigrams(words, vocabulary, shards)[2]
+    in_target, in_background = (_flat(totals[side]) for side in _SIDES)
 
     def entropy(bigram_counts: np.ndarray, word_counts: np.ndarray, tokens: np.ndarray | int) -> np.ndarray:
         """Bits per token from the counts of each token's bigram and word, scaled to the size of the target."""
-        scale = vocabulary.target.sum() / np.maximum(tokens, 1)
+        scale = vocabulary.tokens["target"] / np.maximum(tokens, 1)
         unigrams = (scale * word_counts + 1) / (scale * tokens + size)
         chances = (scale * bigram_counts + prior * unigrams) / (scale * np.roll(word_counts, 1) + prior)
         return np.bincount(doc_nos, -np.log2(chances)) / lengths
@@ -191,8 +282,8 @@ def _score_block(block: pa.Table, totals: pa.Table, vocabulary: Vocabulary, shar
         _, own_keys, own_counts = np.unique(doc_nos * len(counts) + keys, return_inverse=True, return_counts=True)
         return counts[keys] - own_counts[own_keys]
 
-    target = entropy(in_target[places], vocabulary.target[words], vocabulary.target.sum())
-    other_tokens = vocabulary.background.sum() - lengths[doc_nos]
+    target = entropy(in_target[places], vocabulary.target[words], vocabulary.tokens["target"])
+    other_tokens = vocabulary.tokens["background"] - lengths[doc_nos]
     background = entropy(elsewhere(in_background, places), elsewhere(vocabulary.background, words), other_tokens)
     columns = {"n_tokens": lengths, "target_entropy": target, "background_entropy": background}
     return pa.table({"doc_id": block["doc_id"], **columns})
