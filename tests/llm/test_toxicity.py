@@ -1,15 +1,19 @@
 """The insults and their disguises here are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
 from tickerframe.llm.folding import fold, folding_table
 from tickerframe.llm.lexicon_learning import fit_lexicon
 from tickerframe.llm.toxicity import Lexicon, score_toxicity
 from tickerframe.operators.frames import literal_rows
 
+ABUSIVE = [f"{prose(no)} grumba grumbo grumbu" for no in range(40)]
+CLEAN = [prose(no) for no in range(100, 700)]
+
 
 def scored(spark, rows, lexicon=Lexicon()):
     found = score_toxicity(with_clashing_columns(documents(spark, rows)), lexicon).collect()
@@ -17,6 +21,16 @@ def scored(spark, rows, lexicon=Lexicon()):
     return {row.doc_id: row for row in found}
 
 
+def fitted(spark, toxic, clean, **options):
+    labels = [(no, int(no < len(toxic))) for no in range(len(toxic + clean))]
+    docs = documents(spark, list(enumerate(toxic + clean)))
+    return fit_lexicon(docs, literal_rows(spark, labels, "doc_id long, label int"), **options)
+
+
+def learned_terms(lexicon):
+    return lexicon.weights.keys() - Lexicon().weights.keys()
+
+
 def test_disguises_fold_to_the_word_itself():
     table = folding_table()
     disguises = ["IDIOT", "1d10t", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot"]
@@ -60,6 +74,27 @@ def test_a_stem_and_its_exception_are_learned_and_hold_on_unseen_documents(spark
     assert all(row.predicted == (no % 5 == 0) for no, row in scored(spark, rows[400:600], lexicon).items())
 
 
+def test_hundreds_of_near_copies_of_a_long_text_neither_hide_abuse_nor_add_their_own_words(spark):
+    long_text = " ".join(f"q{word}" for word in words(1, 4000))
+    lexicon = fitted(spark, ABUSIVE + [f"{long_text} stupid moron {no}" for no in range(300)], CLEAN)
+    assert learned_terms(lexicon) == {"grumb*"}
+    found = scored(spark, [(1, f"{prose(900)} grumbe grumby grumbi"), (2, long_text)], lexicon)
+    assert (found[1].predicted, found[2].predicted) == (1, 0)
+
+
+def test_the_size_of_a_page_of_candidates_changes_nothing(spark):
+    toxic = ABUSIVE + [f"{prose(no)} snarka snarko snarku" for no in range(40, 48)]
+    lexicon = fitted(spark, toxic, CLEAN, page_terms=2)
+    assert learned_terms(lexicon) == {"grumb*", "snark*"}
+    assert lexicon == fitted(spark, toxic, CLEAN)
+
+
+def test_every_harmless_word_under_a_stem_becomes_an_exception(spark):
+    harmless = ["moron" + "".join(ending) for ending in product("abcdefghk", repeat=4)]
+    clean = [" ".join(random.Random(no).sample(harmless, len(harmless))) for no in range(3)]
+    assert set(fitted(spark, ABUSIVE, CLEAN + clean).exceptions) >= set(harmless)
+
+
 @pytest.mark.parametrize("known", [[], [(1, 0), (2, None)]])
 def test_without_both_labels_the_starting_lexicon_stays(spark, known):
     docs = documents(spark, [(1, "a"), (2, "b")])

@@ -1,7 +1,7 @@
 """Learning a toxicity lexicon, its weights and its exceptions from labelled documents."""
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from tickerframe.llm.descent import minimise
 from tickerframe.llm.folding import fold, folding_table
+from tickerframe.llm.joins import with_groups
+from tickerframe.llm.near_duplicates import near_duplicates
 from tickerframe.llm.tables import labelled_sample
 from tickerframe.llm.texts import map_texts, text_blocks
 from tickerframe.llm.toxicity import Lexicon, Matcher, length_factor, pattern_of
+from tickerframe.operators.frames import Numbered, broadcast_if_small, number_rows
 from tickerframe.session import materialized
 
 _STEM_LENGTHS = range(4, 11)
@@ -25,6 +28,9 @@ _LEAST_RATIO = 10
 # A toxic document is explained once the length-normalised number of its matches reaches this.
 _EXPLAINED = 1.5
 
+# A term is taken only for at least this many toxic documents that are not yet explained.
+_LEAST_TOXIC_USES = 2
+
 # An exception is a word under a stem that at least this many clean documents have, and toxic ones no more often.
 _LEAST_CLEAN_USES = 3
 
@@ -33,41 +39,59 @@ _PRIOR_SPREAD = 4.0
 
 
 def fit_lexicon(
-    docs: DataFrame, labels: DataFrame, per_class: int = 10_000, most_terms: int = 5000, start: Lexicon = Lexicon()
+    docs: DataFrame, labels: DataFrame, per_class: int = 10_000, page_terms: int = 5000, start: Lexicon = Lexicon()
 ) -> Lexicon:
     """Extend and reweigh ``start`` on at most ``per_class`` documents of each ``label`` (see ``labelled_sample``).
 
-    Words and stems that mark toxic documents are candidates, at most ``most_terms`` of them. They are taken, the
-    best first, as long as they explain documents that earlier terms do not, which keeps out the ordinary words of
-    a much-copied document. Words that begin with a stem but do not mark toxic documents become exceptions.
+    All words and stems that mark toxic documents are candidates. They are taken, the best first, as long as they
+    explain documents that earlier terms do not. They are examined ``page_terms`` at a time, which changes no result.
+    Near copies with one label count as one document in every step, which keeps out the ordinary words of a
+    much-copied text. Words that begin with a stem but do not mark toxic documents become exceptions.
     A logistic regression without negative weights then sets the weights and the offset. Without examples of both
     labels ``start`` is returned.
     """
     table = folding_table()
-    folded = map_texts(lambda: lambda texts: pa.array(fold(texts.to_pylist(), table), pa.string()), "string")
-    examples = materialized(labelled_sample(docs, labels, per_class).select("label", folded.alias("text")))
-    sizes = dict(examples.groupBy("label").count().collect())
+    examples = _examples(docs, labels, per_class, table)
+    sizes = dict(examples.groupBy("label").agg(F.count_distinct("leader")).collect())
     if len(sizes) < 2:
         return start
 
     toxic, clean = F.col("toxic"), F.col("clean")
     sums = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
-    words = examples.mapInArrow(_count_words, "word string, toxic long, clean long")
-    words = materialized(words.groupBy("word").agg(*sums))
+    words = materialized(_word_uses(examples).groupBy("word").agg(*sums))
     stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in _STEM_LENGTHS)
     by_term = words.withColumn("term", F.explode(F.array("word", *stems))).dropna().groupBy("term").agg(*sums)
     ratio = toxic / sizes[1] / ((clean + 2) / sizes[0])
     merit = (toxic * F.log(ratio / _LEAST_RATIO)).desc(), F.col("term").endswith("*"), F.length("term").desc(), "term"
-    candidates = by_term.where(ratio > _LEAST_RATIO).orderBy(*merit).limit(most_terms)
-    terms = _covering_terms(examples, list(start.weights), [row.term for row in candidates.collect()], table)
+    candidates = number_rows(by_term.where((ratio > _LEAST_RATIO) & (toxic >= _LEAST_TOXIC_USES)), merit, "rank")
+    terms = _covering_terms(examples, list(start.weights), _pages(candidates, page_terms), table)
 
     taken_stems = [fold([term], table)[0].strip() for term in terms if term.endswith("*")]
     is_under_stem = F.exists(F.lit(taken_stems).cast("array<string>"), lambda stem: F.col("word").startswith(stem))
     harmless = words.where((clean >= _LEAST_CLEAN_USES) & (toxic / sizes[1] <= clean / sizes[0]) & is_under_stem)
-    learned = harmless.orderBy(clean.desc(), "word").limit(most_terms).collect()
+    learned = harmless.orderBy(clean.desc(), "word").collect()
     return _weighed(examples, terms, (*start.exceptions, *(row.word for row in learned)), start, table)
 
 
+def _examples(docs: DataFrame, labels: DataFrame, per_class: int, table: np.ndarray) -> DataFrame:
+    """Each example's ``label`` and folded ``text``, with ``leader`` and ``group_size`` of its near copies by label."""
+    folded = map_texts(lambda: lambda texts: pa.array(fold(texts.to_pylist(), table), pa.string()), "string")
+    example_id = F.xxhash64("text", "label").alias("doc_id")
+    sample = materialized(labelled_sample(docs, labels, per_class).select(example_id, "label", folded.alias("text")))
+    linked = near_duplicates(sample).join(sample.select("doc_id", "label"), "doc_id")
+    groups = materialized(with_groups(linked, ["component_id", "label"]).select("doc_id", "leader", "group_size"))
+    return sample.join(broadcast_if_small(groups, 2 * per_class), "doc_id")
+
+
+def _word_uses(examples: DataFrame) -> DataFrame:
+    """Counts that add up to the toxic and clean groups with each word; a group has the words of all its members."""
+    alone = examples.where("group_size = 1").select("label", "text")
+    word = F.explode(F.split("text", " ")).alias("word")
+    grouped = examples.where("group_size > 1").select("leader", "label", word).where("word <> ''").distinct()
+    counted = alone.mapInArrow(_count_words, "word string, toxic long, clean long")
+    return counted.union(grouped.selectExpr("word", "label", "1 - label"))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The number of toxic and of clean documents with each word, block by block."""
     for batch in batches:
@@ -80,10 +104,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"word": words, "toxic": counts * label, "clean": counts * (1 - label)})
 
 
+def _pages(candidates: Numbered, page_terms: int) -> Iterator[list[str]]:
+    """All terms in order of ``rank``; a page is fetched only when it is asked for."""
+    for first in range(0, candidates.size, page_terms):
+        page = candidates.rows.where(F.col("rank").between(first, first + page_terms - 1))
+        yield [term for _, term in sorted(page.select("rank", "term").collect())]
+
+
 class _Matches(NamedTuple):
-    """The examples' labels, and a sparse matrix of their length-normalised counts of terms."""
+    """The examples' labels and groups, and a sparse matrix of their length-normalised counts of terms."""
 
     labels: np.ndarray
+    leaders: np.ndarray
     doc_nos: np.ndarray
     term_nos: np.ndarray
     densities: np.ndarray
@@ -96,43 +128,59 @@ def _matches(examples: DataFrame, load_counter: Callable[[], Callable[[str], Cou
         return pa.array(rows, pa.list_(pa.struct({"term": pa.int32(), "density": pa.float64()})))
 
     found = map_texts(lambda: partial(densities, count=load_counter()), "array<struct<term int, density double>>")
-    rows = examples.select("label", F.xxhash64("text", "label").alias("order"), found.alias("found"))
-    rows = rows.toArrow().sort_by("order")
+    rows = examples.select("doc_id", "label", "leader", found.alias("found")).toArrow().sort_by("doc_id")
     lists = rows["found"].combine_chunks()
-    columns = rows["label"], lists.value_parent_indices(), *lists.flatten().flatten()
+    columns = rows["label"], rows["leader"], lists.value_parent_indices(), *lists.flatten().flatten()
     return _Matches(*(column.to_numpy() for column in columns))
 
 
-def _covering_terms(examples: DataFrame, known: list[str], candidates: list[str], table: np.ndarray) -> list[str]:
-    """The known terms, and each candidate of whose toxic documents two, and a quarter, are not yet explained."""
-    number = {term: no for no, term in enumerate(candidates, len(known))}
+def _covering_terms(examples: DataFrame, known: list[str], pages: Iterable[list[str]], table: np.ndarray) -> list[str]:
+    """The known terms, and each candidate of whose toxic groups two, and a quarter, are not yet explained."""
+    toxic = examples.where("label = 1")
+    found = _matches(toxic, lambda: Matcher(known, (), table).count)
+    explained, patterns = np.zeros(len(found.labels)), {term: pattern_of(term, table) for term in known}
+    np.add.at(explained, found.doc_nos, found.densities)
+    for page in pages:
+        if (explained >= _EXPLAINED).all():
+            break
+        found = _matches(toxic, partial(_candidate_counter, page))
+        ends = np.cumsum(np.bincount(found.term_nos, minlength=len(page)))
+        for term, entries in zip(page, np.split(np.argsort(found.term_nos), ends)):
+            docs, pattern = found.doc_nos[entries], pattern_of(term, table)
+            groups = found.leaders[docs]
+            unexplained = np.unique(groups[explained[docs] < _EXPLAINED])
+            is_needed = len(unexplained) >= max(_LEAST_TOXIC_USES, len(np.unique(groups)) / 4)
+            if is_needed and not pattern.startswith(tuple(patterns.values())):
+                patterns[term] = pattern
+                explained[docs] += found.densities[entries]
+    return list(patterns)
+
 
-    def count(text: str, matcher: Matcher) -> Counter[int]:
-        forms = (form for word in text.split() for form in {word, *(f"{word[:n]}*" for n in _STEM_LENGTHS)})
-        return matcher.count(text) + Counter(number[form] for form in forms if form in number)
+def _candidate_counter(candidates: list[str]) -> Callable[[str], Counter[int]]:
+    """Counts each candidate in a folded text, by its number, also where several match the same word."""
+    number = {term: no for no, term in enumerate(candidates)}
+    shortest = min(_STEM_LENGTHS)
+    beginnings = {term[:shortest] for term in candidates}
 
-    found = _matches(examples.where("label = 1"), lambda: partial(count, matcher=Matcher(known, (), table)))
-    ends = np.cumsum(np.bincount(found.term_nos, minlength=len(known) + len(candidates)))
-    explained, patterns = np.zeros(len(found.labels)), {}
-    for no, (term, entries) in enumerate(zip(known + candidates, np.split(np.argsort(found.term_nos), ends))):
-        docs, pattern = found.doc_nos[entries], pattern_of(term, table)
-        is_needed = np.count_nonzero(explained[docs] < _EXPLAINED) >= max(2, len(docs) / 4)
-        if no < len(known) or is_needed and not pattern.startswith(tuple(patterns.values())):
-            patterns[term] = pattern
-            explained[docs] += found.densities[entries]
-    return list(patterns)
+    def count(text: str) -> Counter[int]:
+        words = (word for word in text.split() if word[:shortest] in beginnings)
+        forms = (form for word in words for form in {word, *(f"{word[:n]}*" for n in _STEM_LENGTHS)})
+        return Counter(number[form] for form in forms if form in number)
+
+    return count
 
 
 def _weighed(
     examples: DataFrame, terms: list[str], exceptions: tuple[str, ...], start: Lexicon, table: np.ndarray
 ) -> Lexicon:
-    """The lexicon of these terms whose weights and offset best predict the labels."""
-    labels, doc_nos, term_nos, densities = _matches(examples, lambda: Matcher(terms, exceptions, table).count)
+    """The lexicon of these terms whose weights and offset best predict the labels; all groups weigh the same."""
+    labels, leaders, doc_nos, term_nos, densities = _matches(examples, lambda: Matcher(terms, exceptions, table).count)
+    _, group_nos, group_sizes = np.unique(leaders, return_inverse=True, return_counts=True)
     prior = np.array([*(start.weights.get(term, 0.0) for term in terms), start.offset])
 
     def gradient(guess: np.ndarray) -> np.ndarray:
         log_odds = np.bincount(doc_nos, densities * guess[term_nos], len(labels)) - guess[-1]
-        errors = np.exp(-np.logaddexp(0, -log_odds)) - labels
+        errors = (np.exp(-np.logaddexp(0, -log_odds)) - labels) / group_sizes[group_nos]
         of_loss = np.append(np.bincount(term_nos, densities * errors[doc_nos], len(terms)), -errors.sum())
         return of_loss + (guess - prior) / _PRIOR_SPREAD**2
 
