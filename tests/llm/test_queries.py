@@ -50,7 +50,7 @@ def test_known_secrets_equal_plain_regular_expressions(spark):
     found = result(spark, queries.secret_spans).merge(table("documents"))
     for row in found.itertuples():
         matches = [(kind, m) for kind, form, least in forms for m in re.finditer(form, row.text) if len(m[1]) >= least]
-        spans = [f"{kind}:{m.start(1)}:{m.end(1)}" for kind, m in sorted(matches, key=lambda pair: pair[1].start(1))]
+        spans = [f"{kind}:{m.start()}:{m.end()}" for kind, m in sorted(matches, key=lambda pair: pair[1].start())]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == spans

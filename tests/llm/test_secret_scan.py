@@ -41,14 +41,19 @@ def test_known_forms_are_located_in_code_points(spark):
         (5, "token=secret= zzzzzzzzzzzzzz"),
     ]
     assert secrets_by_id(spark, rows) == {
-        1: [("assign", 15, 27)],
-        2: [("assign", 6, 22), ("hex", 6, 22)],
-        3: [("assign", 10, 28), ("access", 10, 28)],
+        1: [("assign", 2, 27)],
+        2: [("assign", 0, 22), ("hex", 6, 22)],
+        3: [("assign", 0, 28), ("access", 10, 28)],
         4: [],
         5: [],
     }
 
 
+def test_an_assignment_starts_at_its_keyword_but_only_its_value_must_be_long(spark):
+    rows = [(1, "db_password = 'zzzzzzzzzzzz'"), (2, "password='zzzzzzzzzzz'"), (3, "0" * 15 + "apikey:" + "z" * 12)]
+    assert secrets_by_id(spark, rows) == {1: [("assign", 3, 27)], 2: [], 3: [("hex", 0, 16), ("assign", 15, 34)]}
+
+
 def test_random_keys_are_found_among_long_words_and_names(spark):
     encodings = ["upper_hex", "base32", "base36", "base62", "base64", "base64url"]
     keys = [(no, f"see {key(no, encodings[no % 6], 40)} now") for no in range(120)]
@@ -57,7 +62,7 @@ def test_random_keys_are_found_among_long_words_and_names(spark):
     found = secrets_by_id(spark, [*keys, *long_words, *names, (3000, f"token={key(1, 'base62', 40)}")])
     assert sum(found[no] == [("random", 4, 44)] for no, _ in keys) >= 0.9 * len(keys)
     assert not any(found[no] for no, _ in long_words + names)
-    assert found[3000] == [("assign", 6, 46)]
+    assert found[3000] == [("assign", 0, 46)]
 
 
 def test_weak_evidence_counts_alone_but_not_among_many_tests_of_its_length(spark):
