@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.made_up import planted_matrix
-from tickerframe.models import scoring, shapley, tuning
+from tickerframe.models import boosting, scoring, shapley, tuning
 from tickerframe.models.boosting import Fit, fit_forests
 from tickerframe.models.forest import node_table, read_forests
 from tickerframe.models.histograms import LEAF_PENALTY
@@ -110,6 +110,13 @@ def test_a_model_depends_on_nothing_but_its_training_rows(spark, matrix, rows):
     assert_same_rows(node_table(spark, {"m": in_company["m"]}), node_table(spark, alone), tolerance=0)
 
 
+def test_a_large_training_set_leaves_no_core_idle_in_its_last_wave_of_tasks(spark, matrix, rows, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(boosting, "_TASK_ROWS", (1, len(rows) // cores - 1))
+    train, size = boosting._training_set(matrix.rows, "true", MODEL_FEATURES)
+    assert (train.rdd.getNumPartitions(), train.count(), size) == (2 * cores, len(rows), len(rows))
+
+
 def test_degenerate_training_sets(spark, matrix, rows):
     conditions = {"none": "false", "one row": "symbol_id = 0 AND date = '2025-04-01'", "one class": "label = 1"}
     forests = fit_forests(matrix.rows, {name: Fit(where, SMALL) for name, where in conditions.items()})
