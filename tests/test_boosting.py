@@ -117,6 +117,20 @@ def test_a_large_training_set_leaves_no_core_idle_in_its_last_wave_of_tasks(spar
     assert (train.rdd.getNumPartitions(), train.count(), size) == (2 * cores, len(rows), len(rows))
 
 
+def test_fits_take_turns_when_their_rows_would_not_all_stay_in_memory(matrix, monkeypatch):
+    def recording_fit(classifier, train, fit=boosting.GBTClassifier.fit):
+        events.append("start")
+        model = fit(classifier, train)
+        events.append("end")
+        return model
+
+    events = []
+    monkeypatch.setattr(boosting, "_CACHED_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", recording_fit)
+    assert set(fit_forests(matrix.rows, dict.fromkeys("ab", Fit(TRAIN, TreeSettings(2, 1))))) == {"a", "b"}
+    assert events == ["start", "end"] * 2
+
+
 def test_degenerate_training_sets(spark, matrix, rows):
     conditions = {"none": "false", "one row": "symbol_id = 0 AND date = '2025-04-01'", "one class": "label = 1"}
     forests = fit_forests(matrix.rows, {name: Fit(where, SMALL) for name, where in conditions.items()})
