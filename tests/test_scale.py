@@ -4,12 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, expected
 from tickerframe import session
 from tickerframe.operators import benchmarks, frames
 from tickerframe.operators.selection import Selection, of_symbols
+from tickerframe.plans import stages
 from tickerframe.plans.datasets import Datasets
 from tickerframe.sources.warehouse import Warehouse
 
@@ -33,6 +35,23 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of each Parquet write by its path."""
+
+    def recording_write(writer, path, write=DataFrameWriter.parquet, **options):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    plans = {}
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans
+
+
+def shuffles_into(table, written_plans):
+    return [plan.count("Exchange hash") for path, plan in written_plans.items() if path.startswith(f"{table.path}/")]
+
+
 def articles_with_a_hot_symbol(spark):
     return spark.range(0, 90_000, numPartitions=16).selectExpr(
         "if(id % 3 = 0, 'HOT', string(id % 1000)) AS symbol",
@@ -84,6 +103,16 @@ def test_copies_of_a_line_are_dropped_before_any_shuffle(huge, sample_dir):
     assert "Exchange" not in down_to_the_scan[1]
 
 
+def test_stored_clean_rows_reach_the_master_table_in_one_shuffle(spark, awkward_dir, warehouse, written_plans):
+    data = Datasets.open(spark, awkward_dir)
+    warehouse.clean.write(spark.createDataFrame(expected("clean_features", awkward_dir)))
+    stages.build_daily_sentiment(data, warehouse)
+    master = stages.build_master(data.reading(warehouse.clean, warehouse.daily_sentiment), warehouse)
+    assert shuffles_into(warehouse.feature_cache, written_plans) == [1]
+    assert shuffles_into(warehouse.master, written_plans) == [0]
+    assert_same_rows(master, expected("master_dataset", awkward_dir))
+
+
 def test_a_hot_symbol_is_split_in_a_join(huge):
     articles = articles_with_a_hot_symbol(huge)
     symbols = huge.range(500, 1001).selectExpr("if(id = 1000, 'HOT', string(id)) AS symbol")
