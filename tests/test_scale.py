@@ -13,6 +13,7 @@ from tickerframe.operators import benchmarks, frames
 from tickerframe.operators.selection import Selection, of_symbols
 from tickerframe.plans import stages
 from tickerframe.plans.datasets import Datasets
+from tickerframe.sources import bar_files
 from tickerframe.sources.warehouse import Warehouse
 
 
@@ -113,6 +114,13 @@ def test_stored_clean_rows_reach_the_master_table_in_one_shuffle(spark, awkward_
     assert_same_rows(master, expected("master_dataset", awkward_dir))
 
 
+def test_price_lines_reach_their_files_in_one_shuffle(spark, awkward_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(bar_files, "write_files", lambda ordered, *_: plans.append(plan_of(ordered)))
+    bar_files.write_bar_files(Datasets.open(spark, awkward_dir).all_lines, str(tmp_path), order="line_id")
+    assert [plan.count("Exchange hash") for plan in plans] == [1]
+
+
 def test_a_hot_symbol_is_split_in_a_join(huge):
     articles = articles_with_a_hot_symbol(huge)
     symbols = huge.range(500, 1001).selectExpr("if(id = 1000, 'HOT', string(id)) AS symbol")
