@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from tests.made_up import ODD_TEXTS, write_landing
 from tickerframe import cli
 from tickerframe.schemas import ARTICLES, BAR_CELLS, MODEL_FEATURES, NEWS_ARTICLES, PRICE_LINES
-from tickerframe.sources import bar_files, csv_import
+from tickerframe.sources import bar_files, csv_export, csv_import
 from tickerframe.sources.csv_export import CsvExport
 from tickerframe.sources.table_files import read_master_csv
 
@@ -70,6 +70,15 @@ def test_rewriting_one_symbol_leaves_the_others_untouched(spark, tmp_path):
     assert sorted((row.symbol, row.headline) for row in export.read().collect()) == [("A", "last"), ("C", "all")]
 
 
+def test_the_rows_of_one_task_are_exported_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 4)
+    rows = [("A", DAY, str(number), "two\nlines") for number in range(10)]
+    export = CsvExport(spark, str(tmp_path), ARTICLES)
+    export.write_combined(spark.createDataFrame(rows, ARTICLES).coalesce(1))
+    assert len(export.read().inputFiles()) == 3
+    assert sorted(map(tuple, export.read().collect())) == rows
+
+
 def test_csv_folders_become_landed_rows(spark, tmp_path):
     prices, news = tmp_path / "prices", tmp_path / "news"
     for folder in (prices, news):
