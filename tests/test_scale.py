@@ -14,6 +14,7 @@ from tickerframe.operators.selection import Selection, of_symbols
 from tickerframe.plans import stages
 from tickerframe.plans.datasets import Datasets
 from tickerframe.sources import bar_files
+from tickerframe.sources.table_files import TABLE_FILES
 from tickerframe.sources.warehouse import Warehouse
 
 
@@ -121,6 +122,19 @@ def test_price_lines_reach_their_files_in_one_shuffle(spark, awkward_dir, tmp_pa
     assert [plan.count("Exchange hash") for plan in plans] == [1]
 
 
+def test_exported_lines_are_numbered_across_batches_without_a_shuffle(huge, tmp_path):
+    huge.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    huge.conf.set("spark.sql.files.minPartitionNum", "1")
+    files, days = TABLE_FILES["processed"], [5, 4, 3, 2, 1]
+    for symbol in "AB":
+        lines = [",".join(files.header), *(f"2020-01-0{day},1.5,,1,0.0,{symbol}" for day in days)]
+        (tmp_path / f"{symbol}_processed.csv").write_text("\n".join(lines))
+    rows = files.read(huge, str(tmp_path))
+    assert "Exchange" not in plan_of(rows)
+    found = sorted((row.symbol, row.line_no, row.date.day) for row in rows.where("day(date) < 5").collect())
+    assert found == [(symbol, 6 - day, day) for symbol in "AB" for day in days[1:]]
+
+
 def test_a_hot_symbol_is_split_in_a_join(huge):
     articles = articles_with_a_hot_symbol(huge)
     symbols = huge.range(500, 1001).selectExpr("if(id = 1000, 'HOT', string(id)) AS symbol")
