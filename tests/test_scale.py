@@ -11,10 +11,11 @@ from tests.comparison import assert_same_rows, expected
 from tickerframe import session
 from tickerframe.operators import benchmarks, frames
 from tickerframe.operators.selection import Selection, of_symbols
-from tickerframe.plans import stages
+from tickerframe.plans import stages, updates
 from tickerframe.plans.datasets import Datasets
 from tickerframe.sources import bar_files
 from tickerframe.sources.table_files import TABLE_FILES
+from tickerframe.sources.tables import Batch
 from tickerframe.sources.warehouse import Warehouse
 
 
@@ -135,6 +136,13 @@ def test_exported_lines_are_numbered_across_batches_without_a_shuffle(huge, tmp_
     assert found == [(symbol, 6 - day, day) for symbol in "AB" for day in days[1:]]
 
 
+def test_an_update_stores_its_rows_without_gathering_them_again(spark, awkward_dir, warehouse, written_plans):
+    updates.update_master(Datasets.open(spark, awkward_dir), warehouse, Batch("first"))
+    large = tuple(f"{table.path}/" for table in (warehouse.bars, warehouse.news, warehouse.master))
+    assert ["REBALANCE" in plan for path, plan in written_plans.items() if path.startswith(large)] == [False] * 3
+    assert_same_rows(warehouse.master.read(), expected("master_dataset", awkward_dir))
+
+
 def test_a_hot_symbol_is_split_in_a_join(huge):
     articles = articles_with_a_hot_symbol(huge)
     symbols = huge.range(500, 1001).selectExpr("if(id = 1000, 'HOT', string(id)) AS symbol")
