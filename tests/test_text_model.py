@@ -1,7 +1,9 @@
 """Scoring with the small ONNX classifier of the sample tables, against running it one text at a time."""
 
 import json
+import random
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import onnxruntime
@@ -14,6 +16,7 @@ from tokenizers import Tokenizer
 from tests.comparison import assert_same_rows, expected
 from tickerframe import Settings
 from tickerframe.models.classifiers import OnnxClassifier
+from tickerframe.models.text_inputs import InputEncoder
 from tickerframe.plans import updates
 from tickerframe.plans.datasets import Datasets
 from tickerframe.queries import incremental, news
@@ -61,6 +64,31 @@ def test_every_article_is_scored_to_its_end(spark, small_dir, score):
     assert_same_rows(news.score_articles_pretrained(spark, small_dir).select(*wanted.columns), wanted, tolerance=1e-5)
 
 
+@pytest.mark.parametrize("added", [[], ["gainloss"], ["gain loss"]])
+def test_the_model_gets_the_ids_that_the_tokenizer_gives_whole_texts(files, added):
+    tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
+    tokenizer.add_tokens(added)
+    encoder = InputEncoder(tokenizer.to_str().encode(), max_tokens=8, pad_id=0)
+    tokenizer.enable_truncation(8)
+    # Made-up texts, garbled on purpose.
+    parts = ["gain", "LOSS", "[SEP]", "x" * 60, *"    .,\t\n\0éΣ中😀\N{NO-BREAK SPACE}\N{COMBINING ACUTE ACCENT}"]
+    texts = ["".join(random.Random(seed).choices(parts, k=seed % 40)) for seed in range(2000)]
+    found = [
+        (text_no, ids[mask == 1].tolist())
+        for text_nos, inputs in encoder.batches(pa.array(["left out", *texts])[1:], 32)
+        for text_no, ids, mask in zip(text_nos, inputs["input_ids"], inputs["attention_mask"], strict=True)
+    ]
+    wholes = enumerate(tokenizer.encode_batch(texts))
+    assert sorted(found) == sorted((no, piece.ids) for no, whole in wholes for piece in (whole, *whole.overflowing))
+
+
+def test_a_repeated_word_is_tokenized_once(files):
+    encoder = InputEncoder(files["tokenizer.json"], max_tokens=8, pad_id=0)
+    encoder._tokenizer = watched = Mock(wraps=encoder._tokenizer)
+    list(encoder.batches(pa.array(["a gain", "a loss", "gain a loss"]), 32))
+    watched.encode_batch.assert_called_once_with(["a", "gain", "loss"], add_special_tokens=False)
+
+
 def test_a_model_from_a_folder_is_loaded_once(spark, tmp_path, files, score):
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
