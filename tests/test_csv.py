@@ -70,6 +70,22 @@ def test_rewriting_one_symbol_leaves_the_others_untouched(spark, tmp_path):
     assert sorted((row.symbol, row.headline) for row in export.read().collect()) == [("A", "last"), ("C", "all")]
 
 
+def test_a_single_export_is_read_without_naming_each_symbol(spark, tmp_path, monkeypatch):
+    rows = [(symbol, DAY, "up", "") for symbol in "ABC"]
+    export = CsvExport(spark, str(tmp_path), ARTICLES)
+    export.write_by_symbol(spark.createDataFrame(rows, ARTICLES))
+    monkeypatch.setattr(csv_export.Folder, "names", lambda _: pytest.fail("the folders were listed one by one"))
+    assert sorted(map(tuple, export.read().collect())) == rows
+
+
+def test_symbols_that_look_like_patterns_or_escapes_stay_apart_between_exports(spark, tmp_path):
+    export, kept = CsvExport(spark, str(tmp_path), ARTICLES), ["A*", "A%42", "", "É"]
+    for symbols, headline in (([*kept, "AB"], "old"), (["AB"], "new"), ([], "none")):
+        export.write_by_symbol(spark.createDataFrame([(symbol, DAY, headline, "") for symbol in symbols], ARTICLES))
+    found = sorted((row.symbol, row.headline) for row in export.read().collect())
+    assert found == sorted([("AB", "new"), *((symbol, "old") for symbol in kept)])
+
+
 def test_the_rows_of_one_task_are_exported_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 4)
     rows = [("A", DAY, str(number), "two\nlines") for number in range(10)]
