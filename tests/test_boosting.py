@@ -1,4 +1,5 @@
 from itertools import pairwise
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -131,6 +132,19 @@ def test_fits_take_turns_when_their_rows_would_not_all_stay_in_memory(matrix, mo
     assert events == ["start", "end"] * 2
 
 
+def test_large_fits_run_side_by_side_where_the_heap_holds_them(spark, matrix, rows, monkeypatch):
+    def fit_together(classifier, train, fit=boosting.GBTClassifier.fit):
+        both_started.wait()
+        return fit(classifier, train)
+
+    cores, both_started = spark.sparkContext.defaultParallelism, Barrier(2, timeout=60)
+    assert boosting.heap_gigabytes(spark) == pytest.approx(6, rel=0.15)
+    monkeypatch.setattr(boosting, "_CACHED_ROWS_PER_CORE", len(rows) // cores)
+    monkeypatch.setattr(boosting, "heap_gigabytes", lambda _: 2.5 * cores)
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", fit_together)
+    assert set(fit_forests(matrix.rows, dict.fromkeys("ab", Fit("true", TreeSettings(2, 1))))) == {"a", "b"}
+
+
 def test_degenerate_training_sets(spark, matrix, rows):
     conditions = {"none": "false", "one row": "symbol_id = 0 AND date = '2025-04-01'", "one class": "label = 1"}
     forests = fit_forests(matrix.rows, {name: Fit(where, SMALL) for name, where in conditions.items()})
