@@ -48,6 +48,35 @@ def test_a_value_on_the_threshold_goes_left(spark):
     assert read_forest(nodes, "m", ["symbol_id"]).log_odds(np.array([[0.0, 1.0, 2.0]])).tolist() == [-1, -1, 1]
 
 
+@pytest.mark.parametrize("depth", [1, 6, 11])
+def test_rows_end_in_the_leaves_that_their_own_paths_lead_to(spark, depth):
+    def walk(node, row):
+        while model.feature[node] >= 0:
+            node = model.children[node, int(row[model.feature[node]] > model.threshold[node])]
+        return node
+
+    nodes = pd.DataFrame(random_trees("m", 20, depth, random.Random(depth)))
+    model = read_forest(spark.createDataFrame(nodes[MODEL_TREES.names], MODEL_TREES), "m")
+    values = np.random.default_rng(0).choice(model.threshold, (len(MODEL_FEATURES), 200))
+    values[:, :3] = np.nan, np.inf, -np.inf
+    wanted = [[walk(root, row) for row in values.T] for root in model.roots]
+    assert [leaves.tolist() for leaves in model.leaves(values)] == wanted
+    assert model.log_odds(values[:, :0]).shape == (0,)
+
+
+def test_small_trees_share_their_comparisons(spark):
+    class CountingValues(np.ndarray):
+        def __gt__(self, other):
+            compared.append(self.size)
+            return np.asarray(self) > other
+
+    compared, stump = [], [split(0, 1, 2), leaf(1, -1.0), leaf(2, 1.0)]
+    nodes = spark.createDataFrame([("m", tree_no, *node[2:]) for tree_no in range(50) for node in stump], MODEL_TREES)
+    values = np.array([[0.0, 1.0, 2.0]]).view(CountingValues)
+    assert read_forest(nodes, "m", ["symbol_id"]).log_odds(values).tolist() == [-50, -50, 50]
+    assert sum(compared) == 3
+
+
 def test_a_node_table_survives_the_round_trip(spark):
     nodes = pd.DataFrame(random_trees("a", 20, 6, random.Random(1)) + random_trees("b", 2, 1, random.Random(2)))
     table = spark.createDataFrame(nodes[MODEL_TREES.names], MODEL_TREES)
