@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.made_up import ODD_TEXTS, write_landing
 from tickerframe import cli
@@ -78,6 +79,29 @@ def test_a_single_export_is_read_without_naming_each_symbol(spark, tmp_path, mon
     assert sorted(map(tuple, export.read().collect())) == rows
 
 
+def test_many_small_files_share_tasks_and_large_ones_do_not(spark, tmp_path, monkeypatch):
+    context = spark.sparkContext
+    few = 2 * context.defaultParallelism
+    rows = [(f"S{number}", DAY, "up", "") for number in range(40 * few)]
+    rows += [("LARGE", DAY, "up", "x" * 2000)]
+    monkeypatch.setattr(csv_export, "_SMALL_FILE_BYTES", 1000, raising=False)
+    export = CsvExport(spark, str(tmp_path), ARTICLES)
+    export.write_by_symbol(spark.createDataFrame(rows, ARTICLES))
+
+    tracker, setting = context.statusTracker(), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    earlier_jobs, usual = set(tracker.getJobIdsForGroup()), spark.conf.get(setting)
+    read = export.read()
+    (listing,) = set(tracker.getJobIdsForGroup()) - earlier_jobs
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(listing).stageIds) <= few
+    assert spark.conf.get(setting) == usual
+
+    found = read.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in found) == sorted(rows)
+    files = Counter(row.task for row in found)
+    assert len(files) <= few + 1
+    assert [files[row.task] for row in found if row.symbol == "LARGE"] == [1]
+
+
 def test_symbols_that_look_like_patterns_or_escapes_stay_apart_between_exports(spark, tmp_path):
     export, kept = CsvExport(spark, str(tmp_path), ARTICLES), ["A*", "A%42", "", "É"]
     for symbols, headline in (([*kept, "AB"], "old"), (["AB"], "new"), ([], "none")):
